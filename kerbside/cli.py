@@ -1,0 +1,349 @@
+"""The command line, `python -m kerbside`. Each command is a thin call into the library."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import SparkSession
+
+from kerbside.catalog import QUERIES
+from kerbside.plans import (
+    bronze,
+    erasure,
+    flow,
+    gold,
+    inspection,
+    loading,
+    maintenance,
+    refresh,
+    silver,
+    synthetic,
+)
+from kerbside.plans.lake import Lake
+from kerbside.schemas import BRONZE, DRIVER, OFFSET_COMMIT, PASSENGER, TRIP_EVENT
+from kerbside.session import build_session
+from kerbside.sources.tables import FORMATS, open_snapshot_table, open_table
+from kerbside.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
+from kerbside.sources.versioned import Batch, VersionedTable
+from kerbside.streaming import (
+    alerts,
+    deduplication,
+    ingest,
+    matching,
+    ride_state,
+    sessions,
+    summaries,
+)
+from kerbside.streaming.runs import StreamRun
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], int | None]
+Option = tuple[str, dict]
+
+_COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
+
+
+def _option(name: str, text: str, **settings) -> Option:
+    return name, {"help": text, **settings}
+
+
+def _location(name: str, text: str) -> Option:
+    return _option(name, text, required=True, metavar="PATH")
+
+
+def _command(name: str, *options: Option) -> Callable[[Command], Command]:
+    def register(command: Command) -> Command:
+        _COMMANDS[name] = (command, options)
+        return command
+
+    return register
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_BRONZE = _location("--bronze", "the bronze table")
+_SILVER = _location("--silver", "the silver table")
+_TABLE = _location("--table", "the table to write")
+_ROOT = _location("--root", "the folder that holds bronze/, silver/ and gold/")
+_DRIVERS = _location("--drivers", "the pool of registered drivers")
+_PASSENGERS = _location("--passengers", "the pool of registered passengers")
+_RETRY_WAIT = _option(
+    "--retry-wait", "seconds before a task is retried", type=_seconds, default=refresh.Retry.wait
+)
+_TOPIC = (
+    _option("--topic", "kafka://SERVERS/NAME, or a folder of Parquet messages", required=True),
+    _option("--option", "NAME=VALUE for the connector", type=_setting, action="append", default=[]),
+)
+_RUN = (
+    _location("--checkpoint", "where the stream records its progress"),
+    _option("--until-caught-up", "stop once everything present is read", action="store_true"),
+    _option("--interval", "seconds between micro-batches", type=_seconds, default=timedelta(0)),
+)
+
+
+def _topic(args: Arguments, partitions: int | None = None) -> Topic:
+    if not args.topic.startswith("kafka://"):
+        return FolderTopic(args.topic, options=dict(args.option))
+    servers, _, name = args.topic.removeprefix("kafka://").partition("/")
+    return KafkaTopic(servers, name or DEFAULT_TOPIC, partitions, dict(args.option))
+
+
+def _run(args: Arguments) -> StreamRun:
+    return StreamRun(args.checkpoint, args.until_caught_up, args.interval)
+
+
+def _report(outcomes: list[refresh.Outcome]) -> int:
+    for outcome in outcomes:
+        result = "refreshed" if outcome.succeeded else "NOT refreshed"
+        print(f"{outcome.table_name}: {result} after {outcome.attempts} attempt(s)", flush=True)
+    return 0 if all(outcome.succeeded for outcome in outcomes) else 1
+
+
+@_command(
+    "ingest", *_TOPIC, _BRONZE, *_RUN, _option("--zone", "zone of zone-less times", default="UTC")
+)
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Stream every message from the start of the topic into bronze."""
+    table = open_table(spark, args.bronze, args.format)
+    ingest.ingest(_topic(args).read_stream(spark), table, _run(args), args.zone).awaitTermination()
+
+
+@_command("ingest-validated", *_TOPIC, _BRONZE, _location("--quarantine", "faulty messages"), *_RUN)
+def _ingest_validated(spark: SparkSession, args: Arguments) -> None:
+    """Stream sound messages into bronze and faulty ones into a quarantine."""
+    tables = (open_snapshot_table(spark, p, args.format) for p in (args.bronze, args.quarantine))
+    messages = _topic(args).read_stream(spark)
+    ingest.ingest_with_quarantine(messages, *tables, _run(args)).awaitTermination()
+
+
+@_command(
+    "recover",
+    *_TOPIC,
+    _location("--commits", "the stopped reader's offset log"),
+    _option("--partitions", "the Kafka topic's number of partitions, to seek in it", type=int),
+    _BRONZE,
+    *_RUN,
+)
+def _recover(spark: SparkSession, args: Arguments) -> None:
+    """Restart the ingest without its checkpoint, from committed offsets."""
+    commits = open_table(spark, args.commits, schema=OFFSET_COMMIT).read()
+    topic, table = _topic(args, args.partitions), open_table(spark, args.bronze, args.format)
+    ingest.ingest_from_commits(topic, commits, table, _run(args)).awaitTermination()
+
+
+@_command("silver", _BRONZE, _SILVER, _option("--rejects", "also keep the dropped rows here"))
+def _silver(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild silver from bronze."""
+    silver.rebuild(
+        open_table(spark, args.bronze, schema=BRONZE),
+        open_snapshot_table(spark, args.silver, args.format),
+        open_snapshot_table(spark, args.rejects, args.format) if args.rejects else None,
+    )
+
+
+@_command("gold", _option("name", "which table", choices=list(gold.TABLES)), _SILVER, _TABLE)
+def _gold(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild one gold table from silver and show its first rows."""
+    table = open_snapshot_table(spark, args.table, args.format)
+    gold.rebuild_and_show(args.name, open_table(spark, args.silver).read(), table)
+
+
+@_command(
+    "refresh",
+    _ROOT,
+    _RETRY_WAIT,
+    _option(
+        "--every",
+        "keep refreshing at this many seconds' interval (60 if no number follows)",
+        type=_seconds,
+        nargs="?",
+        const=refresh.REFRESH_INTERVAL,
+    ),
+)
+def _refresh(spark: SparkSession, args: Arguments) -> int | None:
+    """Rebuild silver and then the three gold tables."""
+    lake, retry = Lake.at(spark, args.root, args.format), refresh.Retry(wait=args.retry_wait)
+    if args.every is None:
+        return _report(refresh.refresh(lake, retry))
+    for outcomes in refresh.refresh_repeatedly(lake, args.every, retry):
+        _report(outcomes)
+    return None
+
+
+@_command("run", *_TOPIC, _ROOT, _RETRY_WAIT)
+def _catch_up(spark: SparkSession, args: Arguments) -> int:
+    """Ingest the new messages, then refresh silver and gold."""
+    lake, retry = Lake.at(spark, args.root, args.format), refresh.Retry(wait=args.retry_wait)
+    return _report(flow.catch_up(_topic(args).read_stream(spark), lake, retry))
+
+
+@_command(
+    "inspect",
+    _option("table", "the location of any table"),
+    _option("--rows", "how many rows to show", type=int, default=10),
+    _option("--order-by", "columns to sort by; events show newest first", nargs="+", default=[]),
+)
+def _inspect(spark: SparkSession, args: Arguments) -> None:
+    """Show a table's first rows uncut, its schema and its row count."""
+    rows = open_table(spark, args.table).read()
+    holds_events = "created_at_ts" in rows.columns
+    order = args.order_by or (inspection.newest_first(rows) if holds_events else [])
+    inspection.show(rows, args.rows, order)
+    print(f"{rows.count()} rows")
+
+
+_LIVE_TABLES = {
+    "deduplicated_bronze": deduplication.ingest_once,
+    "hourly_revenue": summaries.hourly_revenue,
+    "ride_state": ride_state.track_rides,
+    "passenger_sessions": sessions.track_sessions,
+    "request_matches": matching.match_requests,
+    "unanswered_requests": alerts.watch_requests,
+}
+
+
+@_command("live", _option("name", "which table", choices=[*_LIVE_TABLES]), *_TOPIC, _TABLE, *_RUN)
+def _live(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table current straight from the messages."""
+    messages = _topic(args).read_stream(spark)
+    _LIVE_TABLES[args.name](messages, args.table, _run(args)).awaitTermination()
+
+
+@_command("live-silver", _BRONZE, _SILVER, *_RUN)
+def _live_silver(spark: SparkSession, args: Arguments) -> None:
+    """Keep silver current by cleaning bronze rows as they are appended."""
+    source = open_table(spark, args.bronze, schema=BRONZE)
+    if isinstance(source, VersionedTable):
+        raise SystemExit("live-silver needs a bronze table ingested with --format parquet or delta")
+    table = open_table(spark, args.silver, args.format)
+    ingest.keep_silver_current(source.read_stream(), table, _run(args)).awaitTermination()
+
+
+@_command("live-drivers", *_TOPIC, _location("--history", "earlier bronze rows"), _TABLE, *_RUN)
+def _live_drivers(spark: SparkSession, args: Arguments) -> None:
+    """Start driver statistics from history and keep them current from the messages."""
+    history = open_table(spark, args.history, schema=BRONZE).read()
+    messages = _topic(args).read_stream(spark)
+    summaries.driver_stats(messages, history, args.table, _run(args)).awaitTermination()
+
+
+@_command("live-vehicles", *_TOPIC, _DRIVERS, _TABLE, *_RUN)
+def _live_vehicles(spark: SparkSession, args: Arguments) -> None:
+    """Keep the daily status summary per vehicle class current from the messages."""
+    drivers = open_table(spark, args.drivers, schema=DRIVER)
+    messages = _topic(args).read_stream(spark)
+    summaries.vehicle_status_daily(messages, drivers, args.table, _run(args)).awaitTermination()
+
+
+@_command("live-demand", *_TOPIC, _TABLE, _location("--set-aside", "mistimed requests"), *_RUN)
+def _live_demand(spark: SparkSession, args: Arguments) -> None:
+    """Count requests in sliding windows, setting aside those that are not on time."""
+    set_aside = open_snapshot_table(spark, args.set_aside, args.format)
+    messages = _topic(args).read_stream(spark)
+    summaries.sliding_demand(messages, args.table, set_aside, _run(args)).awaitTermination()
+
+
+@_command("load", _location("--events", "the batch; a path is loaded only once"), _BRONZE)
+def _load(spark: SparkSession, args: Arguments) -> int:
+    """Append a handed-in batch of events to bronze, unless one of its times is malformed."""
+    events = open_table(spark, args.events, schema=TRIP_EVENT).read()
+    table = open_snapshot_table(spark, args.bronze, args.format)
+    findings = loading.load_strictly(events, table, Batch(args.events))
+    findings.show(truncate=False)
+    return 0 if findings.first().load_allowed else 1
+
+
+@_command(
+    "compact",
+    _BRONZE,
+    _option("--file-bytes", "target file size", type=int, default=maintenance.TARGET_FILE_BYTES),
+)
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a versioned bronze table as few large files, laid out by event date."""
+    maintenance.compact_by_date(VersionedTable(spark, args.bronze), args.file_bytes)
+
+
+@_command("erase", _ROOT, _PASSENGERS, _location("--report", "where the counts are written"))
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Delete the rides of passengers who asked for it from bronze, silver and gold."""
+    passengers = open_table(spark, args.passengers, schema=PASSENGER).read()
+    report = open_snapshot_table(spark, args.report, args.format)
+    report.overwrite(erasure.erase_passengers(Lake.at(spark, args.root, args.format), passengers))
+
+
+@_command("superseded", _option("table", "the location of a versioned table"))
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that only earlier versions of a table use."""
+    for path in VersionedTable(spark, args.table).superseded_paths():
+        print(path)
+
+
+@_command("replay", _BRONZE, *_TOPIC)
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Send stored events to a topic as JSON messages."""
+    _topic(args).send(bronze.encode(open_table(spark, args.bronze, schema=BRONZE).read()))
+
+
+@_command(
+    "generate",
+    _DRIVERS,
+    _PASSENGERS,
+    *_TOPIC,
+    _option("--per-passenger", "events for each passenger", type=int, default=3),
+)
+def _generate(spark: SparkSession, args: Arguments) -> None:
+    """Send invented trip events of the past hour to a topic."""
+    drivers = open_table(spark, args.drivers, schema=DRIVER).read()
+    passengers = open_table(spark, args.passengers, schema=PASSENGER).read()
+    span = timedelta(hours=1)
+    start = datetime.now(UTC) - span
+    events = synthetic.trip_events(drivers, passengers, start, span, args.per_passenger)
+    _topic(args).send(bronze.encode(events))
+
+
+@_command(
+    "query",
+    _option("name", "see `kerbside queries`", choices=list(QUERIES), metavar="NAME"),
+    _location("--data", "the folder with the input tables"),
+    _option("--table", "store the result here instead of showing it"),
+)
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a report, a check or a model on a data folder."""
+    result = QUERIES[args.name](spark, args.data)
+    if args.table:
+        open_snapshot_table(spark, args.table, args.format).overwrite(result)
+    else:
+        result.show(truncate=False)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="kerbside", description="Trip-event tables on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (command, options) in _COMMANDS.items():
+        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        for option, settings in options:
+            sub.add_argument(option, **settings)
+        sub.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="of new tables")
+    commands.add_parser("queries", help="List the ready-made queries.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
+    args = build_parser().parse_args(argv)
+    if args.command == "queries":
+        for name, query in QUERIES.items():
+            print(f"{name:30} {query.__doc__.splitlines()[0]}")
+        return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    spark = build_session(f"kerbside {args.command}", delta=args.format == "delta")
+    command, _ = _COMMANDS[args.command]
+    return command(spark, args) or 0

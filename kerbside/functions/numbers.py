@@ -19,13 +19,3 @@ def is_positive(name: str) -> Column:
 def clamped(value: Column, least: float, most: float) -> Column:
     """Pull the value into a range. Null stays null."""
     return F.when(value < least, least).when(value > most, most).otherwise(value)
-
-
-def sum_or_zero(value: Column | str) -> Column:
-    """A sum that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
-def fails(condition: Column) -> Column:
-    """True where the condition is false or cannot be decided because of a null."""
-    return ~condition.eqNullSafe(True)

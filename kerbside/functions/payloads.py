@@ -1,5 +1,7 @@
 """Reading and writing the JSON payload of a trip message."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,21 +43,21 @@ def payload_text() -> Column:
     return F.col("message_value").cast("string")
 
 
-def parse_event(text: Column) -> Column:
-    """An array of one struct, for `inline`: the nine event fields and the flag `MISFIT`.
+def parse_event(text: Column, fields: Sequence[str]) -> Column:
+    """An array of one struct, for `inline`: the given event fields and the flag `MISFIT`.
 
     The flag is true if a field had the wrong type and was left null. The struct is null if the
     text is no JSON object; `from_json` alone would keep the fields before a syntax error.
     """
-    parsed = F.from_json(text, T.StructType([*TRIP_EVENT.fields, _MISFIT_FIELD]), _STRICT_JSON)
+    schema = T.StructType([*(TRIP_EVENT[name] for name in fields), _MISFIT_FIELD])
 
     def checked(event: Column) -> Column:
         misfit = event[MISFIT].isNotNull()
-        fields = (event[name].alias(name) for name in TRIP_EVENT.names)
+        values = (event[name].alias(name) for name in fields)
         readable = event.isNotNull() & (~misfit | is_json_object(text))
-        return F.when(readable, F.struct(*fields, misfit.alias(MISFIT)))
+        return F.when(readable, F.struct(*values, misfit.alias(MISFIT)))
 
-    return F.transform(F.array(parsed), checked)
+    return F.transform(F.array(F.from_json(text, schema, _STRICT_JSON)), checked)
 
 
 def is_json_object(text: Column) -> Column:

@@ -13,7 +13,7 @@ _ISO_TIME = (
 )
 
 
-def parse_time(text: Column, zone: str = "Z") -> Column:
+def parse_time(text: Column, zone: str = "UTC") -> Column:
     """Read ISO-8601 text as an instant, or null if it is none.
 
     Text without an offset is wall-clock time in `zone`: a time skipped by daylight saving moves
@@ -32,11 +32,8 @@ def parse_time(text: Column, zone: str = "Z") -> Column:
         part(3, ":00"),
         part(4, zone),
     )
-    return (
-        F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit(zone)))
-        .when(text.rlike(_ISO_TIME), in_full)
-        .try_cast("timestamp_ltz")
-    )
+    usual = F.when(text.rlike(_USUAL_TIME), from_wall_clock(text.try_cast("timestamp_ntz"), zone))
+    return usual.when(text.rlike(_ISO_TIME), in_full.try_cast("timestamp_ltz"))
 
 
 def time_slot(instant: Column | str, seconds: int) -> Column:
@@ -66,11 +63,20 @@ def hour_of_day(instant: Column | str) -> Column:
 
 def wall_clock(instant: Column | str, zone: str = "UTC") -> Column:
     """What a clock in the zone shows at the instant, as a timestamp without a zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
+def from_wall_clock(shown: Column, zone: str = "UTC") -> Column:
+    """The instant at which a clock in the zone shows a timestamp without a zone."""
+    as_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), shown))
+    return as_utc if zone == "UTC" else F.to_utc_timestamp(as_utc, zone)
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def shifted(instant: Column | str, seconds: Column | int) -> Column:
     """The instant so many elapsed seconds later."""
     return F.timestamp_micros(F.unix_micros(instant) + F.lit(seconds).cast("long") * MICROS)

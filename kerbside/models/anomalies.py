@@ -8,6 +8,7 @@ scale; a premium car's high fares are thus not flagged, but the same fare in a s
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import present
 from kerbside.functions.numbers import clamped, is_positive
 from kerbside.operators.percentiles import percentile_of, rank_values
 from kerbside.operators.skew import HotKeys
@@ -43,7 +44,8 @@ class AnomalyModel:
         """Learn from rows of `rides`."""
         # Logarithms in steps of 1% make a histogram of bounded size, which needs no splitting.
         stepped = training.select(*(F.round(log, 2).alias(name) for name, log in _logs().items()))
-        histogram = stepped.unpivot([], None, "signal", "log").dropna().groupBy("signal", "log").count()
+        values = stepped.unpivot([], None, "signal", "log").where(present("log"))
+        histogram = values.groupBy("signal", "log").count()
         quartile_range = percentile_of("log", 75) - percentile_of("log", 25)
         spread = F.greatest(quartile_range / _QUARTILE_RANGE_OF_A_NORMAL, F.lit(_LEAST_SPREAD))
         self.norms.overwrite(
@@ -58,7 +60,8 @@ class AnomalyModel:
             )
             for name, deviation in self._from_fleet().items()
         )
-        self.habits.overwrite(training.dropna(subset="driver_id").groupBy("driver_id").agg(*habits))
+        per_driver = training.where(present("driver_id")).groupBy("driver_id")
+        self.habits.overwrite(per_driver.agg(*habits))
 
     def score(self, scored: DataFrame) -> DataFrame:
         """Add `anomaly_score`, a ride's largest deviation, and the `main_signal` that has it.

@@ -6,10 +6,11 @@ rides were cancelled.
 
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import present
 from kerbside.functions.numbers import clamped, is_positive
 from kerbside.functions.rides import has_status
 from kerbside.models import linear
@@ -26,17 +27,17 @@ _PRIOR_RIDES = 20
 
 def requests(bronze: DataFrame) -> DataFrame:
     """One row per requested ride: its first request, and whether it `was_cancelled` at any time."""
-    is_request = has_status("requested") & F.col("created_at_ts").isNotNull()
+    is_request = has_status("requested") & present("created_at_ts")
     request = F.struct(F.col("created_at_ts").alias("requested_at"), *_QUOTES, *_ACCOUNTS)
     return (
         enrich(bronze)
-        .where(F.col("ride_id").isNotNull() & has_status("requested", "cancelled"))
+        .where(present("ride_id") & has_status("requested", "cancelled"))
         .groupBy("ride_id")
         .agg(
             F.min(F.when(is_request, request)).alias("request"),
             F.bool_or(has_status("cancelled")).alias("was_cancelled"),
         )
-        .where(F.col("request").isNotNull())
+        .where(present("request"))
         .select("ride_id", "request.*", "was_cancelled")
     )
 
@@ -51,7 +52,7 @@ class CancellationModel:
     def fit(self, training: DataFrame) -> None:
         """Learn from rows of `requests`."""
         per_role = (
-            training.dropna(subset=account)
+            training.where(present(account))
             .groupBy(F.lit(account).alias("role"), F.col(account).alias("account_id"))
             .agg(F.count("*").alias("rides"), F.count_if("was_cancelled").alias("cancelled"))
             for account in _ACCOUNTS
@@ -68,7 +69,7 @@ class CancellationModel:
                     f"{account}_cancelled": F.col(f"{account}_cancelled") - label,
                 }
             )
-        estimator = LogisticRegression(family="binomial", regParam=0.001, tol=1e-5)
+        estimator = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3)
         examples = examples.drop("ride_id", *_ACCOUNTS)
         self.coefficients.overwrite(linear.fit(estimator, examples, _features()))
 

@@ -22,15 +22,17 @@ def hour_features(instant: str) -> dict[str, Column]:
 
 
 def fit(estimator: Estimator, examples: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    """A `coefficient` per `feature` for examples with a `label`; no rows without examples."""
+    """A `coefficient` per `feature` from examples with a `label` and maybe a `weight`."""
     vector = array_to_vector(F.array(*features.values())).alias("features")
     coefficients = {}
-    with cached(examples):
-        if examples.count():
-            model = estimator.fit(examples.select("*", vector))
+    targets = (name for name in ("label", "weight") if name in examples.columns)
+    with cached(examples.select(vector, *targets)) as vectors:
+        if vectors.count():
+            model = estimator.fit(vectors)
             coefficients = {_INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
     values = [round(float(value), _DECIMALS) for value in coefficients.values()]
-    by_name = F.map_from_arrays(F.lit(list(coefficients)), F.lit(values)).cast("map<string, double>")
+    names = F.lit(list(coefficients)).cast("array<string>")
+    by_name = F.map_from_arrays(names, F.lit(values).cast("array<double>"))
     one_row = examples.sparkSession.range(1, numPartitions=1)
     return one_row.select(F.explode(by_name).alias("feature", "coefficient"))
 

@@ -18,7 +18,8 @@ SCORED_FROM = date(2025, 3, 24)
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle class's base fare, price per kilometre and price per minute."""
     rides = read_input(spark, data_dir, "bronze_rides")
-    return written(tariffs.fit_tariffs(rides, read_input(spark, data_dir, "driver_pool")), "tariffs")
+    drivers = read_input(spark, data_dir, "driver_pool")
+    return written(tariffs.fit_tariffs(rides, drivers), "tariffs")
 
 
 def ride_duration_prediction(

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import present
 from kerbside.functions.rides import is_usual
 from kerbside.plans import gold
 from kerbside.plans.silver import clean
@@ -19,7 +20,7 @@ _NEGLIGIBLE = 1e-9
 
 def driver_profiles(bronze: DataFrame) -> DataFrame:
     """The features of every driver with enough ordinary rides."""
-    ordinary = clean(bronze).where(F.col("driver_id").isNotNull() & is_usual())
+    ordinary = clean(bronze).where(present("driver_id") & is_usual())
     drivers = gold.driver_stats().compute(ordinary)
     return drivers.where(F.col("total_rides") >= MIN_RIDES).select("driver_id", *FEATURES)
 

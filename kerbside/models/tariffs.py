@@ -11,6 +11,7 @@ from kerbside.plans.silver import trips
 MIN_TRIPS = 10
 
 _VARIABLES = {"km": "distance_km", "min": "ride_duration_minutes", "price": "price"}
+_PAIRS = tuple(combinations_with_replacement(_VARIABLES, 2))
 # A variance this small is rounding noise: the data do not single out one tariff.
 _NEGLIGIBLE = 1e-10
 
@@ -22,8 +23,7 @@ def fit_tariffs(bronze: DataFrame, drivers: DataFrame) -> DataFrame:
     pool is joined, and all classes are then solved at once in closed form.
     """
     terms = {"trips": F.lit(1), **{short: F.col(name) for short, name in _VARIABLES.items()}}
-    pairs = list(combinations_with_replacement(_VARIABLES, 2))
-    terms |= {f"{a}_{b}": terms[a] * terms[b] for a, b in pairs}
+    terms |= {f"{a}_{b}": terms[a] * terms[b] for a, b in _PAIRS}
     sums = (
         trips(bronze)
         .where(is_usual())
@@ -33,34 +33,35 @@ def fit_tariffs(bronze: DataFrame, drivers: DataFrame) -> DataFrame:
         .groupBy("vehicle_class")
         .agg(*(F.sum(name).alias(name) for name in terms))
     )
+    return _solve(sums)
 
-    def mean(name: str) -> Column:
-        return F.col(name) / F.col("trips")
 
-    def cov(a: str, b: str) -> Column:
-        return F.col(f"cov_{a}_{b}")
+def _solve(sums: DataFrame) -> DataFrame:
+    """Cramer's rule on the covariances of distance, duration and price."""
 
-    moments = sums.withColumns({f"cov_{a}_{b}": mean(f"{a}_{b}") - mean(a) * mean(b) for a, b in pairs})
-    determinant = cov("km", "km") * cov("min", "min") - cov("km", "min") ** 2
-    determined = (F.col("trips") >= MIN_TRIPS) & (
-        determinant > _NEGLIGIBLE * (cov("km", "km") + cov("min", "min") + _NEGLIGIBLE)
-    )
-    per_km = cov("km", "price") * cov("min", "min") - cov("min", "price") * cov("km", "min")
-    per_minute = cov("min", "price") * cov("km", "km") - cov("km", "price") * cov("km", "min")
-    rates = moments.withColumns(
-        {
-            "per_km": F.when(determined, F.try_divide(per_km, determinant)),
-            "per_minute": F.when(determined, F.try_divide(per_minute, determinant)),
-        }
-    )
+    def mean(name: str) -> Column:
+        return F.col(name) / F.col("trips")
 
-    per_km, per_minute = F.col("per_km"), F.col("per_minute")
-    unexplained = cov("price", "price") - per_km * cov("km", "price") - per_minute * cov("min", "price")
-    return rates.select(
-        "vehicle_class",
-        "trips",
-        (mean("price") - per_km * mean("km") - per_minute * mean("min")).alias("base_fare"),
-        per_km,
-        per_minute,
-        F.when(unexplained < _NEGLIGIBLE, 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
+    covariances = {f"{a}_{b}": mean(f"{a}_{b}") - mean(a) * mean(b) for a, b in _PAIRS}
+    km_km, km_min, km_price, min_min, min_price, price_price = map(F.col, covariances)
+    determinant = km_km * min_min - km_min * km_min
+    is_unique = determinant > _NEGLIGIBLE * (km_km + min_min + _NEGLIGIBLE)
+    divisor = F.when((F.col("trips") >= MIN_TRIPS) & is_unique, determinant)
+    rates = {
+        "per_km": (km_price * min_min - min_price * km_min) / divisor,
+        "per_minute": (min_price * km_km - km_price * km_min) / divisor,
+    }
+    per_km, per_minute = map(F.col, rates)
+    unexplained = price_price - per_km * km_price - per_minute * min_price
+    return (
+        sums.withColumns(covariances)
+        .withColumns(rates)
+        .select(
+            "vehicle_class",
+            "trips",
+            (mean("price") - per_km * mean("km") - per_minute * mean("min")).alias("base_fare"),
+            per_km,
+            per_minute,
+            F.when(unexplained < _NEGLIGIBLE, 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
+        )
     )

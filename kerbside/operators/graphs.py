@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from itertools import count, cycle
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,30 +22,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     time. That removes a steady share of the nodes whatever the graph's shape, so even a long
     chain takes few passes (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    source, target = F.col("source"), F.col("target")
-    both_ways = F.array(
-        F.struct(source, target), F.struct(target.alias("source"), source.alias("target"))
-    )
-    edges = checkpointed(edges.select(F.inline(both_ways)).distinct())
-    passes = []
-    for seed in count():
+    reversed_edge = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    both_ways = F.inline(F.array(F.struct("source", "target"), reversed_edge))
+    edges = checkpointed(edges.select(both_ways).distinct())
+    passes: list[tuple[DataFrame, HotKeys]] = []
+    while not passes or not edges.isEmpty():
         hot = HotKeys.of(edges, "source")
-        hashed = (F.struct(F.xxhash64(F.lit(seed), end), end.alias("id")) for end in (source, target))
-        merged = checkpointed(edges.groupBy(source).agg(F.min(F.least(*hashed))["id"].alias("into")))
-        passes.append((merged, hot))
-        for _ in ("source", "target"):
-            edges = hot.join(edges, merged, "source").select("target", "into").toDF(*edges.columns)
-        edges = checkpointed(edges.where(source != target).distinct())
-        if edges.isEmpty():
-            break
+        merges = checkpointed(_least_neighbours(edges, seed=len(passes)))
+        edges = checkpointed(_contracted(edges, merges, hot))
+        passes.append((merges, hot))
 
+    # Going backwards, each pass touches only the nodes that were still left in it.
     labels = passes.pop()[0].toDF("source", "component")
-    for merged, hot in reversed(passes):
-        followed = hot.join(merged.toDF("node", "source"), labels, "source", "left")
+    for merges, hot in reversed(passes):
+        followed = hot.join(merges.toDF("node", "source"), labels, "source", "left")
         labels = followed.select("node", F.coalesce("component", "source")).toDF(*labels.columns)
     return labels.toDF("node", "component")
 
 
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `source`, the node to merge it `into`; that may be itself."""
+    ends = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        for end in ("source", "target")
+    )
+    return edges.groupBy("source").agg(F.min(F.least(*ends))["node"].alias("into"))
+
+
+def _contracted(edges: DataFrame, merges: DataFrame, hot: HotKeys) -> DataFrame:
+    """Rename the source and turn the edge around, twice; then drop loops and repeats."""
+    for _ in range(2):
+        edges = hot.join(edges, merges, "source").select("target", "into").toDF("source", "target")
+    return edges.where(F.col("source") != F.col("target")).distinct()
+
+
 def propagate(values: DataFrame, layers: Sequence[DataFrame], steps: int) -> DataFrame:
     """Send `node`, `value` along edges for a number of steps, taking the layers in turn.
 
@@ -81,6 +91,7 @@ def _prepared(edges: DataFrame) -> Iterator[_Layer]:
     edges = checkpointed(edges)
     hot = HotKeys.of(edges, "source")
     keys = hot.salted("source")
-    with cached(hot.scatter(edges, "source").repartition(*keys).sortWithinPartitions(*keys)) as laid:
-        laid.count()
-        yield _Layer(laid, hot)
+    laid_out = hot.scatter(edges, "source").repartition(*keys).sortWithinPartitions(*keys)
+    with cached(laid_out):
+        laid_out.count()
+        yield _Layer(laid_out, hot)

@@ -9,10 +9,9 @@ from kerbside.operators.skew import HotKeys
 
 def rank_values(histogram: DataFrame, key: str, value: str, count: str, hot: HotKeys) -> DataFrame:
     """Given how often each value occurs per key, add the columns that `percentile_of` reads."""
-    ranked = scan(
-        histogram, key, [value], hot, _below=sum_before(F.col(count)), _above=sum_after(F.col(count))
-    )
-    return ranked.withColumn("_up_to", F.col("_below") + F.col(count))
+    n = F.col(count)
+    ranked = scan(histogram, key, [value], hot, _below=sum_before(n), _above=sum_after(n))
+    return ranked.withColumn("_up_to", F.col("_below") + n)
 
 
 def percentile_of(value: str, percent: int) -> Column:

@@ -44,7 +44,7 @@ class Running:
         return outermost(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
     def combine(self, within: Column, carried: Column) -> Column:
-        return within + carried if self.adds_up else F.coalesce(within, carried)
+        return F.coalesce(within + carried, within) if self.adds_up else F.coalesce(within, carried)
 
 
 def sum_before(value: Column) -> Running:
@@ -77,39 +77,45 @@ def scan(
     if not hot:
         return _windowed(rows, [key], order, columns)
     ordinary = _windowed(rows.where(~hot.holds(key)), [key], order, columns)
-    return ordinary.unionByName(scan_in_ranges(rows.where(hot.holds(key)), [key], order, **columns))
+    split = scan_in_ranges(rows.where(hot.holds(key)), [key], order, hot.tasks, **columns)
+    return ordinary.unionByName(split)
 
 
 def scan_in_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    ranges: int | None = None,
+    **columns: Running,
 ) -> DataFrame:
-    """Add running columns when every key is large, or over the whole table if there is no key."""
+    """Add running columns when every key is large, or over the whole table if there is no key.
+
+    Without a number of `ranges`, Spark chooses one from the size of the data.
+    """
+    by_range = rows.repartitionByRange(*([ranges] if ranges else []), *keys, *order)
     # Range bounds come from a sample, so the checkpoint is what makes both readers agree on them.
-    ranged = checkpointed(
-        rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
-    )
+    ranged = checkpointed(by_range.withColumn(_RANGE, F.spark_partition_id()))
+    one_per_task = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
     range_keys = [*keys, _RANGE]
     summaries = ranged.groupBy(*range_keys).agg(
         *(running.of_range(order).alias(name) for name, running in columns.items())
     )
     carried = summaries.select(
         *range_keys,
+        F.count("*").over(Window.partitionBy(*keys)).alias("_ranges_of_key"),
         *(
             running.over(F.col(name), keys, [_RANGE]).alias(f"_carried_{name}")
             for name, running in columns.items()
         ),
     )
-    return (
-        _windowed(ranged, range_keys, order, columns)
-        .join(carried, range_keys)
-        .select(
-            *rows.columns,
-            *(
-                running.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-                for name, running in columns.items()
-            ),
-        )
+    # Only a range's first and last key can reach into another: at most two rows per range.
+    crossing = F.broadcast(carried.where(F.col("_ranges_of_key") > 1))
+    combined = (
+        running.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+        for name, running in columns.items()
     )
+    within = _windowed(one_per_task, range_keys, order, columns)
+    return within.join(crossing, range_keys, "left").select(*rows.columns, *combined)
 
 
 def _windowed(

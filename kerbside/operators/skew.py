@@ -42,6 +42,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.spread)
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks the rows of all hot keys call for."""
+        return sum(self.spread.values())
+
     def holds(self, key: str) -> Column:
         """Whether a row's key lies in a hot bucket. Never null."""
         return _bucket(key).isin(*self.spread)

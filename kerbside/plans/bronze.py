@@ -1,32 +1,37 @@
-"""From raw messages to bronze rows: one row per message, nothing dropped and nothing repaired."""
+"""From raw messages to bronze rows: one row per message, nothing dropped and nothing repaired.
+
+JSON and times are parsed inside `inline` generators. In a plain projection, Spark would push each
+later filter below them with its own copies of the parsers, which about doubles the cost.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import present
 from kerbside.functions.payloads import MISFIT, encode_event, parse_event, payload_text
 from kerbside.functions.times import parse_time
-from kerbside.schemas import TIME_FIELDS
-
-
-def with_instants(events: DataFrame, zone: str = "Z") -> DataFrame:
-    """Add each time text as an instant, null if malformed. The texts stay as they were sent."""
-    return events.withColumns({f"{name}_ts": parse_time(F.col(name), zone) for name in TIME_FIELDS})
+from kerbside.schemas import TIME_FIELDS, TRIP_EVENT
 
+_ALL_FIELDS = tuple(TRIP_EVENT.names)
 
-def is_malformed(time_field: str) -> Column:
-    """Whether a bronze row has a text in the field that is no time."""
-    return F.col(time_field).isNotNull() & F.col(f"{time_field}_ts").isNull()
 
+def decode(
+    messages: DataFrame,
+    keep: Sequence[str] = (),
+    fields: Sequence[str] = _ALL_FIELDS,
+    zone: str = "UTC",
+) -> DataFrame:
+    """Bronze rows, after the message columns in `keep`. An unreadable message gives all nulls.
 
-def decode(messages: DataFrame, keep: Sequence[str] = (), zone: str = "Z") -> DataFrame:
-    """Bronze rows, after the message columns in `keep`. An unreadable message gives all nulls."""
-    return _decode(messages, keep, zone).drop(MISFIT)
+    A job that needs only some `fields` can name them, and the others are not parsed.
+    """
+    return with_instants(_parsed(messages, keep, fields).drop(MISFIT), zone)
 
 
 def decode_with_faults(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Like `decode`, plus the original bytes and the `reason` why a message is faulty, if it is."""
+    """Like `decode`, with a faulty message's `reason` and original bytes; both null if sound."""
     start, end, created = map(is_malformed, TIME_FIELDS)
     reason = (
         F.when(F.coalesce(F.length("message_value"), F.lit(0)) == 0, "empty")
@@ -34,7 +39,24 @@ def decode_with_faults(messages: DataFrame, keep: Sequence[str] = ()) -> DataFra
         .when(F.col(MISFIT), "wrong_type")
         .when(start | end | created, "bad_time")
     )
-    return _decode(messages, [*keep, "message_value"]).withColumn("reason", reason).drop(MISFIT)
+    return (
+        with_instants(_parsed(messages, [*keep, "message_value"], _ALL_FIELDS))
+        .withColumn("reason", reason)
+        .withColumn("message_value", F.when(present("reason"), F.col("message_value")))
+        .drop(MISFIT)
+    )
+
+
+def with_instants(events: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Add each time text as an instant, null if malformed. The texts stay as they were sent."""
+    texts = (name for name in TIME_FIELDS if name in events.columns)
+    instants = F.struct(*(parse_time(F.col(name), zone).alias(f"{name}_ts") for name in texts))
+    return events.select("*", F.inline(F.array(instants)))
+
+
+def is_malformed(time_field: str) -> Column:
+    """Whether a bronze row has a text in the field that is no time."""
+    return F.col(time_field).isNotNull() & F.col(f"{time_field}_ts").isNull()
 
 
 def encode(events: DataFrame) -> DataFrame:
@@ -44,7 +66,5 @@ def encode(events: DataFrame) -> DataFrame:
     )
 
 
-def _decode(messages: DataFrame, keep: Sequence[str], zone: str = "Z") -> DataFrame:
-    # Behind a generator the JSON is parsed once. In a plain projection, every later filter would
-    # be pushed down with its own copies of the parser.
-    return with_instants(messages.select(*keep, F.inline(parse_event(payload_text()))), zone)
+def _parsed(messages: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    return messages.select(*keep, F.inline(parse_event(payload_text(), fields)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import present
 from kerbside.functions.rides import stage
 from kerbside.schemas import BRONZE
 from kerbside.sources.keyed import KeyedTable
@@ -16,7 +17,7 @@ def latest_per_ride(bronze: DataFrame) -> DataFrame:
     preference = [F.col("created_at_ts"), stage(), *_DECIDING, *others]
     # Spark applies a rank limit before the shuffle too, so each task sends one row per ride.
     rank = F.row_number().over(Window.partitionBy("ride_id").orderBy(*map(F.desc, preference)))
-    events = bronze.dropna(subset="ride_id")
+    events = bronze.where(present("ride_id"))
     return events.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
 
@@ -34,8 +35,8 @@ def merge(rides: KeyedTable, restated: DataFrame) -> None:
         F.col("created_at_ts") > F.col("stored_ts"), "updated"
     )
     judged = _latest_timed(restated).join(stored, "ride_id", "left").withColumn("outcome", outcome)
-    rides.upsert(judged.where(F.col("outcome").isNotNull()).drop("stored_ts"))
+    rides.upsert(judged.where(present("outcome")).drop("stored_ts"))
 
 
 def _latest_timed(bronze: DataFrame) -> DataFrame:
-    return latest_per_ride(bronze.dropna(subset="created_at_ts"))
+    return latest_per_ride(bronze.where(present("created_at_ts")))

@@ -2,16 +2,16 @@
 
 import logging
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import present
 from kerbside.operators.skew import HotKeys
 from kerbside.plans.lake import Lake
 from kerbside.plans.refresh import Retry, refresh_gold, require_success
 from kerbside.sources.scratch import checkpointed
-from kerbside.sources.tables import ParquetTable
+from kerbside.sources.tables import ParquetTable, written
 from kerbside.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -30,39 +30,41 @@ def erase_passengers(lake: Lake, passengers: DataFrame, retry: Retry = Retry())
     """
     if isinstance(lake.bronze, ParquetTable):
         raise ValueError(f"{lake.bronze.path} is plain Parquet; rows cannot be deleted from it")
-    requesters = passengers.where(F.col("erasure_requested_at").isNotNull()).select(
+    requesters = passengers.where(present("erasure_requested_at")).select(
         "passenger_id", _person().alias("person")
     )
-    bronze_before, silver_before = lake.bronze.read(), lake.silver.read()
-    hot = HotKeys.of(bronze_before, _person())
-
-    def match(rows: DataFrame, how: str) -> DataFrame:
-        named = rows.withColumn("person", _person())
-        return hot.join(named, requesters.select("person"), "person", how)
+    hot = HotKeys.of(lake.bronze.read(), _person())
+    # Stored, the list has a known size, and Spark broadcasts it if that is small enough.
+    found = written(_rows_of(requesters, lake), "erased")
 
     def others(rows: DataFrame) -> DataFrame:
-        return match(rows, "left_anti").drop("person")
+        named = rows.withColumn("person", _person())
+        return hot.join(named, found.select("person"), "person", "left_anti").drop("person")
 
-    lake.bronze.rewrite(others)
-    lake.silver.rewrite(others)
+    if not found.isEmpty():
+        lake.bronze.rewrite(others)
+        lake.silver.rewrite(others)
     require_success(refresh_gold(lake, retry))
 
-    searched = [
-        ("bronze_rows_deleted", bronze_before),
-        ("silver_rows_deleted", silver_before),
-        ("rows_left", lake.bronze.read()),
-        ("rows_left", lake.silver.read()),
-    ]
-    ids = (rows.select("passenger_id", F.lit(name).alias("figure")) for name, rows in searched)
-    figures = list(dict(searched))
-    found = (
-        match(reduce(DataFrame.union, ids), "left_semi")
-        .groupBy("person")
-        .agg(*(F.count_if(F.col("figure") == name).alias(name) for name in figures))
-    )
-    report = checkpointed(requesters.join(found, "person", "left").drop("person").fillna(0, figures))
+    left = checkpointed(_rows_of(requesters, lake))
     _discard_old_versions(lake)
-    return report
+    deleted = found.toDF("person", "bronze_rows_deleted", "silver_rows_deleted")
+    remaining = left.select("person", (F.col("bronze") + F.col("silver")).alias("rows_left"))
+    report = requesters.join(deleted, "person", "left").join(remaining, "person", "left")
+    return report.drop("person").fillna(0)
+
+
+def _rows_of(requesters: DataFrame, lake: Lake) -> DataFrame:
+    """How many rows `bronze` and `silver` hold now of each requester who has any."""
+    in_bronze = F.col("in_bronze")
+    bronze = lake.bronze.read().select("passenger_id", F.lit(True).alias("in_bronze"))
+    silver = lake.silver.read().select("passenger_id", F.lit(False).alias("in_bronze"))
+    return (
+        bronze.union(silver)
+        .groupBy(_person().alias("person"))
+        .agg(F.count_if(in_bronze).alias("bronze"), F.count_if(~in_bronze).alias("silver"))
+        .join(requesters, "person", "left_semi")
+    )
 
 
 def _discard_old_versions(lake: Lake) -> None:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.sources.scratch import checkpointed
+
 
 def newest_first(rows: DataFrame) -> list[Column]:
     """An order by event time that the other columns make unambiguous."""
@@ -13,7 +15,7 @@ def newest_first(rows: DataFrame) -> list[Column]:
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first rows with their `position`. Tasks keep only `count` rows each; nothing is sorted."""
+    """The first rows with their `position`. Each task passes on only its own first `count`."""
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
@@ -39,7 +41,7 @@ def describe(rows: DataFrame) -> DataFrame:
 
 def show(rows: DataFrame, count: int, order: Sequence[Column | str] = ()) -> DataFrame:
     """Print some rows uncut and the schema, and return those rows. Without an order, any do."""
-    shown = first_rows(rows, order, count) if order else rows.limit(count)
+    shown = checkpointed(first_rows(rows, order, count)) if order else rows.limit(count)
     shown.show(count, truncate=False)
     rows.printSchema()
     return shown

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import sum_or_zero
+from kerbside.functions.nulls import sum_or_zero
 from kerbside.plans import gold
 from kerbside.schemas import BRONZE
 from kerbside.sources.tables import SnapshotTable, Table, open_snapshot_table, open_table

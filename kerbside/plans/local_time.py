@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.times import MINUTE, time_slot, wall_clock
 from kerbside.plans.bronze import with_instants
 from kerbside.plans.silver import clean
+from kerbside.schemas import TRIP_EVENT
 
 
 def hourly_revenue(bronze: DataFrame, zone: str) -> DataFrame:
@@ -17,7 +18,7 @@ def hourly_revenue(bronze: DataFrame, zone: str) -> DataFrame:
     # Some zones are offset by half or quarter hours, so the local minute says when the hour began.
     minute = time_slot("created_at_ts", MINUTE) - F.minute(wall_clock("created_at_ts", zone))
     return (
-        clean(with_instants(bronze, zone))
+        clean(with_instants(bronze.select(TRIP_EVENT.names), zone))
         .groupBy(F.timestamp_seconds(minute * MINUTE).alias("event_hour"))
         .agg(
             F.count("*").alias("total_rides"),

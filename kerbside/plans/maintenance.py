@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import sum_or_zero
+from kerbside.functions.nulls import sum_or_zero
 from kerbside.schemas import BRONZE
 from kerbside.session import session_settings
 from kerbside.sources.versioned import VersionedTable

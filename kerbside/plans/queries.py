@@ -26,22 +26,26 @@ from kerbside.plans.refresh import refresh, require_success
 from kerbside.schemas import TRIP_EVENT
 from kerbside.sources.inputs import input_table, read_input, stream_input
 from kerbside.sources.scratch import new_folder
-from kerbside.sources.tables import working_table, written
+from kerbside.sources.tables import ParquetTable, working_table, written
 from kerbside.sources.topics import FolderTopic
 from kerbside.sources.versioned import Batch
 
 
+def _bronze_table(spark: SparkSession, data_dir: str) -> ParquetTable:
+    return input_table(spark, data_dir, "bronze_rides", spread=True)
+
+
 def silver_rides_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver from bronze: add duration and price bucket, drop rows without a duration."""
     table = working_table(spark, "rides_clean")
-    silver.rebuild(input_table(spark, data_dir, "bronze_rides"), table)
+    silver.rebuild(_bronze_table(spark, data_dir), table)
     return table.read()
 
 
 def silver_rejected_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and keep the rows it drops, each with its reason."""
     cleaned, rejects = working_table(spark, "rides_clean"), working_table(spark, "rides_rejected")
-    silver.rebuild(input_table(spark, data_dir, "bronze_rides"), cleaned, rejects)
+    silver.rebuild(_bronze_table(spark, data_dir), cleaned, rejects)
     return rejects.read().select(
         "ride_id",
         "driver_id",
@@ -74,17 +78,12 @@ def gold_ride_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold(spark, data_dir, "ride_status_daily")
 
 
-def refreshed_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake on top of the folder's bronze table, with silver and gold built."""
-    rides = input_table(spark, data_dir, "bronze_rides")
-    lake = Lake.at(spark, new_folder(spark, "lake"), bronze=rides)
-    require_success(refresh(lake))
-    return lake
-
-
 def refresh_silver_and_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh silver and the three gold tables, and measure what was written."""
-    return refreshed_lake(spark, data_dir).sizes()
+    rides = _bronze_table(spark, data_dir)
+    lake = Lake.at(spark, new_folder(spark, "lake"), bronze=rides)
+    require_success(refresh(lake))
+    return lake.sizes()
 
 
 def messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +124,7 @@ def inspect_gold_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame
 def ride_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay bronze into a topic as JSON messages, and decode what was written."""
     topic = FolderTopic(new_folder(spark, "replay"))
-    topic.send(bronze.encode(read_input(spark, data_dir, "bronze_rides")))
+    topic.send(bronze.encode(_bronze_table(spark, data_dir).read()))
     decoded = bronze.decode(topic.read(spark), keep=["message_value"])
     return decoded.select(*TRIP_EVENT.names, payload_text().alias("message_json"))
 
@@ -149,7 +148,7 @@ def hourly_revenue_in_zone(
     spark: SparkSession, data_dir: str, zone: str = "America/New_York"
 ) -> DataFrame:
     """Hourly revenue with zone-less times read as wall-clock times in the zone."""
-    return local_time.hourly_revenue(read_input(spark, data_dir, "bronze_rides"), zone)
+    return local_time.hourly_revenue(_bronze_table(spark, data_dir).read(), zone)
 
 
 def bronze_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +166,8 @@ def ride_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_input(spark, data_dir, "bronze_rides")
     rides = current_rides.build(history, new_folder(spark, "current_rides"))
     current_rides.merge(rides, _backfill_rows(spark, data_dir))
-    return rides.read().select("ride_id", "driver_id", "status", "price", "created_at_ts", "outcome")
+    shown = ("ride_id", "driver_id", "status", "price", "created_at_ts", "outcome")
+    return rides.read().select(*shown)
 
 
 def gold_hourly_incremental(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
@@ -175,8 +175,8 @@ def gold_hourly_incremental(spark: SparkSession, data_dir: str, increments: int
     job = incremental.IncrementalRevenue(
         working_table(spark, "rides_clean"), new_folder(spark, "hourly_revenue")
     )
-    job.start_from(read_input(spark, data_dir, "bronze_rides"))
-    backlog = read_input(spark, data_dir, "ride_messages")
+    job.start_from(_bronze_table(spark, data_dir).read())
+    backlog = read_input(spark, data_dir, "ride_messages", spread=True)
     for number, messages in enumerate(incremental.split_by_send_time(backlog, increments)):
         job.apply(messages, Batch("ride_messages", number))
     return job.read()
@@ -202,6 +202,6 @@ def gold_driver_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a lake from a copy of bronze, then erase the passengers who asked for it."""
     lake = Lake.at(spark, new_folder(spark, "lake"))
-    lake.bronze.append(read_input(spark, data_dir, "bronze_rides"))
+    lake.bronze.append(_bronze_table(spark, data_dir).read())
     require_success(refresh(lake))
     return erasure.erase_passengers(lake, read_input(spark, data_dir, "passenger_pool"))

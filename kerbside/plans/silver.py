@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import present
 from kerbside.functions.rides import HIGH_PRICE, duration_minutes, has_status, price_bucket
 from kerbside.schemas import BRONZE
 from kerbside.sources.tables import SnapshotTable, Table
@@ -30,7 +31,7 @@ def rejected(bronze: DataFrame) -> DataFrame:
         .when(duration < 0, "negative_duration")
     )
     judged = enrich(bronze).drop("price_bucket").withColumn("reason", reason)
-    return judged.where(F.col("reason").isNotNull())
+    return judged.where(present("reason"))
 
 
 def completions(bronze: DataFrame) -> DataFrame:

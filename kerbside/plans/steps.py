@@ -13,7 +13,7 @@ from kerbside.functions.times import utc_date, utc_hour
 from kerbside.operators.scans import scan_in_ranges, sum_before
 from kerbside.operators.summaries import Summary
 from kerbside.plans import bronze, gold, inspection, silver
-from kerbside.schemas import TRIP_EVENT
+from kerbside.schemas import TIME_FIELDS, TRIP_EVENT
 from kerbside.sources.inputs import read_input
 
 
@@ -51,7 +51,8 @@ def src_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_value_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's payload as text; null if it is not UTF-8."""
     text = F.try_validate_utf8(payload_text()).alias("json_str")
-    return read_input(spark, data_dir, "ride_messages").select("partition_id", "message_offset", text)
+    messages = read_input(spark, data_dir, "ride_messages")
+    return messages.select("partition_id", "message_offset", text)
 
 
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def decode_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three times of every message, as instants."""
-    return _decoded(spark, data_dir).select("ride_id", "start_time_ts", "end_time_ts", "created_at_ts")
+    return _decoded(spark, data_dir).select("ride_id", *(f"{name}_ts" for name in TIME_FIELDS))
 
 
 def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:

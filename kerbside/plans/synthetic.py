@@ -38,7 +38,8 @@ def trip_events(
     def as_text(instant: Column) -> Column:
         return F.replace(wall_clock(instant).cast("string"), F.lit(" "), F.lit("T"))
 
-    seats = scan_in_ranges(drivers.select("driver_id"), [], ["driver_id"], seat=sum_before(F.lit(1)))
+    ids = drivers.select("driver_id")
+    seats = scan_in_ranges(ids, keys=[], order=["driver_id"], seat=sum_before(F.lit(1)))
     as_uuid = F.regexp_replace(F.md5(identity), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     offset = draw("created", 0, int(span.total_seconds() * MICROS) - 1)
     created = F.timestamp_micros(F.unix_micros(F.lit(start)) + offset)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import fails, is_positive, sum_or_zero
+from kerbside.functions.nulls import fails, present, sum_or_zero
+from kerbside.functions.numbers import is_positive
 from kerbside.functions.rides import STATUSES, duration_minutes, has_status
 from kerbside.functions.times import utc_date
 from kerbside.plans.maintenance import deduplicate
@@ -43,9 +44,9 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def daily_rule_breaks(bronze: DataFrame) -> DataFrame:
     """Per event date, how many rows break each quality rule. A row may break several."""
-    ride, passenger, driver = (F.col(f"{name}_id") != "" for name in ("ride", "passenger", "driver"))
+    ride, passenger, driver = map(F.col, ("ride_id", "passenger_id", "driver_id"))
     rules = {
-        "missing_id_rows": ride & passenger & driver,
+        "missing_id_rows": (ride != "") & (passenger != "") & (driver != ""),
         "unknown_status_rows": has_status(*STATUSES),
         "bad_price_rows": is_positive("price"),
         "bad_distance_rows": is_positive("distance_km"),
@@ -67,7 +68,7 @@ def driver_coverage(bronze: DataFrame, drivers: DataFrame) -> DataFrame:
     """Every driver id as `active`, `idle` (registered, no rides) or `unregistered`."""
     riding = (
         clean(bronze)
-        .dropna(subset="driver_id")
+        .where(present("driver_id"))
         .groupBy("driver_id")
         .agg(F.count("*").alias("total_rides"), F.max("created_at_ts").alias("last_event_ts"))
     )
@@ -79,6 +80,7 @@ def driver_coverage(bronze: DataFrame, drivers: DataFrame) -> DataFrame:
     )
     return (
         riding.join(registered, "driver_id", "full")
-        .select("driver_id", coverage.alias("coverage"), "joined_on", "total_rides", "last_event_ts")
+        .withColumn("coverage", coverage)
+        .select("driver_id", "coverage", "joined_on", "total_rides", "last_event_ts")
         .fillna(0, "total_rides")
     )

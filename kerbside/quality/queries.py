@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.plans.queries import refreshed_lake
+from kerbside.plans.lake import Lake
+from kerbside.plans.refresh import refresh, require_success
 from kerbside.quality import bronze, reconciliation, topic
-from kerbside.sources.inputs import read_input
+from kerbside.sources.inputs import input_table, read_input
+from kerbside.sources.scratch import new_folder
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def driver_pool_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that senders really use, against the declared schema."""
-    return topic.schema_drift(read_input(spark, data_dir, "ride_messages"))
+    return topic.schema_drift(read_input(spark, data_dir, "ride_messages", spread=True))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +38,12 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events reach the topic, per hour of sending."""
-    return topic.hourly_delays(read_input(spark, data_dir, "ride_messages"))
+    return topic.hourly_delays(read_input(spark, data_dir, "ride_messages", spread=True))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh silver and gold, then compare the stored layers day by day."""
-    return reconciliation.reconcile(refreshed_lake(spark, data_dir))
+    rides = input_table(spark, data_dir, "bronze_rides", spread=True)
+    lake = Lake.at(spark, new_folder(spark, "lake"), bronze=rides)
+    require_success(refresh(lake))
+    return reconciliation.reconcile(lake)

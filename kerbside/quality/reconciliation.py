@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import fails, sum_or_zero
+from kerbside.functions.nulls import fails, sum_or_zero
 from kerbside.functions.rides import duration_minutes
 from kerbside.functions.times import utc_date
 from kerbside.plans.lake import Lake

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import fails
+from kerbside.functions.nulls import fails
 from kerbside.functions.payloads import field_types, payload_text
 from kerbside.functions.times import seconds_between, utc_hour
 from kerbside.operators.percentiles import percentile_of, rank_values
@@ -93,7 +93,7 @@ def hourly_delays(messages: DataFrame) -> DataFrame:
     """Per hour of sending: exact percentiles of how long after its event a message was sent."""
     sent = messages.withColumn("sent_hour", utc_hour("message_ts"))
     histogram = (
-        decode(sent, ["sent_hour", "message_ts"])
+        decode(sent, ["sent_hour", "message_ts"], fields=["created_at"])
         .groupBy("sent_hour", seconds_between("created_at_ts", "message_ts").alias("delay"))
         .agg(
             F.count("*").alias("messages"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import sum_or_zero
+from kerbside.functions.nulls import present, sum_or_zero
 from kerbside.functions.rides import has_status
 from kerbside.functions.times import MINUTE, hour_of_day, time_slot, utc_date, utc_hour
 from kerbside.plans.silver import trips
@@ -28,7 +28,7 @@ def by_hour_of_week(bronze: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"),
     )
     by_date = Window.partitionBy("weekday").orderBy(F.asc_nulls_last("date"))
-    date_number = F.when(F.col("date").isNotNull(), F.dense_rank().over(by_date))
+    date_number = F.when(present("date"), F.dense_rank().over(by_date))
     return (
         hours.unionByName(whole_week, allowMissingColumns=True)
         .withColumn("date_number", date_number)
@@ -47,7 +47,7 @@ def against_supply(bronze: DataFrame) -> DataFrame:
     """Per hour, the distinct rides and passengers requesting against the drivers working."""
     asking, working = has_status("requested"), has_status("accepted", "completed")
     return (
-        bronze.dropna(subset="created_at_ts")
+        bronze.where(present("created_at_ts"))
         .groupBy(utc_hour("created_at_ts").alias("event_hour"))
         .agg(
             F.count_distinct(F.when(asking, F.col("ride_id"))).alias("requested_rides"),

@@ -7,6 +7,7 @@ trips of one id in one task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import present
 from kerbside.functions.numbers import is_finite, is_positive
 from kerbside.functions.rides import has_status
 from kerbside.functions.times import HOUR, MICROS, MINUTE, time_slot, utc_date
@@ -21,7 +22,7 @@ def top_per_day(bronze: DataFrame, places: int = 10) -> DataFrame:
     best_first = Window.partitionBy("ride_date").orderBy(F.desc("revenue"), "driver_id")
     return (
         trips(bronze)
-        .dropna(subset=["driver_id", "created_at_ts"])
+        .where(present("driver_id", "created_at_ts"))
         .where(is_finite("price"))
         .groupBy(utc_date("created_at_ts").alias("ride_date"), "driver_id")
         .agg(F.count("*").alias("trips"), F.round(F.sum("price"), 2).alias("revenue"))
@@ -35,7 +36,7 @@ def revenue_concentration(bronze: DataFrame) -> DataFrame:
     """All drivers ranked by revenue, with their decile and the share earned down to them."""
     earners = (
         trips(bronze)
-        .where(F.col("driver_id").isNotNull() & is_positive("price"))
+        .where(present("driver_id") & is_positive("price"))
         .groupBy("driver_id")
         .agg(F.round(F.sum("price"), 2).alias("revenue"))
         .withColumn("richest_first", -F.col("revenue"))
@@ -65,7 +66,7 @@ def rolling_completion(bronze: DataFrame) -> DataFrame:
     week = Window.partitionBy("driver_id").orderBy(F.unix_date("ride_date")).rangeBetween(-6, 0)
     days = (
         clean(bronze)
-        .dropna(subset=["driver_id", "created_at_ts"])
+        .where(present("driver_id", "created_at_ts"))
         .groupBy("driver_id", utc_date("created_at_ts").alias("ride_date"))
         .agg(
             F.count("*").alias("total_rides"),
@@ -89,7 +90,7 @@ def shifts(bronze: DataFrame, break_seconds: int = HOUR) -> DataFrame:
     """Each driver's working shifts; a new one begins after more than `break_seconds` idle."""
     driven = (
         trips(bronze)
-        .dropna(subset="driver_id")
+        .where(present("driver_id"))
         .select(
             "driver_id",
             time_slot("start_time_ts", MINUTE).alias("minute"),
@@ -119,7 +120,7 @@ def overlapping_rides(bronze: DataFrame) -> DataFrame:
     No pairs are formed. A ride overlaps those that start before it ends, less those that have
     ended by the time it starts, less itself; both are running counts along the driver's time.
     """
-    completed = completions(bronze).dropna(subset=["driver_id", "ride_id"])
+    completed = completions(bronze).where(present("driver_id", "ride_id"))
     rides = completed.groupBy("driver_id", "ride_id").agg(
         F.min("start_time_ts").alias("ride_start"), F.max("end_time_ts").alias("ride_end")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import present
 from kerbside.functions.numbers import is_positive
 from kerbside.operators.percentiles import percentile_of, rank_values
 from kerbside.operators.skew import HotKeys
@@ -46,7 +47,7 @@ def outliers(bronze: DataFrame, factor: float = 2) -> DataFrame:
         _banded(completions(bronze))
         .join(F.broadcast(medians), "distance_band")
         .withColumn("direction", direction)
-        .dropna(subset="direction")
+        .where(present("direction"))
         .distinct()
         .select(
             "ride_id",

@@ -6,7 +6,7 @@ A faulty sender can put one ride id on a large share of all events; such an id i
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import fails
+from kerbside.functions.nulls import fails, present
 from kerbside.functions.rides import STATUSES, has_status, stage, status_of
 from kerbside.functions.times import seconds_between, utc_date
 from kerbside.operators.scans import Running, first_after, last_before, scan, sum_before
@@ -18,7 +18,7 @@ class _Timelines:
 
     def __init__(self, bronze: DataFrame):
         events = (
-            bronze.dropna(subset=["ride_id", "created_at_ts"])
+            bronze.where(present("ride_id", "created_at_ts"))
             .where(has_status(*STATUSES))
             .select("ride_id", F.col("created_at_ts").alias("at"), stage().alias("stage"))
         )
@@ -58,7 +58,7 @@ def transitions(bronze: DataFrame) -> DataFrame:
     )
     from_here = F.sum("transitions").over(Window.partitionBy("previous"))
     return (
-        moves.dropna(subset="previous")
+        moves.where(present("previous"))
         .groupBy("previous", "stage")
         .agg(F.count("*").alias("transitions"), F.avg(seconds_between("since", "at")).alias("wait"))
         .select(
@@ -83,7 +83,7 @@ def funnel(bronze: DataFrame) -> DataFrame:
         F.max(F.when(_is("cancelled"), at)).alias("cancelled_at"),
     )
     return (
-        rides.dropna(subset="requested_at")
+        rides.where(present("requested_at"))
         .groupBy(utc_date("requested_at").alias("request_date"))
         .agg(
             F.count("*").alias("requested_rides"),

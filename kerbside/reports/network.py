@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import present
 from kerbside.functions.rides import has_status
 from kerbside.operators.graphs import connected_components, propagate
 from kerbside.operators.skew import HotKeys
@@ -87,9 +88,8 @@ def adjusted_completion(bronze: DataFrame, iterations: int = 10, prior: int = 10
 def _pairs(bronze: DataFrame, *statuses: str) -> DataFrame:
     """Per driver and passenger: their distinct rides in each status, and the completed ones."""
     return (
-        bronze.where(has_status(*statuses))
+        bronze.where(has_status(*statuses) & present("driver_id", "passenger_id", "ride_id"))
         .select("driver_id", "passenger_id", "ride_id", "status")
-        .dropna()
         .distinct()
         .groupBy("driver_id", "passenger_id")
         .agg(F.count("*").alias("rides"), F.count_if(has_status("completed")).alias("completed"))

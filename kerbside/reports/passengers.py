@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import present
 from kerbside.functions.rides import has_status
 from kerbside.functions.times import seconds_between, utc_date
 from kerbside.operators.scans import first_after, scan
@@ -14,7 +15,7 @@ def statistics(bronze: DataFrame) -> DataFrame:
     """Per passenger: trips, spend, days since the last trip and the most frequent driver."""
     pairs = (
         trips(bronze)
-        .dropna(subset="passenger_id")
+        .where(present("passenger_id"))
         .groupBy("passenger_id", "driver_id")
         .agg(
             F.count("*").alias("trips"),
@@ -24,7 +25,7 @@ def statistics(bronze: DataFrame) -> DataFrame:
         )
     )
     today = completions(bronze).agg(utc_date(F.max("start_time_ts"))).scalar()
-    preference = F.when(F.col("driver_id").isNotNull(), F.struct(-F.col("trips"), "driver_id"))
+    preference = F.when(present("driver_id"), F.struct(-F.col("trips"), "driver_id"))
     passengers = pairs.groupBy("passenger_id").agg(
         F.sum("trips").alias("trips"),
         F.sum("spend").alias("total_spend"),
@@ -49,7 +50,7 @@ def cohort_retention(bronze: DataFrame) -> DataFrame:
     """Of the passengers whose first trip fell in a week, how many ride in each later week."""
     active_weeks = (
         completions(bronze)
-        .dropna(subset="passenger_id")
+        .where(present("passenger_id"))
         .select("passenger_id", F.trunc(utc_date("start_time_ts"), "week").alias("week"))
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("passenger_id")))
@@ -71,7 +72,7 @@ def rebookings(bronze: DataFrame) -> DataFrame:
     Cancellations are never joined to requests. On one timeline per passenger each row learns the
     next request; if that repeats the cancelled ride, the next change of ride is taken instead.
     """
-    events = bronze.dropna(subset=["passenger_id", "ride_id", "created_at_ts"]).where(
+    events = bronze.where(present("passenger_id", "ride_id", "created_at_ts")).where(
         has_status("requested", "cancelled")
     )
     is_cancellation = F.col("is_cancellation")
@@ -82,12 +83,12 @@ def rebookings(bronze: DataFrame) -> DataFrame:
         .agg(F.min("created_at_ts").alias("at"))
         .drop("request_time")
     )
-    along = ("passenger_id", ["at", "is_cancellation", "ride_id"], HotKeys.of(events, "passenger_id"))
+    order, hot = ["at", "is_cancellation", "ride_id"], HotKeys.of(events, "passenger_id")
     request = F.when(~is_cancellation, F.struct("ride_id", "at"))
     next_differs = F.col("next.ride_id") != F.col("ride_id")
     change_of_ride = F.when(~is_cancellation & next_differs, F.col("next"))
-    timeline = scan(timeline, *along, next=first_after(request))
-    timeline = scan(timeline, *along, next_change=first_after(change_of_ride))
+    timeline = scan(timeline, "passenger_id", order, hot, next=first_after(request))
+    timeline = scan(timeline, "passenger_id", order, hot, next_change=first_after(change_of_ride))
 
     rebooked = F.when(next_differs, F.col("next")).otherwise(F.col("next_change"))
     return timeline.where(is_cancellation).select(

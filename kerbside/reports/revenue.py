@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import fails, sum_or_zero
+from kerbside.functions.nulls import fails, present, sum_or_zero
 from kerbside.functions.rides import STATUSES, has_status, status_flag_or_zero
 from kerbside.functions.times import HOUR, hour_of_day, shifted, utc_date, utc_hour, utc_midnight
 from kerbside.operators.summaries import Mean, Summary, Total
@@ -81,8 +81,15 @@ def bucket_status_mix(bronze: DataFrame) -> DataFrame:
             F.sum("revenue").alias("total_revenue"),
             F.try_divide(F.sum("distance"), F.sum("distances")).alias("avg_distance_km"),
         )
-        .select("level", "price_bucket", "status", "total_rides", "total_revenue", "avg_distance_km")
-        .withColumn("share_of_rides", F.col("total_rides") / rows.agg(F.count("*")).scalar())
+        .select(
+            "level",
+            "price_bucket",
+            "status",
+            "total_rides",
+            "total_revenue",
+            "avg_distance_km",
+            (F.col("total_rides") / rows.agg(F.count("*")).scalar()).alias("share_of_rides"),
+        )
     )
 
 
@@ -92,7 +99,7 @@ def hourly_trend(bronze: DataFrame) -> DataFrame:
     Every hour is sent to the 25 hours that look back at it, which needs no window over all time.
     """
     lags = F.explode(F.array_append(F.sequence(F.lit(0), F.lit(23)), HOURS_PER_WEEK))
-    hourly = gold.hourly_revenue().compute(clean(bronze).dropna(subset="created_at_ts"))
+    hourly = gold.hourly_revenue().compute(clean(bronze).where(present("created_at_ts")))
     lag = F.col("lag")
 
     def total(name: str, condition: Column) -> Column:
@@ -110,7 +117,7 @@ def hourly_trend(bronze: DataFrame) -> DataFrame:
             total("total_revenue", same_day).alias("revenue_day_to_date"),
             total("total_revenue", lag == HOURS_PER_WEEK).alias("revenue_week_ago"),
         )
-        .dropna(subset="total_rides")
+        .where(present("total_rides"))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import present
 from kerbside.functions.numbers import is_finite
 from kerbside.functions.times import utc_date
 from kerbside.plans.silver import clean
@@ -27,7 +28,7 @@ def daily_id_sketches(bronze: DataFrame) -> DataFrame:
 
     return (
         clean(bronze)
-        .dropna(subset="created_at_ts")
+        .where(present("created_at_ts"))
         .groupBy(utc_date("created_at_ts").alias("ride_date"))
         .agg(
             F.count("*").alias("total_rows"),
@@ -88,7 +89,7 @@ def heavy_accounts(bronze: DataFrame, one_in: int = 100) -> DataFrame:
     )
     accounts = (
         bronze.select(F.inline(F.array(*roles)))
-        .dropna(subset="account_id")
+        .where(present("account_id"))
         .withColumn("counter", F.pmod(F.xxhash64("account_id"), ACCOUNT_COUNTERS))
     )
     is_heavy = F.col("count") * one_in >= F.col("role_rows")

@@ -5,13 +5,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-class Folder:
-    """A folder on HDFS, an object store or a mounted disk. Names are relative to it."""
+class Location:
+    """A path on HDFS, an object store or a mounted disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = spark._jvm
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path_class = getattr(self._java, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._root.getFileSystem(self._settings)
 
     def _path(self, name: str):
         return self._path_class(self._root, name) if name else self._root
@@ -27,6 +29,15 @@ class Folder:
         entries = self._files.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def parquet_size(self) -> tuple[int, int]:
+        """The rows and the row groups of the Parquet file at this path, from its footer."""
+        reader_class = getattr(self._java, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = reader_class.open(self._settings, self._root)
+        try:
+            return reader.getRecordCount(), reader.getRowGroups().size()
+        finally:
+            reader.close()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

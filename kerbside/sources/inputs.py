@@ -19,16 +19,18 @@ SCHEMAS = {
 BACKLOG_BATCH = {"maxBytesPerTrigger": str(256 * 2**30)}
 
 
-def input_table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
-    return ParquetTable(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+def input_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False
+) -> ParquetTable:
+    return ParquetTable(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], spread)
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return input_table(spark, data_dir, name).read()
+def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    return input_table(spark, data_dir, name, spread).read()
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return input_table(spark, data_dir, name).read_stream(BACKLOG_BATCH)
+    return input_table(spark, data_dir, name, spread=True).read_stream(BACKLOG_BATCH)
 
 
 def input_topic(data_dir: str) -> FolderTopic:

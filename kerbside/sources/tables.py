@@ -4,41 +4,62 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbside.sources.files import Folder
+from kerbside.sources.files import Location
 from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.versioned import VERSIONS, Batch, VersionedTable
 
 FORMATS = ("versioned", "parquet", "delta")
 
+_MIN_ROWS_PER_TASK = 5_000
+_GAIN_WORTH_A_SHUFFLE = 4
+
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A Parquet file or folder. Streams can read it and append to it; it is never overwritten."""
+    """A Parquet file or folder. Streams can read it and append to it; it is never overwritten.
+
+    Spark cannot split a row group, so a lone file may be read by a single task. Jobs that parse or
+    rewrite every row set `spread` to have such a file dealt out over the idle cores first.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType | None = None
+    spread: bool = False
 
     def read(self) -> DataFrame:
         """The rows as of now. Of a folder that a stream fills, only committed batches show."""
-        return self.spark.read.load(self.path, "parquet", self.schema)
+        return self._dealt_out(self.spark.read.load(self.path, "parquet", self.schema))
 
     def read_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
         """Every file present, then every file added."""
         path = self.path
-        if Folder(self.spark, path).is_file():
+        if Location(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, but not the name of one file.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        return self.spark.readStream.load(path, "parquet", self.schema, **(options or {}))
+        reader = self.spark.readStream.options(**(options or {}))
+        return self._dealt_out(reader.load(path, "parquet", self.schema))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.format("parquet").option("path", self.path)
 
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        location = Location(self.spark, self.path)
+        if not (self.spread and location.is_file()):
+            return rows
+        row_count, row_groups = location.parquet_size()
+        tasks = min(self.spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_TASK)
+        if tasks < _GAIN_WORTH_A_SHUFFLE * max(row_groups, 1):
+            return rows
+        task = F.col("_metadata.row_index") * tasks / row_count
+        return rows.repartitionById(tasks, task.cast("int"))
+
 
 @dataclass(frozen=True)
 class DeltaTable:
@@ -74,7 +95,7 @@ SnapshotTable = VersionedTable | DeltaTable
 
 def stored_format(spark: SparkSession, path: str) -> str | None:
     """Which of `FORMATS` lies at the path, or None if no table does."""
-    folder = Folder(spark, path)
+    folder = Location(spark, path)
     if not folder.exists():
         return None
     if folder.is_file() or folder.exists("_spark_metadata"):

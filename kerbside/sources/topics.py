@@ -82,13 +82,13 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return ParquetTable(spark, self.path, MESSAGE).read()
+        return ParquetTable(spark, self.path, MESSAGE, spread=True).read()
 
     def read_stream(
         self, spark: SparkSession, finished: Mapping[int, int] | None = None
     ) -> DataFrame:
         """The messages as a stream. Files cannot seek, so `finished` messages come too."""
-        return ParquetTable(spark, self.path, MESSAGE).read_stream(self.options)
+        return ParquetTable(spark, self.path, MESSAGE, spread=True).read_stream(self.options)
 
     def send(self, messages: DataFrame) -> None:
         """Add the rows as messages. Without a broker they get no partition or offset."""

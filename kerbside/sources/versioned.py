@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.functions.times import utc_date
-from kerbside.sources.files import Folder
+from kerbside.sources.files import Location
 
 VERSIONS = "_versions"
 
@@ -92,7 +92,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.by_date_of = by_date_of
-        self._folder = Folder(spark, self.path)
+        self._folder = Location(spark, self.path)
         self._newest = Version()
         self._written: set[str] = set()
         self._replaced_at: dict[str, float] = {}
@@ -183,8 +183,8 @@ class VersionedTable:
     def superseded_paths(self) -> list[str]:
         """Folders that only earlier versions use, for the storage's own clean-up to remove."""
         newest = self.current()
-        earlier = {name for number in range(1, newest.number) for name in self._load(number).folders}
-        unused = sorted(earlier.difference(newest.folders))
+        earlier = map(self._load, range(1, newest.number))
+        unused = sorted({name for old in earlier for name in old.folders} - set(newest.folders))
         return [f"{self.path}/{name}" for name in unused if self._folder.exists(name)]
 
     def _load(self, number: int) -> Version:

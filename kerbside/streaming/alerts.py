@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.numbers import fails
+from kerbside.functions.nulls import fails, present
 from kerbside.functions.rides import has_status
 from kerbside.functions.times import MINUTE, shifted
 from kerbside.plans.bronze import decode
@@ -35,8 +35,8 @@ def watch_requests(messages: DataFrame, path: str, run: StreamRun) -> StreamingQ
         due = F.col("deadline") < clock
         answered = F.col("answered_at") <= F.col("deadline")
 
-        requested = changed.dropna(subset=["ride_id", "requested_at"])
-        unchanged = waiting.dropna(subset="ride_id").join(requested, "ride_id", "left_anti")
+        requested = changed.where(present("ride_id", "requested_at"))
+        unchanged = waiting.where(present("ride_id")).join(requested, "ride_id", "left_anti")
         unanswered = unchanged.unionByName(requested.where(fails(answered)))
         withdrawn = requested.where(answered & due)
         alerts.upsert(unanswered.where(due).select(*_ALERT), batch, delete=withdrawn)
@@ -47,7 +47,8 @@ def watch_requests(messages: DataFrame, path: str, run: StreamRun) -> StreamingQ
         pending.overwrite(still_waiting, batch)
         pending.discard_replaced()
 
-    rides = _first_request_and_answer(decode(messages, ["message_ts"]))
+    events = decode(messages, ["message_ts"], fields=["ride_id", "status", "created_at"])
+    rides = _first_request_and_answer(events)
     pending.create_if_missing(rides)
     return run.each_update(rides, advance, large_state=True)
 

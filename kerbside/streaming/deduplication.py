@@ -7,9 +7,9 @@ is the memory instead. Copies share their event time, so a batch opens only its
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.nulls import present
 from kerbside.functions.times import utc_date
 from kerbside.operators.joins import with_matches, without_matches
 from kerbside.plans.bronze import decode
@@ -32,7 +32,7 @@ def unseen(events: DataFrame, stored: DataFrame, identity: Sequence[str]) -> Dat
 def ingest_once(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append each event to bronze once. Events without a ride id cannot be told apart and stay."""
     bronze = VersionedTable(messages.sparkSession, path, by_date_of="created_at_ts")
-    identified = F.col("ride_id").isNotNull()
+    identified = present("ride_id")
 
     def append_new(events: DataFrame, batch: Batch) -> None:
         with cached(events):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.numbers import fails
+from kerbside.functions.nulls import fails, present
 from kerbside.plans.bronze import decode, decode_with_faults
 from kerbside.plans.silver import clean
 from kerbside.schemas import BRONZE
@@ -17,7 +17,7 @@ from kerbside.streaming.runs import StreamRun
 POSITION = ("partition_id", "message_offset")
 
 
-def ingest(messages: DataFrame, bronze: Table, run: StreamRun, zone: str = "Z") -> StreamingQuery:
+def ingest(messages: DataFrame, bronze: Table, run: StreamRun, zone: str = "UTC") -> StreamingQuery:
     """Append one bronze row per message. A bad message gives nulls and never stops the stream."""
     return run.append(decode(messages, zone=zone), bronze)
 
@@ -28,7 +28,7 @@ def ingest_with_quarantine(
     """Append sound messages to bronze, and faulty ones to the quarantine with their bytes."""
 
     def route(judged: DataFrame, batch: Batch) -> None:
-        faulty = F.col("reason").isNotNull()
+        faulty = present("reason")
         with cached(judged):
             bronze.append(judged.where(~faulty).select(*BRONZE.names), batch)
             quarantine.append(judged.where(faulty).drop(*BRONZE.names), batch)

@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.nulls import present
 from kerbside.functions.rides import has_status
 from kerbside.functions.times import MINUTE, seconds_between, shifted, time_slot, utc_date
 from kerbside.plans.bronze import decode
 from kerbside.sources.scratch import cached
-from kerbside.sources.tables import SnapshotTable
 from kerbside.sources.versioned import Batch, VersionedTable, distinct_dates
 from kerbside.streaming.runs import StreamRun
 
 MAX_WAIT_SECONDS = 10 * MINUTE
 
 
-def match_requests(messages: DataFrame, matches: SnapshotTable, run: StreamRun) -> StreamingQuery:
+def match_requests(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append each match once, as soon as its second half arrives."""
+    matches = VersionedTable(messages.sparkSession, path)
     seen = VersionedTable(messages.sparkSession, f"{run.checkpoint}/events", by_date_of="at")
 
     def advance(arrived: DataFrame, batch: Batch) -> None:
@@ -33,8 +34,8 @@ def match_requests(messages: DataFrame, matches: SnapshotTable, run: StreamRun)
         seen.compact()
 
     events = (
-        decode(messages)
-        .dropna(subset=["ride_id", "created_at_ts"])
+        decode(messages, fields=["ride_id", "driver_id", "status", "created_at"])
+        .where(present("ride_id", "created_at_ts"))
         .where(has_status("requested", "accepted"))
         .select(
             "ride_id",

@@ -86,7 +86,8 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_recover_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the messages beyond the offsets that the stopped reader had committed."""
     bronze, commits = _sink(spark, "bronze"), read_input(spark, data_dir, "offset_commits")
-    ingest.ingest_from_commits(input_topic(data_dir), commits, bronze, _run(spark)).awaitTermination()
+    topic = input_topic(data_dir)
+    ingest.ingest_from_commits(topic, commits, bronze, _run(spark)).awaitTermination()
     shown = ("ride_id", "driver_id", "status", "price", "created_at_ts")
     return bronze.read().select(*ingest.POSITION, *shown)
 
@@ -115,7 +116,8 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_driver_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver statistics started from bronze and kept current from the messages."""
     path, history = new_folder(spark, "driver_stats"), read_input(spark, data_dir, "bronze_rides")
-    summaries.driver_stats(_messages(spark, data_dir), history, path, _run(spark)).awaitTermination()
+    messages = _messages(spark, data_dir)
+    summaries.driver_stats(messages, history, path, _run(spark)).awaitTermination()
     return open_table(spark, path).read().select(gold.driver_stats().columns)
 
 
@@ -151,9 +153,9 @@ def stream_passenger_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_request_accept_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests matched with their acceptances, with the passenger's wait."""
-    matches = working_table(spark, "request_matches")
-    matching.match_requests(_messages(spark, data_dir), matches, _run(spark)).awaitTermination()
-    return matches.read()
+    path = new_folder(spark, "request_matches")
+    matching.match_requests(_messages(spark, data_dir), path, _run(spark)).awaitTermination()
+    return open_table(spark, path).read()
 
 
 def stream_unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.nulls import present
 from kerbside.functions.rides import STATUSES, has_status
 from kerbside.plans.bronze import decode
 from kerbside.sources.keyed import KeyedTable
@@ -18,7 +19,7 @@ def ride_states(events: DataFrame) -> DataFrame:
     """
     at = F.col("created_at_ts")
     per_ride = (
-        events.dropna(subset=["ride_id", "created_at_ts"])
+        events.where(present("ride_id", "created_at_ts"))
         .where(has_status(*STATUSES))
         .groupBy("ride_id")
         .agg(
@@ -42,4 +43,5 @@ def ride_states(events: DataFrame) -> DataFrame:
 def track_rides(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Upsert the rides that each batch changes. No ride is forgotten, so none is ever too late."""
     table = KeyedTable(messages.sparkSession, path, ["ride_id"])
-    return run.each_update(ride_states(decode(messages)), table.upsert, large_state=True)
+    events = decode(messages, fields=["ride_id", "status", "created_at"])
+    return run.each_update(ride_states(events), table.upsert, large_state=True)

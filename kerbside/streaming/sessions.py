@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.nulls import present
 from kerbside.functions.rides import has_status
 from kerbside.functions.times import DAY, MINUTE, seconds_between, shifted, time_slot, utc_date
 from kerbside.operators.intervals import merge_intervals
@@ -40,8 +41,8 @@ def track_sessions(messages: DataFrame, path: str, run: StreamRun) -> StreamingQ
             merged = _sessions(pieces.unionByName(earlier.select(pieces.columns)))
             table.upsert(merged, batch, delete=nearby)
 
-    events = decode(messages).select("passenger_id", "status", "created_at_ts")
-    return run.each_batch(events.dropna(subset=["passenger_id", "created_at_ts"]), merge)
+    events = decode(messages, fields=["passenger_id", "status", "created_at"]).drop("created_at")
+    return run.each_batch(events.where(present("passenger_id", "created_at_ts")), merge)
 
 
 def _pieces(events: DataFrame) -> DataFrame:

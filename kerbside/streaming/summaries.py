@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.numbers import fails
+from kerbside.functions.nulls import fails
 from kerbside.functions.rides import has_status
 from kerbside.functions.times import MINUTE, seconds_between
 from kerbside.operators.summaries import Mean, Summary, Total
