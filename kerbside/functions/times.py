@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 MICROS = 1_000_000
 
-_USUAL_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?\z"
-_ISO_TIME = (
-    r"\A\s*(\d{4}-\d\d-\d\d)"
-    r"(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\s*\z"
-)
+_DATE = r"\d{4}-\d\d-\d\d"
+_TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?+)?+"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_WITHOUT_OFFSET = rf"\A\s*+{_DATE}(?:{_TIME})?+\s*+\z"
+_WITH_OFFSET = rf"\A\s*+{_DATE}{_TIME}{_OFFSET}\s*+\z"
 
 
 def parse_time(text: Column, zone: str = "UTC") -> Column:
@@ -20,20 +20,12 @@ def parse_time(text: Column, zone: str = "UTC") -> Column:
     forward by the gap, and a repeated one takes the earlier instant. A plain cast would not do,
     because it reads "10:00" as a time today and "2025" as New Year.
     """
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ISO_TIME, group)
-        return F.when(found == "", default).otherwise(found)
-
-    in_full = F.concat(
-        F.regexp_extract(text, _ISO_TIME, 1),
-        F.lit("T"),
-        part(2, "00:00"),
-        part(3, ":00"),
-        part(4, zone),
+    local = from_wall_clock(text.try_cast("timestamp_ntz"), zone)
+    # The cast takes an offset only after the seconds.
+    with_seconds = F.regexp_replace(text, r"([T ]\d\d:\d\d)([Z+-])", "$1:00$2")
+    return F.when(text.rlike(_WITHOUT_OFFSET), local).when(
+        text.rlike(_WITH_OFFSET), with_seconds.try_cast("timestamp_ltz")
     )
-    usual = F.when(text.rlike(_USUAL_TIME), from_wall_clock(text.try_cast("timestamp_ntz"), zone))
-    return usual.when(text.rlike(_ISO_TIME), in_full.try_cast("timestamp_ltz"))
 
 
 def time_slot(instant: Column | str, seconds: int) -> Column:
