@@ -1,4 +1,4 @@
-"""Every ready-made query by name. A query takes a session and a data folder."""
+"""Every ready-made query by name. A query takes a session and the `Inputs` to read."""
 
 import inspect
 from collections.abc import Callable

@@ -11,6 +11,7 @@ _TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?+)?+"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _WITHOUT_OFFSET = rf"\A\s*+{_DATE}(?:{_TIME})?+\s*+\z"
 _WITH_OFFSET = rf"\A\s*+{_DATE}{_TIME}{_OFFSET}\s*+\z"
+_NAMES_OF_UTC = ("UTC", "Etc/UTC", "GMT")
 
 
 def parse_time(text: Column, zone: str = "UTC") -> Column:
@@ -20,7 +21,8 @@ def parse_time(text: Column, zone: str = "UTC") -> Column:
     forward by the gap, and a repeated one takes the earlier instant. A plain cast would not do,
     because it reads "10:00" as a time today and "2025" as New Year.
     """
-    local = from_wall_clock(text.try_cast("timestamp_ntz"), zone)
+    as_utc = _read_as_utc(text)
+    local = as_utc if zone in _NAMES_OF_UTC else F.to_utc_timestamp(as_utc, zone)
     # The cast takes an offset only after the seconds.
     with_seconds = F.regexp_replace(text, r"([T ]\d\d:\d\d)([Z+-])", "$1:00$2")
     return F.when(text.rlike(_WITHOUT_OFFSET), local).when(
@@ -59,16 +61,6 @@ def wall_clock(instant: Column | str, zone: str = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
-def from_wall_clock(shown: Column, zone: str = "UTC") -> Column:
-    """The instant at which a clock in the zone shows a timestamp without a zone."""
-    as_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), shown))
-    return as_utc if zone == "UTC" else F.to_utc_timestamp(as_utc, zone)
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
-
-
 def shifted(instant: Column | str, seconds: Column | int) -> Column:
     """The instant so many elapsed seconds later."""
     return F.timestamp_micros(F.unix_micros(instant) + F.lit(seconds).cast("long") * MICROS)
@@ -77,3 +69,14 @@ def shifted(instant: Column | str, seconds: Column | int) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed seconds, with their fraction."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS
+
+
+def _read_as_utc(text: Column) -> Column:
+    """In a UTC session the cast does it, several times faster. The optimizer keeps one branch."""
+    since_epoch = F.timestamp_diff("MICROSECOND", _epoch(), text.try_cast("timestamp_ntz"))
+    in_utc = F.current_timezone().isin(*_NAMES_OF_UTC)
+    return F.when(in_utc, text.try_cast("timestamp_ltz")).otherwise(F.timestamp_micros(since_epoch))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

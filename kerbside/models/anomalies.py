@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import present
 from kerbside.functions.numbers import clamped, is_positive
-from kerbside.operators.percentiles import percentile_of, rank_values
 from kerbside.operators.skew import HotKeys
 from kerbside.plans.current_rides import latest_per_ride
 from kerbside.plans.silver import enrich
@@ -30,7 +29,8 @@ _PRIOR_RIDES = 10
 
 def rides(bronze: DataFrame) -> DataFrame:
     """Every ride id with the values of its latest event."""
-    return enrich(latest_per_ride(bronze)).select("ride_id", "driver_id", *_MEASURED.values())
+    kept = ["ride_id", "driver_id", *_MEASURED.values()]
+    return latest_per_ride(enrich(bronze).select(*kept, "status", "created_at_ts")).select(kept)
 
 
 class AnomalyModel:
@@ -42,16 +42,14 @@ class AnomalyModel:
 
     def fit(self, training: DataFrame) -> None:
         """Learn from rows of `rides`."""
-        # Logarithms in steps of 1% make a histogram of bounded size, which needs no splitting.
+        # Logarithms in steps of 1% make a histogram whose size does not grow with the rides.
         stepped = training.select(*(F.round(log, 2).alias(name) for name, log in _logs().items()))
         values = stepped.unpivot([], None, "signal", "log").where(present("log"))
         histogram = values.groupBy("signal", "log").count()
-        quartile_range = percentile_of("log", 75) - percentile_of("log", 25)
-        spread = F.greatest(quartile_range / _QUARTILE_RANGE_OF_A_NORMAL, F.lit(_LEAST_SPREAD))
+        low, median, high = (F.percentile("log", q, F.col("count")) for q in (0.25, 0.5, 0.75))
+        spread = F.greatest((high - low) / _QUARTILE_RANGE_OF_A_NORMAL, F.lit(_LEAST_SPREAD))
         self.norms.overwrite(
-            rank_values(histogram, "signal", "log", "count", HotKeys({}))
-            .groupBy("signal")
-            .agg(percentile_of("log", 50).alias("median"), spread.alias("spread"))
+            histogram.groupBy("signal").agg(median.alias("median"), spread.alias("spread"))
         )
 
         habits = (

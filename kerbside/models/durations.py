@@ -19,14 +19,9 @@ PLAUSIBLE_KM_PER_HOUR = (3, 130)
 def measured_trips(bronze: DataFrame) -> DataFrame:
     """The trips that the model can learn from or be judged on."""
     return (
-        trips(bronze)
+        trips(bronze, "ride_id", "start_time_ts", "distance_km", "ride_duration_minutes")
         .where(is_positive("distance_km"))
-        .select(
-            "ride_id",
-            "start_time_ts",
-            "distance_km",
-            F.col("ride_duration_minutes").alias("actual_minutes"),
-        )
+        .withColumnRenamed("ride_duration_minutes", "actual_minutes")
     )
 
 

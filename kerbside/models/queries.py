@@ -1,4 +1,4 @@
-"""The models, learned from a data folder, stored, and applied as read back from storage."""
+"""The models, learned from the input tables, stored, and applied as read back from storage."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import utc_midnight
 from kerbside.models import anomalies, cancellations, durations, forecast, segments, tariffs
-from kerbside.sources.inputs import read_input
+from kerbside.sources.inputs import Inputs, read_input
 from kerbside.sources.scratch import checkpointed, new_folder
 from kerbside.sources.tables import written
 
@@ -15,28 +15,28 @@ from kerbside.sources.tables import written
 SCORED_FROM = date(2025, 3, 24)
 
 
-def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_model(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each vehicle class's base fare, price per kilometre and price per minute."""
-    rides = read_input(spark, data_dir, "bronze_rides")
-    drivers = read_input(spark, data_dir, "driver_pool")
+    rides = read_input(spark, data, "bronze_rides")
+    drivers = read_input(spark, data, "driver_pool")
     return written(tariffs.fit_tariffs(rides, drivers), "tariffs")
 
 
 def ride_duration_prediction(
-    spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM
+    spark: SparkSession, data: Inputs, scored_from: date = SCORED_FROM
 ) -> DataFrame:
     """Predicted beside actual minutes for the latest trips, learned from the earlier ones."""
-    trips = durations.measured_trips(read_input(spark, data_dir, "bronze_rides"))
+    trips = durations.measured_trips(read_input(spark, data, "bronze_rides"))
     is_past = F.col("start_time_ts") < utc_midnight(F.lit(scored_from))
     model = written(durations.fit(trips.where(is_past)), "duration_model")
     return durations.predict(model, trips.where(~is_past))
 
 
 def cancellation_risk(
-    spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM
+    spark: SparkSession, data: Inputs, scored_from: date = SCORED_FROM
 ) -> DataFrame:
     """The risk of cancellation for the latest requests, learned from the earlier ones."""
-    rides = checkpointed(cancellations.requests(read_input(spark, data_dir, "bronze_rides")))
+    rides = checkpointed(cancellations.requests(read_input(spark, data, "bronze_rides")))
     is_past = F.col("requested_at") < utc_midnight(F.lit(scored_from))
     model = cancellations.CancellationModel(spark, new_folder(spark, "cancellation_model"))
     model.fit(rides.where(is_past))
@@ -44,23 +44,23 @@ def cancellation_risk(
     return scored.select("ride_id", "requested_at", "was_cancelled", "risk")
 
 
-def driver_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_segments(spark: SparkSession, data: Inputs) -> DataFrame:
     """Drivers in four segments by mean price, distance, duration and completion rate."""
-    profiles = checkpointed(segments.driver_profiles(read_input(spark, data_dir, "bronze_rides")))
+    profiles = checkpointed(segments.driver_profiles(read_input(spark, data, "bronze_rides")))
     return segments.assign(written(segments.fit(profiles), "segment_means"), profiles)
 
 
 def hourly_demand_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = SCORED_FROM
+    spark: SparkSession, data: Inputs, first_day: date = SCORED_FROM
 ) -> DataFrame:
     """A week's hourly ride counts forecast from the weeks before, beside the actual counts."""
-    rides = read_input(spark, data_dir, "bronze_rides")
+    rides = read_input(spark, data, "bronze_rides")
     return written(forecast.forecast_week(rides, first_day), "demand_forecast")
 
 
-def ride_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_anomaly_scores(spark: SparkSession, data: Inputs) -> DataFrame:
     """Every ride scored by how far it lies from the fleet's norms and its driver's habits."""
-    rides = checkpointed(anomalies.rides(read_input(spark, data_dir, "bronze_rides")))
+    rides = checkpointed(anomalies.rides(read_input(spark, data, "bronze_rides")))
     model = anomalies.AnomalyModel(spark, new_folder(spark, "anomaly_model"))
     model.fit(rides)
     return model.score(rides)

@@ -25,7 +25,7 @@ def fit_tariffs(bronze: DataFrame, drivers: DataFrame) -> DataFrame:
     terms = {"trips": F.lit(1), **{short: F.col(name) for short, name in _VARIABLES.items()}}
     terms |= {f"{a}_{b}": terms[a] * terms[b] for a, b in _PAIRS}
     sums = (
-        trips(bronze)
+        trips(bronze, "driver_id", *_VARIABLES.values())
         .where(is_usual())
         .groupBy("driver_id")
         .agg(*(F.sum(term).alias(name) for name, term in terms.items()))

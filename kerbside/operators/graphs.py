@@ -5,11 +5,11 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import HotKeys
-from kerbside.sources.scratch import cached, checkpointed
+from kerbside.sources.scratch import cached, checkpointed, staged
 
 # Bounds both the size of a plan and the work that a lost executor makes Spark repeat.
 _STEPS_PER_CHECKPOINT = 5
@@ -18,35 +18,40 @@ _STEPS_PER_CHECKPOINT = 5
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges `source`, `target`: each `node` with a label of its `component`.
 
-    Each pass merges every node into the neighbour with the least hash, under a new hash each
-    time. That removes a steady share of the nodes whatever the graph's shape, so even a long
-    chain takes few passes (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    Each pass merges every node into a nearby one with a low hash, under a new hash each time.
+    That removes a steady share of the nodes whatever the graph's shape, so even a long chain takes
+    few passes (after Łącki, Mirrokni and Włodarczyk, 2018, "local contractions").
     """
     reversed_edge = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     both_ways = F.inline(F.array(F.struct("source", "target"), reversed_edge))
-    edges = checkpointed(edges.select(both_ways).distinct())
-    passes: list[tuple[DataFrame, HotKeys]] = []
-    while not passes or not edges.isEmpty():
-        hot = HotKeys.of(edges, "source")
-        merges = checkpointed(_least_neighbours(edges, seed=len(passes)))
-        edges = checkpointed(_contracted(edges, merges, hot))
-        passes.append((merges, hot))
-
-    # Going backwards, each pass touches only the nodes that were still left in it.
-    labels = passes.pop()[0].toDF("source", "component")
-    for merges, hot in reversed(passes):
-        followed = hot.join(merges.toDF("node", "source"), labels, "source", "left")
-        labels = followed.select("node", F.coalesce("component", "source")).toDF(*labels.columns)
-    return labels.toDF("node", "component")
-
-
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `source`, the node to merge it `into`; that may be itself."""
-    ends = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("source", "target")
-    )
-    return edges.groupBy("source").agg(F.min(F.least(*ends))["node"].alias("into"))
+    return _labels(staged(edges.select(both_ways).distinct()), seed=0).toDF("node", "component")
+
+
+def _labels(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `source`, the node it ends up merged `into` once no edge is left."""
+    hot = HotKeys.of(edges, "source")
+    merges = staged(_merges(edges, hot, seed))
+    smaller = staged(_contracted(edges, merges, hot))
+    if smaller.isEmpty():
+        return merges
+    later = _labels(smaller, seed + 1).toDF("into", "finally_into")
+    followed = HotKeys.of(merges, "into").join(merges, later, "into", "left")
+    return followed.select("source", F.coalesce("finally_into", "into").alias("into"))
+
+
+def _merges(edges: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
+    """Merge each `source` `into` its lowest neighbour or that one's, whichever is lower.
+
+    The second step lets a hub and all its leaves agree on one node in a single pass.
+    """
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+
+    loops_last = F.struct(F.col("source") == F.col("target"), ranked("target"))
+    lowest = edges.groupBy("source").agg(F.min_by("target", loops_last).alias("near"))
+    two_steps = hot.join(lowest, lowest.toDF("near", "far"), "near")
+    return two_steps.select("source", F.least(ranked("near"), ranked("far"))["node"].alias("into"))
 
 
 def _contracted(edges: DataFrame, merges: DataFrame, hot: HotKeys) -> DataFrame:

@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.scans import scan, sum_after, sum_before
-from kerbside.operators.skew import HotKeys
+from kerbside.operators.scans import scan_in_ranges, sum_after, sum_before
 
 
-def rank_values(histogram: DataFrame, key: str, value: str, count: str, hot: HotKeys) -> DataFrame:
+def rank_values(histogram: DataFrame, key: str, value: str, count: str) -> DataFrame:
     """Given how often each value occurs per key, add the columns that `percentile_of` reads."""
     n = F.col(count)
-    ranked = scan(histogram, key, [value], hot, _below=sum_before(n), _above=sum_after(n))
+    ranked = scan_in_ranges(histogram, [key], [value], _below=sum_before(n), _above=sum_after(n))
     return ranked.withColumn("_up_to", F.col("_below") + n)
 
 

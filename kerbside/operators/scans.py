@@ -5,7 +5,7 @@ about equal size. Each range runs its own window, and what the other ranges cont
 out from one summary row per range and joined back. The result is exact.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,18 +67,37 @@ def first_after(value: Column) -> Running:
     return Running(value, adds_up=False, looks_ahead=True)
 
 
-def scan(
-    rows: DataFrame, key: str, order: Sequence[str], hot: HotKeys, **columns: Running
+@dataclass(frozen=True)
+class Timeline:
+    """The order of each key's rows. With a number of `ranges`, keys are split up to be scanned."""
+
+    key: str
+    order: Sequence[str]
+    ranges: int | None = None
+
+    def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """Add running columns per key."""
+        if self.ranges:
+            return scan_in_ranges(rows, [self.key], self.order, self.ranges, **columns)
+        return _windowed(rows, [self.key], self.order, columns)
+
+
+def along_timelines(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    work: Callable[[DataFrame, Timeline], DataFrame],
 ) -> DataFrame:
-    """Add running columns per key: by a plain window for ordinary keys, in ranges for hot ones.
+    """Do per-key `work` that scans, once for the ordinary keys and once for the hot ones.
 
-    The key must not be null, and `order` must tell the rows of a key apart.
+    Ordinary keys are shuffled a single time, however often the work then groups and scans within
+    a key. The key must not be null, and `order` must tell apart the rows of a key that are scanned.
     """
+    hot = HotKeys.of(rows, key)
+    ordinary = work(rows.where(~hot.holds(key)).repartition(key), Timeline(key, order))
     if not hot:
-        return _windowed(rows, [key], order, columns)
-    ordinary = _windowed(rows.where(~hot.holds(key)), [key], order, columns)
-    split = scan_in_ranges(rows.where(hot.holds(key)), [key], order, hot.tasks, **columns)
-    return ordinary.unionByName(split)
+        return ordinary
+    return ordinary.unionByName(work(rows.where(hot.holds(key)), Timeline(key, order, hot.tasks)))
 
 
 def scan_in_ranges(
@@ -90,7 +109,7 @@ def scan_in_ranges(
 ) -> DataFrame:
     """Add running columns when every key is large, or over the whole table if there is no key.
 
-    Without a number of `ranges`, Spark chooses one from the size of the data.
+    Keys must not be null. Without a number of `ranges`, Spark chooses one by the data's size.
     """
     by_range = rows.repartitionByRange(*([ranges] if ranges else []), *keys, *order)
     # Range bounds come from a sample, so the checkpoint is what makes both readers agree on them.

@@ -27,7 +27,14 @@ def decode(
 
     A job that needs only some `fields` can name them, and the others are not parsed.
     """
-    return with_instants(_parsed(messages, keep, fields).drop(MISFIT), zone)
+    return with_instants(parse(messages, keep, fields).drop(MISFIT), zone)
+
+
+def parse(
+    messages: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = _ALL_FIELDS
+) -> DataFrame:
+    """The first half of `decode`: the fields as sent, and the `MISFIT` flag of `parse_event`."""
+    return messages.select(*keep, F.inline(parse_event(payload_text(), fields)))
 
 
 def decode_with_faults(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +47,7 @@ def decode_with_faults(messages: DataFrame, keep: Sequence[str] = ()) -> DataFra
         .when(start | end | created, "bad_time")
     )
     return (
-        with_instants(_parsed(messages, [*keep, "message_value"], _ALL_FIELDS))
+        with_instants(parse(messages, [*keep, "message_value"]))
         .withColumn("reason", reason)
         .withColumn("message_value", F.when(present("reason"), F.col("message_value")))
         .drop(MISFIT)
@@ -64,7 +71,3 @@ def encode(events: DataFrame) -> DataFrame:
     return events.select(
         F.lit(None).cast("binary").alias("message_key"), encode_event().alias("message_value")
     )
-
-
-def _parsed(messages: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    return messages.select(*keep, F.inline(parse_event(payload_text(), fields)))

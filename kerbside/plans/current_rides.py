@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import present
 from kerbside.functions.rides import stage
-from kerbside.schemas import BRONZE
 from kerbside.sources.keyed import KeyedTable
 
 _DECIDING = ("status", "price", "driver_id")
@@ -13,7 +12,7 @@ _DECIDING = ("status", "price", "driver_id")
 
 def latest_per_ride(bronze: DataFrame) -> DataFrame:
     """Each ride's newest event. Ties go to the later stage, then to the greater values."""
-    others = (name for name in BRONZE.names if name not in {"ride_id", "created_at_ts", *_DECIDING})
+    others = bronze.drop("ride_id", "created_at_ts", *_DECIDING).columns
     preference = [F.col("created_at_ts"), stage(), *_DECIDING, *others]
     # Spark applies a rank limit before the shuffle too, so each task sends one row per ride.
     rank = F.row_number().over(Window.partitionBy("ride_id").orderBy(*map(F.desc, preference)))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from kerbside.functions.nulls import present
 from kerbside.operators.skew import HotKeys
 from kerbside.plans.lake import Lake
-from kerbside.plans.refresh import Retry, refresh_gold, require_success
-from kerbside.sources.scratch import checkpointed
-from kerbside.sources.tables import ParquetTable, written
+from kerbside.plans.refresh import Retry, refresh, require_success
+from kerbside.sources.scratch import checkpointed, staged
+from kerbside.sources.tables import ParquetTable
 from kerbside.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ def _person() -> Column:
 
 
 def erase_passengers(lake: Lake, passengers: DataFrame, retry: Retry = Retry()) -> DataFrame:
-    """Erase those with an `erasure_requested_at`, and rebuild gold without their rides.
+    """Erase those with an `erasure_requested_at`, and refresh the lake without their rides.
 
     Returns, per requester, the rows deleted from bronze and from silver and the rows that a fresh
     look at both tables still finds. Running it again deletes nothing.
@@ -35,7 +35,7 @@ def erase_passengers(lake: Lake, passengers: DataFrame, retry: Retry = Retry())
     )
     hot = HotKeys.of(lake.bronze.read(), _person())
     # Stored, the list has a known size, and Spark broadcasts it if that is small enough.
-    found = written(_rows_of(requesters, lake), "erased")
+    found = staged(_rows_of(requesters, lake))
 
     def others(rows: DataFrame) -> DataFrame:
         named = rows.withColumn("person", _person())
@@ -43,8 +43,8 @@ def erase_passengers(lake: Lake, passengers: DataFrame, retry: Retry = Retry())
 
     if not found.isEmpty():
         lake.bronze.rewrite(others)
-        lake.silver.rewrite(others)
-    require_success(refresh_gold(lake, retry))
+    # Rebuilding silver from the erased bronze needs no shuffle; a second join might.
+    require_success(refresh(lake, retry))
 
     left = checkpointed(_rows_of(requesters, lake))
     _discard_old_versions(lake)

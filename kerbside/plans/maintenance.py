@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.fingerprints import fingerprint
 from kerbside.functions.nulls import sum_or_zero
 from kerbside.schemas import BRONZE
 from kerbside.session import session_settings
@@ -24,9 +25,7 @@ def require_same_rows(before: DataFrame, after: DataFrame) -> None:
     """Compare row counts and order-free checksums, without shuffling any row."""
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        # A hash skips nulls, so the null flags are hashed too.
-        values = [*rows.columns, *map(F.isnull, rows.columns)]
-        checksum = F.xxhash64(*values).cast("decimal(20, 0)") * sign
+        checksum = fingerprint(rows.columns)[0].cast("decimal(20, 0)") * sign
         return rows.select(F.lit(sign).alias("rows"), checksum.alias("checksum"))
 
     both = signed(before, -1).union(signed(after, 1))
@@ -36,10 +35,10 @@ def require_same_rows(before: DataFrame, after: DataFrame) -> None:
 
 
 def compact_by_date(bronze: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite bronze by event date as few large files, and switch over once they check out.
+    """Sort what the ingest appended into large files by event date, and switch once they check out.
 
-    The target is measured before Parquet's compression. The ingest may keep running, and lays
-    out its later batches by date as well.
+    Dates compacted earlier are not rewritten, so a run costs about as much as has arrived since
+    the last. The ingest may keep running. The target is measured before Parquet's compression.
     """
     bronze.by_date_of = "created_at_ts"
     sizing = {
@@ -47,4 +46,4 @@ def compact_by_date(bronze: VersionedTable, target_file_bytes: int = TARGET_FILE
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes),
     }
     with session_settings(bronze.spark, sizing):
-        bronze.rewrite(verify=require_same_rows)
+        bronze.compact(max_folders=1, verify=require_same_rows)

@@ -1,4 +1,4 @@
-"""The batch jobs, run on a data folder. Each builds its tables in a new working folder."""
+"""The batch jobs, run on the input tables. Each builds its tables in a new working folder."""
 
 from datetime import UTC, datetime
 
@@ -24,28 +24,28 @@ from kerbside.plans import (
 from kerbside.plans.lake import Lake
 from kerbside.plans.refresh import refresh, require_success
 from kerbside.schemas import TRIP_EVENT
-from kerbside.sources.inputs import input_table, read_input, stream_input
+from kerbside.sources.inputs import Inputs, input_table, read_input, stream_input
 from kerbside.sources.scratch import new_folder
-from kerbside.sources.tables import ParquetTable, working_table, written
+from kerbside.sources.tables import Table, working_table, written
 from kerbside.sources.topics import FolderTopic
 from kerbside.sources.versioned import Batch
 
 
-def _bronze_table(spark: SparkSession, data_dir: str) -> ParquetTable:
-    return input_table(spark, data_dir, "bronze_rides", spread=True)
+def _bronze_table(spark: SparkSession, data: Inputs) -> Table:
+    return input_table(spark, data, "bronze_rides", spread=True)
 
 
-def silver_rides_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_rides_clean(spark: SparkSession, data: Inputs) -> DataFrame:
     """Rebuild silver from bronze: add duration and price bucket, drop rows without a duration."""
     table = working_table(spark, "rides_clean")
-    silver.rebuild(_bronze_table(spark, data_dir), table)
+    silver.rebuild(_bronze_table(spark, data), table)
     return table.read()
 
 
-def silver_rejected_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_rejected_rides(spark: SparkSession, data: Inputs) -> DataFrame:
     """Rebuild silver and keep the rows it drops, each with its reason."""
     cleaned, rejects = working_table(spark, "rides_clean"), working_table(spark, "rides_rejected")
-    silver.rebuild(_bronze_table(spark, data_dir), cleaned, rejects)
+    silver.rebuild(_bronze_table(spark, data), cleaned, rejects)
     return rejects.read().select(
         "ride_id",
         "driver_id",
@@ -58,38 +58,38 @@ def silver_rejected_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    stored_silver = silver_rides_clean(spark, data_dir)
+def _gold(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
+    stored_silver = silver_rides_clean(spark, data)
     return gold.rebuild_and_show(name, stored_silver, working_table(spark, name))
 
 
-def gold_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_hourly_revenue(spark: SparkSession, data: Inputs) -> DataFrame:
     """Rebuild rides, revenue, mean price and status counts per hour from stored silver."""
-    return _gold(spark, data_dir, "hourly_revenue")
+    return _gold(spark, data, "hourly_revenue")
 
 
-def gold_driver_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_driver_stats(spark: SparkSession, data: Inputs) -> DataFrame:
     """Rebuild rides, revenue, means and completion rate per driver from stored silver."""
-    return _gold(spark, data_dir, "driver_stats")
+    return _gold(spark, data, "driver_stats")
 
 
-def gold_ride_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_ride_status_daily(spark: SparkSession, data: Inputs) -> DataFrame:
     """Rebuild counts and means per date and status from stored silver."""
-    return _gold(spark, data_dir, "ride_status_daily")
+    return _gold(spark, data, "ride_status_daily")
 
 
-def refresh_silver_and_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_silver_and_gold(spark: SparkSession, data: Inputs) -> DataFrame:
     """Refresh silver and the three gold tables, and measure what was written."""
-    rides = _bronze_table(spark, data_dir)
+    rides = _bronze_table(spark, data)
     lake = Lake.at(spark, new_folder(spark, "lake"), bronze=rides)
     require_success(refresh(lake))
     return lake.sizes()
 
 
-def messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def messages_to_gold(spark: SparkSession, data: Inputs) -> DataFrame:
     """Run the whole flow from raw messages, and list the three gold tables one below the other."""
     lake = Lake.at(spark, new_folder(spark, "lake"))
-    require_success(flow.catch_up(stream_input(spark, data_dir, "ride_messages"), lake))
+    require_success(flow.catch_up(stream_input(spark, data, "ride_messages"), lake))
     hourly, drivers, daily = (
         table.read().withColumn("table_name", F.lit(name)) for name, table in lake.gold.items()
     )
@@ -101,107 +101,107 @@ def messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def inspect_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspect_bronze(spark: SparkSession, data: Inputs) -> DataFrame:
     """Show bronze's ten newest rows and its schema."""
-    rides = read_input(spark, data_dir, "bronze_rides")
+    rides = read_input(spark, data, "bronze_rides")
     return inspection.show(rides, 10, inspection.newest_first(rides))
 
 
-def inspect_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspect_silver(spark: SparkSession, data: Inputs) -> DataFrame:
     """Show three rows of stored silver, and describe its columns and its size."""
-    stored = silver_rides_clean(spark, data_dir)
+    stored = silver_rides_clean(spark, data)
     inspection.show(stored, 3)
     return inspection.describe(stored)
 
 
-def inspect_gold_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspect_gold_hourly_revenue(spark: SparkSession, data: Inputs) -> DataFrame:
     """Show the first 40 hours of the stored hourly revenue table and its schema."""
     table = working_table(spark, "hourly_revenue")
-    gold.rebuild("hourly_revenue", silver.clean(read_input(spark, data_dir, "bronze_rides")), table)
+    gold.rebuild("hourly_revenue", silver.clean(read_input(spark, data, "bronze_rides")), table)
     return inspection.show(table.read(), 40, ["event_hour"])
 
 
-def ride_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_message_encode(spark: SparkSession, data: Inputs) -> DataFrame:
     """Replay bronze into a topic as JSON messages, and decode what was written."""
     topic = FolderTopic(new_folder(spark, "replay"))
-    topic.send(bronze.encode(_bronze_table(spark, data_dir).read()))
-    decoded = bronze.decode(topic.read(spark), keep=["message_value"])
+    topic.send(bronze.encode(_bronze_table(spark, data).read()))
+    decoded = bronze.parse(topic.read(spark), keep=["message_value"])
     return decoded.select(*TRIP_EVENT.names, payload_text().alias("message_json"))
 
 
-def synthesize_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def synthesize_trip_events(spark: SparkSession, data: Inputs) -> DataFrame:
     """Invent a day of trip events between the registered drivers and passengers."""
     return synthetic.trip_events(
-        read_input(spark, data_dir, "driver_pool"),
-        read_input(spark, data_dir, "passenger_pool"),
+        read_input(spark, data, "driver_pool"),
+        read_input(spark, data, "passenger_pool"),
         start=datetime(2025, 4, 14, tzinfo=UTC),
     )
 
 
-def event_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_validation(spark: SparkSession, data: Inputs) -> DataFrame:
     """Check the times of the handed-in batch, and load it only if none is malformed."""
-    events = read_input(spark, data_dir, "ride_backfill")
+    events = read_input(spark, data, "ride_backfill")
     return loading.load_strictly(events, working_table(spark, "bronze"), Batch("ride_backfill"))
 
 
 def hourly_revenue_in_zone(
-    spark: SparkSession, data_dir: str, zone: str = "America/New_York"
+    spark: SparkSession, data: Inputs, zone: str = "America/New_York"
 ) -> DataFrame:
     """Hourly revenue with zone-less times read as wall-clock times in the zone."""
-    return local_time.hourly_revenue(_bronze_table(spark, data_dir).read(), zone)
+    return local_time.hourly_revenue(_bronze_table(spark, data).read(), zone)
 
 
-def bronze_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_deduplicate(spark: SparkSession, data: Inputs) -> DataFrame:
     """Write bronze without re-sent events, recording how often each came."""
-    rides = read_input(spark, data_dir, "bronze_rides")
+    rides = read_input(spark, data, "bronze_rides")
     return written(maintenance.deduplicate(rides), "bronze_deduplicated")
 
 
-def _backfill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze.with_instants(read_input(spark, data_dir, "ride_backfill"))
+def _backfill_rows(spark: SparkSession, data: Inputs) -> DataFrame:
+    return bronze.with_instants(read_input(spark, data, "ride_backfill"))
 
 
-def ride_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_backfill_upsert(spark: SparkSession, data: Inputs) -> DataFrame:
     """Store each ride's latest state, and merge the restated and lost rides into it."""
-    history = read_input(spark, data_dir, "bronze_rides")
+    history = read_input(spark, data, "bronze_rides")
     rides = current_rides.build(history, new_folder(spark, "current_rides"))
-    current_rides.merge(rides, _backfill_rows(spark, data_dir))
+    current_rides.merge(rides, _backfill_rows(spark, data))
     shown = ("ride_id", "driver_id", "status", "price", "created_at_ts", "outcome")
     return rides.read().select(*shown)
 
 
-def gold_hourly_incremental(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
+def gold_hourly_incremental(spark: SparkSession, data: Inputs, increments: int = 2) -> DataFrame:
     """Build silver and hourly revenue from bronze, then add the messages in increments."""
     job = incremental.IncrementalRevenue(
         working_table(spark, "rides_clean"), new_folder(spark, "hourly_revenue")
     )
-    job.start_from(_bronze_table(spark, data_dir).read())
-    backlog = read_input(spark, data_dir, "ride_messages", spread=True)
+    job.start_from(_bronze_table(spark, data).read())
+    backlog = read_input(spark, data, "ride_messages", spread=True)
     for number, messages in enumerate(incremental.split_by_send_time(backlog, increments)):
         job.apply(messages, Batch("ride_messages", number))
     return job.read()
 
 
-def gold_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_daily_backfill(spark: SparkSession, data: Inputs) -> DataFrame:
     """Store the daily status table by date, then replace the dates that the late batch touches."""
-    history = read_input(spark, data_dir, "bronze_rides")
+    history = read_input(spark, data, "bronze_rides")
     daily = incremental.build_daily_by_date(history, new_folder(spark, "ride_status_daily"))
-    incremental.backfill_daily(daily, _backfill_rows(spark, data_dir), Batch("ride_backfill"))
+    incremental.backfill_daily(daily, _backfill_rows(spark, data), Batch("ride_backfill"))
     return daily.read().select(*gold.ride_status_daily().columns, "rewritten")
 
 
-def gold_driver_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_driver_snapshot_diff(spark: SparkSession, data: Inputs) -> DataFrame:
     """Publish driver statistics without and then with the late batch, and compare the versions."""
-    history = read_input(spark, data_dir, "bronze_rides")
+    history = read_input(spark, data, "bronze_rides")
     table = working_table(spark, "driver_stats")
-    for rows in (history, history.unionByName(_backfill_rows(spark, data_dir))):
+    for rows in (history, history.unionByName(_backfill_rows(spark, data))):
         gold.rebuild("driver_stats", silver.clean(rows), table)
     return snapshot_diff.changed_drivers(table, before=1, after=2)
 
 
-def passenger_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_erasure(spark: SparkSession, data: Inputs) -> DataFrame:
     """Build a lake from a copy of bronze, then erase the passengers who asked for it."""
     lake = Lake.at(spark, new_folder(spark, "lake"))
-    lake.bronze.append(_bronze_table(spark, data_dir).read())
+    lake.bronze.append(_bronze_table(spark, data).read())
     require_success(refresh(lake))
-    return erasure.erase_passengers(lake, read_input(spark, data_dir, "passenger_pool"))
+    return erasure.erase_passengers(lake, read_input(spark, data, "passenger_pool"))

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark import inheritable_thread_target
+
 from kerbside.plans import gold, silver
 from kerbside.plans.lake import SILVER, Lake
 from kerbside.sources.versioned import VersionedTable
@@ -72,13 +74,15 @@ def refresh(lake: Lake, retry: Retry = Retry()) -> list[Outcome]:
 
 def refresh_gold(lake: Lake, retry: Retry = Retry()) -> list[Outcome]:
     """Rebuild all gold tables from one silver snapshot. One that fails does not stop the others."""
-    snapshot = lake.silver.read()
+    spark, snapshot = lake.silver.spark, lake.silver.read()
 
     def rebuild(name: str) -> Outcome:
         return retry.run(name, lambda: gold.rebuild(name, snapshot, lake.gold[name]))
 
     with ThreadPoolExecutor(len(lake.gold)) as pool:
-        return list(pool.map(rebuild, lake.gold))
+        # Wrapped anew for each thread, which so gets its own copy of the caller's job group.
+        tasks = [pool.submit(inheritable_thread_target(spark)(rebuild), name) for name in lake.gold]
+    return [task.result() for task in tasks]
 
 
 def refresh_repeatedly(

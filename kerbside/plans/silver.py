@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.fingerprints import fingerprint
 from kerbside.functions.nulls import present
 from kerbside.functions.rides import HIGH_PRICE, duration_minutes, has_status, price_bucket
 from kerbside.schemas import BRONZE
@@ -39,9 +40,13 @@ def completions(bronze: DataFrame) -> DataFrame:
     return clean(bronze).where(has_status("completed"))
 
 
-def trips(bronze: DataFrame) -> DataFrame:
-    """The trips really driven: `completions` with each re-sent event counted once."""
-    return enrich(completions(bronze).select(*BRONZE.names).distinct())
+def trips(bronze: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of the trips really driven: `completions`, with re-sent ones counted once.
+
+    Only those columns are shuffled; a fingerprint stands in for the rest of the row.
+    """
+    marked = completions(bronze).select(*columns, *fingerprint(BRONZE.names))
+    return marked.distinct().select(*columns)
 
 
 def rebuild(bronze: Table, silver: SnapshotTable, rejects: SnapshotTable | None = None) -> None:

@@ -1,4 +1,4 @@
-"""The single steps between a message and a gold figure, each run on a data folder by itself.
+"""The single steps between a message and a gold figure, each run on the input tables by itself.
 
 When a gold number looks wrong, these show where it comes from. They are made of the very
 expressions that the jobs use.
@@ -14,19 +14,19 @@ from kerbside.operators.scans import scan_in_ranges, sum_before
 from kerbside.operators.summaries import Summary
 from kerbside.plans import bronze, gold, inspection, silver
 from kerbside.schemas import TIME_FIELDS, TRIP_EVENT
-from kerbside.sources.inputs import read_input
+from kerbside.sources.inputs import Inputs, read_input
 
 
-def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "bronze_rides")
+def _bronze(spark: SparkSession, data: Inputs) -> DataFrame:
+    return read_input(spark, data, "bronze_rides")
 
 
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze.decode(read_input(spark, data_dir, "ride_messages"))
+def _messages(spark: SparkSession, data: Inputs) -> DataFrame:
+    return read_input(spark, data, "ride_messages")
 
 
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.clean(_bronze(spark, data_dir))
+def _silver(spark: SparkSession, data: Inputs) -> DataFrame:
+    return silver.clean(_bronze(spark, data))
 
 
 def _group_sizes(summary: Summary, rows: DataFrame) -> DataFrame:
@@ -43,150 +43,151 @@ def _positions(summary: Summary, rows: DataFrame) -> DataFrame:
     return numbered.select((F.col("n") + 1).alias("position"), *keys).orderBy("position")
 
 
-def src_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def src_table_scan(spark: SparkSession, data: Inputs) -> DataFrame:
     """The ids, status and price of every stored bronze row."""
-    return _bronze(spark, data_dir).select("ride_id", "driver_id", "status", "price")
+    return _bronze(spark, data).select("ride_id", "driver_id", "status", "price")
 
 
-def decode_value_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_value_text(spark: SparkSession, data: Inputs) -> DataFrame:
     """Every message's payload as text; null if it is not UTF-8."""
     text = F.try_validate_utf8(payload_text()).alias("json_str")
-    messages = read_input(spark, data_dir, "ride_messages")
-    return messages.select("partition_id", "message_offset", text)
+    return _messages(spark, data).select("partition_id", "message_offset", text)
 
 
-def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_json(spark: SparkSession, data: Inputs) -> DataFrame:
     """The ride, status and numbers that the declared schema finds in every message."""
-    return _decoded(spark, data_dir).select("ride_id", "status", "distance_km", "price")
+    fields = ["ride_id", "status", "distance_km", "price"]
+    return bronze.parse(_messages(spark, data), fields=fields).select(fields)
 
 
-def decode_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_flatten(spark: SparkSession, data: Inputs) -> DataFrame:
     """All nine fields of every message, as columns."""
-    return _decoded(spark, data_dir).select(TRIP_EVENT.names)
+    return bronze.parse(_messages(spark, data)).select(TRIP_EVENT.names)
 
 
-def cast_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_event_times(spark: SparkSession, data: Inputs) -> DataFrame:
     """The three times of every message, as instants."""
-    return _decoded(spark, data_dir).select("ride_id", *(f"{name}_ts" for name in TIME_FIELDS))
+    events = bronze.decode(_messages(spark, data), fields=["ride_id", *TIME_FIELDS])
+    return events.select("ride_id", *(f"{name}_ts" for name in TIME_FIELDS))
 
 
-def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+def epoch_seconds(spark: SparkSession, data: Inputs) -> DataFrame:
     """Every bronze row's start and end in the whole seconds from which its duration is taken."""
     ends = (F.unix_seconds(f"{end}_time_ts").alias(f"{end}_epoch") for end in ("start", "end"))
-    return _bronze(spark, data_dir).select("ride_id", *ends)
+    return _bronze(spark, data).select("ride_id", *ends)
 
 
-def ride_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_duration(spark: SparkSession, data: Inputs) -> DataFrame:
     """The duration of every bronze row, before any is dropped."""
-    return silver.enrich(_bronze(spark, data_dir)).select("ride_id", "ride_duration_minutes")
+    return silver.enrich(_bronze(spark, data)).select("ride_id", "ride_duration_minutes")
 
 
-def valid_duration_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_duration_filter(spark: SparkSession, data: Inputs) -> DataFrame:
     """The durations that get into silver."""
-    return _silver(spark, data_dir).select("ride_id", "ride_duration_minutes")
+    return _silver(spark, data).select("ride_id", "ride_duration_minutes")
 
 
-def price_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_bucket(spark: SparkSession, data: Inputs) -> DataFrame:
     """The price bucket of every bronze row."""
-    return silver.enrich(_bronze(spark, data_dir)).select("ride_id", "price", "price_bucket")
+    return silver.enrich(_bronze(spark, data)).select("ride_id", "price", "price_bucket")
 
 
-def event_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_hour(spark: SparkSession, data: Inputs) -> DataFrame:
     """The hour in which each silver row counts."""
-    return _silver(spark, data_dir).select("ride_id", utc_hour("created_at_ts").alias("event_hour"))
+    return _silver(spark, data).select("ride_id", utc_hour("created_at_ts").alias("event_hour"))
 
 
-def ride_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_date(spark: SparkSession, data: Inputs) -> DataFrame:
     """The date on which each silver row counts."""
-    return _silver(spark, data_dir).select("ride_id", utc_date("created_at_ts").alias("ride_date"))
+    return _silver(spark, data).select("ride_id", utc_date("created_at_ts").alias("ride_date"))
 
 
-def status_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_flag(spark: SparkSession, data: Inputs) -> DataFrame:
     """What each silver row adds to the completed and the requested count."""
     flags = (rides.status_flag(name).alias(f"is_{name}") for name in ("completed", "requested"))
-    return _silver(spark, data_dir).select("ride_id", *flags)
+    return _silver(spark, data).select("ride_id", *flags)
 
 
-def completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def completion_rate(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each driver's completion rate beside the two counts it is made of."""
-    drivers = gold.driver_stats().compute(_silver(spark, data_dir))
+    drivers = gold.driver_stats().compute(_silver(spark, data))
     return drivers.select("driver_id", "completed_rides", "total_rides", "completion_rate")
 
 
-def group_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_by_driver(spark: SparkSession, data: Inputs) -> DataFrame:
     """Silver rows per driver."""
-    return _group_sizes(gold.driver_stats(), _silver(spark, data_dir))
+    return _group_sizes(gold.driver_stats(), _silver(spark, data))
 
 
-def group_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_by_hour(spark: SparkSession, data: Inputs) -> DataFrame:
     """Silver rows per hour."""
-    return _group_sizes(gold.hourly_revenue(), _silver(spark, data_dir))
+    return _group_sizes(gold.hourly_revenue(), _silver(spark, data))
 
 
-def group_by_date_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_by_date_status(spark: SparkSession, data: Inputs) -> DataFrame:
     """Silver rows per date and status."""
-    return _group_sizes(gold.ride_status_daily(), _silver(spark, data_dir))
+    return _group_sizes(gold.ride_status_daily(), _silver(spark, data))
 
 
-def agg_total_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_total_rides(spark: SparkSession, data: Inputs) -> DataFrame:
     """The number to which `total_rides` must add up in every gold table."""
-    return inspection.row_count(_silver(spark, data_dir)).toDF("total_rides")
+    return inspection.row_count(_silver(spark, data)).toDF("total_rides")
 
 
-def agg_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_total_revenue(spark: SparkSession, data: Inputs) -> DataFrame:
     """What each status adds to the reported revenue."""
-    return _driver_measure("total_revenue", _silver(spark, data_dir), status=F.col("status"))
+    return _driver_measure("total_revenue", _silver(spark, data), status=F.col("status"))
 
 
-def agg_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_avg_price(spark: SparkSession, data: Inputs) -> DataFrame:
     """The mean price per status."""
-    return _driver_measure("avg_price", _silver(spark, data_dir), status=F.col("status"))
+    return _driver_measure("avg_price", _silver(spark, data), status=F.col("status"))
 
 
-def agg_avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_avg_distance(spark: SparkSession, data: Inputs) -> DataFrame:
     """The mean distance per status."""
-    return _driver_measure("avg_distance_km", _silver(spark, data_dir), status=F.col("status"))
+    return _driver_measure("avg_distance_km", _silver(spark, data), status=F.col("status"))
 
 
-def agg_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_avg_duration(spark: SparkSession, data: Inputs) -> DataFrame:
     """The mean duration per status."""
-    rows = _silver(spark, data_dir)
+    rows = _silver(spark, data)
     return _driver_measure("avg_ride_duration_minutes", rows, status=F.col("status"))
 
 
-def count_status_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_status_zero_filled(spark: SparkSession, data: Inputs) -> DataFrame:
     """Completed rides per hour as the driver table counts them: 0 without any status."""
-    rows = _silver(spark, data_dir)
+    rows = _silver(spark, data)
     return _driver_measure("completed_rides", rows, event_hour=utc_hour("created_at_ts"))
 
 
-def count_status_null_preserving(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_status_null_preserving(spark: SparkSession, data: Inputs) -> DataFrame:
     """Status counts per hour as the hourly table has them: null without any status."""
-    hourly = gold.hourly_revenue().compute(_silver(spark, data_dir))
+    hourly = gold.hourly_revenue().compute(_silver(spark, data))
     return hourly.select("event_hour", "completed_rides", "requested_rides")
 
 
-def sort_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_by_hour(spark: SparkSession, data: Inputs) -> DataFrame:
     """The position of each hour in the hourly table."""
-    return _positions(gold.hourly_revenue(), _silver(spark, data_dir))
+    return _positions(gold.hourly_revenue(), _silver(spark, data))
 
 
-def sort_by_date_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_by_date_status(spark: SparkSession, data: Inputs) -> DataFrame:
     """The position of each date and status in the daily table."""
-    return _positions(gold.ride_status_daily(), _silver(spark, data_dir))
+    return _positions(gold.ride_status_daily(), _silver(spark, data))
 
 
-def preview_top_n(spark: SparkSession, data_dir: str, count: int = gold.PREVIEW_ROWS) -> DataFrame:
+def preview_top_n(spark: SparkSession, data: Inputs, count: int = gold.PREVIEW_ROWS) -> DataFrame:
     """Silver's oldest events, where missing times and reset clocks show up."""
-    events = _silver(spark, data_dir).select("ride_id", "created_at_ts")
+    events = _silver(spark, data).select("ride_id", "created_at_ts")
     return inspection.first_rows(events, ["created_at_ts", "ride_id"], count).drop("position")
 
 
-def table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_row_count(spark: SparkSession, data: Inputs) -> DataFrame:
     """The number of silver rows."""
-    return inspection.row_count(_silver(spark, data_dir))
+    return inspection.row_count(_silver(spark, data))
 
 
-def table_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_schema_report(spark: SparkSession, data: Inputs) -> DataFrame:
     """The stored bronze table's columns with their types, and its size."""
-    return inspection.describe(_bronze(spark, data_dir))
+    return inspection.describe(_bronze(spark, data))

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.fingerprints import fingerprint
 from kerbside.functions.nulls import fails, present, sum_or_zero
 from kerbside.functions.numbers import is_positive
 from kerbside.functions.rides import STATUSES, duration_minutes, has_status
 from kerbside.functions.times import utc_date
-from kerbside.plans.maintenance import deduplicate
 from kerbside.plans.silver import clean
+from kerbside.schemas import BRONZE
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -52,15 +53,13 @@ def daily_rule_breaks(bronze: DataFrame) -> DataFrame:
         "bad_distance_rows": is_positive("distance_km"),
         "bad_duration_rows": duration_minutes() > 0,
     }
-    copies = F.col("copies")
-    return (
-        deduplicate(bronze)
-        .groupBy(utc_date("created_at_ts").alias("ride_date"))
-        .agg(
-            F.sum(copies).alias("total_rows"),
-            *(sum_or_zero(F.when(fails(rule), copies)).alias(name) for name, rule in rules.items()),
-            F.sum(copies - 1).alias("repeated_rows"),
-        )
+    broken = (fails(rule).alias(name) for name, rule in rules.items())
+    date, copies = utc_date("created_at_ts").alias("ride_date"), F.col("count")
+    events = bronze.groupBy(date, *broken, *fingerprint(BRONZE.names)).count()
+    return events.groupBy("ride_date").agg(
+        F.sum(copies).alias("total_rows"),
+        *(sum_or_zero(F.when(F.col(name), copies)).alias(name) for name in rules),
+        F.sum(copies - 1).alias("repeated_rows"),
     )
 
 

@@ -1,49 +1,49 @@
-"""The data checks, run on a data folder."""
+"""The data checks, run on the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.lake import Lake
 from kerbside.plans.refresh import refresh, require_success
 from kerbside.quality import bronze, reconciliation, topic
-from kerbside.sources.inputs import input_table, read_input
+from kerbside.sources.inputs import Inputs, input_table, read_input
 from kerbside.sources.scratch import new_folder
 
 
-def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, data: Inputs) -> DataFrame:
     """Nulls, distinct values, skew and longest text of every bronze column."""
-    return bronze.column_profile(read_input(spark, data_dir, "bronze_rides"))
+    return bronze.column_profile(read_input(spark, data, "bronze_rides"))
 
 
-def bronze_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_quality_daily(spark: SparkSession, data: Inputs) -> DataFrame:
     """Bronze rows that break each quality rule, per day."""
-    return bronze.daily_rule_breaks(read_input(spark, data_dir, "bronze_rides"))
+    return bronze.daily_rule_breaks(read_input(spark, data, "bronze_rides"))
 
 
-def driver_pool_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_pool_coverage(spark: SparkSession, data: Inputs) -> DataFrame:
     """Driver ids in the rides checked against the pool of registered drivers."""
-    rides = read_input(spark, data_dir, "bronze_rides")
-    return bronze.driver_coverage(rides, read_input(spark, data_dir, "driver_pool"))
+    rides = read_input(spark, data, "bronze_rides")
+    return bronze.driver_coverage(rides, read_input(spark, data, "driver_pool"))
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_schema_drift(spark: SparkSession, data: Inputs) -> DataFrame:
     """The keys and JSON types that senders really use, against the declared schema."""
-    return topic.schema_drift(read_input(spark, data_dir, "ride_messages", spread=True))
+    return topic.schema_drift(read_input(spark, data, "ride_messages", spread=True))
 
 
-def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_audit(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each partition's offset range, missing offsets and unread backlog."""
-    messages = read_input(spark, data_dir, "ride_messages")
-    return topic.offset_audit(messages, read_input(spark, data_dir, "offset_commits"))
+    messages = read_input(spark, data, "ride_messages")
+    return topic.offset_audit(messages, read_input(spark, data, "offset_commits"))
 
 
-def ingest_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_delay_hourly(spark: SparkSession, data: Inputs) -> DataFrame:
     """How late events reach the topic, per hour of sending."""
-    return topic.hourly_delays(read_input(spark, data_dir, "ride_messages", spread=True))
+    return topic.hourly_delays(read_input(spark, data, "ride_messages", spread=True))
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, data: Inputs) -> DataFrame:
     """Refresh silver and gold, then compare the stored layers day by day."""
-    rides = input_table(spark, data_dir, "bronze_rides", spread=True)
+    rides = input_table(spark, data, "bronze_rides", spread=True)
     lake = Lake.at(spark, new_folder(spark, "lake"), bronze=rides)
     require_success(refresh(lake))
     return reconciliation.reconcile(lake)

@@ -7,7 +7,6 @@ from kerbside.functions.nulls import fails
 from kerbside.functions.payloads import field_types, payload_text
 from kerbside.functions.times import seconds_between, utc_hour
 from kerbside.operators.percentiles import percentile_of, rank_values
-from kerbside.operators.skew import HotKeys
 from kerbside.plans.bronze import decode
 from kerbside.schemas import TRIP_EVENT
 from kerbside.sources.topics import committed_offsets, offset_of_partition
@@ -102,7 +101,7 @@ def hourly_delays(messages: DataFrame) -> DataFrame:
         )
     )
     return (
-        rank_values(histogram, "sent_hour", "delay", "timed", HotKeys.of(sent, "sent_hour"))
+        rank_values(histogram, "sent_hour", "delay", "timed")
         .groupBy("sent_hour")
         .agg(
             F.sum("messages").alias("messages"),

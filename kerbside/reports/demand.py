@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import present, sum_or_zero
 from kerbside.functions.rides import has_status
-from kerbside.functions.times import MINUTE, hour_of_day, time_slot, utc_date, utc_hour
+from kerbside.functions.times import hour_of_day, utc_date, utc_hour
+from kerbside.operators.scans import scan_in_ranges, sum_before
 from kerbside.plans.silver import trips
 
 
@@ -13,7 +14,7 @@ def by_hour_of_week(bronze: DataFrame) -> DataFrame:
     """Trips, fares and durations for each of the 168 hours of the week, Monday being day 1."""
     date = utc_date("start_time_ts")
     hours = (
-        trips(bronze)
+        trips(bronze, "start_time_ts", "price", "ride_duration_minutes")
         .groupBy(date.alias("date"), hour_of_day("start_time_ts").alias("hour_of_day"))
         .agg(
             F.count("*").alias("trips"),
@@ -61,34 +62,27 @@ def against_supply(bronze: DataFrame) -> DataFrame:
 def peak_concurrency(bronze: DataFrame) -> DataFrame:
     """Per hour, the most trips under way at any instant at which a trip starts, and when.
 
-    This is a running sum over all starts and ends. Each minute works out its own net change and
-    its peak relative to its beginning; only those, one row a minute, are then added up in order.
+    Trips are never paired: the number under way is a running sum over all starts and ends.
     """
     edges = F.array(
         F.struct(F.col("start_time_ts").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("end_time_ts").alias("at"), F.lit(-1).alias("change")),
     )
+    change = F.col("change")
     instants = (
-        trips(bronze)
+        trips(bronze, "start_time_ts", "end_time_ts")
         .select(F.inline(edges))
         .groupBy("at")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
-        .withColumn("minute", time_slot("at", MINUTE))
+        .agg(F.sum(change).alias("change"), F.count_if(change > 0).alias("starts"))
     )
-    highest_then_earliest = F.struct("level", -F.unix_micros("at"))
-    peak = [F.max("level").alias("level"), F.max_by("at", highest_then_earliest).alias("at")]
-
-    within_minute = F.sum("change").over(Window.partitionBy("minute").orderBy("at"))
-    minutes = (
-        instants.withColumn("level", F.when(F.col("starts") > 0, within_minute))
-        .groupBy("minute")
-        .agg(F.sum("change").alias("change"), F.sum("starts").alias("starts"), *peak)
-    )
-    before_minute = F.sum("change").over(Window.orderBy("minute")) - F.col("change")
+    under_way = F.col("before") + change
     return (
-        minutes.withColumn("level", before_minute + F.col("level"))
+        scan_in_ranges(instants, keys=[], order=["at"], before=sum_before(change))
         .where(F.col("starts") > 0)
-        .groupBy(utc_hour("at"))
-        .agg(F.sum("starts"), *peak)
-        .toDF("start_hour", "trips_started", "peak_trips", "peak_at")
+        .groupBy(utc_hour("at").alias("start_hour"))
+        .agg(
+            F.sum("starts").alias("trips_started"),
+            F.max(under_way).alias("peak_trips"),
+            F.min_by("at", F.struct(-under_way, "at")).alias("peak_at"),
+        )
     )

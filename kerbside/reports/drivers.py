@@ -4,7 +4,7 @@ A fleet account is one `driver_id` with a large share of all trips, so no report
 trips of one id in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import present
@@ -12,8 +12,13 @@ from kerbside.functions.numbers import is_finite, is_positive
 from kerbside.functions.rides import has_status
 from kerbside.functions.times import HOUR, MICROS, MINUTE, time_slot, utc_date
 from kerbside.operators.intervals import merge_intervals
-from kerbside.operators.scans import scan, scan_in_ranges, sum_after, sum_before
-from kerbside.operators.skew import HotKeys
+from kerbside.operators.scans import (
+    Timeline,
+    along_timelines,
+    scan_in_ranges,
+    sum_after,
+    sum_before,
+)
 from kerbside.plans.silver import clean, completions, trips
 
 
@@ -21,7 +26,7 @@ def top_per_day(bronze: DataFrame, places: int = 10) -> DataFrame:
     """Each day's drivers with the most revenue. Tasks pass on only their own best `places`."""
     best_first = Window.partitionBy("ride_date").orderBy(F.desc("revenue"), "driver_id")
     return (
-        trips(bronze)
+        trips(bronze, "driver_id", "created_at_ts", "price")
         .where(present("driver_id", "created_at_ts"))
         .where(is_finite("price"))
         .groupBy(utc_date("created_at_ts").alias("ride_date"), "driver_id")
@@ -35,7 +40,7 @@ def top_per_day(bronze: DataFrame, places: int = 10) -> DataFrame:
 def revenue_concentration(bronze: DataFrame) -> DataFrame:
     """All drivers ranked by revenue, with their decile and the share earned down to them."""
     earners = (
-        trips(bronze)
+        trips(bronze, "driver_id", "price")
         .where(present("driver_id") & is_positive("price"))
         .groupBy("driver_id")
         .agg(F.round(F.sum("price"), 2).alias("revenue"))
@@ -88,22 +93,20 @@ def rolling_completion(bronze: DataFrame) -> DataFrame:
 
 def shifts(bronze: DataFrame, break_seconds: int = HOUR) -> DataFrame:
     """Each driver's working shifts; a new one begins after more than `break_seconds` idle."""
-    driven = (
-        trips(bronze)
+    stretches = (
+        trips(bronze, "driver_id", "start_time_ts", "end_time_ts", "price")
         .where(present("driver_id"))
-        .select(
-            "driver_id",
-            time_slot("start_time_ts", MINUTE).alias("minute"),
-            F.col("start_time_ts").alias("start"),
-            F.col("end_time_ts").alias("end"),
-            F.lit(1).alias("trips"),
-            F.col("price").alias("revenue"),
+        .groupBy("driver_id", _round_instant_within_trip())
+        .agg(
+            F.min("start_time_ts").alias("start"),
+            F.max("end_time_ts").alias("end"),
+            F.count("*").alias("trips"),
+            F.sum("price").alias("revenue"),
         )
     )
     sums = ["trips", "revenue"]
-    per_minute = merge_intervals(driven, ["driver_id", "minute"], 0, sums)
     length = F.unix_micros("end") - F.unix_micros("start")
-    busy_spans = merge_intervals(per_minute, ["driver_id"], 0, sums).withColumn("busy", length)
+    busy_spans = merge_intervals(stretches, ["driver_id"], 0, sums).withColumn("busy", length)
     return merge_intervals(busy_spans, ["driver_id"], break_seconds, [*sums, "busy"]).select(
         "driver_id",
         F.col("start").alias("shift_start"),
@@ -114,6 +117,17 @@ def shifts(bronze: DataFrame, break_seconds: int = HOUR) -> DataFrame:
     )
 
 
+def _round_instant_within_trip() -> Column:
+    """The first whole minute that a trip reaches, or for a very short one the first whole second.
+
+    Trips that share an instant form one unbroken stretch, so a plain grouping can merge them. That
+    leaves a fleet account about one row a minute to put in order, whatever its traffic.
+    """
+    next_minute = (time_slot("start_time_ts", MINUTE) + 1) * MINUTE
+    reaches_it = next_minute <= F.unix_seconds("end_time_ts")
+    return F.when(reaches_it, next_minute).otherwise(F.unix_seconds("start_time_ts") + 1)
+
+
 def overlapping_rides(bronze: DataFrame) -> DataFrame:
     """Rides that overlap others of the same driver, with the exact number of those others.
 
@@ -121,6 +135,10 @@ def overlapping_rides(bronze: DataFrame) -> DataFrame:
     ended by the time it starts, less itself; both are running counts along the driver's time.
     """
     completed = completions(bronze).where(present("driver_id", "ride_id"))
+    return along_timelines(completed, "driver_id", ["at", "is_start", "ride_id"], _count_overlaps)
+
+
+def _count_overlaps(completed: DataFrame, timeline: Timeline) -> DataFrame:
     rides = completed.groupBy("driver_id", "ride_id").agg(
         F.min("start_time_ts").alias("ride_start"), F.max("end_time_ts").alias("ride_end")
     )
@@ -129,11 +147,8 @@ def overlapping_rides(bronze: DataFrame) -> DataFrame:
         F.struct(F.col("ride_end").alias("at"), F.lit(False).alias("is_start")),
     )
     is_start = F.col("is_start")
-    counted = scan(
+    counted = timeline.scan(
         rides.select("driver_id", "ride_id", F.inline(edges)),
-        key="driver_id",
-        order=["at", "is_start", "ride_id"],
-        hot=HotKeys.of(completed, "driver_id"),
         started=sum_before(is_start.cast("int")),
         ended=sum_before((~is_start).cast("int")),
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from kerbside.functions.nulls import present
 from kerbside.functions.numbers import is_positive
 from kerbside.operators.percentiles import percentile_of, rank_values
-from kerbside.operators.skew import HotKeys
 from kerbside.plans.silver import completions, trips
 
 # Distances are banded by whole kilometres; this band stands for everything from there on.
@@ -22,11 +21,10 @@ def _banded(rides: DataFrame) -> DataFrame:
 
 def percentiles_by_distance(bronze: DataFrame) -> DataFrame:
     """Exact fare percentiles per distance band. Each is a price that some trip had."""
-    histogram = _banded(trips(bronze)).groupBy("distance_band", "price").count()
-    prices = _banded(completions(bronze)).select("distance_band", "price").distinct()
-    hot = HotKeys.of(prices, "distance_band")
+    fares = _banded(trips(bronze, "distance_km", "price"))
+    histogram = fares.groupBy("distance_band", "price").count()
     return (
-        rank_values(histogram, "distance_band", "price", "count", hot)
+        rank_values(histogram, "distance_band", "price", "count")
         .groupBy("distance_band")
         .agg(
             F.sum("count").alias("trips"),

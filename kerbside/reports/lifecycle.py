@@ -3,62 +3,45 @@
 A faulty sender can put one ride id on a large share of all events; such an id is split up.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import fails, present
 from kerbside.functions.rides import STATUSES, has_status, stage, status_of
 from kerbside.functions.times import seconds_between, utc_date
-from kerbside.operators.scans import Running, first_after, last_before, scan, sum_before
-from kerbside.operators.skew import HotKeys
-
-
-class _Timelines:
-    """The distinct events of each ride as `stage` and `at`, and scans along them."""
-
-    def __init__(self, bronze: DataFrame):
-        events = (
-            bronze.where(present("ride_id", "created_at_ts"))
-            .where(has_status(*STATUSES))
-            .select("ride_id", F.col("created_at_ts").alias("at"), stage().alias("stage"))
-        )
-        self._hot = HotKeys.of(events, "ride_id")
-        # Without hot rides, one shuffle by ride serves both the distinct and the scans.
-        self.events = (events if self._hot else events.repartition("ride_id")).distinct()
-
-    def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        return scan(rows, "ride_id", ["at", "stage"], self._hot, **columns)
-
-
-def _is(status: str) -> Column:
-    return F.col("stage") == STATUSES.index(status) + 1
+from kerbside.operators.scans import Timeline, along_timelines, first_after, last_before, sum_before
 
 
 def status_history(bronze: DataFrame) -> DataFrame:
     """One numbered row per run of a ride's status, with the period in which it held."""
-    timelines = _Timelines(bronze)
-    events = timelines.scan(timelines.events, previous=last_before(F.col("stage")))
-    changes = events.where(fails(F.col("stage") == F.col("previous")))
-    runs = timelines.scan(changes, earlier=sum_before(F.lit(1)), valid_to=first_after(F.col("at")))
-    return runs.select(
+
+    def runs(events: DataFrame, timeline: Timeline) -> DataFrame:
+        events = timeline.scan(events, previous=last_before(F.col("stage")))
+        changes = events.where(fails(F.col("stage") == F.col("previous")))
+        return timeline.scan(changes, earlier=sum_before(F.lit(1)), until=first_after(F.col("at")))
+
+    return _along_rides(bronze, runs).select(
         "ride_id",
         (F.col("earlier") + 1).cast("int").alias("version"),
         status_of(F.col("stage")).alias("status"),
         F.col("at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        F.col("until").alias("valid_to"),
+        F.col("until").isNull().alias("is_current"),
     )
 
 
 def transitions(bronze: DataFrame) -> DataFrame:
     """How often each status follows each other one, and after how long."""
-    timelines = _Timelines(bronze)
-    moves = timelines.scan(
-        timelines.events, previous=last_before(F.col("stage")), since=last_before(F.col("at"))
-    )
+
+    def moves(events: DataFrame, timeline: Timeline) -> DataFrame:
+        before = {"previous": last_before(F.col("stage")), "since": last_before(F.col("at"))}
+        return timeline.scan(events, **before).where(present("previous"))
+
     from_here = F.sum("transitions").over(Window.partitionBy("previous"))
     return (
-        moves.where(present("previous"))
+        _along_rides(bronze, moves)
         .groupBy("previous", "stage")
         .agg(F.count("*").alias("transitions"), F.avg(seconds_between("since", "at")).alias("wait"))
         .select(
@@ -73,17 +56,20 @@ def transitions(bronze: DataFrame) -> DataFrame:
 
 def funnel(bronze: DataFrame) -> DataFrame:
     """Per date of request: how many rides were then accepted, completed or cancelled."""
-    timelines = _Timelines(bronze)
-    events = timelines.scan(timelines.events, requests=sum_before(_is("requested").cast("int")))
     at = F.col("at")
-    rides = events.groupBy("ride_id").agg(
-        F.min(F.when(_is("requested"), at)).alias("requested_at"),
-        F.min(F.when(_is("accepted") & (F.col("requests") > 0), at)).alias("accepted_at"),
-        F.max(F.when(_is("completed"), at)).alias("completed_at"),
-        F.max(F.when(_is("cancelled"), at)).alias("cancelled_at"),
-    )
+
+    def milestones(events: DataFrame, timeline: Timeline) -> DataFrame:
+        events = timeline.scan(events, requests=sum_before(_is("requested").cast("int")))
+        return events.groupBy("ride_id").agg(
+            F.min(F.when(_is("requested"), at)).alias("requested_at"),
+            F.min(F.when(_is("accepted") & (F.col("requests") > 0), at)).alias("accepted_at"),
+            F.max(F.when(_is("completed"), at)).alias("completed_at"),
+            F.max(F.when(_is("cancelled"), at)).alias("cancelled_at"),
+        )
+
     return (
-        rides.where(present("requested_at"))
+        _along_rides(bronze, milestones)
+        .where(present("requested_at"))
         .groupBy(utc_date("requested_at").alias("request_date"))
         .agg(
             F.count("*").alias("requested_rides"),
@@ -93,3 +79,19 @@ def funnel(bronze: DataFrame) -> DataFrame:
             F.avg(seconds_between("requested_at", "accepted_at")).alias("avg_wait_seconds"),
         )
     )
+
+
+def _along_rides(bronze: DataFrame, work: Callable[[DataFrame, Timeline], DataFrame]) -> DataFrame:
+    """Give `work` the distinct events of each ride, as `ride_id`, `at` and `stage`."""
+    events = (
+        bronze.where(present("ride_id", "created_at_ts"))
+        .where(has_status(*STATUSES))
+        .select("ride_id", F.col("created_at_ts").alias("at"), stage().alias("stage"))
+    )
+    return along_timelines(
+        events, "ride_id", ["at", "stage"], lambda part, timeline: work(part.distinct(), timeline)
+    )
+
+
+def _is(status: str) -> Column:
+    return F.col("stage") == STATUSES.index(status) + 1

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from kerbside.functions.nulls import present
 from kerbside.functions.rides import has_status
 from kerbside.functions.times import seconds_between, utc_date
-from kerbside.operators.scans import first_after, scan
-from kerbside.operators.skew import HotKeys
+from kerbside.operators.scans import Timeline, along_timelines, first_after
 from kerbside.plans.silver import completions, trips
 
 
 def statistics(bronze: DataFrame) -> DataFrame:
     """Per passenger: trips, spend, days since the last trip and the most frequent driver."""
     pairs = (
-        trips(bronze)
+        trips(bronze, "passenger_id", "driver_id", "price", "start_time_ts")
         .where(present("passenger_id"))
         .groupBy("passenger_id", "driver_id")
         .agg(
@@ -72,26 +71,32 @@ def rebookings(bronze: DataFrame) -> DataFrame:
     Cancellations are never joined to requests. On one timeline per passenger each row learns the
     next request; if that repeats the cancelled ride, the next change of ride is taken instead.
     """
-    events = bronze.where(present("passenger_id", "ride_id", "created_at_ts")).where(
-        has_status("requested", "cancelled")
+    events = (
+        bronze.where(present("passenger_id", "ride_id", "created_at_ts"))
+        .where(has_status("requested", "cancelled"))
+        .withColumn("is_cancellation", has_status("cancelled"))
     )
+    order = ["at", "is_cancellation", "ride_id"]
+    return along_timelines(events, "passenger_id", order, _next_requests)
+
+
+def _next_requests(events: DataFrame, timeline: Timeline) -> DataFrame:
     is_cancellation = F.col("is_cancellation")
-    timeline = (
-        events.withColumn("is_cancellation", has_status("cancelled"))
-        .withColumn("request_time", F.when(~is_cancellation, F.col("created_at_ts")))
+    # Every distinct request counts, but only a ride's first cancellation.
+    steps = (
+        events.withColumn("request_time", F.when(~is_cancellation, F.col("created_at_ts")))
         .groupBy("passenger_id", "ride_id", "is_cancellation", "request_time")
         .agg(F.min("created_at_ts").alias("at"))
         .drop("request_time")
     )
-    order, hot = ["at", "is_cancellation", "ride_id"], HotKeys.of(events, "passenger_id")
     request = F.when(~is_cancellation, F.struct("ride_id", "at"))
     next_differs = F.col("next.ride_id") != F.col("ride_id")
     change_of_ride = F.when(~is_cancellation & next_differs, F.col("next"))
-    timeline = scan(timeline, "passenger_id", order, hot, next=first_after(request))
-    timeline = scan(timeline, "passenger_id", order, hot, next_change=first_after(change_of_ride))
+    steps = timeline.scan(steps, next=first_after(request))
+    steps = timeline.scan(steps, next_change=first_after(change_of_ride))
 
     rebooked = F.when(next_differs, F.col("next")).otherwise(F.col("next_change"))
-    return timeline.where(is_cancellation).select(
+    return steps.where(is_cancellation).select(
         "passenger_id",
         "ride_id",
         F.col("at").alias("cancelled_at"),

@@ -1,4 +1,4 @@
-"""The reports, run on a data folder."""
+"""The reports, run on the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,145 +12,145 @@ from kerbside.reports import (
     revenue,
     sketches,
 )
-from kerbside.sources.inputs import read_input
+from kerbside.sources.inputs import Inputs, read_input
 from kerbside.sources.tables import written
 
 
-def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "bronze_rides")
+def _bronze(spark: SparkSession, data: Inputs) -> DataFrame:
+    return read_input(spark, data, "bronze_rides")
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, data: Inputs) -> DataFrame:
     """Rides and revenue by hour, day, week, month and in total."""
-    return revenue.rollup(_bronze(spark, data_dir))
+    return revenue.rollup(_bronze(spark, data))
 
 
-def daily_revenue_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_by_status(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each day's reported revenue by status, beside what was really earned."""
-    return revenue.by_status(_bronze(spark, data_dir))
+    return revenue.by_status(_bronze(spark, data))
 
 
-def price_bucket_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_bucket_status_mix(spark: SparkSession, data: Inputs) -> DataFrame:
     """Price bucket crossed with status, with subtotals and a grand total."""
-    return revenue.bucket_status_mix(_bronze(spark, data_dir))
+    return revenue.bucket_status_mix(_bronze(spark, data))
 
 
-def hourly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_revenue_trend(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each hour's revenue beside the last 24 hours, the day so far and a week before."""
-    return revenue.hourly_trend(_bronze(spark, data_dir))
+    return revenue.hourly_trend(_bronze(spark, data))
 
 
-def city_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_daily_revenue(spark: SparkSession, data: Inputs) -> DataFrame:
     """Rides, revenue, active drivers and completion rate per day and driver's city."""
-    return revenue.by_city(_bronze(spark, data_dir), read_input(spark, data_dir, "driver_pool"))
+    return revenue.by_city(_bronze(spark, data), read_input(spark, data, "driver_pool"))
 
 
-def hour_of_week_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_of_week_demand(spark: SparkSession, data: Inputs) -> DataFrame:
     """Trips, fares and durations by weekday and hour of the day."""
-    return demand.by_hour_of_week(_bronze(spark, data_dir))
+    return demand.by_hour_of_week(_bronze(spark, data))
 
 
-def demand_supply_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_supply_hourly(spark: SparkSession, data: Inputs) -> DataFrame:
     """Requested rides against working drivers per hour."""
-    return demand.against_supply(_bronze(spark, data_dir))
+    return demand.against_supply(_bronze(spark, data))
 
 
-def peak_concurrent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_rides(spark: SparkSession, data: Inputs) -> DataFrame:
     """The most trips under way at once in each hour."""
-    return demand.peak_concurrency(_bronze(spark, data_dir))
+    return demand.peak_concurrency(_bronze(spark, data))
 
 
-def fare_percentiles_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_percentiles_by_distance(spark: SparkSession, data: Inputs) -> DataFrame:
     """Exact fare percentiles of completed trips per kilometre of distance."""
-    return fares.percentiles_by_distance(_bronze(spark, data_dir))
+    return fares.percentiles_by_distance(_bronze(spark, data))
 
 
-def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_outliers(spark: SparkSession, data: Inputs) -> DataFrame:
     """Trips priced at over twice or under half the median for their distance."""
-    return fares.outliers(_bronze(spark, data_dir))
+    return fares.outliers(_bronze(spark, data))
 
 
-def top_drivers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_drivers_daily(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each day's ten drivers with the most revenue from completed trips."""
-    return drivers.top_per_day(_bronze(spark, data_dir))
+    return drivers.top_per_day(_bronze(spark, data))
 
 
-def driver_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_revenue_concentration(spark: SparkSession, data: Inputs) -> DataFrame:
     """All drivers ranked by revenue, with deciles and cumulative share."""
-    return drivers.revenue_concentration(_bronze(spark, data_dir))
+    return drivers.revenue_concentration(_bronze(spark, data))
 
 
-def driver_rolling_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_rolling_completion(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each driver's completion rate and revenue over the trailing seven days."""
-    return drivers.rolling_completion(_bronze(spark, data_dir))
+    return drivers.rolling_completion(_bronze(spark, data))
 
 
-def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_shifts(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each driver's working shifts, with busy time, utilisation and revenue."""
-    return drivers.shifts(_bronze(spark, data_dir))
+    return drivers.shifts(_bronze(spark, data))
 
 
-def driver_overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_overlapping_rides(spark: SparkSession, data: Inputs) -> DataFrame:
     """Completed rides that overlap other rides of the same driver."""
-    return drivers.overlapping_rides(_bronze(spark, data_dir))
+    return drivers.overlapping_rides(_bronze(spark, data))
 
 
-def passenger_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_stats(spark: SparkSession, data: Inputs) -> DataFrame:
     """Write the table of recency, frequency, spend and usual driver per passenger."""
-    return written(passengers.statistics(_bronze(spark, data_dir)), "passenger_stats")
+    return written(passengers.statistics(_bronze(spark, data)), "passenger_stats")
 
 
-def passenger_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_cohort_retention(spark: SparkSession, data: Inputs) -> DataFrame:
     """How many passengers of each first-trip week ride again in later weeks."""
-    return passengers.cohort_retention(_bronze(spark, data_dir))
+    return passengers.cohort_retention(_bronze(spark, data))
 
 
-def rebooking_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebooking_after_cancellation(spark: SparkSession, data: Inputs) -> DataFrame:
     """The passenger's next request after each cancelled ride."""
-    return passengers.rebookings(_bronze(spark, data_dir))
+    return passengers.rebookings(_bronze(spark, data))
 
 
-def ride_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_status_history(spark: SparkSession, data: Inputs) -> DataFrame:
     """Write each ride's status history with validity periods."""
-    return written(lifecycle.status_history(_bronze(spark, data_dir)), "ride_status_history")
+    return written(lifecycle.status_history(_bronze(spark, data)), "ride_status_history")
 
 
-def ride_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_status_transitions(spark: SparkSession, data: Inputs) -> DataFrame:
     """How rides move from one status to the next, and how long that takes."""
-    return lifecycle.transitions(_bronze(spark, data_dir))
+    return lifecycle.transitions(_bronze(spark, data))
 
 
-def ride_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_status_funnel(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each day's requests followed through acceptance to completion or cancellation."""
-    return lifecycle.funnel(_bronze(spark, data_dir))
+    return lifecycle.funnel(_bronze(spark, data))
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, data: Inputs) -> DataFrame:
     """Distinct passengers, drivers and rides per day, week and overall, from stored sketches."""
-    stored = written(sketches.daily_id_sketches(_bronze(spark, data_dir)), "daily_id_sketches")
+    stored = written(sketches.daily_id_sketches(_bronze(spark, data)), "daily_id_sketches")
     return sketches.active_users(stored)
 
 
-def approx_ride_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ride_quantiles(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimated daily medians and tails of price, distance and duration."""
-    return sketches.daily_quantiles(_bronze(spark, data_dir))
+    return sketches.daily_quantiles(_bronze(spark, data))
 
 
-def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_accounts(spark: SparkSession, data: Inputs) -> DataFrame:
     """The driver and passenger accounts behind at least 1% of their role's events."""
-    return sketches.heavy_accounts(_bronze(spark, data_dir))
+    return sketches.heavy_accounts(_bronze(spark, data))
 
 
-def repeat_pair_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_pair_groups(spark: SparkSession, data: Inputs) -> DataFrame:
     """Groups of drivers and passengers tied together by repeated rides."""
-    return network.repeat_groups(_bronze(spark, data_dir))
+    return network.repeat_groups(_bronze(spark, data))
 
 
-def driver_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_network_rank(spark: SparkSession, data: Inputs) -> DataFrame:
     """How central each driver and passenger is in the network of completed rides."""
-    return network.centrality(_bronze(spark, data_dir))
+    return network.centrality(_bronze(spark, data))
 
 
-def adjusted_driver_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_driver_completion(spark: SparkSession, data: Inputs) -> DataFrame:
     """Drivers' completion rates, allowing for their passengers and for few rides."""
-    return network.adjusted_completion(_bronze(spark, data_dir))
+    return network.adjusted_completion(_bronze(spark, data))

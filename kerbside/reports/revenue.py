@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.fingerprints import fingerprint
 from kerbside.functions.nulls import fails, present, sum_or_zero
 from kerbside.functions.rides import STATUSES, has_status, status_flag_or_zero
 from kerbside.functions.times import HOUR, hour_of_day, shifted, utc_date, utc_hour, utc_midnight
 from kerbside.operators.summaries import Mean, Summary, Total
 from kerbside.plans import gold
-from kerbside.plans.silver import clean, trips
+from kerbside.plans.silver import clean
+from kerbside.schemas import BRONZE
+from kerbside.sources.scratch import checkpointed
 
 HOURS_PER_WEEK = 168
 
@@ -41,36 +44,40 @@ def rollup(bronze: DataFrame) -> DataFrame:
 
 def by_status(bronze: DataFrame) -> DataFrame:
     """Each day's reported revenue split by status, beside what distinct completed trips earned."""
-    date = utc_date("created_at_ts").alias("ride_date")
-    reported = clean(bronze).select(date, "status", "price")
-    earned = trips(bronze).select(date, F.col("price").alias("earned"))
+    completed = has_status("completed")
+    # Each completed trip forms a group with its copies; other rows are summed before the shuffle.
+    trip = (F.when(completed, part) for part in fingerprint(BRONZE.names))
+    groups = (
+        clean(bronze)
+        .groupBy(utc_date("created_at_ts").alias("ride_date"), "status", *trip)
+        .agg(F.sum("price").alias("reported"), F.max("price").alias("price"))
+    )
 
     def revenue(condition: Column) -> Column:
-        return sum_or_zero(F.when(condition, F.col("price")))
-
-    return (
-        reported.unionByName(earned, allowMissingColumns=True)
-        .groupBy("ride_date")
-        .agg(
-            sum_or_zero("price").alias("reported_revenue"),
-            *(
-                revenue(has_status(status)).alias(f"{status}_revenue")
-                for status in ("requested", "accepted", "completed", "cancelled")
-            ),
-            revenue(fails(has_status(*STATUSES))).alias("other_revenue"),
-            sum_or_zero("earned").alias("earned_revenue"),
-        )
+        return sum_or_zero(F.when(condition, F.col("reported")))
+
+    return groups.groupBy("ride_date").agg(
+        sum_or_zero("reported").alias("reported_revenue"),
+        *(
+            revenue(has_status(status)).alias(f"{status}_revenue")
+            for status in ("requested", "accepted", "completed", "cancelled")
+        ),
+        revenue(fails(has_status(*STATUSES))).alias("other_revenue"),
+        sum_or_zero(F.when(completed, F.col("price"))).alias("earned_revenue"),
     )
 
 
 def bucket_status_mix(bronze: DataFrame) -> DataFrame:
     """Price bucket by status with subtotals. The cube runs over the cells, not over the events."""
-    rows = clean(bronze)
-    cells = rows.groupBy("price_bucket", "status").agg(
-        F.count("*").alias("rides"),
-        F.sum("price").alias("revenue"),
-        F.sum("distance_km").alias("distance"),
-        F.count("distance_km").alias("distances"),
+    cells = checkpointed(
+        clean(bronze)
+        .groupBy("price_bucket", "status")
+        .agg(
+            F.count("*").alias("rides"),
+            F.sum("price").alias("revenue"),
+            F.sum("distance_km").alias("distance"),
+            F.count("distance_km").alias("distances"),
+        )
     )
     levels = F.lit(["bucket_status", "bucket", "status", "total"])
     return (
@@ -88,7 +95,7 @@ def bucket_status_mix(bronze: DataFrame) -> DataFrame:
             "total_rides",
             "total_revenue",
             "avg_distance_km",
-            (F.col("total_rides") / rows.agg(F.count("*")).scalar()).alias("share_of_rides"),
+            (F.col("total_rides") / cells.agg(F.sum("rides")).scalar()).alias("share_of_rides"),
         )
     )
 

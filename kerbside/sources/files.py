@@ -29,6 +29,14 @@ class Location:
         entries = self._files.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything in the folder fits a glob pattern."""
+        return bool(self._files.globStatus(self._path(pattern)))
+
+    def bytes_in(self, name: str) -> int:
+        """The size of all files in a subfolder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
     def parquet_size(self) -> tuple[int, int]:
         """The rows and the row groups of the Parquet file at this path, from its footer."""
         reader_class = getattr(self._java, "org.apache.parquet.hadoop.ParquetFileReader")

@@ -1,11 +1,17 @@
-"""The six input tables of a data folder, each a Parquet file or folder named `<table>.parquet`."""
+"""The six input tables that the ready-made queries read."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import schemas
-from kerbside.sources.tables import ParquetTable
+from kerbside.sources.tables import ParquetTable, Table, open_table, stream_from
 from kerbside.sources.topics import FolderTopic
 
+# A folder in which each table is Parquet named `<table>.parquet`, or the location of each table
+# by name, in any format.
+Inputs = str | Mapping[str, str]
+
 SCHEMAS = {
     "ride_messages": schemas.MESSAGE,
     "bronze_rides": schemas.BRONZE,
@@ -19,19 +25,31 @@ SCHEMAS = {
 BACKLOG_BATCH = {"maxBytesPerTrigger": str(256 * 2**30)}
 
 
-def input_table(
-    spark: SparkSession, data_dir: str, name: str, spread: bool = False
-) -> ParquetTable:
-    return ParquetTable(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], spread)
+def input_table(spark: SparkSession, data: Inputs, name: str, spread: bool = False) -> Table:
+    """The named table. For `spread`, see `ParquetTable`."""
+    if isinstance(data, Mapping):
+        return open_table(spark, _location(data, name), "parquet", SCHEMAS[name])
+    return ParquetTable(spark, _location(data, name), SCHEMAS[name], spread)
+
+
+def read_input(spark: SparkSession, data: Inputs, name: str, spread: bool = False) -> DataFrame:
+    """All rows of the named table."""
+    return input_table(spark, data, name, spread).read()
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    return input_table(spark, data_dir, name, spread).read()
+def stream_input(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
+    """The named table as a stream, from its first row."""
+    return stream_from(input_table(spark, data, name, spread=True), BACKLOG_BATCH)
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return input_table(spark, data_dir, name, spread=True).read_stream(BACKLOG_BATCH)
+def input_topic(data: Inputs) -> FolderTopic:
+    """The stored messages as a topic."""
+    return FolderTopic(_location(data, "ride_messages"), options=BACKLOG_BATCH)
 
 
-def input_topic(data_dir: str) -> FolderTopic:
-    return FolderTopic(f"{data_dir}/ride_messages.parquet", options=BACKLOG_BATCH)
+def _location(data: Inputs, name: str) -> str:
+    if not isinstance(data, Mapping):
+        return f"{data}/{name}.parquet"
+    if name not in data:
+        raise ValueError(f"the location of {name} is needed, but was not given")
+    return data[name]

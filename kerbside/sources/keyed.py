@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import fails
 from kerbside.operators.joins import without_matches
-from kerbside.sources.versioned import Batch, VersionedTable
+from kerbside.sources.versioned import Batch, Version, VersionedTable
 
 _CHANGES = "changes"
 
@@ -15,8 +16,8 @@ class KeyedTable(VersionedTable):
     """A versioned table in which an upsert writes only the changed rows.
 
     The cost of a write therefore follows the batch, not the table. Reads lay the changes over
-    the stored rows, and every few dozen upserts the changes are folded in. Null is a key value
-    like any other. In a table stored by date, the key must determine the date.
+    the stored rows; the changes are folded in once they have grown as large as those. Null is a
+    key value like any other. In a table stored by date, the key must determine the date.
     """
 
     def __init__(
@@ -25,6 +26,10 @@ class KeyedTable(VersionedTable):
         super().__init__(spark, path, by_date_of)
         self.keys = list(keys)
 
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """The same as `upsert`, so that no key is ever stored twice."""
+        self.upsert(rows, batch)
+
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, delete: DataFrame | None = None
     ) -> None:
@@ -48,11 +53,22 @@ class KeyedTable(VersionedTable):
         changed = [name for name in folders if name.startswith(_CHANGES)]
         if not changed:
             return settled
-        changes = self._scan({**columns, "_deleted": "boolean", "_version": "bigint"}, changed)
+        untouched = without_matches(settled, self._scan(columns, changed), self.keys)
+        upserted = self._latest_changes(columns, changed).where(fails(F.col("_deleted")))
+        return untouched.unionByName(upserted.select(*columns))
+
+    def _latest_changes(self, columns: dict[str, str], folders: Sequence[str]) -> DataFrame:
+        changes = self._scan({**columns, "_deleted": "boolean", "_version": "bigint"}, folders)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_deleted")
-        latest = (
-            changes.withColumn("_rank", F.row_number().over(newest_first))
-            .where((F.col("_rank") == 1) & ~F.col("_deleted"))
-            .select(*columns)
-        )
-        return without_matches(settled, changes, self.keys).unionByName(latest)
+        ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
+        return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+    def _merge(self, state: Version, folders: list[str]) -> list[str]:
+        """Changes become plain rows only together with everything older of their date."""
+        dates = state.folders_by_date().values()
+        whole = [name for of_date in dates if set(of_date) <= set(folders) for name in of_date]
+        recent = [name for name in folders if name not in whole]
+        added = super()._merge(state, whole) if whole else []
+        if recent:
+            added += self._write(self._latest_changes(state.columns, recent), _CHANGES)
+        return added

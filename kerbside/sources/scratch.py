@@ -32,6 +32,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but through Parquet, so that Spark plans with the rows' real size.
+
+    A checkpoint keeps the size estimate of the plan behind it. In a loop of joins those estimates
+    multiply until planning takes longer than the work.
+    """
+    path = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several actions in a block read. Lost cache blocks are recomputed."""

@@ -104,8 +104,7 @@ def stored_format(spark: SparkSession, path: str) -> str | None:
         return "versioned"
     if folder.exists("_delta_log"):
         return "delta"
-    holds_data = any(name.endswith(".parquet") or "=" in name for name in folder.names())
-    return "parquet" if holds_data else None
+    return "parquet" if folder.has_match("{*.parquet,*=*}") else None
 
 
 def open_table(
@@ -137,6 +136,13 @@ def open_snapshot_table(
     return table
 
 
+def stream_from(table: Table, options: Mapping[str, str] | None = None) -> DataFrame:
+    """The table's rows, and those appended later, as a stream."""
+    if isinstance(table, VersionedTable):
+        raise ValueError(f"{table.path} is versioned; a stream can follow only Parquet or Delta")
+    return table.read_stream(options)
+
+
 def working_table(spark: SparkSession, name: str) -> VersionedTable:
     """A new table in the shared working folder."""
     return VersionedTable(spark, new_folder(spark, name))

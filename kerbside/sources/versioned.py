@@ -8,13 +8,14 @@ file appear that lists the folders now making up the table:
     rides_clean/rows-97d2aa.../utc_date=2025-03-01/part-00000.parquet
 
 So a failed write leaves the previous version whole, earlier versions stay readable by number,
-and a DataFrame keeps showing the version it was read from.
+and a DataFrame keeps showing the version it was read from. This is the least that the jobs need
+on a cluster without Delta Lake: Spark's own overwrite deletes the old rows before it writes.
 """
 
 import json
 import time
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
@@ -34,6 +35,9 @@ NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 # How long continuous jobs keep replaced files for readers who are still on an older version.
 RETENTION = timedelta(hours=1)
 
+# Is shown the old and the newly written rows, and may raise to keep the old ones.
+Verifier = Callable[[DataFrame, DataFrame], None]
+
 
 class SchemaChangeError(ValueError):
     """The offered rows have other columns than the stored table."""
@@ -69,6 +73,13 @@ class Version:
         wanted = {*dates, ""}
         return [folder for folder in self.folders if _date_of(folder) in wanted]
 
+    def folders_by_date(self) -> dict[str, list[str]]:
+        """Each date's folders, oldest first. Those not laid out by date have an empty one."""
+        grouped = defaultdict(list)
+        for folder in self.folders:
+            grouped[_date_of(folder)].append(folder)
+        return grouped
+
 
 def _date_of(folder: str) -> str:
     return folder.partition("/utc_date=")[2]
@@ -117,9 +128,7 @@ class VersionedTable:
 
     def read(self, version: int | None = None, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of a version, by default the newest; with `dates`, only those are opened."""
-        state = self.current() if version is None else self._load(version)
-        if not state.number:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
+        state = self._existing() if version is None else self._load(version)
         rows = self._rows(state.columns, state.folders_of(dates))
         if dates is None or not state.by_date_of:
             return rows
@@ -139,39 +148,48 @@ class VersionedTable:
             self._publish(rows, self._write(rows), replaced=None, batch=batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows without touching the stored ones."""
+        """Add rows without touching the stored ones.
+
+        Unless this object was given `by_date_of`, they are written as they come, without a shuffle,
+        and the next compaction sorts them into their dates.
+        """
         if not self.has_applied(batch):
             rows = self._conformed(rows)
-            self._publish(rows, self._write(rows), replaced=[], batch=batch)
+            added = self._write(rows, dated=bool(self.by_date_of))
+            self._publish(rows, added, replaced=[], batch=batch)
 
     def rewrite(
         self,
-        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        change: Callable[[DataFrame], DataFrame],
         dates: Collection[str] | None = None,
         batch: Batch | None = None,
-        verify: Callable[[DataFrame, DataFrame], None] = lambda before, after: None,
     ) -> None:
         """Replace the stored rows, or those of some dates, by `change(rows)`.
 
-        `verify` sees the old and the newly written rows and may raise to keep the old ones.
         Rows that another job appends in the meantime stay in the table.
         """
-        if self.has_applied(batch):
-            return
-        state = self._load(self.current().number)
-        replaced = state.folders_of(dates)
-        before = self._rows(state.columns, replaced)
-        added = self._write(self._conformed(change(before)))
-        verify(before, self._scan(state.columns, added))
-        self._publish(before, added, replaced, batch)
-
-    def compact(self, max_folders: int = 32) -> None:
-        """Rewrite each date, or the undated table, that has spread over too many folders."""
-        spread = Counter(_date_of(folder) for folder in self.current().folders)
-        crowded = [date for date, folders in spread.items() if folders > max_folders]
-        if crowded:
-            self.rewrite(dates=crowded)
-            self.discard_replaced()
+        if not self.has_applied(batch):
+            state = self._existing()
+            replaced = state.folders_of(dates)
+            rows = self._conformed(change(self._rows(state.columns, replaced)))
+            self._publish(rows, self._write(rows), replaced, batch)
+
+    def compact(self, max_folders: int = 32, verify: Verifier | None = None) -> None:
+        """Merge the small folders of each date that has too many; large ones are left alone."""
+        state = self._existing()
+        is_dated = bool(self.by_date_of or state.by_date_of)
+        replaced = []
+        for date, folders in state.folders_by_date().items():
+            if is_dated and not date:
+                replaced += folders
+            elif len(folders) > max_folders:
+                replaced += self._worth_merging(folders)
+        if replaced:
+            before, added = self._rows(state.columns, replaced), self._merge(state, replaced)
+            if verify:
+                verify(before, self._rows(state.columns, added))
+            self._publish(before, added, replaced)
+        self.discard_replaced()
 
     def discard_replaced(self, older_than: timedelta = RETENTION) -> None:
         """Delete folders that this object wrote and later replaced. It deletes no others."""
@@ -187,6 +205,12 @@ class VersionedTable:
         unused = sorted({name for old in earlier for name in old.folders} - set(newest.folders))
         return [f"{self.path}/{name}" for name in unused if self._folder.exists(name)]
 
+    def _existing(self) -> Version:
+        state = self.current()
+        if not state.number:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return state
+
     def _load(self, number: int) -> Version:
         name = f"{VERSIONS}/{number}.json"
         if not self._folder.exists(name):
@@ -220,10 +244,19 @@ class VersionedTable:
             raise SchemaChangeError(f"columns differ from {self.path}: {', '.join(differences)}")
         return rows.select(*stored)
 
-    def _write(self, rows: DataFrame, kind: str = "rows") -> list[str]:
+    def _worth_merging(self, folders: list[str]) -> list[str]:
+        """Skip old folders that outweigh all newer ones, so that a row is seldom rewritten."""
+        sizes = [self._folder.bytes_in(folder) for folder in folders]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        return folders[next(outweighed, len(folders)) :]
+
+    def _merge(self, state: Version, folders: list[str]) -> list[str]:
+        return self._write(self._rows(state.columns, folders))
+
+    def _write(self, rows: DataFrame, kind: str = "rows", dated: bool = True) -> list[str]:
         name = f"{kind}-{uuid.uuid4().hex}"
         by_date_of = self.by_date_of or self.current().by_date_of
-        if by_date_of:
+        if dated and by_date_of:
             # Rebalancing gives a small date one file and splits a large one over many tasks.
             dated = rows.withColumn("utc_date", self._date(rows, by_date_of))
             writer = dated.hint("rebalance", "utc_date").write.partitionBy("utc_date")

@@ -31,6 +31,7 @@ def match_requests(messages: DataFrame, path: str, run: StreamRun) -> StreamingQ
             # Matches go first: until `seen` moves on, a replayed batch finds the same ones.
             matches.append(_new_matches(events), batch)
             seen.append(events.where("is_new").drop("is_new"), batch)
+        matches.compact()
         seen.compact()
 
     events = (

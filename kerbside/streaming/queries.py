@@ -1,10 +1,10 @@
-"""The streaming jobs, run on a data folder until caught up. Each returns the table it filled."""
+"""The streaming jobs, run on the input tables until caught up. Each returns the table it filled."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.plans import gold
-from kerbside.sources.inputs import input_table, input_topic, read_input, stream_input
+from kerbside.sources.inputs import Inputs, input_table, input_topic, read_input, stream_input
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.tables import ParquetTable, open_table, working_table
 from kerbside.streaming import (
@@ -19,8 +19,8 @@ from kerbside.streaming import (
 from kerbside.streaming.runs import StreamRun
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return input_topic(data_dir).read_stream(spark)
+def _messages(spark: SparkSession, data: Inputs) -> DataFrame:
+    return input_topic(data).read_stream(spark)
 
 
 def _run(spark: SparkSession) -> StreamRun:
@@ -31,18 +31,18 @@ def _sink(spark: SparkSession, name: str) -> ParquetTable:
     return ParquetTable(spark, new_folder(spark, name))
 
 
-def src_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def src_message_stream(spark: SparkSession, data: Inputs) -> DataFrame:
     """The topic, partition and offset of every message that the source delivers."""
     delivered = _sink(spark, "positions")
-    positions = _messages(spark, data_dir).select("topic", *ingest.POSITION)
+    positions = _messages(spark, data).select("topic", *ingest.POSITION)
     _run(spark).append(positions, delivered).awaitTermination()
     return delivered.read()
 
 
-def src_stream_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
+def src_stream_earliest(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per partition, the range of offsets that a stream without a checkpoint reads."""
     return (
-        src_message_stream(spark, data_dir)
+        src_message_stream(spark, data)
         .groupBy("partition_id")
         .agg(
             F.count("*").alias("messages"),
@@ -52,114 +52,114 @@ def src_stream_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data: Inputs) -> DataFrame:
     """Decode every message by the declared schema and append it to bronze."""
     bronze = _sink(spark, "bronze")
-    ingest.ingest(_messages(spark, data_dir), bronze, _run(spark)).awaitTermination()
+    ingest.ingest(_messages(spark, data), bronze, _run(spark)).awaitTermination()
     return bronze.read()
 
 
-def sink_stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_stream_append(spark: SparkSession, data: Inputs) -> DataFrame:
     """Ingest into a versioned bronze table, which can later be compacted or erased from."""
     bronze = working_table(spark, "bronze")
-    ingest.ingest(_messages(spark, data_dir), bronze, _run(spark)).awaitTermination()
+    ingest.ingest(_messages(spark, data), bronze, _run(spark)).awaitTermination()
     return bronze.read().select("ride_id", "status", "price")
 
 
-def sink_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_stream_resume(spark: SparkSession, data: Inputs) -> DataFrame:
     """Bronze rows per ride after the ingest has run twice on one checkpoint."""
     bronze, run = _sink(spark, "bronze"), _run(spark)
     for _ in range(2):
-        ingest.ingest(_messages(spark, data_dir), bronze, run).awaitTermination()
+        ingest.ingest(_messages(spark, data), bronze, run).awaitTermination()
     return bronze.read().groupBy("ride_id").agg(F.count("*").alias("copies"))
 
 
-def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_quarantine(spark: SparkSession, data: Inputs) -> DataFrame:
     """Ingest with validation, and list the quarantined messages with their reasons."""
     bronze, quarantine = working_table(spark, "bronze"), working_table(spark, "quarantine")
-    messages = _messages(spark, data_dir)
+    messages = _messages(spark, data)
     ingest.ingest_with_quarantine(messages, bronze, quarantine, _run(spark)).awaitTermination()
     size = F.length("message_value").cast("long").alias("value_bytes")
     return quarantine.read().select(*ingest.POSITION, "reason", size)
 
 
-def bronze_recover_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_recover_from_offsets(spark: SparkSession, data: Inputs) -> DataFrame:
     """Ingest the messages beyond the offsets that the stopped reader had committed."""
-    bronze, commits = _sink(spark, "bronze"), read_input(spark, data_dir, "offset_commits")
-    topic = input_topic(data_dir)
+    bronze, commits = _sink(spark, "bronze"), read_input(spark, data, "offset_commits")
+    topic = input_topic(data)
     ingest.ingest_from_commits(topic, commits, bronze, _run(spark)).awaitTermination()
     shown = ("ride_id", "driver_id", "status", "price", "created_at_ts")
     return bronze.read().select(*ingest.POSITION, *shown)
 
 
-def stream_silver_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_rides(spark: SparkSession, data: Inputs) -> DataFrame:
     """Clean bronze rows into silver as a stream."""
-    silver, bronze = _sink(spark, "rides_clean"), stream_input(spark, data_dir, "bronze_rides")
+    silver, bronze = _sink(spark, "rides_clean"), stream_input(spark, data, "bronze_rides")
     ingest.keep_silver_current(bronze, silver, _run(spark)).awaitTermination()
     return silver.read()
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate(spark: SparkSession, data: Inputs) -> DataFrame:
     """Ingest so that an event sent several times lands in bronze once."""
     path = new_folder(spark, "bronze")
-    deduplication.ingest_once(_messages(spark, data_dir), path, _run(spark)).awaitTermination()
+    deduplication.ingest_once(_messages(spark, data), path, _run(spark)).awaitTermination()
     return open_table(spark, path).read()
 
 
-def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_revenue(spark: SparkSession, data: Inputs) -> DataFrame:
     """Hourly revenue straight from the messages, late events included."""
     path = new_folder(spark, "hourly_revenue")
-    summaries.hourly_revenue(_messages(spark, data_dir), path, _run(spark)).awaitTermination()
+    summaries.hourly_revenue(_messages(spark, data), path, _run(spark)).awaitTermination()
     return open_table(spark, path).read()
 
 
-def stream_driver_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_driver_stats(spark: SparkSession, data: Inputs) -> DataFrame:
     """Driver statistics started from bronze and kept current from the messages."""
-    path, history = new_folder(spark, "driver_stats"), read_input(spark, data_dir, "bronze_rides")
-    messages = _messages(spark, data_dir)
+    path, history = new_folder(spark, "driver_stats"), read_input(spark, data, "bronze_rides")
+    messages = _messages(spark, data)
     summaries.driver_stats(messages, history, path, _run(spark)).awaitTermination()
     return open_table(spark, path).read().select(gold.driver_stats().columns)
 
 
-def stream_vehicle_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vehicle_status_daily(spark: SparkSession, data: Inputs) -> DataFrame:
     """The daily status summary from the messages, split by the driver's vehicle class."""
     path = new_folder(spark, "vehicle_status_daily")
-    messages, drivers = _messages(spark, data_dir), input_table(spark, data_dir, "driver_pool")
+    messages, drivers = _messages(spark, data), input_table(spark, data, "driver_pool")
     summaries.vehicle_status_daily(messages, drivers, path, _run(spark)).awaitTermination()
     return open_table(spark, path).read().select(summaries.daily_status_by("vehicle_class").columns)
 
 
-def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_demand(spark: SparkSession, data: Inputs) -> DataFrame:
     """On-time requests in 15-minute windows that start every five minutes."""
     path, set_aside = new_folder(spark, "sliding_demand"), working_table(spark, "set_aside")
-    messages = _messages(spark, data_dir)
+    messages = _messages(spark, data)
     summaries.sliding_demand(messages, path, set_aside, _run(spark)).awaitTermination()
     return open_table(spark, path).read().select(summaries.demand_per_window().columns)
 
 
-def stream_ride_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ride_state(spark: SparkSession, data: Inputs) -> DataFrame:
     """The current status of every ride in the messages."""
     path = new_folder(spark, "ride_state")
-    ride_state.track_rides(_messages(spark, data_dir), path, _run(spark)).awaitTermination()
+    ride_state.track_rides(_messages(spark, data), path, _run(spark)).awaitTermination()
     return open_table(spark, path).read()
 
 
-def stream_passenger_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_passenger_sessions(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each passenger's messages in sessions that half an hour of silence separates."""
     path = new_folder(spark, "passenger_sessions")
-    sessions.track_sessions(_messages(spark, data_dir), path, _run(spark)).awaitTermination()
+    sessions.track_sessions(_messages(spark, data), path, _run(spark)).awaitTermination()
     return open_table(spark, path).read().drop("completed_messages", "filed_under")
 
 
-def stream_request_accept_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_accept_match(spark: SparkSession, data: Inputs) -> DataFrame:
     """Requests matched with their acceptances, with the passenger's wait."""
     path = new_folder(spark, "request_matches")
-    matching.match_requests(_messages(spark, data_dir), path, _run(spark)).awaitTermination()
+    matching.match_requests(_messages(spark, data), path, _run(spark)).awaitTermination()
     return open_table(spark, path).read()
 
 
-def stream_unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unanswered_requests(spark: SparkSession, data: Inputs) -> DataFrame:
     """The alerts that stand for requests without an answer within ten minutes."""
     path = new_folder(spark, "unanswered_requests")
-    alerts.watch_requests(_messages(spark, data_dir), path, _run(spark)).awaitTermination()
+    alerts.watch_requests(_messages(spark, data), path, _run(spark)).awaitTermination()
     return open_table(spark, path).read()
