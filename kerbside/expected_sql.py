@@ -9,10 +9,12 @@ from pathlib import Path
 _LIBRARY = Path(__file__).parent
 
 
+def with_shared_relations(statement: str) -> str:
+    """Make relations such as `silver`, `trips` and `decoded` available to a statement."""
+    return f"{(_LIBRARY / 'shared_relations.sql').read_text()}SELECT * FROM (\n{statement})"
+
+
 def statements(root: Path = _LIBRARY) -> dict[str, str]:
-    """Every statement under `root` by query name, with the shared relations put in front."""
-    shared = (_LIBRARY / "shared_relations.sql").read_text()
-    return {
-        file.stem: f"{shared}SELECT * FROM (\n{file.read_text()})"
-        for file in sorted(root.glob("*/sql/*.sql"))
-    }
+    """Every statement under `root` by query name, ready to run."""
+    files = sorted(root.glob("*/sql/*.sql"))
+    return {file.stem: with_shared_relations(file.read_text()) for file in files}

@@ -1,6 +1,7 @@
 """Conditions and sums over columns that may be null."""
 
 import operator
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -17,6 +18,11 @@ def fails(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)
 
 
+def names_of_true(conditions: Mapping[str, Column]) -> Column:
+    """An array with the name of each condition that holds; one that is null does not."""
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

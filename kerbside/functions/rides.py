@@ -23,6 +23,11 @@ def price_bucket(high_price: float = HIGH_PRICE) -> Column:
     return F.when(F.col("price") > high_price, "high").otherwise("normal")
 
 
+def plain_id(name: str) -> Column:
+    """An id without the upper case and the outer spaces that some senders give it."""
+    return F.lower(F.trim(name))
+
+
 def has_status(*statuses: str) -> Column:
     """Whether the status is exactly one of those given; null without a status."""
     return F.col("status").isin(*statuses)

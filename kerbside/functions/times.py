@@ -73,9 +73,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def _read_as_utc(text: Column) -> Column:
     """In a UTC session the cast does it, several times faster. The optimizer keeps one branch."""
-    since_epoch = F.timestamp_diff("MICROSECOND", _epoch(), text.try_cast("timestamp_ntz"))
+    seconds = (text.try_cast("timestamp_ntz") - _epoch()).cast("decimal(18, 6)")
     in_utc = F.current_timezone().isin(*_NAMES_OF_UTC)
-    return F.when(in_utc, text.try_cast("timestamp_ltz")).otherwise(F.timestamp_micros(since_epoch))
+    return F.when(in_utc, text.try_cast("timestamp_ltz")).otherwise(F.timestamp_seconds(seconds))
 
 
 def _epoch() -> Column:

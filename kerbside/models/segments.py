@@ -26,7 +26,10 @@ def driver_profiles(bronze: DataFrame) -> DataFrame:
 
 
 def fit(profiles: DataFrame, segments: int = 4) -> DataFrame:
-    """Per `segment`: its mean of each feature, and the factor that standardises the feature."""
+    """Per `segment`: its mean of each feature, and the factor that standardises the feature.
+
+    Drivers who are all alike form one segment.
+    """
     drivers, *spreads = profiles.agg(F.count("*"), *map(F.stddev_pop, FEATURES)).first()
     scales = {
         name: 1 / spread if drivers and spread > _NEGLIGIBLE else 0.0
@@ -35,7 +38,10 @@ def fit(profiles: DataFrame, segments: int = 4) -> DataFrame:
     # Distances do not change when a feature is shifted, so scaling alone standardises it.
     point = array_to_vector(F.array(*(F.col(name) * scale for name, scale in scales.items())))
     points = profiles.withColumn("features", point)
-    clustered = _cluster(points, segments) if drivers else points.withColumn("prediction", F.lit(0))
+    if any(scales.values()):
+        clustered = _cluster(points, segments)
+    else:
+        clustered = points.withColumn("prediction", F.lit(0))
     return clustered.groupBy((F.col("prediction") + 1).alias("segment")).agg(
         F.count("*").alias("drivers"),
         *(F.avg(name).alias(name) for name in FEATURES),

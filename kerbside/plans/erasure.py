@@ -3,10 +3,11 @@
 import logging
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import present
+from kerbside.functions.rides import plain_id
 from kerbside.operators.skew import HotKeys
 from kerbside.plans.lake import Lake
 from kerbside.plans.refresh import Retry, refresh, require_success
@@ -17,28 +18,24 @@ from kerbside.sources.versioned import VersionedTable
 logger = logging.getLogger(__name__)
 
 
-def _person() -> Column:
-    """Senders vary the case and padding of an id, and an erasure must catch every spelling."""
-    return F.lower(F.trim("passenger_id"))
-
-
 def erase_passengers(lake: Lake, passengers: DataFrame, retry: Retry = Retry()) -> DataFrame:
     """Erase those with an `erasure_requested_at`, and refresh the lake without their rides.
 
-    Returns, per requester, the rows deleted from bronze and from silver and the rows that a fresh
-    look at both tables still finds. Running it again deletes nothing.
+    An id is caught in any case and padding. Returns, per requester, the rows deleted from bronze
+    and from silver and the rows that a fresh look at both tables still finds. Running it again
+    deletes nothing.
     """
     if isinstance(lake.bronze, ParquetTable):
         raise ValueError(f"{lake.bronze.path} is plain Parquet; rows cannot be deleted from it")
     requesters = passengers.where(present("erasure_requested_at")).select(
-        "passenger_id", _person().alias("person")
+        "passenger_id", plain_id("passenger_id").alias("person")
     )
-    hot = HotKeys.of(lake.bronze.read(), _person())
+    hot = HotKeys.of(lake.bronze.read(), plain_id("passenger_id"))
     # Stored, the list has a known size, and Spark broadcasts it if that is small enough.
     found = staged(_rows_of(requesters, lake))
 
     def others(rows: DataFrame) -> DataFrame:
-        named = rows.withColumn("person", _person())
+        named = rows.withColumn("person", plain_id("passenger_id"))
         return hot.join(named, found.select("person"), "person", "left_anti").drop("person")
 
     if not found.isEmpty():
@@ -61,7 +58,7 @@ def _rows_of(requesters: DataFrame, lake: Lake) -> DataFrame:
     silver = lake.silver.read().select("passenger_id", F.lit(False).alias("in_bronze"))
     return (
         bronze.union(silver)
-        .groupBy(_person().alias("person"))
+        .groupBy(plain_id("passenger_id").alias("person"))
         .agg(F.count_if(in_bronze).alias("bronze"), F.count_if(~in_bronze).alias("silver"))
         .join(requesters, "person", "left_semi")
     )

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.rides import STATUSES, USUAL_RANGES, status_of
@@ -11,6 +11,14 @@ from kerbside.operators.scans import scan_in_ranges, sum_before
 
 # A trip started this many minutes before its event was made.
 STARTED_MINUTES_AGO = (1, 60)
+# How many accounts are invented when no pool of registered ones is given.
+POOL_SIZES = {"driver_id": 200, "passenger_id": 1_000}
+
+
+def invented_pool(spark: SparkSession, id_column: str) -> DataFrame:
+    """A pool of drivers or of passengers, the same ones every time."""
+    name = F.concat_ws("/", F.lit(id_column), "id")
+    return spark.range(POOL_SIZES[id_column]).select(_uuid_of(name).alias(id_column))
 
 
 def trip_events(
@@ -40,14 +48,13 @@ def trip_events(
 
     ids = drivers.select("driver_id")
     seats = scan_in_ranges(ids, keys=[], order=["driver_id"], seat=sum_before(F.lit(1)))
-    as_uuid = F.regexp_replace(F.md5(identity), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     offset = draw("created", 0, int(span.total_seconds() * MICROS) - 1)
     created = F.timestamp_micros(F.unix_micros(F.lit(start)) + offset)
     started = shifted(created, -MINUTE * draw("started", *STARTED_MINUTES_AGO))
     ended = shifted(started, MINUTE * draw("ended", *USUAL_RANGES["ride_duration_minutes"]))
     return (
         passengers.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(per_passenger))))
-        .withColumn("ride_id", as_uuid)
+        .withColumn("ride_id", _uuid_of(identity))
         .withColumn("seat", draw("driver", 0, max(drivers.count() - 1, 0)))
         .join(seats, "seat")
         .select(
@@ -62,3 +69,7 @@ def trip_events(
             as_text(created).alias("created_at"),
         )
     )
+
+
+def _uuid_of(name: Column) -> Column:
+    return F.regexp_replace(F.md5(name), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.fingerprints import fingerprint
 from kerbside.functions.nulls import fails, present, sum_or_zero
 from kerbside.functions.numbers import is_positive
-from kerbside.functions.rides import STATUSES, duration_minutes, has_status
+from kerbside.functions.rides import STATUSES, duration_minutes, has_status, plain_id
 from kerbside.functions.times import utc_date
 from kerbside.plans.silver import clean
 from kerbside.schemas import BRONZE
@@ -83,3 +83,25 @@ def driver_coverage(bronze: DataFrame, drivers: DataFrame) -> DataFrame:
         .select("driver_id", "coverage", "joined_on", "total_rides", "last_event_ts")
         .fillna(0, "total_rides")
     )
+
+
+def driver_id_repairs(bronze: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Unregistered ids that are one registered driver's id in other case or padding.
+
+    The driver statistics book these rides and this revenue on an account that does not exist.
+    """
+    plain = plain_id("driver_id").alias("plain_id")
+    owners = (
+        drivers.groupBy(plain)
+        .agg(F.min("driver_id").alias("registered_id"), F.count("*").alias("candidates"))
+        .where(F.col("candidates") == 1)
+    )
+    return (
+        clean(bronze)
+        .groupBy("driver_id")
+        .agg(F.count("*").alias("total_rides"), F.sum("price").alias("total_revenue"))
+        .join(drivers, "driver_id", "left_anti")
+        .select("*", plain)
+        .join(owners, "plain_id")
+        .select("driver_id", "registered_id", "total_rides", "total_revenue")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.lake import Lake
 from kerbside.plans.refresh import refresh, require_success
-from kerbside.quality import bronze, reconciliation, topic
+from kerbside.quality import bronze, incidents, reconciliation, rides, topic
 from kerbside.sources.inputs import Inputs, input_table, read_input
 from kerbside.sources.scratch import new_folder
 
@@ -21,8 +21,24 @@ def bronze_quality_daily(spark: SparkSession, data: Inputs) -> DataFrame:
 
 def driver_pool_coverage(spark: SparkSession, data: Inputs) -> DataFrame:
     """Driver ids in the rides checked against the pool of registered drivers."""
-    rides = read_input(spark, data, "bronze_rides")
-    return bronze.driver_coverage(rides, read_input(spark, data, "driver_pool"))
+    events = read_input(spark, data, "bronze_rides")
+    return bronze.driver_coverage(events, read_input(spark, data, "driver_pool"))
+
+
+def driver_id_repairs(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Misspelt driver ids, each with the registered id and the rides booked past it."""
+    events = read_input(spark, data, "bronze_rides")
+    return bronze.driver_id_repairs(events, read_input(spark, data, "driver_pool"))
+
+
+def feed_incidents(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Periods in which the feed fell silent, or came without statuses or prices."""
+    return incidents.feed_incidents(read_input(spark, data, "bronze_rides"))
+
+
+def ride_lifecycle_faults(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Rides whose events contradict each other in order, outcome or ids."""
+    return rides.lifecycle_faults(read_input(spark, data, "bronze_rides"))
 
 
 def payload_schema_drift(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -43,7 +59,7 @@ def ingest_delay_hourly(spark: SparkSession, data: Inputs) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data: Inputs) -> DataFrame:
     """Refresh silver and gold, then compare the stored layers day by day."""
-    rides = input_table(spark, data, "bronze_rides", spread=True)
-    lake = Lake.at(spark, new_folder(spark, "lake"), bronze=rides)
+    events = input_table(spark, data, "bronze_rides", spread=True)
+    lake = Lake.at(spark, new_folder(spark, "lake"), bronze=events)
     require_success(refresh(lake))
     return reconciliation.reconcile(lake)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.reports import (
+    billing,
     demand,
     drivers,
     fares,
@@ -125,6 +126,21 @@ def ride_status_funnel(spark: SparkSession, data: Inputs) -> DataFrame:
     return lifecycle.funnel(_bronze(spark, data))
 
 
+def ride_facts(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Write one row per ride with its stages, outcome, quote and fare."""
+    return written(billing.ride_facts(_bronze(spark, data)), "ride_facts")
+
+
+def driver_weekly_payouts(spark: SparkSession, data: Inputs) -> DataFrame:
+    """What each driver is owed per week, counting every completed ride once."""
+    return billing.weekly_payouts(billing.ride_facts(_bronze(spark, data)))
+
+
+def fare_quote_accuracy(spark: SparkSession, data: Inputs) -> DataFrame:
+    """How far each day's final fares lay from the prices quoted at the request."""
+    return billing.quote_accuracy(billing.ride_facts(_bronze(spark, data)))
+
+
 def approx_active_users(spark: SparkSession, data: Inputs) -> DataFrame:
     """Distinct passengers, drivers and rides per day, week and overall, from stored sketches."""
     stored = written(sketches.daily_id_sketches(_bronze(spark, data)), "daily_id_sketches")

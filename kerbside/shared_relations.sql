@@ -63,6 +63,29 @@ WITH bronze AS (
     SELECT * FROM enriched WHERE ride_duration_minutes > 0
 ), trips AS (
     SELECT DISTINCT * FROM silver WHERE status = 'completed'
+), ride_events AS (
+    SELECT *, list_position(['requested', 'accepted', 'cancelled', 'completed'], status) AS stage
+    FROM bronze
+    WHERE ride_id IS NOT NULL AND created_at_ts IS NOT NULL AND stage IS NOT NULL
+), rides AS (
+    SELECT ride_id,
+        last(passenger_id ORDER BY created_at_ts, stage, passenger_id)
+            FILTER (passenger_id IS NOT NULL) AS passenger_id,
+        last(driver_id ORDER BY created_at_ts, stage, driver_id)
+            FILTER (driver_id IS NOT NULL) AS driver_id,
+        min(created_at_ts) FILTER (status = 'requested') AS requested_at,
+        min(created_at_ts) FILTER (status = 'accepted') AS accepted_at,
+        min(created_at_ts) FILTER (status = 'cancelled') AS cancelled_at,
+        min(created_at_ts) FILTER (status = 'completed') AS completed_at,
+        coalesce(last(status ORDER BY created_at_ts, stage) FILTER (stage > 2), 'open') AS outcome,
+        first(price ORDER BY created_at_ts, price)
+            FILTER (status = 'requested' AND price IS NOT NULL) AS quoted_price,
+        last(price ORDER BY created_at_ts, price)
+            FILTER (status = 'completed' AND price IS NOT NULL) AS fare,
+        last(distance_km ORDER BY created_at_ts, distance_km)
+            FILTER (status = 'completed' AND distance_km IS NOT NULL) AS distance_km
+    FROM ride_events
+    GROUP BY ride_id
 ), clean_messages AS (
     SELECT *,
         (floor(epoch(end_time_ts)) - floor(epoch(start_time_ts))) / 60 AS ride_duration_minutes

@@ -28,8 +28,8 @@ BACKLOG_BATCH = {"maxBytesPerTrigger": str(256 * 2**30)}
 def input_table(spark: SparkSession, data: Inputs, name: str, spread: bool = False) -> Table:
     """The named table. For `spread`, see `ParquetTable`."""
     if isinstance(data, Mapping):
-        return open_table(spark, _location(data, name), "parquet", SCHEMAS[name])
-    return ParquetTable(spark, _location(data, name), SCHEMAS[name], spread)
+        return open_table(spark, input_location(data, name), "parquet", SCHEMAS[name])
+    return ParquetTable(spark, input_location(data, name), SCHEMAS[name], spread)
 
 
 def read_input(spark: SparkSession, data: Inputs, name: str, spread: bool = False) -> DataFrame:
@@ -44,10 +44,11 @@ def stream_input(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
 
 def input_topic(data: Inputs) -> FolderTopic:
     """The stored messages as a topic."""
-    return FolderTopic(_location(data, "ride_messages"), options=BACKLOG_BATCH)
+    return FolderTopic(input_location(data, "ride_messages"), options=BACKLOG_BATCH)
 
 
-def _location(data: Inputs, name: str) -> str:
+def input_location(data: Inputs, name: str) -> str:
+    """Where the named table lies."""
     if not isinstance(data, Mapping):
         return f"{data}/{name}.parquet"
     if name not in data:
