@@ -11,15 +11,21 @@ from kerbside.operators.skew import HOT_KEY_ROWS
 from kerbside.session import session_settings
 from tests import made_up
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """The zone is 5:45 ahead of UTC, so any hour or date taken in the session's zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        # Many short jobs finish sooner without the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -59,8 +65,19 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["sample_dir", "large_sample_dir"])
+def realistic_dir(request: pytest.FixtureRequest) -> str:
+    """In turn, the two sizes of realistic data that are large enough to judge a model on."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Take the paths meant for large data: split even small keys, and broadcast only on request."""
-    with session_settings(spark, {HOT_KEY_ROWS: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    settings = {
+        HOT_KEY_ROWS: "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
         yield

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kerbside.functions.rides import STATUSES
 from kerbside.schemas import TIME_FIELDS
@@ -74,11 +75,18 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def small_frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """The rows under the given column definitions, with instants given as zone-less UTC."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
 def bronze_frame(spark: SparkSession, events: Iterable[dict]) -> DataFrame:
     return frame(spark, "bronze_rides", map(bronze_row, events))
 
 
-def write_folder(folder: Path, **tables: Sequence[dict]) -> str:
+def write_folder(folder: Path, **tables: Iterable[dict]) -> str:
     """A data folder with the given tables; the others have no rows."""
     folder.mkdir(exist_ok=True)
     for name in SCHEMAS:

@@ -10,10 +10,13 @@ STATEMENTS = statements()
 
 SPLIT_HOT_KEYS = [
     "driver_overlapping_rides",
+    "driver_revenue_concentration",
     "fare_outliers",
     "fare_percentiles_by_distance",
+    "fare_quote_accuracy",
     "ingest_delay_hourly",
     "passenger_erasure",
+    "peak_concurrent_rides",
     "rebooking_after_cancellation",
     "ride_status_funnel",
     "ride_status_history",
