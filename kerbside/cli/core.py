@@ -89,9 +89,10 @@ def catch_up(spark: SparkSession, args: Arguments) -> int:
 def inspect_table(spark: SparkSession, args: Arguments) -> None:
     """Show a table's first rows uncut, its schema and its row count."""
     rows = open_table(spark, args.table).read()
-    holds_events = "created_at_ts" in rows.columns
-    order = args.order_by or (inspection.newest_first(rows) if holds_events else [])
-    inspection.show(rows, args.rows, order)
+    if "created_at_ts" in rows.columns and not args.order_by:
+        inspection.show_newest(rows, args.rows)
+    else:
+        inspection.show(rows, args.rows, args.order_by)
     print(f"{rows.count()} rows")
 
 

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINGERPRINT = ["_fingerprint_a", "_fingerprint_b"]
+
 
 def fingerprint(names: Sequence[str]) -> list[Column]:
-    """Two 64-bit hashes of the columns, equal for equal rows.
+    """Two 64-bit hashes of the columns, named as in `FINGERPRINT` and equal for equal rows.
 
     One would not do: among a trillion rows, 64 bits collide thousands of times, whereas the chance
     of any collision in 128 bits is about one in 10**15.
     """
     # A hash skips nulls, so which columns are null is hashed too.
     content = F.struct(*names, *map(F.isnull, names))
-    return [F.xxhash64(F.lit(seed), content).alias(f"_fingerprint_{seed}") for seed in (1, 2)]
+    return [F.xxhash64(F.lit(seed), content).alias(name) for seed, name in enumerate(FINGERPRINT)]

@@ -97,6 +97,5 @@ def _prepared(edges: DataFrame) -> Iterator[_Layer]:
     hot = HotKeys.of(edges, "source")
     keys = hot.salted("source")
     laid_out = hot.scatter(edges, "source").repartition(*keys).sortWithinPartitions(*keys)
-    with cached(laid_out):
-        laid_out.count()
+    with cached(laid_out, eager=True):
         yield _Layer(laid_out, hot)

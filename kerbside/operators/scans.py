@@ -26,16 +26,21 @@ class Running:
     looks_ahead: bool
 
     def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        # Looking ahead sorts backwards: Spark takes quadratic time for frames open at the end.
-        direction = F.desc if self.looks_ahead else F.asc
-        frame = (
-            Window.partitionBy(*keys)
-            .orderBy(*map(direction, order))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        along = Window.partitionBy(*keys).orderBy(*order)
+
+        def up_to(last_row: int, aggregate: Column) -> Column:
+            return aggregate.over(along.rowsBetween(Window.unboundedPreceding, last_row))
+
+        def sum_up_to(last_row: int) -> Column:
+            return F.coalesce(up_to(last_row, F.sum(value)), F.lit(0))
+
+        # No frame runs from the current row to the end: Spark takes quadratic time for those.
+        if not self.looks_ahead:
+            return sum_up_to(-1) if self.adds_up else up_to(-1, F.last(value, ignorenulls=True))
         if self.adds_up:
-            return F.coalesce(F.sum(value).over(frame), F.lit(0))
-        return F.last(value, ignorenulls=True).over(frame)
+            return sum_up_to(Window.unboundedFollowing) - sum_up_to(Window.currentRow)
+        offset, default, ignore_nulls = F.lit(1), F.lit(None), F.lit(True)
+        return F.call_function("lead", value, offset, default, ignore_nulls).over(along)
 
     def of_range(self, order: Sequence[str]) -> Column:
         if self.adds_up:

@@ -25,7 +25,7 @@ def add_to(table: KeyedTable, summary: Summary, increment: DataFrame, batch: Bat
     if not table.exists():
         table.upsert(increment, batch)
         return
-    with cached(increment):
+    with cached(increment, eager=True):
         stored = with_matches(table.read(), increment, table.keys)
         table.upsert(summary.merge(stored.unionByName(increment)), batch)
 
@@ -51,9 +51,8 @@ class IncrementalRevenue:
     def apply(self, messages: DataFrame, batch: Batch) -> None:
         """Add one increment. If it is given again, say after a crash, each table counts it once."""
         summary = self._summary(is_new=True)
-        with cached(clean(decode(messages))) as new_rows:
-            self.silver.append(new_rows, batch)
-            add_to(self.hourly, summary, summary.mergeable(new_rows), batch)
+        new_rows = self.silver.append(clean(decode(messages)), batch)
+        add_to(self.hourly, summary, summary.mergeable(new_rows), batch)
 
     def read(self) -> DataFrame:
         return self.hourly.read().select(self._summary(is_new=True).columns)

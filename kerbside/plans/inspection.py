@@ -5,15 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import present
 from kerbside.sources.scratch import checkpointed
 
 
-def newest_first(rows: DataFrame) -> list[Column]:
-    """An order by event time that the other columns make unambiguous."""
-    others = (name for name in rows.columns if name != "created_at_ts")
-    return [F.desc_nulls_last("created_at_ts"), *map(F.asc_nulls_last, others)]
-
-
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first rows with their `position`. Each task passes on only its own first `count`."""
     position = F.row_number().over(Window.orderBy(*order))
@@ -45,3 +40,17 @@ def show(rows: DataFrame, count: int, order: Sequence[Column | str] = ()) -> Dat
     shown.show(count, truncate=False)
     rows.printSchema()
     return shown
+
+
+def show_newest(events: DataFrame, count: int) -> DataFrame:
+    """Like `show`, for the latest events. The other columns break ties.
+
+    The time column alone says how new a row must be, so most files' other columns are never read.
+    """
+    latest_first = F.desc_nulls_last("created_at_ts")
+    newest = events.where(present("created_at_ts")).orderBy(latest_first).limit(count)
+    times = newest.select(F.unix_micros("created_at_ts")).collect()
+    if times and len(times) == count:
+        events = events.where(F.col("created_at_ts") >= F.timestamp_micros(F.lit(min(times)[0])))
+    others = events.drop("created_at_ts").columns
+    return show(events, count, [latest_first, *map(F.asc_nulls_last, others)])

@@ -103,8 +103,7 @@ def messages_to_gold(spark: SparkSession, data: Inputs) -> DataFrame:
 
 def inspect_bronze(spark: SparkSession, data: Inputs) -> DataFrame:
     """Show bronze's ten newest rows and its schema."""
-    rides = read_input(spark, data, "bronze_rides")
-    return inspection.show(rides, 10, inspection.newest_first(rides))
+    return inspection.show_newest(read_input(spark, data, "bronze_rides"), 10)
 
 
 def inspect_silver(spark: SparkSession, data: Inputs) -> DataFrame:

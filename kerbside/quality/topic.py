@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.nulls import fails
 from kerbside.functions.payloads import field_types, payload_text
 from kerbside.functions.times import seconds_between, utc_hour
 from kerbside.operators.percentiles import percentile_of, rank_values
 from kerbside.plans.bronze import decode
 from kerbside.schemas import TRIP_EVENT
-from kerbside.sources.topics import committed_offsets, offset_of_partition
+from kerbside.sources.topics import committed_offsets, is_unread
 
 OFFSETS_PER_BLOCK = 2**16
 
@@ -49,11 +48,10 @@ def offset_audit(
     Gaps are looked for inside blocks of offsets and then between the blocks, so a large partition
     is never sorted in one task.
     """
-    offset = F.col("message_offset")
-    committed = offset_of_partition(committed_offsets(commits))
-    unread = fails(offset <= committed)
-    single_messages = messages.select(
+    offset, unread = F.col("message_offset"), is_unread()
+    single_messages = messages.join(committed_offsets(commits), "partition_id", "left").select(
         "partition_id",
+        "committed_offset",
         F.floor(offset / block_size).alias("block"),
         F.lit(1).alias("messages"),
         offset.alias("first_offset"),
@@ -64,10 +62,7 @@ def offset_audit(
         F.when(unread, F.col("message_ts")).alias("oldest_unread_ts"),
     )
     blocks = _join_stretches(single_messages, ["partition_id", "block"])
-    partitions = _join_stretches(blocks, ["partition_id"])
-    return partitions.select(
-        *partitions.columns[:-2], committed.alias("committed_offset"), *partitions.columns[-2:]
-    )
+    return _join_stretches(blocks, ["partition_id"])
 
 
 def _join_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
@@ -82,6 +77,7 @@ def _join_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
             F.max("last_offset").alias("last_offset"),
             F.sum(F.col("missing_offsets") + F.col("gap_before")).alias("missing_offsets"),
             F.max(F.greatest("largest_gap", "gap_before")).alias("largest_gap"),
+            F.max("committed_offset").alias("committed_offset"),
             F.sum("unread_messages").alias("unread_messages"),
             F.min("oldest_unread_ts").alias("oldest_unread_ts"),
         )

@@ -5,11 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these; they make output readable and long-running jobs cheaper.
-_DEFAULTS = {
+# Results do not depend on these; they make output readable and jobs cheaper.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -22,7 +23,7 @@ _DELTA = {
 
 def build_session(name: str, *, delta: bool = False) -> SparkSession:
     """Start or join a session. Master, resources and connector jars come from `spark-submit`."""
-    settings = {**_DEFAULTS, **(_DELTA if delta else {})}
+    settings = {**DEFAULTS, **(_DELTA if delta else {})}
     spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark

@@ -1,9 +1,21 @@
-"""Small file operations on whichever file system Spark is configured to reach."""
+"""How Parquet is written, and small operations on whichever file system Spark can reach."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
+from kerbside.schemas import TIME_FIELDS
+
+_NEARLY_UNIQUE = ("ride_id", *TIME_FIELDS, *(f"{name}_ts" for name in TIME_FIELDS), "message_value")
+
+# On events, the fastest Zstandard level takes as long as Snappy and gives files 40% smaller.
+# Building a dictionary for a nearly unique column only costs time.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _NEARLY_UNIQUE},
+}
+
 
 class Location:
     """A path on HDFS, an object store or a mounted disk. Names are relative to it."""

@@ -26,9 +26,10 @@ class KeyedTable(VersionedTable):
         super().__init__(spark, path, by_date_of)
         self.keys = list(keys)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """The same as `upsert`, so that no key is ever stored twice."""
         self.upsert(rows, batch)
+        return rows
 
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, delete: DataFrame | None = None

@@ -44,10 +44,15 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that several actions in a block read. Lost cache blocks are recomputed."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Cache rows that several actions in a block read. Lost cache blocks are recomputed.
+
+    If `eager`, they are computed at once, so that joins in the block are planned by their size.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

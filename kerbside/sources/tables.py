@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbside.sources.files import Location
+from kerbside.sources.files import PARQUET_OPTIONS, Location
 from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.versioned import VERSIONS, Batch, VersionedTable
@@ -47,7 +47,7 @@ class ParquetTable:
         return self._dealt_out(reader.load(path, "parquet", self.schema))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", self.path)
+        return rows.writeStream.format("parquet").options(path=self.path, **PARQUET_OPTIONS)
 
     def _dealt_out(self, rows: DataFrame) -> DataFrame:
         location = Location(self.spark, self.path)

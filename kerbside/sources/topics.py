@@ -3,12 +3,14 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.nulls import fails
 from kerbside.schemas import MESSAGE
+from kerbside.sources.files import PARQUET_OPTIONS
+from kerbside.sources.scratch import staged
 from kerbside.sources.tables import ParquetTable
 
 DEFAULT_TOPIC = "ride_events"
@@ -42,10 +44,12 @@ class KafkaTopic:
     partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def reader_options(self, finished: Mapping[int, int] | None = None) -> dict[str, str]:
-        """Start at the earliest offsets, or seek past finished ones if `partitions` is known."""
+    def reader_options(self, committed: DataFrame | None = None) -> dict[str, str]:
+        """Start at the earliest offsets, or seek past committed ones if `partitions` is known."""
         start = "earliest"
-        if finished and self.partitions:
+        if committed is not None and self.partitions:
+            of_this_topic = F.col("partition_id").between(0, self.partitions - 1)
+            finished = dict(committed.where(of_this_topic).collect())
             offsets = {
                 number: finished[number] + 1 if number in finished else _EARLIEST_OFFSET
                 for number in range(self.partitions)
@@ -58,12 +62,10 @@ class KafkaTopic:
             **self.options,
         }
 
-    def read_stream(
-        self, spark: SparkSession, finished: Mapping[int, int] | None = None
-    ) -> DataFrame:
-        """The messages as a stream. Those up to the `finished` offsets may be left out."""
+    def read_stream(self, spark: SparkSession, committed: DataFrame | None = None) -> DataFrame:
+        """The messages as a stream. Those up to the `committed_offsets` may be left out."""
         return from_kafka_records(
-            spark.readStream.load(format="kafka", **self.reader_options(finished))
+            spark.readStream.load(format="kafka", **self.reader_options(committed))
         )
 
     def send(self, messages: DataFrame) -> None:
@@ -82,12 +84,11 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that the folder holds now."""
         return ParquetTable(spark, self.path, MESSAGE, spread=True).read()
 
-    def read_stream(
-        self, spark: SparkSession, finished: Mapping[int, int] | None = None
-    ) -> DataFrame:
-        """The messages as a stream. Files cannot seek, so `finished` messages come too."""
+    def read_stream(self, spark: SparkSession, committed: DataFrame | None = None) -> DataFrame:
+        """The messages as a stream. Files cannot seek, so `committed` messages come too."""
         return ParquetTable(spark, self.path, MESSAGE, spread=True).read_stream(self.options)
 
     def send(self, messages: DataFrame) -> None:
@@ -98,18 +99,21 @@ class FolderTopic:
             F.lit(0).alias("timestamp_type"),
             "message_key",
             "message_value",
-        ).write.parquet(self.path, mode="append")
+        ).write.options(**PARQUET_OPTIONS).parquet(self.path, mode="append")
 
 
 Topic = KafkaTopic | FolderTopic
 
 
-def committed_offsets(commits: DataFrame) -> dict[int, int]:
-    """How far a reader got in each partition. Commit times may tie or mislead; offsets do not."""
-    return dict(commits.groupBy("partition_id").agg(F.max("last_offset")).collect())
+def committed_offsets(commits: DataFrame) -> DataFrame:
+    """How far a reader got in each partition. Commit times may tie or mislead; offsets do not.
 
+    The result is stored, so Spark sees how small it is and joins it to messages without a shuffle.
+    """
+    furthest = F.max("last_offset").alias("committed_offset")
+    return staged(commits.groupBy("partition_id").agg(furthest))
 
-def offset_of_partition(offsets: Mapping[int, int]) -> Column:
-    """The offset given for a message's partition, or null."""
-    entries = (F.lit(number).cast("long") for number in chain.from_iterable(offsets.items()))
-    return F.create_map(*entries).cast("map<long, long>")[F.col("partition_id")]
+
+def is_unread() -> Column:
+    """For messages left-joined to `committed_offsets`: whether the reader never got to one."""
+    return fails(F.col("message_offset") <= F.col("committed_offset"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.functions.times import utc_date
-from kerbside.sources.files import Location
+from kerbside.sources.files import PARQUET_OPTIONS, Location
 
 VERSIONS = "_versions"
 
@@ -147,16 +147,18 @@ class VersionedTable:
             rows = rows if allow_schema_change else self._conformed(rows)
             self._publish(rows, self._write(rows), replaced=None, batch=batch)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows without touching the stored ones.
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add rows, and return them as read from their new files, which saves computing them again.
 
         Unless this object was given `by_date_of`, they are written as they come, without a shuffle,
         and the next compaction sorts them into their dates.
         """
-        if not self.has_applied(batch):
-            rows = self._conformed(rows)
-            added = self._write(rows, dated=bool(self.by_date_of))
-            self._publish(rows, added, replaced=[], batch=batch)
+        if self.has_applied(batch):
+            return rows
+        rows = self._conformed(rows)
+        added = self._write(rows, dated=bool(self.by_date_of))
+        self._publish(rows, added, replaced=[], batch=batch)
+        return self._scan(dict(rows.dtypes), added)
 
     def rewrite(
         self,
@@ -258,12 +260,12 @@ class VersionedTable:
         by_date_of = self.by_date_of or self.current().by_date_of
         if dated and by_date_of:
             # Rebalancing gives a small date one file and splits a large one over many tasks.
-            dated = rows.withColumn("utc_date", self._date(rows, by_date_of))
-            writer = dated.hint("rebalance", "utc_date").write.partitionBy("utc_date")
-            writer.parquet(f"{self.path}/{name}")
+            rows = rows.withColumn("utc_date", self._date(rows, by_date_of))
+            writer = rows.hint("rebalance", "utc_date").write.partitionBy("utc_date")
+            writer.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{name}")
             folders = [f"{name}/{part}" for part in self._folder.names(name) if "=" in part]
         else:
-            rows.write.parquet(f"{self.path}/{name}")
+            rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{name}")
             folders = [name]
         self._written.update(folders)
         return folders

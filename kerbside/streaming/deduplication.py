@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.fingerprints import FINGERPRINT, fingerprint
 from kerbside.functions.nulls import present
 from kerbside.functions.times import utc_date
-from kerbside.operators.joins import with_matches, without_matches
 from kerbside.plans.bronze import decode
 from kerbside.schemas import TRIP_EVENT
 from kerbside.sources.scratch import cached
@@ -22,11 +22,14 @@ from kerbside.streaming.runs import StreamRun
 def unseen(events: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The distinct events that are not stored yet.
 
-    The stored rows are narrowed to the batch first. While the batch is small enough for Spark to
-    broadcast, they are then only scanned and never shuffled.
+    The stored rows are reduced to fingerprints, and narrowed to those of the batch. While these are
+    few enough for Spark to broadcast, the table is only scanned and nothing of it is shuffled.
     """
-    arrived = events.distinct()
-    return without_matches(arrived, with_matches(stored, arrived, identity), identity)
+    marks = fingerprint(identity)
+    arrived = events.select(marks).distinct()
+    known = stored.select(marks).join(arrived, FINGERPRINT, "left_semi")
+    marked = events.distinct().select("*", *marks)
+    return marked.join(known, FINGERPRINT, "left_anti").drop(*FINGERPRINT)
 
 
 def ingest_once(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:

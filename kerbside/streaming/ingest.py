@@ -1,16 +1,15 @@
 """Streams that fill bronze and silver."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions.nulls import fails, present
+from kerbside.functions.nulls import present
 from kerbside.plans.bronze import decode, decode_with_faults
 from kerbside.plans.silver import clean
 from kerbside.schemas import BRONZE
 from kerbside.sources.scratch import cached
 from kerbside.sources.tables import SnapshotTable, Table
-from kerbside.sources.topics import Topic, committed_offsets, offset_of_partition
+from kerbside.sources.topics import Topic, committed_offsets, is_unread
 from kerbside.sources.versioned import Batch
 from kerbside.streaming.runs import StreamRun
 
@@ -43,9 +42,9 @@ def ingest_from_commits(
 
     The rows keep their partition and offset, so the seam can be checked afterwards.
     """
-    finished = committed_offsets(commits)
-    messages = topic.read_stream(commits.sparkSession, finished)
-    unread = messages.where(fails(F.col("message_offset") <= offset_of_partition(finished)))
+    committed = committed_offsets(commits)
+    messages = topic.read_stream(commits.sparkSession, committed)
+    unread = messages.join(committed, "partition_id", "left").where(is_unread())
     return run.append(decode(unread, POSITION), bronze)
 
 

@@ -13,7 +13,7 @@ from kerbside.sources.scratch import cached
 from kerbside.sources.tables import Table
 from kerbside.sources.versioned import Batch, VersionedTable
 
-BatchHandler = Callable[[DataFrame, Batch], None]
+BatchHandler = Callable[[DataFrame, Batch], object]
 
 # State that grows with the number of rides belongs on the executors' disks, not on their heaps.
 _STATE_ON_DISK = {
@@ -63,8 +63,7 @@ class StreamRun:
 
         def in_full(changed: DataFrame, batch: Batch) -> None:
             # State is saved only as the rows are read, and a handler may skip a replayed batch.
-            with cached(changed):
-                changed.count()
+            with cached(changed, eager=True):
                 handle(changed, batch)
 
         spark = aggregate.sparkSession

@@ -114,6 +114,7 @@ def test_the_daily_table_is_shown_uncut_and_in_order_with_nulls_first(spark, tmp
 
 def test_inspection_prints_the_schema_and_numbers_copies_separately(spark, capsys):
     rows = bronze_frame(spark, [event(5), event(5), event(9), event(1), {}])
-    shown = inspection.show(rows, 3, inspection.newest_first(rows))
+    shown = inspection.show_newest(rows, 3)
     assert_same_rows(shown["position", "created_at_ts"], [(1, at(9)), (2, at(5)), (3, at(5))])
     assert "created_at_ts: timestamp (nullable = true)" in capsys.readouterr().out
+    assert inspection.show_newest(rows, 5).count() == 5

@@ -185,14 +185,16 @@ def test_inputs_can_be_given_one_by_one_in_any_format(spark, table):
         read_input(spark, {"bronze_rides": table.path}, "driver_pool")
 
 
-def test_a_kafka_topic_is_read_from_its_start_or_past_finished_offsets():
+def test_a_kafka_topic_is_read_from_its_start_or_past_committed_offsets(spark):
     topic = topics.KafkaTopic("broker.example:9092", partitions=3)
     assert topic.reader_options() == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "ride_events",
         "startingOffsets": "earliest",
     }
-    start = json.loads(topic.reader_options({0: 41, 2: 2**33, 9: 5})["startingOffsets"])
+    commits = [(0, 41), (0, 7), (2, 2**33), (9, 5)]
+    log = small_frame(spark, "partition_id long, last_offset long", commits)
+    start = json.loads(topic.reader_options(topics.committed_offsets(log))["startingOffsets"])
     assert start == {"ride_events": {"0": 42, "1": -2, "2": 2**33 + 1}}
 
 
