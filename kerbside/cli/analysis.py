@@ -1,11 +1,34 @@
-"""The command that runs any ready-made query."""
+"""Commands that run the ready-made queries, and that train and apply the models."""
 
-from pyspark.sql import SparkSession
+import inspect
+from datetime import date
 
-from kerbside.catalog import QUERIES
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbside import schemas
+from kerbside.catalog import QUERIES, Query
+from kerbside.cli import options
 from kerbside.cli.options import Arguments, assignments, command, location, option
+from kerbside.models.anomalies import AnomalyModel
+from kerbside.models.base import StoredModel
+from kerbside.models.cancellations import CancellationModel
+from kerbside.models.durations import DurationModel
+from kerbside.models.segments import SegmentModel
 from kerbside.sources.inputs import SCHEMAS, input_location
-from kerbside.sources.tables import open_snapshot_table
+from kerbside.sources.scratch import checkpointed
+from kerbside.sources.tables import open_snapshot_table, open_table
+
+_MODELS = {
+    "duration": DurationModel,
+    "cancellation": CancellationModel,
+    "segment": SegmentModel,
+    "anomaly": AnomalyModel,
+}
+_MODEL_OPTIONS = (
+    option("name", "which model", choices=list(_MODELS)),
+    location("--model", "where the model is stored"),
+    options.BRONZE,
+)
 
 
 @command(
@@ -13,13 +36,45 @@ from kerbside.sources.tables import open_snapshot_table
     option("name", "see `kerbside queries`", choices=list(QUERIES), metavar="NAME"),
     location("--data", "a folder with the inputs, each as <table>.parquet", required=False),
     assignments("--input", f"the location of one input: {', '.join(SCHEMAS)}"),
+    assignments("--set", "a parameter of the query, such as zone=Europe/Paris"),
     location("--table", "store the result here instead of showing it", required=False),
 )
 def run_query(spark: SparkSession, args: Arguments) -> None:
     """Run a report, a check or a model."""
+    query = QUERIES[args.name]
     in_folder = {name: input_location(args.data, name) for name in SCHEMAS} if args.data else {}
-    result = QUERIES[args.name](spark, in_folder | dict(args.input))
+    parameters = {name: _parameter(query, name, text) for name, text in args.set}
+    result = query(spark, in_folder | dict(args.input), **parameters)
     if args.table:
         open_snapshot_table(spark, args.table, args.format).overwrite(result)
     else:
         result.show(truncate=False)
+
+
+@command("train", *_MODEL_OPTIONS)
+def train(spark: SparkSession, args: Arguments) -> None:
+    """Learn a model from a bronze table and store it."""
+    model, examples = _model_and_examples(spark, args)
+    model.fit(examples)
+
+
+@command("score", *_MODEL_OPTIONS, options.TABLE)
+def score(spark: SparkSession, args: Arguments) -> None:
+    """Apply a stored model to a bronze table."""
+    model, examples = _model_and_examples(spark, args)
+    open_snapshot_table(spark, args.table, args.format).overwrite(model.predict(examples))
+
+
+def _parameter(query: Query, name: str, text: str) -> object:
+    """The text as a value of the type that the query declares."""
+    _, _, *declared = inspect.signature(query).parameters.values()
+    kinds = {parameter.name: parameter.annotation for parameter in declared}
+    if name not in kinds:
+        raise SystemExit(f"{query.__name__} has no parameter {name}; it has {list(kinds)}")
+    return date.fromisoformat(text) if kinds[name] is date else kinds[name](text)
+
+
+def _model_and_examples(spark: SparkSession, args: Arguments) -> tuple[StoredModel, DataFrame]:
+    model = _MODELS[args.name](spark, args.model)
+    bronze = open_table(spark, args.bronze, schema=schemas.BRONZE).read()
+    return model, checkpointed(model.examples(bronze))

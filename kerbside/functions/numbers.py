@@ -19,3 +19,8 @@ def is_positive(name: str) -> Column:
 def clamped(value: Column, least: float, most: float) -> Column:
     """Pull the value into a range. Null stays null."""
     return F.when(value < least, least).when(value > most, most).otherwise(value)
+
+
+def to_hundredths(value: Column) -> Column:
+    """The nearest multiple of 0.01, without the decimal arithmetic that `round` does per row."""
+    return F.rint(value * 100) / 100

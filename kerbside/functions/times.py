@@ -40,6 +40,12 @@ def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_seconds(time_slot(instant, HOUR) * HOUR)
 
 
+def local_hour_start(instant: Column | str, zone: str) -> Column:
+    """The instant at which the hour began in a zone, whose offset need not be whole hours."""
+    into_hour = F.pmod(F.unix_seconds(F.from_utc_timestamp(instant, zone)), HOUR)
+    return F.timestamp_seconds(F.unix_seconds(instant) - into_hour)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The calendar date in UTC."""
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))

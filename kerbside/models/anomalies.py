@@ -5,15 +5,15 @@ errors that are being looked for do not shift the norm. A driver's habit is thei
 scale; a premium car's high fares are thus not flagged, but the same fare in a small car is.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import present
-from kerbside.functions.numbers import clamped, is_positive
+from kerbside.functions.numbers import clamped, is_positive, to_hundredths
+from kerbside.models.base import StoredModel
 from kerbside.operators.skew import HotKeys
 from kerbside.plans.current_rides import latest_per_ride
 from kerbside.plans.silver import enrich
-from kerbside.sources.versioned import VersionedTable
 
 # A value that cannot be, such as a negative price, counts as this many deviations.
 IMPOSSIBLE = 10.0
@@ -27,41 +27,26 @@ _LEAST_SPREAD = 0.05
 _PRIOR_RIDES = 10
 
 
-def rides(bronze: DataFrame) -> DataFrame:
-    """Every ride id with the values of its latest event."""
-    kept = ["ride_id", "driver_id", *_MEASURED.values()]
-    return latest_per_ride(enrich(bronze).select(*kept, "status", "created_at_ts")).select(kept)
+class AnomalyModel(StoredModel):
+    """Scores rides. Stored as a table of the fleet's norms and one of the drivers' habits."""
 
+    def examples(self, bronze: DataFrame) -> DataFrame:
+        """Every ride id with the values of its latest event."""
+        kept = ["ride_id", "driver_id", *_MEASURED.values()]
+        return latest_per_ride(enrich(bronze).select(*kept, "status", "created_at_ts")).select(kept)
 
-class AnomalyModel:
-    """The model stored under a path: the fleet's norms and the drivers' habits."""
+    def fit(self, examples: DataFrame) -> None:
+        """Learn the fleet's norms, and then how far from them each driver usually is."""
+        self.table("norms").overwrite(_norms(examples))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.norms = VersionedTable(spark, f"{path}/norms")
-        self.habits = VersionedTable(spark, f"{path}/habits")
+        def habit(deviation: Column) -> Column:
+            return F.sum(clamped(deviation, -3, 3)) / (F.count(deviation) + _PRIOR_RIDES)
 
-    def fit(self, training: DataFrame) -> None:
-        """Learn from rows of `rides`."""
-        # Logarithms in steps of 1% make a histogram whose size does not grow with the rides.
-        stepped = training.select(*(F.round(log, 2).alias(name) for name, log in _logs().items()))
-        values = stepped.unpivot([], None, "signal", "log").where(present("log"))
-        histogram = values.groupBy("signal", "log").count()
-        low, median, high = (F.percentile("log", q, F.col("count")) for q in (0.25, 0.5, 0.75))
-        spread = F.greatest((high - low) / _QUARTILE_RANGE_OF_A_NORMAL, F.lit(_LEAST_SPREAD))
-        self.norms.overwrite(
-            histogram.groupBy("signal").agg(median.alias("median"), spread.alias("spread"))
-        )
-
-        habits = (
-            (F.sum(clamped(deviation, -3, 3)) / (F.count(deviation) + _PRIOR_RIDES)).alias(
-                f"{name}_habit"
-            )
-            for name, deviation in self._from_fleet().items()
-        )
-        per_driver = training.where(present("driver_id")).groupBy("driver_id")
-        self.habits.overwrite(per_driver.agg(*habits))
+        habits = (habit(value).alias(f"{name}_habit") for name, value in self._from_fleet().items())
+        per_driver = examples.where(present("driver_id")).groupBy("driver_id")
+        self.table("habits").overwrite(per_driver.agg(*habits))
 
-    def score(self, scored: DataFrame) -> DataFrame:
+    def predict(self, examples: DataFrame) -> DataFrame:
         """Add `anomaly_score`, a ride's largest deviation, and the `main_signal` that has it.
 
         Ordinary rides stay below about 3. A ride of which nothing is known scores 0.
@@ -72,13 +57,13 @@ class AnomalyModel:
             if name in _MEASURED:
                 size = F.when(~is_positive(_MEASURED[name]), IMPOSSIBLE).otherwise(size)
             candidates.append(F.struct(size.alias("size"), F.lit(name).alias("signal")))
-        hot = HotKeys.of(scored, "driver_id")
+        hot = HotKeys.of(examples, "driver_id")
         largest = F.col("largest")
         return (
-            hot.join(scored, self.habits.read(), "driver_id", "left")
+            hot.join(examples, self.table("habits").read(), "driver_id", "left")
             .withColumn("largest", F.greatest(*candidates))
             .select(
-                *scored.columns,
+                *examples.columns,
                 F.coalesce(F.round(largest["size"], 4), F.lit(0.0)).alias("anomaly_score"),
                 F.when(largest["size"].isNotNull(), largest["signal"]).alias("main_signal"),
             )
@@ -87,11 +72,22 @@ class AnomalyModel:
     def _from_fleet(self) -> dict[str, Column]:
         deviations = dict.fromkeys(_SIGNALS, F.lit(None).cast("double"))
         logs = _logs()
-        for name, median, spread in self.norms.read().collect():
+        for name, median, spread in self.table("norms").read().collect():
             deviations[name] = (logs[name] - median) / spread
         return deviations
 
 
+def _norms(rides: DataFrame) -> DataFrame:
+    """Per `signal`, the `median` and `spread` of its logarithm."""
+    # Logarithms in steps of 1% make a histogram whose size does not grow with the rides.
+    stepped = rides.select(*(to_hundredths(log).alias(name) for name, log in _logs().items()))
+    values = stepped.unpivot([], None, "signal", "log").where(present("log"))
+    histogram = values.groupBy("signal", "log").count()
+    low, median, high = (F.percentile("log", q, F.col("count")) for q in (0.25, 0.5, 0.75))
+    spread = F.greatest((high - low) / _QUARTILE_RANGE_OF_A_NORMAL, F.lit(_LEAST_SPREAD))
+    return histogram.groupBy("signal").agg(median.alias("median"), spread.alias("spread"))
+
+
 def _logs() -> dict[str, Column]:
     logs = {name: F.when(is_positive(column), F.log(column)) for name, column in _MEASURED.items()}
     return logs | {name: logs[top] - logs[bottom] for name, (top, bottom) in _RATIOS.items()}

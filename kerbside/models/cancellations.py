@@ -7,16 +7,17 @@ rides were cancelled.
 from functools import reduce
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import present
 from kerbside.functions.numbers import clamped, is_positive
 from kerbside.functions.rides import has_status
+from kerbside.functions.times import hour_of_day
 from kerbside.models import linear
+from kerbside.models.base import StoredModel
 from kerbside.operators.skew import HotKeys
 from kerbside.plans.silver import enrich
-from kerbside.sources.versioned import VersionedTable
 
 # For each quoted value: what stands in if it is missing or impossible, and where it is capped.
 _QUOTES = {"price": (20, 80), "distance_km": (6, 25), "ride_duration_minutes": (14, 60)}
@@ -25,71 +26,66 @@ _ACCOUNTS = ("passenger_id", "driver_id")
 _PRIOR_RIDES = 20
 
 
-def requests(bronze: DataFrame) -> DataFrame:
-    """One row per requested ride: its first request, and whether it `was_cancelled` at any time."""
-    is_request = has_status("requested") & present("created_at_ts")
-    request = F.struct(F.col("created_at_ts").alias("requested_at"), *_QUOTES, *_ACCOUNTS)
-    return (
-        enrich(bronze)
-        .where(present("ride_id") & has_status("requested", "cancelled"))
-        .groupBy("ride_id")
-        .agg(
-            F.min(F.when(is_request, request)).alias("request"),
-            F.bool_or(has_status("cancelled")).alias("was_cancelled"),
+class CancellationModel(StoredModel):
+    """Predicts a ride's risk. Stored as a table of account records and one of coefficients."""
+
+    def examples(self, bronze: DataFrame) -> DataFrame:
+        """One row per requested ride: its first request, and whether it ever `was_cancelled`."""
+        is_request = has_status("requested") & present("created_at_ts")
+        request = F.struct(F.col("created_at_ts").alias("requested_at"), *_QUOTES, *_ACCOUNTS)
+        return (
+            enrich(bronze)
+            .where(present("ride_id") & has_status("requested", "cancelled"))
+            .groupBy("ride_id")
+            .agg(
+                F.min(F.when(is_request, request)).alias("request"),
+                F.bool_or(has_status("cancelled")).alias("was_cancelled"),
+            )
+            .where(present("request"))
+            .select("ride_id", "request.*", "was_cancelled")
         )
-        .where(present("request"))
-        .select("ride_id", "request.*", "was_cancelled")
-    )
-
-
-class CancellationModel:
-    """The model stored under a path: a table of account records and one of coefficients."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.records = VersionedTable(spark, f"{path}/records")
-        self.coefficients = VersionedTable(spark, f"{path}/coefficients")
 
-    def fit(self, training: DataFrame) -> None:
-        """Learn from rows of `requests`."""
+    def fit(self, examples: DataFrame) -> None:
+        """Count each account's rides and cancellations, then weigh those against the quote."""
         per_role = (
-            training.where(present(account))
+            examples.where(present(account))
             .groupBy(F.lit(account).alias("role"), F.col(account).alias("account_id"))
             .agg(F.count("*").alias("rides"), F.count_if("was_cancelled").alias("cancelled"))
             for account in _ACCOUNTS
         )
-        self.records.overwrite(reduce(DataFrame.union, per_role))
+        self.table("records").overwrite(reduce(DataFrame.union, per_role))
 
         label = F.col("was_cancelled").cast("double")
-        examples = self._with_records(training).withColumn("label", label)
+        labelled = self._with_records(examples).withColumn("label", label)
         # A ride is taken out of its own accounts' records, or they would give its outcome away.
         for account in _ACCOUNTS:
-            examples = examples.withColumns(
+            labelled = labelled.withColumns(
                 {
                     f"{account}_rides": F.col(f"{account}_rides") - 1,
                     f"{account}_cancelled": F.col(f"{account}_cancelled") - label,
                 }
             )
         estimator = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3)
-        examples = examples.drop("ride_id", *_ACCOUNTS)
-        self.coefficients.overwrite(linear.fit(estimator, examples, _features()))
+        coefficients = linear.fit(estimator, labelled.drop("ride_id", *_ACCOUNTS), _features())
+        self.table("coefficients").overwrite(coefficients)
 
-    def predict(self, rides: DataFrame) -> DataFrame:
-        """Add the `risk` to rows of `requests`; null if there was nothing to learn from."""
-        log_odds = linear.score(self.coefficients.read(), _features())
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add the `risk`; null if there was nothing to learn from."""
+        log_odds = linear.score(self.table("coefficients").read(), _features())
         risk = 1 / (1 + F.exp(-log_odds))
-        return self._with_records(rides).select(*rides.columns, risk.alias("risk"))
+        return self._with_records(examples).select(*examples.columns, risk.alias("risk"))
 
     def _with_records(self, rides: DataFrame) -> DataFrame:
-        joined = rides
+        joined, stored = rides, self.table("records").read()
         for account in _ACCOUNTS:
-            records = self.records.read().where(F.col("role") == account).drop("role")
+            records = stored.where(F.col("role") == account).drop("role")
             records = records.toDF(account, f"{account}_rides", f"{account}_cancelled")
             joined = HotKeys.of(rides, account).join(joined, records, account, "left")
         return joined
 
 
 def _features() -> dict[str, Column]:
-    features = linear.hour_features("requested_at")
+    features = linear.hour_features(hour_of_day("requested_at"))
     for name, (typical, cap) in _QUOTES.items():
         features[name] = F.when(is_positive(name), clamped(F.col(name), 0, cap)).otherwise(typical)
     for account in _ACCOUNTS:

@@ -8,42 +8,52 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import clamped, is_positive
+from kerbside.functions.numbers import clamped, is_positive, to_hundredths
+from kerbside.functions.times import hour_of_day
 from kerbside.models import linear
+from kerbside.models.base import StoredModel
 from kerbside.plans.silver import trips
 
 PLAUSIBLE_KM = (0.1, 200)
 PLAUSIBLE_KM_PER_HOUR = (3, 130)
 
+# Trips at an impossible speed weigh so little that they count only if there is nothing else.
+_IMPLAUSIBLE_WEIGHT = 1e-6
 
-def measured_trips(bronze: DataFrame) -> DataFrame:
-    """The trips that the model can learn from or be judged on."""
-    return (
-        trips(bronze, "ride_id", "start_time_ts", "distance_km", "ride_duration_minutes")
-        .where(is_positive("distance_km"))
-        .withColumnRenamed("ride_duration_minutes", "actual_minutes")
-    )
 
+class DurationModel(StoredModel):
+    """Predicts a trip's minutes. Stored as a table of coefficients."""
 
-def _features() -> dict[str, Column]:
-    log_km = F.log(clamped(F.col("distance_km"), *PLAUSIBLE_KM))
-    return {"log_km": log_km, "log_km_squared": log_km**2, **linear.hour_features("start_time_ts")}
+    def examples(self, bronze: DataFrame) -> DataFrame:
+        """The distinct completed trips that have a distance, with their `actual_minutes`."""
+        return (
+            trips(bronze, "ride_id", "start_time_ts", "distance_km", "ride_duration_minutes")
+            .where(is_positive("distance_km"))
+            .withColumnRenamed("ride_duration_minutes", "actual_minutes")
+        )
 
+    def fit(self, examples: DataFrame) -> None:
+        """Trips of one hour and distance enter as their weighted mean, which gives the same fit."""
+        speed = F.col("distance_km") / F.col("actual_minutes") * 60
+        weight = F.when(speed.between(*PLAUSIBLE_KM_PER_HOUR), 1.0).otherwise(_IMPLAUSIBLE_WEIGHT)
+        cells = examples.groupBy(_km().alias("km"), hour_of_day("start_time_ts").alias("hour")).agg(
+            (F.sum(weight * F.log("actual_minutes")) / F.sum(weight)).alias("label"),
+            F.sum(weight).alias("weight"),
+        )
+        estimator = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+        coefficients = linear.fit(estimator, cells, _features(F.col("km"), F.col("hour")))
+        self.table("coefficients").overwrite(coefficients)
 
-def fit(training: DataFrame) -> DataFrame:
-    """Learn the model. Trips at an impossible speed count only if there is nothing else."""
-    speed = F.col("distance_km") / F.col("actual_minutes") * 60
-    examples = training.select(
-        "start_time_ts",
-        "distance_km",
-        F.log("actual_minutes").alias("label"),
-        F.when(speed.between(*PLAUSIBLE_KM_PER_HOUR), 1.0).otherwise(1e-6).alias("weight"),
-    )
-    estimator = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
-    return linear.fit(estimator, examples, _features())
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add `predicted_minutes`, from `distance_km` and `start_time_ts` alone."""
+        features = _features(_km(), hour_of_day("start_time_ts"))
+        log_minutes = linear.score(self.table("coefficients").read(), features)
+        return examples.withColumn("predicted_minutes", F.exp(clamped(log_minutes, -20, 20)))
 
 
-def predict(model: DataFrame, rides: DataFrame) -> DataFrame:
-    """Add `predicted_minutes` to rows with a `distance_km` and a `start_time_ts`."""
-    log_minutes = clamped(linear.score(model, _features()), -20, 20)
-    return rides.withColumn("predicted_minutes", F.exp(log_minutes))
+def _km() -> Column:
+    return to_hundredths(clamped(F.col("distance_km"), *PLAUSIBLE_KM))
+
+
+def _features(km: Column, hour: Column) -> dict[str, Column]:
+    return {"log_km": F.log(km), "log_km_squared": F.log(km) ** 2, **linear.hour_features(hour)}

@@ -1,6 +1,6 @@
 """A week's hourly ride counts, forecast from the weeks before it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,17 +21,17 @@ def forecast_week(bronze: DataFrame, first_day: date, history_weeks: int = 4) ->
     days. Nothing from `first_day` on enters the forecast.
     """
     first_hour = time_slot(utc_midnight(F.lit(first_day)), HOUR)
-    earliest = -history_weeks * HOURS_PER_WEEK
-    hour = F.col("hour")
+    start, end = (utc_midnight(F.lit(first_day + timedelta(weeks=n))) for n in (-history_weeks, 1))
+    created, hour = F.col("created_at_ts"), F.col("hour")
     counted = (
         clean(bronze)
-        .groupBy((time_slot("created_at_ts", HOUR) - first_hour).alias("hour"))
+        .where((created >= start) & (created < end))
+        .groupBy((time_slot(created, HOUR) - first_hour).alias("hour"))
         .agg(F.count("*").alias("rides"))
-        .where(hour.between(earliest, HOURS_PER_WEEK - 1))
     )
     # From here on there is one row per hour of the history and of the week, whatever the traffic.
-    every_hour = bronze.sparkSession.range(earliest, HOURS_PER_WEEK).toDF("hour")
-    hours = every_hour.join(counted, "hour", "left").fillna(0, "rides").repartition(1)
+    every_hour = bronze.sparkSession.range(-history_weeks * HOURS_PER_WEEK, HOURS_PER_WEEK)
+    hours = every_hour.toDF("hour").join(counted, "hour", "left").fillna(0, "rides").repartition(1)
 
     day = F.floor(hour / 24)
     weekday, time_of_day = F.pmod(day, 7), F.pmod(hour, 24)
@@ -48,9 +48,12 @@ def forecast_week(bronze: DataFrame, first_day: date, history_weeks: int = 4) ->
     share = (past_rides(weekday, time_of_day) + _PRIOR_RIDES * common_share) / (
         past_rides(weekday) + _PRIOR_RIDES
     )
-    return hours.select(
-        "hour",
-        F.timestamp_seconds((first_hour + hour) * HOUR).alias("event_hour"),
-        F.col("rides").alias("actual_rides"),
-        F.coalesce(volume * share, F.lit(0.0)).alias("forecast_rides"),
-    ).where(hour >= 0).drop("hour")
+    return (
+        hours.withColumn("forecast_rides", F.coalesce(volume * share, F.lit(0.0)))
+        .where(hour >= 0)
+        .select(
+            F.timestamp_seconds((first_hour + hour) * HOUR).alias("event_hour"),
+            F.col("rides").alias("actual_rides"),
+            "forecast_rides",
+        )
+    )

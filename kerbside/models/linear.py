@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import hour_of_day
 from kerbside.sources.scratch import cached
 
 _INTERCEPT = "intercept"
@@ -15,20 +14,21 @@ _INTERCEPT = "intercept"
 _DECIMALS = 6
 
 
-def hour_features(instant: str) -> dict[str, Column]:
-    """One indicator for each UTC hour of the day."""
-    hour = hour_of_day(instant)
+def hour_features(hour: Column) -> dict[str, Column]:
+    """One indicator for each hour of the day."""
     return {f"hour_{number:02d}": (hour == number).cast("double") for number in range(24)}
 
 
 def fit(estimator: Estimator, examples: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    """A `coefficient` per `feature` from examples with a `label` and maybe a `weight`."""
+    """A `coefficient` per `feature`, from examples with a `label`; no rows without examples.
+
+    The examples are cached and not their vectors, which are several times as large.
+    """
     vector = array_to_vector(F.array(*features.values())).alias("features")
     coefficients = {}
-    targets = (name for name in ("label", "weight") if name in examples.columns)
-    with cached(examples.select(vector, *targets)) as vectors:
-        if vectors.count():
-            model = estimator.fit(vectors)
+    with cached(examples):
+        if examples.count():
+            model = estimator.fit(examples.select("*", vector))
             coefficients = {_INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
     values = [round(float(value), _DECIMALS) for value in coefficients.values()]
     names = F.lit(list(coefficients)).cast("array<string>")

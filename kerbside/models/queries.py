@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import utc_midnight
-from kerbside.models import anomalies, cancellations, durations, forecast, segments, tariffs
+from kerbside.models import forecast, tariffs
+from kerbside.models.anomalies import AnomalyModel
+from kerbside.models.cancellations import CancellationModel
+from kerbside.models.durations import DurationModel
+from kerbside.models.segments import SegmentModel
 from kerbside.sources.inputs import Inputs, read_input
 from kerbside.sources.scratch import checkpointed, new_folder
 from kerbside.sources.tables import written
@@ -26,19 +30,20 @@ def ride_duration_prediction(
     spark: SparkSession, data: Inputs, scored_from: date = SCORED_FROM
 ) -> DataFrame:
     """Predicted beside actual minutes for the latest trips, learned from the earlier ones."""
-    trips = durations.measured_trips(read_input(spark, data, "bronze_rides"))
+    model = DurationModel(spark, new_folder(spark, "duration_model"))
+    trips = model.examples(read_input(spark, data, "bronze_rides"))
     is_past = F.col("start_time_ts") < utc_midnight(F.lit(scored_from))
-    model = written(durations.fit(trips.where(is_past)), "duration_model")
-    return durations.predict(model, trips.where(~is_past))
+    model.fit(trips.where(is_past))
+    return model.predict(trips.where(~is_past))
 
 
 def cancellation_risk(
     spark: SparkSession, data: Inputs, scored_from: date = SCORED_FROM
 ) -> DataFrame:
     """The risk of cancellation for the latest requests, learned from the earlier ones."""
-    rides = checkpointed(cancellations.requests(read_input(spark, data, "bronze_rides")))
+    model = CancellationModel(spark, new_folder(spark, "cancellation_model"))
+    rides = checkpointed(model.examples(read_input(spark, data, "bronze_rides")))
     is_past = F.col("requested_at") < utc_midnight(F.lit(scored_from))
-    model = cancellations.CancellationModel(spark, new_folder(spark, "cancellation_model"))
     model.fit(rides.where(is_past))
     scored = model.predict(rides.where(~is_past))
     return scored.select("ride_id", "requested_at", "was_cancelled", "risk")
@@ -46,8 +51,10 @@ def cancellation_risk(
 
 def driver_segments(spark: SparkSession, data: Inputs) -> DataFrame:
     """Drivers in four segments by mean price, distance, duration and completion rate."""
-    profiles = checkpointed(segments.driver_profiles(read_input(spark, data, "bronze_rides")))
-    return segments.assign(written(segments.fit(profiles), "segment_means"), profiles)
+    model = SegmentModel(spark, new_folder(spark, "segment_model"))
+    drivers = checkpointed(model.examples(read_input(spark, data, "bronze_rides")))
+    model.fit(drivers)
+    return model.predict(drivers)
 
 
 def hourly_demand_forecast(
@@ -60,7 +67,7 @@ def hourly_demand_forecast(
 
 def ride_anomaly_scores(spark: SparkSession, data: Inputs) -> DataFrame:
     """Every ride scored by how far it lies from the fleet's norms and its driver's habits."""
-    rides = checkpointed(anomalies.rides(read_input(spark, data, "bronze_rides")))
-    model = anomalies.AnomalyModel(spark, new_folder(spark, "anomaly_model"))
+    model = AnomalyModel(spark, new_folder(spark, "anomaly_model"))
+    rides = checkpointed(model.examples(read_input(spark, data, "bronze_rides")))
     model.fit(rides)
-    return model.score(rides)
+    return model.predict(rides)

@@ -7,63 +7,64 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import present
 from kerbside.functions.rides import is_usual
+from kerbside.models.base import StoredModel
 from kerbside.plans import gold
 from kerbside.plans.silver import clean
 
 FEATURES = ("avg_price", "avg_distance_km", "avg_ride_duration_minutes", "completion_rate")
 MIN_RIDES = 5
+SEGMENTS = 4
 
 _STARTS = 10
 # A spread this small is rounding noise in a feature that is really constant.
 _NEGLIGIBLE = 1e-9
 
 
-def driver_profiles(bronze: DataFrame) -> DataFrame:
-    """The features of every driver with enough ordinary rides."""
-    ordinary = clean(bronze).where(present("driver_id") & is_usual())
-    drivers = gold.driver_stats().compute(ordinary)
-    return drivers.where(F.col("total_rides") >= MIN_RIDES).select("driver_id", *FEATURES)
+class SegmentModel(StoredModel):
+    """Assigns drivers to segments. Stored as each segment's means, with the features' scales."""
 
+    def examples(self, bronze: DataFrame) -> DataFrame:
+        """The features of every driver with enough ordinary rides."""
+        ordinary = clean(bronze).where(present("driver_id") & is_usual())
+        drivers = gold.driver_stats().compute(ordinary)
+        return drivers.where(F.col("total_rides") >= MIN_RIDES).select("driver_id", *FEATURES)
 
-def fit(profiles: DataFrame, segments: int = 4) -> DataFrame:
-    """Per `segment`: its mean of each feature, and the factor that standardises the feature.
-
-    Drivers who are all alike form one segment.
-    """
-    drivers, *spreads = profiles.agg(F.count("*"), *map(F.stddev_pop, FEATURES)).first()
-    scales = {
-        name: 1 / spread if drivers and spread > _NEGLIGIBLE else 0.0
-        for name, spread in zip(FEATURES, spreads)
-    }
-    # Distances do not change when a feature is shifted, so scaling alone standardises it.
-    point = array_to_vector(F.array(*(F.col(name) * scale for name, scale in scales.items())))
-    points = profiles.withColumn("features", point)
-    if any(scales.values()):
-        clustered = _cluster(points, segments)
-    else:
-        clustered = points.withColumn("prediction", F.lit(0))
-    return clustered.groupBy((F.col("prediction") + 1).alias("segment")).agg(
-        F.count("*").alias("drivers"),
-        *(F.avg(name).alias(name) for name in FEATURES),
-        *(F.lit(scale).alias(f"{name}_scale") for name, scale in scales.items()),
-    )
+    def fit(self, examples: DataFrame) -> None:
+        """Cluster the standardised features. Drivers who are all alike form one segment."""
+        spreads = examples.agg(*map(F.stddev_pop, FEATURES)).first()
+        scales = {
+            name: 1 / spread if spread and spread > _NEGLIGIBLE else 0.0
+            for name, spread in zip(FEATURES, spreads)
+        }
+        if any(scales.values()):
+            clustered = _cluster(examples, scales)
+        else:
+            clustered = examples.withColumn("prediction", F.lit(0))
+        means = clustered.groupBy((F.col("prediction") + 1).alias("segment")).agg(
+            F.count("*").alias("drivers"),
+            *(F.avg(name).alias(name) for name in FEATURES),
+            *(F.lit(scale).alias(f"{name}_scale") for name, scale in scales.items()),
+        )
+        self.table("means").overwrite(means)
 
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add the `segment` whose mean is nearest."""
+        choices = []
+        for mean in self.table("means").read().collect():
+            offsets = ((F.col(name) - mean[name]) * mean[f"{name}_scale"] for name in FEATURES)
+            distance = sum(offset * offset for offset in offsets).alias("distance")
+            choices.append(F.struct(distance, F.lit(mean.segment).alias("segment")))
+        nearest = F.array_min(F.array(*choices))["segment"] if choices else F.lit(None).cast("int")
+        return examples.withColumn("segment", nearest)
 
-def assign(model: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the `segment` whose mean is nearest."""
-    choices = []
-    for mean in model.collect():
-        offsets = ((F.col(name) - mean[name]) * mean[f"{name}_scale"] for name in FEATURES)
-        distance = sum(offset * offset for offset in offsets)
-        choices.append(F.struct(distance.alias("distance"), F.lit(mean.segment).alias("segment")))
-    nearest = F.array_min(F.array(*choices))["segment"] if choices else F.lit(None).cast("int")
-    return profiles.withColumn("segment", nearest)
 
-
-def _cluster(points: DataFrame, segments: int) -> DataFrame:
+def _cluster(drivers: DataFrame, scales: dict[str, float]) -> DataFrame:
     """K-means can end with an empty cluster; it is then started again from other points."""
+    # Distances do not change when a feature is shifted, so scaling alone standardises it.
+    point = array_to_vector(F.array(*(F.col(name) * scale for name, scale in scales.items())))
+    points = drivers.withColumn("features", point)
     for seed in range(_STARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=200, tol=2e-3).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+        model = KMeans(k=SEGMENTS, seed=seed, maxIter=200, tol=2e-3).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == SEGMENTS:
             break
     return model.transform(points)

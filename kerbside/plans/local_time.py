@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import MINUTE, time_slot, wall_clock
+from kerbside.functions.times import local_hour_start, wall_clock
 from kerbside.plans.bronze import with_instants
 from kerbside.plans.silver import clean
 from kerbside.schemas import TRIP_EVENT
@@ -15,11 +15,9 @@ def hourly_revenue(bronze: DataFrame, zone: str) -> DataFrame:
     Durations are elapsed time, so a trip across a daylight-saving change keeps its real length.
     The hour that autumn repeats gives two rows with the same `local_hour`.
     """
-    # Some zones are offset by half or quarter hours, so the local minute says when the hour began.
-    minute = time_slot("created_at_ts", MINUTE) - F.minute(wall_clock("created_at_ts", zone))
     return (
         clean(with_instants(bronze.select(TRIP_EVENT.names), zone))
-        .groupBy(F.timestamp_seconds(minute * MINUTE).alias("event_hour"))
+        .groupBy(local_hour_start("created_at_ts", zone).alias("event_hour"))
         .agg(
             F.count("*").alias("total_rides"),
             F.sum("price").alias("total_revenue"),

@@ -1,6 +1,6 @@
 """The batch jobs, run on the input tables. Each builds its tables in a new working folder."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,12 +128,14 @@ def ride_message_encode(spark: SparkSession, data: Inputs) -> DataFrame:
     return decoded.select(*TRIP_EVENT.names, payload_text().alias("message_json"))
 
 
-def synthesize_trip_events(spark: SparkSession, data: Inputs) -> DataFrame:
+def synthesize_trip_events(
+    spark: SparkSession, data: Inputs, day: date = date(2025, 4, 14)
+) -> DataFrame:
     """Invent a day of trip events between the registered drivers and passengers."""
     return synthetic.trip_events(
         read_input(spark, data, "driver_pool"),
         read_input(spark, data, "passenger_pool"),
-        start=datetime(2025, 4, 14, tzinfo=UTC),
+        start=datetime.combine(day, time(tzinfo=UTC)),
     )
 
 

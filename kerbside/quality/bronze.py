@@ -44,7 +44,10 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 
 def daily_rule_breaks(bronze: DataFrame) -> DataFrame:
-    """Per event date, how many rows break each quality rule. A row may break several."""
+    """Per event date, how many rows break each quality rule. A row may break several.
+
+    A jump in one column dates a sender's faulty release. `repeated_rows` are the surplus copies.
+    """
     ride, passenger, driver = map(F.col, ("ride_id", "passenger_id", "driver_id"))
     rules = {
         "missing_id_rows": (ride != "") & (passenger != "") & (driver != ""),

@@ -14,7 +14,11 @@ OFFSETS_PER_BLOCK = 2**16
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """Each top-level key and JSON type that senders use, how often, and since when."""
+    """Each top-level key and JSON type that senders use, how often, and since when.
+
+    The ingest silently ignores keys that are not `declared` and nulls quoted numbers; this is where
+    such changes show. Of a key that an object repeats, the last value counts.
+    """
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     # Millions of messages share a few shapes, so shapes are counted before they are taken apart.
     shapes = (
@@ -85,7 +89,11 @@ def _join_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def hourly_delays(messages: DataFrame) -> DataFrame:
-    """Per hour of sending: exact percentiles of how long after its event a message was sent."""
+    """Per hour of sending: exact percentiles of how long after its event a message was sent.
+
+    They say how long an hour's figures keep changing. A sender's clock that runs ahead gives a
+    negative delay.
+    """
     sent = messages.withColumn("sent_hour", utc_hour("message_ts"))
     histogram = (
         decode(sent, ["sent_hour", "message_ts"], fields=["created_at"])

@@ -11,7 +11,11 @@ from kerbside.plans.silver import trips
 
 
 def by_hour_of_week(bronze: DataFrame) -> DataFrame:
-    """Trips, fares and durations for each of the 168 hours of the week, Monday being day 1."""
+    """Trips, fares and durations for each of the 168 hours of the week, Monday being day 1.
+
+    This is the profile to plan shifts by, so hours without trips have a row too. `trips_per_day`
+    divides by the number of dates of that weekday on which anyone rode.
+    """
     date = utc_date("start_time_ts")
     hours = (
         trips(bronze, "start_time_ts", "price", "ride_duration_minutes")
@@ -28,6 +32,7 @@ def by_hour_of_week(bronze: DataFrame) -> DataFrame:
         F.col("id").cast("int").alias("weekday"),
         F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"),
     )
+    # There is one row per hour by now. A window cannot count distinct dates, but it can rank them.
     by_date = Window.partitionBy("weekday").orderBy(F.asc_nulls_last("date"))
     date_number = F.when(present("date"), F.dense_rank().over(by_date))
     return (
@@ -45,7 +50,11 @@ def by_hour_of_week(bronze: DataFrame) -> DataFrame:
 
 
 def against_supply(bronze: DataFrame) -> DataFrame:
-    """Per hour, the distinct rides and passengers requesting against the drivers working."""
+    """Per hour, the distinct rides and passengers requesting against the drivers working.
+
+    A driver works in an hour in which they accept or complete a ride. A high `requests_per_driver`
+    marks a shortage; it is null if nobody worked.
+    """
     asking, working = has_status("requested"), has_status("accepted", "completed")
     return (
         bronze.where(present("created_at_ts"))
@@ -62,7 +71,8 @@ def against_supply(bronze: DataFrame) -> DataFrame:
 def peak_concurrency(bronze: DataFrame) -> DataFrame:
     """Per hour, the most trips under way at any instant at which a trip starts, and when.
 
-    Trips are never paired: the number under way is a running sum over all starts and ends.
+    That is what the fleet must be sized for. A trip that ends just as another starts does not count
+    with it. Trips are never paired: the number under way is a running sum of starts and ends.
     """
     edges = F.array(
         F.struct(F.col("start_time_ts").alias("at"), F.lit(1).alias("change")),

@@ -23,7 +23,10 @@ from kerbside.plans.silver import clean, completions, trips
 
 
 def top_per_day(bronze: DataFrame, places: int = 10) -> DataFrame:
-    """Each day's drivers with the most revenue. Tasks pass on only their own best `places`."""
+    """Each day's drivers with the most revenue from completed trips; the lesser id wins a tie.
+
+    Spark applies the limit before the shuffle too, so tasks pass on only their own best `places`.
+    """
     best_first = Window.partitionBy("ride_date").orderBy(F.desc("revenue"), "driver_id")
     return (
         trips(bronze, "driver_id", "created_at_ts", "price")
@@ -38,7 +41,11 @@ def top_per_day(bronze: DataFrame, places: int = 10) -> DataFrame:
 
 
 def revenue_concentration(bronze: DataFrame) -> DataFrame:
-    """All drivers ranked by revenue, with their decile and the share earned down to them."""
+    """All drivers ranked by revenue, with their decile and the share earned down to them.
+
+    It shows how much of the business rests on how few accounts. The ranking is global, yet it is
+    worked out in parallel ranges.
+    """
     earners = (
         trips(bronze, "driver_id", "price")
         .where(present("driver_id") & is_positive("price"))
@@ -67,7 +74,11 @@ def revenue_concentration(bronze: DataFrame) -> DataFrame:
 
 
 def rolling_completion(bronze: DataFrame) -> DataFrame:
-    """Per driver and working day: rides, completions and revenue over the last seven dates."""
+    """Per driver and working day: rides, completions and revenue over the last seven dates.
+
+    Unlike the all-time rate in gold, this shows a driver who has only lately begun to drop rides.
+    Days off count among the seven. The window runs over daily sums, not over events.
+    """
     week = Window.partitionBy("driver_id").orderBy(F.unix_date("ride_date")).rangeBetween(-6, 0)
     days = (
         clean(bronze)
@@ -92,7 +103,11 @@ def rolling_completion(bronze: DataFrame) -> DataFrame:
 
 
 def shifts(bronze: DataFrame, break_seconds: int = HOUR) -> DataFrame:
-    """Each driver's working shifts; a new one begins after more than `break_seconds` idle."""
+    """Each driver's working shifts; a new one begins after more than `break_seconds` idle.
+
+    `busy_minutes` is the time covered by at least one trip, so overlapping trips count once, and
+    `utilisation` is its share of the shift.
+    """
     stretches = (
         trips(bronze, "driver_id", "start_time_ts", "end_time_ts", "price")
         .where(present("driver_id"))
@@ -131,6 +146,8 @@ def _round_instant_within_trip() -> Column:
 def overlapping_rides(bronze: DataFrame) -> DataFrame:
     """Rides that overlap others of the same driver, with the exact number of those others.
 
+    They point to a shared account or a wrong clock. Rides that merely touch do not overlap.
+
     No pairs are formed. A ride overlaps those that start before it ends, less those that have
     ended by the time it starts, less itself; both are running counts along the driver's time.
     """

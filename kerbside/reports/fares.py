@@ -20,7 +20,10 @@ def _banded(rides: DataFrame) -> DataFrame:
 
 
 def percentiles_by_distance(bronze: DataFrame) -> DataFrame:
-    """Exact fare percentiles per distance band. Each is a price that some trip had."""
+    """Exact fare percentiles per distance band. Each is a price that some trip had.
+
+    Trips without a positive, finite price and distance are left out.
+    """
     fares = _banded(trips(bronze, "distance_km", "price"))
     histogram = fares.groupBy("distance_band", "price").count()
     return (
@@ -34,7 +37,10 @@ def percentiles_by_distance(bronze: DataFrame) -> DataFrame:
 
 
 def outliers(bronze: DataFrame, factor: float = 2) -> DataFrame:
-    """Trips priced above `factor` times, or below one `factor`th of, their band's median."""
+    """Trips priced above `factor` times, or below one `factor`th of, their band's median.
+
+    These are the fares to review. A mean would not do as the yardstick, since they distort it.
+    """
     medians = percentiles_by_distance(bronze).select(
         "distance_band", F.col("p50_price").alias("median_price")
     )

@@ -15,7 +15,10 @@ from kerbside.operators.scans import Timeline, along_timelines, first_after, las
 
 
 def status_history(bronze: DataFrame) -> DataFrame:
-    """One numbered row per run of a ride's status, with the period in which it held."""
+    """One numbered row per run of a ride's status, with the period in which it held.
+
+    It answers what state the rides were in at any past instant. The current run has no `valid_to`.
+    """
 
     def runs(events: DataFrame, timeline: Timeline) -> DataFrame:
         events = timeline.scan(events, previous=last_before(F.col("stage")))
@@ -33,7 +36,10 @@ def status_history(bronze: DataFrame) -> DataFrame:
 
 
 def transitions(bronze: DataFrame) -> DataFrame:
-    """How often each status follows each other one, and after how long."""
+    """How often each status follows each other one, and after how long.
+
+    Moves that should not happen, such as from completed to requested, are counted like any other.
+    """
 
     def moves(events: DataFrame, timeline: Timeline) -> DataFrame:
         before = {"previous": last_before(F.col("stage")), "since": last_before(F.col("at"))}
@@ -55,7 +61,11 @@ def transitions(bronze: DataFrame) -> DataFrame:
 
 
 def funnel(bronze: DataFrame) -> DataFrame:
-    """Per date of request: how many rides were then accepted, completed or cancelled."""
+    """Per date of request: how many rides were then accepted, completed or cancelled.
+
+    It shows at which stage rides are lost. Order matters: an acceptance or a cancellation counts
+    from the first request on, and a completion from that acceptance on, on whatever date.
+    """
     at = F.col("at")
 
     def milestones(events: DataFrame, timeline: Timeline) -> DataFrame:

@@ -13,7 +13,11 @@ ROLES = ("driver", "passenger")
 
 
 def repeat_groups(bronze: DataFrame, min_shared_rides: int = 2) -> DataFrame:
-    """Accounts tied together, directly or through others, by repeatedly riding together."""
+    """Accounts tied together, directly or through others, by repeatedly riding together.
+
+    Small closed groups are leads for a review of staged rides. A group is named after its least
+    driver id.
+    """
     pairs = _pairs(bronze, "completed").where(F.col("rides") >= min_shared_rides)
     links = checkpointed(pairs.select("driver_id", "passenger_id"))
 
@@ -40,7 +44,10 @@ def repeat_groups(bronze: DataFrame, min_shared_rides: int = 2) -> DataFrame:
 
 
 def centrality(bronze: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank of every account, with links weighted by the completed rides they share."""
+    """PageRank of every account, with links weighted by the completed rides they share.
+
+    A high `score` marks an account that many others depend on. The scores add up to 1.
+    """
     accounts, pairs = _numbered(_pairs(bronze, "completed"))
     even_share = 1 / max(accounts.count(), 1)
 

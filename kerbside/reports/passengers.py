@@ -11,7 +11,10 @@ from kerbside.plans.silver import completions, trips
 
 
 def statistics(bronze: DataFrame) -> DataFrame:
-    """Per passenger: trips, spend, days since the last trip and the most frequent driver."""
+    """Per passenger: trips, spend, days since the last trip and the most frequent driver.
+
+    Days are counted up to the latest trip of anyone, not to today, so a rerun gives the same table.
+    """
     pairs = (
         trips(bronze, "passenger_id", "driver_id", "price", "start_time_ts")
         .where(present("passenger_id"))
@@ -46,7 +49,10 @@ def statistics(bronze: DataFrame) -> DataFrame:
 
 
 def cohort_retention(bronze: DataFrame) -> DataFrame:
-    """Of the passengers whose first trip fell in a week, how many ride in each later week."""
+    """Of the passengers whose first trip fell in a week, how many ride in each later week.
+
+    Weeks begin on Monday. Someone who stays away for a week counts again on returning.
+    """
     active_weeks = (
         completions(bronze)
         .where(present("passenger_id"))

@@ -129,7 +129,11 @@ def hourly_trend(bronze: DataFrame) -> DataFrame:
 
 
 def by_city(bronze: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Rides, revenue and drivers per day and city. The pool is joined to one row per driver-day."""
+    """Rides, revenue and drivers per day and driver's city, in whatever case the pool spells it.
+
+    Rides of unknown drivers come under a null city, so the totals equal gold's. The pool is joined
+    to one row per driver and day, which keeps a fleet account from crowding one task.
+    """
     driver_days = (
         clean(bronze)
         .groupBy(utc_date("created_at_ts").alias("ride_date"), "driver_id")

@@ -47,6 +47,7 @@ class ParquetTable:
         return self._dealt_out(reader.load(path, "parquet", self.schema))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends a stream; it is tied to the first checkpoint it is used with."""
         return rows.writeStream.format("parquet").options(path=self.path, **PARQUET_OPTIONS)
 
     def _dealt_out(self, rows: DataFrame) -> DataFrame:

@@ -124,6 +124,7 @@ class VersionedTable:
         return self._newest
 
     def has_applied(self, batch: Batch | None) -> bool:
+        """Whether the table has already taken this write."""
         return batch is not None and self.current().batches.get(batch.writer, -1) >= batch.number
 
     def read(self, version: int | None = None, dates: Collection[str] | None = None) -> DataFrame:

@@ -1,11 +1,10 @@
 """Recognising an event that was sent before, however long ago.
 
-A watermark would forget old events, and state without one would grow for ever. The table itself
-is the memory instead. Copies share their event time, so a batch opens only its own dates.
+A watermark would forget old events, and stream state without one would grow for ever and send all
+copies of an event to one task. A table of fingerprints is the memory instead, 16 bytes an event.
+Copies share their event time, so it is stored by date and a batch opens only its own dates.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,31 +18,33 @@ from kerbside.sources.versioned import Batch, VersionedTable, distinct_dates
 from kerbside.streaming.runs import StreamRun
 
 
-def unseen(events: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The distinct events that are not stored yet.
-
-    The stored rows are reduced to fingerprints, and narrowed to those of the batch. While these are
-    few enough for Spark to broadcast, the table is only scanned and nothing of it is shuffled.
-    """
-    marks = fingerprint(identity)
-    arrived = events.select(marks).distinct()
-    known = stored.select(marks).join(arrived, FINGERPRINT, "left_semi")
-    marked = events.distinct().select("*", *marks)
-    return marked.join(known, FINGERPRINT, "left_anti").drop(*FINGERPRINT)
-
-
 def ingest_once(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append each event to bronze once. Events without a ride id cannot be told apart and stay."""
-    bronze = VersionedTable(messages.sparkSession, path, by_date_of="created_at_ts")
+    bronze = VersionedTable(messages.sparkSession, path)
+    seen = VersionedTable(messages.sparkSession, f"{path}/_seen", by_date_of="date")
     identified = present("ride_id")
+    date, marks = utc_date("created_at_ts").alias("date"), fingerprint(TRIP_EVENT.names)
 
     def append_new(events: DataFrame, batch: Batch) -> None:
         with cached(events):
-            stored = bronze.read(dates=distinct_dates(events, utc_date("created_at_ts")))
-            new = unseen(events.where(identified), stored.where(identified), TRIP_EVENT.names)
-            bronze.append(new.unionByName(events.where(~identified)), batch)
-        bronze.compact()
+            earlier = seen.read(dates=distinct_dates(events, date))
+            new = _unseen(events.where(identified).select("*", *marks), earlier)
+            # Bronze goes first: until `seen` moves on, a replayed batch finds the same new events.
+            added = bronze.append(new.unionByName(events.where(~identified)), batch)
+            seen.append(added.where(identified).select(date, *marks), batch)
+        seen.compact()
 
     decoded = decode(messages)
     bronze.create_if_missing(decoded)
+    seen.create_if_missing(decoded.select(date, *marks))
     return run.each_batch(decoded, append_new)
+
+
+def _unseen(marked: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One copy of each event whose fingerprint is not among the earlier ones.
+
+    Those are narrowed to the batch's first. While these are few enough for Spark to broadcast,
+    the earlier ones are only scanned and never shuffled.
+    """
+    repeated = earlier.join(marked.select(FINGERPRINT).distinct(), FINGERPRINT, "left_semi")
+    return marked.distinct().join(repeated, FINGERPRINT, "left_anti").drop(*FINGERPRINT)

@@ -20,7 +20,10 @@ MAX_WAIT_SECONDS = 10 * MINUTE
 
 
 def match_requests(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Append each match once, as soon as its second half arrives."""
+    """Append each match once, as soon as its second half arrives.
+
+    An acceptance matches a request of the same ride made up to `MAX_WAIT_SECONDS` before it.
+    """
     matches = VersionedTable(messages.sparkSession, path)
     seen = VersionedTable(messages.sparkSession, f"{run.checkpoint}/events", by_date_of="at")
 

@@ -7,6 +7,7 @@ import pytest
 from kerbside import cli
 from kerbside.catalog import QUERIES
 from kerbside.sources.tables import open_table
+from tests.comparison import rows_of
 from tests.made_up import at, bronze_row, deliver, event, message, write_folder
 
 
@@ -94,5 +95,20 @@ def test_a_command_writes_its_table(run, rows_in, line):
     assert rows_in("out") == ROWS_WRITTEN[line]
 
 
+def test_a_model_is_trained_by_one_command_and_applied_by_another(run):
+    run(f"train duration --model @/model {HISTORY}")
+    run(f"score duration --model @/model {HISTORY} --table @/out")
+    assert "predicted_minutes" in run("inspect @/out")
+
+
+def test_a_query_takes_its_parameters_from_the_command_line(run, spark, tmp_path):
+    run("query hourly_revenue_in_zone --data @ --set zone=Asia/Tokyo --table @/out")
+    hours = open_table(spark, f"{tmp_path}/out").read().select("event_hour")
+    assert rows_of(hours) == [(at(-9 * 60),)]
+    assert "2025-03-10" in run("query hourly_demand_forecast --data @ --set first_day=2025-03-10")
+    with pytest.raises(SystemExit, match="no parameter colour"):
+        run("query revenue_rollup --data @ --set colour=red")
+
+
 def test_every_query_is_listed_with_a_description(run):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(QUERIES)

@@ -30,6 +30,9 @@ PAYLOADS = [
     (b'{"ride_id": "a", "price": 1', {}, "not_object"),
     (b'{"ride_id": "a", "price": "x", "status": ', {}, "not_object"),
     (b"{'ride_id': 'a'}", {}, "not_object"),
+    (b'{"ride_id": "a",}', {}, "not_object"),
+    (b'{"ride_id": "a", "price": NaN}', {}, "not_object"),
+    (b'{"ride_id": "a", "route": ' + b"[" * 5_000, {}, "not_object"),
     (b"{}", {}, None),
     (b'\n {"ride_id": "a"} and more', {"ride_id": "a"}, None),
     (b'{"ride_id": 5, "price": 30, "tip": 1}', {"ride_id": "5", "price": 30.0}, None),

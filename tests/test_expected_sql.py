@@ -1,5 +1,7 @@
 """Every query that has a statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kerbside.catalog import QUERIES
@@ -25,8 +27,17 @@ SPLIT_HOT_KEYS = [
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, name):
+    """The folders are checked side by side, each in a session with a time zone of its own."""
+
+    def check(folder: str, zone: str) -> None:
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", zone)
+        assert_matches_sql(QUERIES[name](session, folder), STATEMENTS[name], folder)
+
+    zones = {sample_dir: "UTC", awkward_dir: "America/St_Johns", empty_dir: "Asia/Kathmandu"}
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, zones, zones.values()))
 
 
 @pytest.mark.parametrize("name", SPLIT_HOT_KEYS)

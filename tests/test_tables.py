@@ -3,7 +3,6 @@
 import json
 import random
 from datetime import date, timedelta
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -207,15 +206,20 @@ def test_kafka_records_get_the_message_columns(spark):
     assert rows_of(converted) == rows_of(messages)
 
 
-def test_working_data_goes_to_the_folder_that_the_cluster_names(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert Path(scratch.new_folder(spark, "any")).is_relative_to(shared)
-    assert all(shared in file for file in scratch.staged(spark.range(3)).inputFiles())
+def _cluster_session(shared_folder: str | None) -> Mock:
+    session = Mock()
+    session.sparkContext.master = "yarn"
+    session.sparkContext.getCheckpointDir.return_value = None
+    session.conf.get = {"spark.checkpoint.dir": shared_folder}.get
+    return session
+
+
+def test_working_data_goes_to_the_folder_that_the_cluster_names():
+    session = _cluster_session("hdfs:///work")
+    assert scratch.new_folder(session, "any").startswith("hdfs:///work/")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///work")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = Mock()
-    cluster.sparkContext.master = "yarn"
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+        scratch.shared_folder(_cluster_session(None))
