@@ -9,6 +9,7 @@ from kerbside.cli import analysis, core, live, upkeep
 from kerbside.cli.options import Command
 from kerbside.session import build_session
 from kerbside.sources.tables import FORMATS
+from kerbside.sources.versioned import ConcurrentWriteError, SchemaChangeError
 
 COMMANDS = {
     value.name: value
@@ -39,5 +40,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:30} {query.__doc__.splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("kerbside").setLevel(logging.INFO)
     spark = build_session(f"kerbside {args.command}", delta=args.format == "delta")
-    return COMMANDS[args.command].run(spark, args) or 0
+    try:
+        return COMMANDS[args.command].run(spark, args) or 0
+    except (FileNotFoundError, SchemaChangeError, ConcurrentWriteError) as refusal:
+        raise SystemExit(f"kerbside {args.command}: {refusal}") from refusal

@@ -11,6 +11,15 @@ from kerbside.plans import bronze, flow, gold, inspection, refresh, silver, synt
 from kerbside.plans.lake import Lake
 from kerbside.sources.tables import open_snapshot_table, open_table
 from kerbside.streaming.ingest import ingest
+from kerbside.streaming.runs import StreamRun
+
+_EVERY = option(
+    "--every",
+    "keep going, and refresh at this many seconds' interval (60 if no number follows)",
+    type=options.seconds,
+    nargs="?",
+    const=refresh.REFRESH_INTERVAL,
+)
 
 
 @command(
@@ -51,18 +60,7 @@ def rebuild_gold(spark: SparkSession, args: Arguments) -> None:
     gold.rebuild_and_show(args.name, open_table(spark, args.silver).read(), table)
 
 
-@command(
-    "refresh",
-    options.ROOT,
-    options.RETRY_WAIT,
-    option(
-        "--every",
-        "keep refreshing at this many seconds' interval (60 if no number follows)",
-        type=options.seconds,
-        nargs="?",
-        const=refresh.REFRESH_INTERVAL,
-    ),
-)
+@command("refresh", options.ROOT, options.RETRY_WAIT, _EVERY)
 def refresh_lake(spark: SparkSession, args: Arguments) -> int | None:
     """Rebuild silver and then the three gold tables."""
     lake, retry = Lake.at(spark, args.root, args.format), refresh.Retry(wait=args.retry_wait)
@@ -73,11 +71,17 @@ def refresh_lake(spark: SparkSession, args: Arguments) -> int | None:
     return None
 
 
-@command("run", *options.TOPIC, options.ROOT, options.RETRY_WAIT)
-def catch_up(spark: SparkSession, args: Arguments) -> int:
+@command("run", *options.TOPIC, options.ROOT, options.RETRY_WAIT, _EVERY)
+def run_flow(spark: SparkSession, args: Arguments) -> int | None:
     """Ingest the new messages, then refresh silver and gold."""
     lake, retry = Lake.at(spark, args.root, args.format), refresh.Retry(wait=args.retry_wait)
-    return options.report(flow.catch_up(options.topic(args).read_stream(spark), lake, retry))
+    messages = options.topic(args).read_stream(spark)
+    if args.every is None:
+        return options.report(flow.catch_up(messages, lake, retry))
+    stream = ingest(messages, lake.bronze, StreamRun(lake.checkpoint))
+    for outcomes in flow.refresh_alongside(stream, lake, args.every, retry):
+        options.report(outcomes)
+    return None
 
 
 @command(

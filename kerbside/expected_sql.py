@@ -9,12 +9,17 @@ from pathlib import Path
 _LIBRARY = Path(__file__).parent
 
 
-def with_shared_relations(statement: str) -> str:
-    """Make relations such as `silver`, `trips` and `decoded` available to a statement."""
-    return f"{(_LIBRARY / 'shared_relations.sql').read_text()}SELECT * FROM (\n{statement})"
-
-
 def statements(root: Path = _LIBRARY) -> dict[str, str]:
     """Every statement under `root` by query name, ready to run."""
     files = sorted(root.glob("*/sql/*.sql"))
-    return {file.stem: with_shared_relations(file.read_text()) for file in files}
+    return {file.stem: _with_shared_relations(file.read_text()) for file in files}
+
+
+def yardstick(name: str, root: Path = _LIBRARY) -> str:
+    """A statement from a `sql/yardsticks/` folder: exact figures to judge an open result by."""
+    (file,) = root.glob(f"*/sql/yardsticks/{name}.sql")
+    return _with_shared_relations(file.read_text())
+
+
+def _with_shared_relations(statement: str) -> str:
+    return f"{(_LIBRARY / 'shared_relations.sql').read_text()}SELECT * FROM (\n{statement})"

@@ -1,9 +1,13 @@
 """The whole flow in one call: messages, bronze, silver, gold."""
 
+from collections.abc import Iterator
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.plans.lake import Lake
-from kerbside.plans.refresh import Outcome, Retry, refresh
+from kerbside.plans.refresh import REFRESH_INTERVAL, Outcome, Retry, refresh, refresh_repeatedly
 from kerbside.streaming.ingest import ingest
 from kerbside.streaming.runs import StreamRun
 
@@ -13,3 +17,19 @@ def catch_up(messages: DataFrame, lake: Lake, retry: Retry = Retry()) -> list[Ou
     run = StreamRun(lake.checkpoint, until_caught_up=True)
     ingest(messages, lake.bronze, run).awaitTermination()
     return refresh(lake, retry)
+
+
+def refresh_alongside(
+    stream: StreamingQuery, lake: Lake, every: timedelta = REFRESH_INTERVAL, retry: Retry = Retry()
+) -> Iterator[list[Outcome]]:
+    """Refresh again and again while the ingest runs. Each refresh sees only whole batches.
+
+    When the ingest ends, one more refresh takes in its last batches. If it failed, its error is
+    then raised, so that gold does not go on looking fresh over a dead feed.
+    """
+    for outcomes in refresh_repeatedly(lake, every, retry):
+        yield outcomes
+        if not stream.isActive:
+            break
+    yield refresh(lake, retry)
+    stream.awaitTermination()

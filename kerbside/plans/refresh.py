@@ -39,10 +39,13 @@ class Retry:
     wait: timedelta = timedelta(minutes=2)
 
     def run(self, table_name: str, task: Callable[[], None]) -> Outcome:
+        """Do the task that writes a table. Its errors end up in the outcome and are not raised."""
         attempt = 1
         while True:
+            started = time.monotonic()
             try:
                 task()
+                logger.info("wrote %s in %.1f s", table_name, time.monotonic() - started)
                 return Outcome(table_name, attempt)
             except Exception as error:
                 logger.warning("attempt %d to write %s failed: %s", attempt, table_name, error)

@@ -16,7 +16,7 @@ from kerbside.sources.versioned import VERSIONS, Batch, VersionedTable
 FORMATS = ("versioned", "parquet", "delta")
 
 _MIN_ROWS_PER_TASK = 5_000
-_GAIN_WORTH_A_SHUFFLE = 4
+_GAIN_WORTH_A_SHUFFLE = 2
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Starting streams: checkpoint, trigger and exactly-once writes, the same way for every job."""
 
+import logging
+import time
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -13,6 +15,8 @@ from kerbside.sources.scratch import cached
 from kerbside.sources.tables import Table
 from kerbside.sources.versioned import Batch, VersionedTable
 
+logger = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, Batch], object]
 
 # State that grows with the number of rides belongs on the executors' disks, not on their heaps.
@@ -50,7 +54,9 @@ class StreamRun:
         query_id: Future[str] = Future()
 
         def named(batch_rows: DataFrame, number: int) -> None:
+            started = time.monotonic()
             handle(batch_rows, Batch(query_id.result(), number))
+            logger.info("batch %d took %.1f s", number, time.monotonic() - started)
 
         query = self._start(rows.writeStream.outputMode(output_mode).foreachBatch(named))
         query_id.set_result(str(query.id))

@@ -63,6 +63,11 @@ def test_a_failed_refresh_says_so_in_its_exit_code(run):
     assert "rides_clean: NOT refreshed" in run("refresh --root @/none --retry-wait 0", exit_code=1)
 
 
+def test_a_missing_table_is_reported_in_one_line(run):
+    with pytest.raises(SystemExit, match="kerbside inspect: no table has been written at"):
+        run("inspect @/none")
+
+
 def test_the_layers_one_by_one(run, rows_in):
     run("replay --bronze @/bronze_rides.parquet --topic @/again")
     run("ingest --topic @/again --bronze @/b --checkpoint @/c --until-caught-up --format parquet")

@@ -1,23 +1,21 @@
 """The models: accuracy on rides they have not seen, no look at the answer, and odd input."""
 
 import math
-from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from kerbside.expected_sql import with_shared_relations
+from kerbside.expected_sql import yardstick
 from kerbside.models import queries, segments, tariffs
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.made_up import awkward_tables, bronze_frame, bronze_row, event, frame, write_folder
 
-USUAL = """distance_km BETWEEN 1 AND 15 AND price BETWEEN 5 AND 40
-    AND ride_duration_minutes BETWEEN 3 AND 30"""
+CUTOFF = pd.Timestamp(queries.SCORED_FROM)
 
 
-def _exact(statement: str, data_dir: str) -> pd.DataFrame:
-    return run_sql(with_shared_relations(statement), data_dir).to_pandas()
+def _exact(name: str, data_dir: str) -> pd.DataFrame:
+    return run_sql(yardstick(name), data_dir).to_pandas()
 
 
 def _result(query, spark, data_dir: str) -> pd.DataFrame:
@@ -29,7 +27,7 @@ def _is_scored(row: dict, column: str) -> bool:
 
 
 def test_tariffs_are_the_least_squares_fit(spark, data_dir):
-    trips = _exact(f"FROM trips LEFT JOIN driver_pool USING (driver_id) WHERE {USUAL}", data_dir)
+    trips = _exact("ordinary_trips_by_class", data_dir)
     expected = []
     for name, own in trips.groupby("vehicle_class", dropna=False):
         terms = np.column_stack([np.ones(len(own)), own.distance_km, own.ride_duration_minutes])
@@ -60,9 +58,9 @@ def test_a_tariff_is_left_open_unless_the_trips_determine_it(spark):
 
 def test_predicted_durations_beat_the_median(spark, realistic_dir):
     scored = _result(queries.ride_duration_prediction, spark, realistic_dir)
-    training = "FROM trips WHERE distance_km > 0 AND start_time_ts < '2025-03-24'"
-    past = _exact(training, realistic_dir)
-    naive_error = (scored.actual_minutes - past.ride_duration_minutes.median()).abs().median()
+    trips = _exact("measured_trips", realistic_dir)
+    past = trips[trips.start_time_ts < CUTOFF]
+    naive_error = (scored.actual_minutes - past.actual_minutes.median()).abs().median()
     assert (scored.actual_minutes - scored.predicted_minutes).abs().median() <= 0.6 * naive_error
 
 
@@ -78,8 +76,8 @@ def test_predicted_durations_are_sound_and_ignore_the_real_end(spark, awkward_di
         rows_of(queries.ride_duration_prediction(spark, folder).drop("actual_minutes"))
         for folder in (awkward_dir, changed)
     )
-    usable = "distance_km > 0 AND isfinite(distance_km) AND start_time_ts >= '2025-03-24'"
-    assert len(before) == len(_exact(f"FROM trips WHERE {usable}", awkward_dir))
+    trips = rows_of(run_sql(yardstick("measured_trips"), awkward_dir))
+    assert_same_rows((row[:3] for row in before), (row[:3] for row in trips if row[1] >= CUTOFF))
     assert all(0 < row[-1] < math.inf for row in before)
     assert_same_rows(after, before)
 
@@ -93,7 +91,9 @@ def test_cancellation_risk_is_calibrated_and_ranks_cancelled_rides_higher(spark,
 
 
 def test_cancellation_risk_is_sound_and_ignores_how_the_ride_ended(spark, awkward_dir, tmp_path):
-    before = rows_of(queries.cancellation_risk(spark, awkward_dir))
+    scored = queries.cancellation_risk(spark, awkward_dir)
+    assert_matches_sql(scored.drop("risk"), yardstick("scored_requests"), awkward_dir)
+    before = rows_of(scored)
     assert before and all(0 <= risk <= 1 for *_, risk in before)
     cancellations = [bronze_row(event(ride_id=row[0], status="cancelled")) for row in before]
     doubled = awkward_tables()["bronze_rides"] * 2
@@ -132,12 +132,8 @@ def test_driver_segments_are_tight_and_settled(spark, realistic_dir):
 
 
 def test_driver_segments_cover_every_driver_with_enough_ordinary_rides(spark, data_dir):
-    statement = f"""
-        SELECT driver_id, avg(price), avg(distance_km), avg(ride_duration_minutes),
-            count(*) FILTER (status = 'completed') / count(*)
-        FROM silver WHERE driver_id IS NOT NULL AND {USUAL} GROUP BY ALL HAVING count(*) >= 5"""
-    expected = rows_of(run_sql(with_shared_relations(statement), data_dir))
-    assert_same_rows(queries.driver_segments(spark, data_dir).drop("segment"), expected)
+    profiles = queries.driver_segments(spark, data_dir).drop("segment")
+    assert_matches_sql(profiles, yardstick("driver_profiles"), data_dir)
 
 
 @pytest.mark.parametrize("prices", [[20], [20] * 6, [*[20] * 30, 21, 22, 40]])
@@ -151,18 +147,17 @@ def test_few_kinds_of_drivers_each_get_a_segment(spark, tmp_path, prices):
 
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, large_sample_dir):
     week = _result(queries.hourly_demand_forecast, spark, large_sample_dir)
-    past = "created_at_ts >= '2025-02-24' AND created_at_ts < '2025-03-24'"
-    naive = len(_exact(f"SELECT 1 FROM silver WHERE {past}", large_sample_dir)) / (28 * 24)
+    hours = _exact("hourly_ride_counts", large_sample_dir)
+    naive = hours.actual_rides[hours.event_hour < CUTOFF].mean()
     error = (week.actual_rides - week.forecast_rides).abs().mean()
     assert error <= 0.8 * (week.actual_rides - naive).abs().mean()
 
 
 def test_the_forecast_covers_the_week_and_ignores_what_happened_in_it(spark, awkward_dir, tmp_path):
     week = _result(queries.hourly_demand_forecast, spark, awkward_dir).sort_values("event_hour")
-    in_week = "created_at_ts >= '2025-03-24' AND created_at_ts < '2025-03-31'"
-    hours = pd.date_range(date(2025, 3, 24), periods=168, freq="h", tz="UTC")
-    assert list(week.event_hour) == list(hours)
-    assert week.actual_rides.sum() == len(_exact(f"FROM silver WHERE {in_week}", awkward_dir))
+    hours = _exact("hourly_ride_counts", awkward_dir).sort_values("event_hour").tail(168)
+    assert list(week.event_hour.dt.tz_convert(None)) == list(hours.event_hour)
+    assert list(week.actual_rides) == list(hours.actual_rides)
     assert np.isfinite(week.forecast_rides).all() and week.forecast_rides.min() >= 0
 
     past = [row for row in awkward_tables()["bronze_rides"] if not _is_scored(row, "created_at_ts")]
@@ -196,6 +191,6 @@ def test_planted_anomalies_get_the_highest_scores(spark, tmp_path):
 
 def test_every_ride_gets_a_finite_anomaly_score(spark, data_dir):
     scored = _result(queries.ride_anomaly_scores, spark, data_dir)
-    rides = _exact("SELECT DISTINCT ride_id FROM bronze WHERE ride_id IS NOT NULL", data_dir)
+    rides = _exact("ride_ids", data_dir)
     assert sorted(scored.ride_id) == sorted(rides.ride_id)
     assert scored.anomaly_score.between(0, math.inf, inclusive="left").all()

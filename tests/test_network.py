@@ -4,16 +4,11 @@ from collections import Counter
 
 import pytest
 
+from kerbside.expected_sql import yardstick
 from kerbside.reports import queries
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
-OUTCOMES = """
-    SELECT DISTINCT driver_id, passenger_id, (status = 'completed')::INT, ride_id
-    FROM bronze_rides
-    WHERE status IN ('completed', 'cancelled') AND driver_id || passenger_id || ride_id IS NOT NULL
-"""
-
 
 @pytest.fixture(autouse=True)
 def split_the_hubs(request, data_dir, awkward_dir):
@@ -23,7 +18,7 @@ def split_the_hubs(request, data_dir, awkward_dir):
 
 
 def _outcomes(data_dir: str) -> list[tuple[str, str, int]]:
-    return [row[:3] for row in rows_of(run_sql(OUTCOMES, data_dir))]
+    return [row[:3] for row in rows_of(run_sql(yardstick("ride_outcomes"), data_dir))]
 
 
 def _shared_rides(data_dir: str) -> Counter:

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kerbside.plans import flow, refresh
@@ -11,6 +12,8 @@ from kerbside.plans.lake import Lake
 from kerbside.quality.reconciliation import reconcile
 from kerbside.sources.topics import FolderTopic
 from kerbside.sources.versioned import VersionedTable
+from kerbside.streaming.ingest import ingest
+from kerbside.streaming.runs import StreamRun
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import bronze_frame, deliver, event, message
 
@@ -96,3 +99,24 @@ def test_the_whole_flow_takes_in_only_new_messages(spark, tmp_path):
     assert catch_up() == catch_up() == {1}
     deliver(tmp_path / "topic", [message(event(), 2)])
     assert catch_up() == {2}
+
+
+def test_refreshing_beside_an_ingest_ends_with_its_last_batch_and_its_error(spark, tmp_path):
+    lake, topic = Lake.at(spark, str(tmp_path / "lake")), tmp_path / "topic"
+    deliver(topic, [message(event())])
+    messages = FolderTopic(str(topic)).read_stream(spark)
+    stream = ingest(messages, lake.bronze, StreamRun(lake.checkpoint))
+    refreshes = flow.refresh_alongside(stream, lake, timedelta(0), AT_ONCE)
+    try:
+        stream.processAllAvailable()
+        refresh.require_success(next(refreshes))
+        assert set(_rides(lake).values()) == {1}
+
+        deliver(topic, [message(event(), 1)])
+        stream.processAllAvailable()
+        (topic / "broken.parquet").write_text("made-up junk instead of Parquet")
+        with pytest.raises(StreamingQueryException):
+            list(refreshes)
+        assert set(_rides(lake).values()) == {2}
+    finally:
+        stream.stop()

@@ -2,32 +2,14 @@
 
 import pytest
 
-from kerbside.expected_sql import with_shared_relations
+from kerbside.expected_sql import yardstick
 from kerbside.reports import queries
 from tests.comparison import rows_of, run_sql
 
-EXACT_USERS = """
-    SELECT grain, period_start, count(*), count(DISTINCT passenger_id), count(DISTINCT driver_id),
-        count(DISTINCT ride_id)
-    FROM silver, LATERAL (VALUES
-        ('day', created_at_ts::DATE),
-        ('week', date_trunc('week', created_at_ts)::DATE),
-        ('total', NULL)) AS periods(grain, period_start)
-    WHERE created_at_ts IS NOT NULL
-    GROUP BY ALL
-"""
-
-ALL_VALUES = """
-    SELECT created_at_ts::DATE, measure, list(value)
-    FROM silver UNPIVOT (value FOR measure IN (price, distance_km, ride_duration_minutes))
-    WHERE isfinite(value)
-    GROUP BY ALL
-"""
-
-
-def _side_by_side(estimated, statement: str, data_dir: str) -> list[tuple[tuple, tuple]]:
+
+def _side_by_side(estimated, name: str, data_dir: str) -> list[tuple[tuple, tuple]]:
     """The figures of both results, paired by their first two columns."""
-    exact = {r[:2]: r[2:] for r in rows_of(run_sql(with_shared_relations(statement), data_dir))}
+    exact = {row[:2]: row[2:] for row in rows_of(run_sql(yardstick(name), data_dir))}
     pairs = [(row[2:], exact.pop(row[:2])) for row in rows_of(estimated)]
     assert not exact
     return pairs
@@ -35,14 +17,14 @@ def _side_by_side(estimated, statement: str, data_dir: str) -> list[tuple[tuple,
 
 def test_active_users_are_within_five_percent(spark, data_dir):
     result = queries.approx_active_users(spark, data_dir)
-    for estimated, exact in _side_by_side(result, EXACT_USERS, data_dir):
+    for estimated, exact in _side_by_side(result, "exact_active_users", data_dir):
         assert estimated[0] == exact[0]
         assert estimated[1:] == pytest.approx(exact[1:], rel=0.05)
 
 
 def test_quantiles_are_real_values_within_half_a_percent_of_their_rank(spark, data_dir):
     result = queries.approx_ride_quantiles(spark, data_dir)
-    for (count, *estimates), (values,) in _side_by_side(result, ALL_VALUES, data_dir):
+    for (count, *estimates), (values,) in _side_by_side(result, "daily_measure_values", data_dir):
         assert count == len(values)
         for share, estimate in zip((0.5, 0.95, 0.99), estimates):
             assert estimate in values
