@@ -13,7 +13,7 @@ from kerbside.quality.reconciliation import reconcile
 from kerbside.sources.scratch import checkpointed
 from kerbside.sources.tables import open_snapshot_table, open_table, stored_format
 from kerbside.sources.topics import FolderTopic
-from kerbside.sources.versioned import Batch, VersionedTable
+from kerbside.sources.versioned import LONGEST_WRITE, Batch, VersionedTable
 
 _HISTORY = location("--bronze", "the bronze table to start from; read on the first run only")
 
@@ -89,10 +89,19 @@ def compact(spark: SparkSession, args: Arguments) -> None:
         table.compact(max_folders=1, verify=maintenance.require_same_rows)
 
 
-@command("superseded", option("table", "the location of a versioned table"))
-def superseded(spark: SparkSession, args: Arguments) -> None:
-    """List the folders that only earlier versions of a table use."""
-    for path in VersionedTable(spark, args.table).superseded_paths():
+@command(
+    "unused",
+    option("table", "the location of a versioned table"),
+    option(
+        "--older-than",
+        "least age in seconds (a day); lower it only while no job writes the table",
+        type=options.seconds,
+        default=LONGEST_WRITE,
+    ),
+)
+def unused(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a table's earlier versions and failed writes."""
+    for path in VersionedTable(spark, args.table).unused_paths(args.older_than):
         print(path)
 
 

@@ -2,11 +2,12 @@
 
 import logging
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.nulls import present
+from kerbside.functions.nulls import present, sum_or_zero
 from kerbside.functions.rides import plain_id
 from kerbside.operators.skew import HotKeys
 from kerbside.plans.lake import Lake
@@ -17,6 +18,11 @@ from kerbside.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+# Far above Spark's own threshold, because here the alternative is to shuffle all of bronze.
+BROADCAST_BYTES = "spark.kerbside.erasureBroadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 256 * 2**20
+_HASH_ENTRY_BYTES = 64
+
 
 def erase_passengers(lake: Lake, passengers: DataFrame, retry: Retry = Retry()) -> DataFrame:
     """Erase those with an `erasure_requested_at`, and refresh the lake without their rides.
@@ -30,16 +36,9 @@ def erase_passengers(lake: Lake, passengers: DataFrame, retry: Retry = Retry())
     requesters = passengers.where(present("erasure_requested_at")).select(
         "passenger_id", plain_id("passenger_id").alias("person")
     )
-    hot = HotKeys.of(lake.bronze.read(), plain_id("passenger_id"))
-    # Stored, the list has a known size, and Spark broadcasts it if that is small enough.
     found = staged(_rows_of(requesters, lake))
-
-    def others(rows: DataFrame) -> DataFrame:
-        named = rows.withColumn("person", plain_id("passenger_id"))
-        return hot.join(named, found.select("person"), "person", "left_anti").drop("person")
-
     if not found.isEmpty():
-        lake.bronze.rewrite(others)
+        lake.bronze.rewrite(partial(_without, people=found.select("person")))
     # Rebuilding silver from the erased bronze needs no shuffle; a second join might.
     require_success(refresh(lake, retry))
 
@@ -51,6 +50,16 @@ def erase_passengers(lake: Lake, passengers: DataFrame, retry: Retry = Retry())
     return report.drop("person").fillna(0)
 
 
+def _without(rows: DataFrame, people: DataFrame) -> DataFrame:
+    """Everyone else's rows: by broadcast if the list is small enough, else by a salted join."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    size = people.agg(sum_or_zero(F.octet_length("person") + _HASH_ENTRY_BYTES)).first()[0]
+    named = rows.withColumn("person", plain_id("passenger_id"))
+    if size <= limit:
+        return named.join(F.broadcast(people), "person", "left_anti").drop("person")
+    return HotKeys.of(named, "person").join(named, people, "person", "left_anti").drop("person")
+
+
 def _rows_of(requesters: DataFrame, lake: Lake) -> DataFrame:
     """How many rows `bronze` and `silver` hold now of each requester who has any."""
     in_bronze = F.col("in_bronze")
@@ -65,11 +74,11 @@ def _rows_of(requesters: DataFrame, lake: Lake) -> DataFrame:
 
 
 def _discard_old_versions(lake: Lake) -> None:
-    """Earlier versions still hold the rows. Delete those of this run, and name the others."""
+    """Earlier versions still hold the rows. Delete those of this run, and warn of others."""
     for table in (lake.bronze, lake.silver):
         if isinstance(table, VersionedTable):
             table.discard_replaced(older_than=timedelta(0))
-            for path in table.superseded_paths():
-                logger.warning("remove %s to complete the erasure; an earlier run wrote it", path)
+            if table.unused_paths(older_than=timedelta(0)):
+                logger.warning("remove the unused folders of %s to finish the erasure", table.path)
         else:
-            logger.warning("vacuum %s to complete the erasure", table.path)
+            logger.warning("vacuum %s to finish the erasure", table.path)

@@ -1,6 +1,8 @@
 """How Parquet is written, and small operations on whichever file system Spark can reach."""
 
+import time
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -36,9 +38,12 @@ class Location:
     def is_file(self, name: str = "") -> bool:
         return self._files.isFile(self._path(name))
 
-    def names(self, name: str = "") -> list[str]:
-        """What lies directly in a subfolder, in order."""
+    def names(self, name: str = "", older_than: timedelta | None = None) -> list[str]:
+        """What lies directly in a subfolder, in order, optionally only from some age on."""
         entries = self._files.listStatus(self._path(name))
+        if older_than:
+            cutoff = (time.time() - older_than.total_seconds()) * 1_000
+            entries = [entry for entry in entries if entry.getModificationTime() < cutoff]
         return sorted(entry.getPath().getName() for entry in entries)
 
     def has_match(self, pattern: str) -> bool:

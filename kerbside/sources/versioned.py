@@ -34,6 +34,8 @@ NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 # How long continuous jobs keep replaced files for readers who are still on an older version.
 RETENTION = timedelta(hours=1)
+# A folder that no version lists after this long is taken to be left over.
+LONGEST_WRITE = timedelta(days=1)
 
 # Is shown the old and the newly written rows, and may raise to keep the old ones.
 Verifier = Callable[[DataFrame, DataFrame], None]
@@ -169,7 +171,8 @@ class VersionedTable:
     ) -> None:
         """Replace the stored rows, or those of some dates, by `change(rows)`.
 
-        Rows that another job appends in the meantime stay in the table.
+        Rows not yet sorted into their dates always go through `change`. Rows that another job
+        appends in the meantime stay in the table.
         """
         if not self.has_applied(batch):
             state = self._existing()
@@ -201,12 +204,18 @@ class VersionedTable:
                 self._folder.remove(folder)
                 del self._replaced_at[folder]
 
-    def superseded_paths(self) -> list[str]:
-        """Folders that only earlier versions use, for the storage's own clean-up to remove."""
-        newest = self.current()
-        earlier = map(self._load, range(1, newest.number))
-        unused = sorted({name for old in earlier for name in old.folders} - set(newest.folders))
-        return [f"{self.path}/{name}" for name in unused if self._folder.exists(name)]
+    def unused_paths(self, older_than: timedelta = LONGEST_WRITE) -> list[str]:
+        """Folders of earlier versions and failed writes, for the storage's own clean-up to remove.
+
+        Younger ones are left out, because a job may still be writing them.
+        """
+        writes = [name for name in self._folder.names(older_than=older_than) if name[0] != "_"]
+        used = set(self._existing().folders)
+        partly_used = {folder.partition("/")[0] for folder in used if _date_of(folder)}
+        folders = []
+        for name in writes:
+            folders += self._date_folders(name) if name in partly_used else [name]
+        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
 
     def _existing(self) -> Version:
         state = self.current()
@@ -254,7 +263,7 @@ class VersionedTable:
         return folders[next(outweighed, len(folders)) :]
 
     def _merge(self, state: Version, folders: list[str]) -> list[str]:
-        return self._write(self._rows(state.columns, folders))
+        return self._write(self._rows(state.columns, folders).hint("rebalance"))
 
     def _write(self, rows: DataFrame, kind: str = "rows", dated: bool = True) -> list[str]:
         name = f"{kind}-{uuid.uuid4().hex}"
@@ -264,13 +273,16 @@ class VersionedTable:
             rows = rows.withColumn("utc_date", self._date(rows, by_date_of))
             writer = rows.hint("rebalance", "utc_date").write.partitionBy("utc_date")
             writer.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{name}")
-            folders = [f"{name}/{part}" for part in self._folder.names(name) if "=" in part]
+            folders = self._date_folders(name)
         else:
             rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{name}")
             folders = [name]
         self._written.update(folders)
         return folders
 
+    def _date_folders(self, name: str) -> list[str]:
+        return [f"{name}/{part}" for part in self._folder.names(name) if "=" in part]
+
     def _publish(
         self,
         like: DataFrame,

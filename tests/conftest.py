@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kerbside.operators.skew import HOT_KEY_ROWS
+from kerbside.plans.erasure import BROADCAST_BYTES
 from kerbside.session import session_settings
 from tests import made_up
 
@@ -75,6 +76,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Take the paths meant for large data: split even small keys, and broadcast only on request."""
     settings = {
         HOT_KEY_ROWS: "8",
+        BROADCAST_BYTES: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

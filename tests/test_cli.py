@@ -54,7 +54,7 @@ def test_looking_after_a_lake(run, rows_in):
     assert "every day balances" in run("reconcile --root @/lake")
     assert "added" in run("diff-drivers @/lake/gold/driver_stats 1 2")
     run("compact @/lake/bronze/rides")
-    assert len(run("superseded @/lake/bronze/rides").splitlines()) == 2
+    assert len(run("unused @/lake/bronze/rides --older-than 0").splitlines()) == 2
     run("erase --root @/lake --passengers @/passenger_pool.parquet --report @/erased")
     assert (rows_in("lake/bronze/rides"), rows_in("erased")) == (2, 1)
 

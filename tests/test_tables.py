@@ -97,9 +97,9 @@ def test_a_run_discards_only_its_own_replaced_files(spark, table):
     for size in (2, 3):
         table.overwrite(spark.range(size))
     table.discard_replaced()
-    assert len(table.superseded_paths()) == 2
+    assert len(table.unused_paths(older_than=timedelta(0))) == 2
     table.discard_replaced(older_than=timedelta(0))
-    assert len(table.superseded_paths()) == 1
+    assert len(table.unused_paths(older_than=timedelta(0))) == 1
     assert (_ids(table, version=1), _ids(table)) == ([0], [0, 1, 2])
 
 
@@ -110,6 +110,7 @@ def test_compaction_merges_small_folders_and_leaves_large_ones(spark, table):
         table.append(spark.range(1))
     table.compact(max_folders=3)
     assert table.current().folders[:-1] == [large]
+    assert sum(large not in file for file in table.read().inputFiles()) == 1
     assert table.read().count() == 50_004
 
 
@@ -136,6 +137,16 @@ def test_compaction_does_not_switch_over_to_other_rows(spark, table, monkeypatch
     with pytest.raises(maintenance.CompactionError):
         maintenance.compact_by_date(table)
     assert table.current().number == 1
+    assert len(table.unused_paths(older_than=timedelta(0))) == 1
+
+
+def test_only_replaced_dates_are_unused_and_young_folders_are_not_listed(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), by_date_of="created_at_ts")
+    table.overwrite(bronze_frame(spark, [event(0), event(1440)]))
+    monday, _ = table.current().folders
+    table.rewrite(lambda rows: rows, dates=["2025-03-03"])
+    assert table.unused_paths(older_than=timedelta(0)) == [f"{table.path}/{monday}"]
+    assert table.unused_paths() == []
 
 
 @pytest.mark.parametrize("by_date_of", [None, "day"])
