@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import HotKeys
+from kerbside.session import session_settings
 from kerbside.sources.scratch import cached, checkpointed, staged
 
 # Bounds both the size of a plan and the work that a lost executor makes Spark repeat.
 _STEPS_PER_CHECKPOINT = 5
+_EDGES_PER_TASK = 1_000_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,7 +70,11 @@ def propagate(values: DataFrame, layers: Sequence[DataFrame], steps: int) -> Dat
     A layer has the columns `source`, `target`, `weight` and `bias`. In a step, each target's new
     value is the sum of `bias + weight * value of the source` over the edges that reach it.
     """
-    with ExitStack() as stack:
+    spark, layers = values.sparkSession, [checkpointed(edges) for edges in layers]
+    # The edges keep their layout through all steps, so Spark cannot merge small partitions later.
+    needed = max(spark.sparkContext.defaultParallelism, layers[0].count() // _EDGES_PER_TASK)
+    partitions = min(needed, int(spark.conf.get(_PARTITIONS)))
+    with session_settings(spark, {_PARTITIONS: str(partitions)}), ExitStack() as stack:
         prepared = [stack.enter_context(_prepared(edges)) for edges in layers]
         for step, layer in zip(range(1, steps + 1), cycle(prepared)):
             values = layer.send(values)
@@ -93,7 +100,6 @@ class _Layer:
 @contextmanager
 def _prepared(edges: DataFrame) -> Iterator[_Layer]:
     """Salt, partition and sort the edges once, so that each step moves only the values."""
-    edges = checkpointed(edges)
     hot = HotKeys.of(edges, "source")
     keys = hot.salted("source")
     laid_out = hot.scatter(edges, "source").repartition(*keys).sortWithinPartitions(*keys)

@@ -26,6 +26,13 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Every state partition writes a file per batch, so state with few keys is not spread thin.
+_FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8"}
+# A handler's work is ordinary batch work, so its tasks and files can follow the batch's size.
+_SIZED_BY_BATCH = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -55,7 +62,8 @@ class StreamRun:
 
         def named(batch_rows: DataFrame, number: int) -> None:
             started = time.monotonic()
-            handle(batch_rows, Batch(query_id.result(), number))
+            with session_settings(batch_rows.sparkSession, _SIZED_BY_BATCH):
+                handle(batch_rows, Batch(query_id.result(), number))
             logger.info("batch %d took %.1f s", number, time.monotonic() - started)
 
         query = self._start(rows.writeStream.outputMode(output_mode).foreachBatch(named))
@@ -65,17 +73,19 @@ class StreamRun:
     def each_update(
         self, aggregate: DataFrame, handle: BatchHandler, large_state: bool = False
     ) -> StreamingQuery:
-        """Hand over the rows of a streaming aggregation that each micro-batch changed."""
+        """Hand over the rows of a streaming aggregation that each micro-batch changed.
+
+        Set `large_state` if the number of groups grows with the traffic.
+        """
 
         def in_full(changed: DataFrame, batch: Batch) -> None:
             # State is saved only as the rows are read, and a handler may skip a replayed batch.
-            with cached(changed, eager=True):
-                handle(changed, batch)
+            with cached(changed.hint("rebalance"), eager=True) as gathered:
+                handle(gathered, batch)
 
         spark = aggregate.sparkSession
-        wanted = _STATE_ON_DISK if large_state else {}
-        unset = {name: value for name, value in wanted.items() if not spark.conf.get(name, None)}
-        with session_settings(spark, unset):
+        on_disk = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        with session_settings(spark, on_disk if large_state else _FEW_STATE_PARTITIONS):
             return self.each_batch(aggregate, in_full, "update")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:

@@ -1,6 +1,8 @@
 """The commands, run one after another on made-up data as an operator would."""
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -117,3 +119,8 @@ def test_a_query_takes_its_parameters_from_the_command_line(run, spark, tmp_path
 
 def test_every_query_is_listed_with_a_description(run):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(QUERIES)
+
+
+def test_the_documentation_names_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(QUERIES)

@@ -199,3 +199,8 @@ def test_a_new_checkpoint_can_append_to_an_existing_table(site):
     other_run = StreamRun(f"{site.folder}/other", until_caught_up=True)
     ingest.ingest(site.messages, site.table(), other_run).awaitTermination()
     assert site.table().read().count() == 2
+
+
+def test_a_small_batch_makes_one_file_however_the_state_is_partitioned(site):
+    rides = [_report("requested", 0, ride_id=f"r{number}") for number in range(50)]
+    assert len(site.after("stream_ride_state", *rides).inputFiles()) == 1
