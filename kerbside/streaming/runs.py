@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbside.session import session_settings
@@ -78,15 +79,18 @@ class StreamRun:
         Set `large_state` if the number of groups grows with the traffic.
         """
 
-        def in_full(changed: DataFrame, batch: Batch) -> None:
+        def in_full(packed_rows: DataFrame, batch: Batch) -> None:
             # State is saved only as the rows are read, and a handler may skip a replayed batch.
-            with cached(changed.hint("rebalance"), eager=True) as gathered:
-                handle(gathered, batch)
+            with cached(packed_rows.select("row.*").hint("rebalance"), eager=True) as changed:
+                handle(changed, batch)
 
+        # Rows that carry the state's partitioning miss the cache when a plan uses them twice, and
+        # the state is then updated again. Packed into a struct, they lose that partitioning.
+        packed = aggregate.select(F.struct("*").alias("row"))
         spark = aggregate.sparkSession
         on_disk = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
         with session_settings(spark, on_disk if large_state else _FEW_STATE_PARTITIONS):
-            return self.each_batch(aggregate, in_full, "update")
+            return self.each_batch(packed, in_full, "update")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.until_caught_up:

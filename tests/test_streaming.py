@@ -204,3 +204,10 @@ def test_a_new_checkpoint_can_append_to_an_existing_table(site):
 def test_a_small_batch_makes_one_file_however_the_state_is_partitioned(site):
     rides = [_report("requested", 0, ride_id=f"r{number}") for number in range(50)]
     assert len(site.after("stream_ride_state", *rides).inputFiles()) == 1
+
+
+def test_state_is_updated_once_however_often_a_handler_reads_the_batch(site):
+    site.deliver([_report("requested", 0, ride_id=f"r{number}") for number in range(5)])
+    query = JOBS["stream_unanswered_requests"](site)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 5
