@@ -71,11 +71,14 @@ class Location:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        return self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> bool:
         """Make a new file appear whole or not at all. Returns false if the name is taken."""
         draft, target = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.exists(target) and self._files.rename(draft, target):
