@@ -4,7 +4,7 @@ Items with the same content are one `node`, named by a 128-bit digest. A task th
 reports each linked node once: with the lowest node it reaches there, and how many rows it links to.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +21,17 @@ LINK_COLUMNS = "node binary, root binary, n_links long"
 _EDGES_PER_BATCH = 500_000
 
 
-def summarise(nodes: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """`LINK` records for the links between `nodes[a]` and `nodes[b]`, each given once."""
+def summarise(
+    nodes: np.ndarray, copies: np.ndarray, pairs: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
+    """`LINK` records for portions `a`, `b` of links between `nodes[a]` and `nodes[b]`."""
     names, places = np.unique(nodes, return_inverse=True)
-    ends, partners = places[np.concatenate([a, b])], copies[np.concatenate([b, a])]
-    links = np.empty(len(names), LINK)
-    links["node"] = names
-    links["root"] = names[_lowest_reached(len(names), places[a], places[b])]
-    links["n_links"] = np.bincount(ends, partners, len(names))
+    links, lowest = np.zeros(len(names), LINK), np.arange(len(names))
+    for a, b in pairs:
+        for ends, partners in ((a, b), (b, a)):
+            np.add.at(links["n_links"], places[ends], copies[partners])
+        lowest = _lowest_reached(len(names), lowest[places[a]], lowest[places[b]])[lowest]
+    links["node"], links["root"] = names, names[lowest]
     return links[links["n_links"] > 0]
 
 
