@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import binary_cells, bytes_of, factorise, run_bounds
@@ -36,6 +36,11 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> 33) * buckets >> 31).view(np.int64)
 
 
+def bucket_column(key: str, buckets: int) -> Column:
+    """`bucket_of` for a column of keys."""
+    return F.shiftright(F.shiftrightunsigned(key, 33) * buckets, 31)
+
+
 def shortened(keys: np.ndarray, dtype: np.dtype) -> np.ndarray:
     """Records of a type that begins with `SHORT_KEY`, with that part filled in."""
     records = np.zeros(len(keys), dtype)
