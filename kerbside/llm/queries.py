@@ -9,7 +9,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import decontamination, language_id, mixing, token_files, warc
+from kerbside.llm import (
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    katz,
+    language_id,
+    main_text,
+    mixing,
+    suffix_dedup,
+    token_files,
+    warc,
+)
 from kerbside.llm.workspace import stage
 from kerbside.sources.scratch import new_folder
 
@@ -63,6 +74,34 @@ def archived_pages(spark: SparkSession, data: str) -> DataFrame:
     return responses.select(columns).unionByName(revisits.select(columns))
 
 
+def similar_embeddings(spark: SparkSession, data: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.98 or more within its label, and its component."""
+    search = embedding_dedup.Search(threshold=0.98)
+    return embedding_dedup.link_similar(read_table(spark, data, "embeddings"), search)
+
+
+def similar_documents(spark: SparkSession, data: str) -> DataFrame:
+    """Per document: its component under a Jaccard index of 0.9 or more on three-word shingles."""
+    documents = read_table(spark, data, "documents")
+    return jaccard_join.link_similar(documents, shingle_words=3, threshold=0.9)
+
+
+def repeated_strings(spark: SparkSession, data: str) -> DataFrame:
+    """Per document: what is left once every 100-byte string that starts earlier too is removed."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, data, "documents"), min_bytes=100)
+    kept = F.octet_length("kept_bytes")
+    removed = F.aggregate(
+        "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )
+    return cut.select(
+        "doc_id",
+        (kept + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def packed_tokens(spark: SparkSession, data: str) -> DataFrame:
     """Per document: where its token ids lie in the bit-packed files, and their checksum."""
     return pack_and_list(read_table(spark, data, "documents"), new_folder(spark, "tokens"))
@@ -76,6 +115,13 @@ def pack_and_list(documents: DataFrame, folder: str, tokenizer_dir: str | None =
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def page_texts(spark: SparkSession, data: str) -> DataFrame:
+    """Per page: its main text, by a block labeller trained on a sample of the pages."""
+    pages = read_table(spark, data, "pages")
+    extracted = main_text.extract(pages, main_text.train(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def source_mix(spark: SparkSession, data: str) -> DataFrame:
     """Per document: how many of its words a mix with source weights 5, 2, 1, 5, ... takes."""
     measured = mixing.measure(read_table(spark, data, "documents"))
@@ -84,6 +130,21 @@ def source_mix(spark: SparkSession, data: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def document_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Per document: its log10 probability under a bigram model of four fifths of the corpus."""
+    documents = read_table(spark, data, "documents")
+    model = katz.train(documents.where(~in_fold(1)), new_folder(spark, "katz"), order=2)
+    return katz.score(documents, model).select(
+        "doc_id",
+        in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def document_languages(spark: SparkSession, data: str) -> DataFrame:
     """Per document: its predicted language, by a model that never saw a fifth of the corpus."""
     documents = read_table(spark, data, "documents")
