@@ -36,6 +36,7 @@ _DICTIONARY_BYTES = 110 * 2**10
 _TRAINING_BYTES = 4 * 2**20
 _LEAST_SAMPLES = 32
 _BATCH_BYTES = 4 * 2**20
+_READ_BYTES = 2**17
 
 _INDEX = pa.schema(
     {"page_id": pa.int64(), "archive": pa.string(), "offset": pa.int64(), "length": pa.int64()}
@@ -244,8 +245,7 @@ def _read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _archive_rows(path: str) -> Iterable[dict]:
     with open_file(path) as file:
-        stream = _decompressor(file).stream_reader(file, read_across_frames=True)
-        for record in _parse(io.BufferedReader(stream, 2**16)):
+        for record in _parse(io.BufferedReader(_Content(file))):
             field, payload = record.fields.get, record.payload
             algorithm, _, digest = field("warc-payload-digest", "").partition(":")
             checkable = field("warc-type") == "response" and (algorithm, len(digest)) == ("sha256", 64)
@@ -264,6 +264,28 @@ def _archive_rows(path: str) -> Iterable[dict]:
             }
 
 
+class _Content(io.RawIOBase):
+    """An archive's frames, decompressed. Zstandard's own reader would hide a cut-off last frame."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._decompressor = file, _decompressor(file)
+        self._frame, self._unread, self._ready = None, b"", io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (count := self._ready.readinto(buffer)):
+            if not (compressed := self._unread or self._file.read(_READ_BYTES)):
+                if self._frame:
+                    raise ValueError("the archive is cut off")
+                break
+            frame = self._frame or self._decompressor.decompressobj()
+            self._ready = io.BytesIO(frame.decompress(compressed))
+            self._frame, self._unread = None if frame.eof else frame, frame.unused_data
+        return count
+
+
 def _decompressor(file: pa.NativeFile) -> zstandard.ZstdDecompressor:
     """Read the dictionary, if there is one, and leave the file at its first record."""
     magic, length = _FRAME_HEADER.unpack(file.read(_FRAME_HEADER.size))
