@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import (
     ROW_BYTES,
-    bounds_of,
     distinct,
     owners,
     run_bounds,
@@ -253,12 +252,15 @@ def _fit(steps: list[tuple[_Vectors, np.ndarray]], training: Training) -> tuple[
 
 
 def _temperature(scored: list[tuple[np.ndarray, np.ndarray]]) -> float:
-    """Minimise the log loss. Targets are softened by one row, in case the model made no error."""
+    """Minimise the Brier score, which a few mislabelled rows do not sway as they do the log loss.
+
+    Targets are softened by one row, in case the model made no error.
+    """
     if not scored:
         return 1.0
     logits, truth = (np.vstack(parts) for parts in zip(*scored, strict=True))
     targets = (truth * len(truth) + 1 / truth.shape[1]) / (len(truth) + 1)
-    losses = [-(targets * np.log(_softmax(logits / t) + 1e-300)).sum() for t in _TEMPERATURES]
+    losses = [np.square(_softmax(logits / t) - targets).sum() for t in _TEMPERATURES]
     return float(_TEMPERATURES[np.argmin(losses)])
 
 
