@@ -28,6 +28,11 @@ def plain_id(name: str) -> Column:
     return F.lower(F.trim(name))
 
 
+def known_id(name: str) -> Column:
+    """The `plain_id`, or null if the sender left it blank."""
+    return F.nullif(plain_id(name), F.lit(""))
+
+
 def has_status(*statuses: str) -> Column:
     """Whether the status is exactly one of those given; null without a status."""
     return F.col("status").isin(*statuses)

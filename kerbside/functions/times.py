@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 MICROS = 1_000_000
 
+# A time outside these years comes from a clock that was reset or garbled.
+PLAUSIBLE_YEARS = (2000, 2049)
+
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?+)?+"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -51,6 +54,16 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
+def is_plausible(date: Column | str) -> Column:
+    """Whether a ride can have happened on the date; null for null."""
+    return F.year(date).between(*PLAUSIBLE_YEARS)
+
+
+def trusted_time(instant: str) -> Column:
+    """The instant, or null if it comes from a wrong clock."""
+    return F.when(is_plausible(utc_date(instant)), F.col(instant))
+
+
 def utc_midnight(date: Column | str) -> Column:
     """The instant at which a UTC date began."""
     return F.timestamp_seconds(F.unix_date(date).cast("long") * DAY)

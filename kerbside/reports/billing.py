@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import present, sum_or_zero
 from kerbside.functions.numbers import is_positive
-from kerbside.functions.rides import STATUSES, has_status, stage
-from kerbside.functions.times import utc_date
+from kerbside.functions.rides import STATUSES, has_status, known_id, stage
+from kerbside.functions.times import trusted_time, utc_date
 from kerbside.operators.percentiles import percentile_of, rank_values
 
 COMMISSION_PERCENT = 20
@@ -20,56 +20,73 @@ QUOTE_TOLERANCE = 0.1
 
 
 def ride_facts(bronze: DataFrame) -> DataFrame:
-    """One row per ride: when it first reached each stage, how it ended, its quote and its fare.
+    """One row per ride id: when it first reached each stage, how it ended, its quote and its fare.
 
     The `outcome` is the status of the latest completion or cancellation, or `open` without one.
-    Ids, fare and distance are the latest known ones, so a restatement wins and a blank does not.
+    Ids, fare and distance are the latest known ones, so a restatement wins and a blank does not;
+    ids lose their upper case and padding. An event without a believable time dates no stage and
+    counts as the ride's oldest, but its quote is used only if there is no other.
+
     It is a single grouping, which tasks combine before the shuffle however busy a ride id is.
     """
-    at = F.col("created_at_ts")
+    at = trusted_time("created_at_ts")
 
-    def reported(name: str, *statuses: str) -> Column:
-        report = F.struct(at, stage(), F.col(name).alias("value"))
-        return F.when(has_status(*statuses) & present(name), report)
+    def latest(value: Column) -> Column:
+        return F.max(F.when(value.isNotNull(), F.struct(at, stage(), value.alias("value"))))["value"]
 
-    def latest(name: str, *statuses: str) -> Column:
-        return F.max(reported(name, *statuses))["value"]
+    def reported(name: str, *statuses: str) -> Column:
+        return F.when(has_status(*statuses), F.col(name))
 
+    quote = F.when(has_status("requested") & present("price"), F.struct(at.isNull(), at, "price"))
+    ending = latest(reported("status", "cancelled", "completed"))
     return (
-        bronze.where(present("ride_id", "created_at_ts") & has_status(*STATUSES))
+        bronze.where(present("ride_id"))
         .groupBy("ride_id")
         .agg(
-            latest("passenger_id", *STATUSES).alias("passenger_id"),
-            latest("driver_id", *STATUSES).alias("driver_id"),
+            latest(known_id("passenger_id")).alias("passenger_id"),
+            latest(known_id("driver_id")).alias("driver_id"),
             *(F.min(F.when(has_status(name), at)).alias(f"{name}_at") for name in STATUSES),
-            F.coalesce(latest("status", "cancelled", "completed"), F.lit("open")).alias("outcome"),
-            F.min(reported("price", "requested"))["value"].alias("quoted_price"),
-            latest("price", "completed").alias("fare"),
-            latest("distance_km", "completed").alias("distance_km"),
+            F.coalesce(ending, F.lit("open")).alias("outcome"),
+            F.min(quote)["price"].alias("quoted_price"),
+            latest(reported("price", "completed")).alias("fare"),
+            latest(reported("distance_km", "completed")).alias("distance_km"),
         )
     )
 
 
-def weekly_payouts(facts: DataFrame, commission_percent: int = COMMISSION_PERCENT) -> DataFrame:
+def weekly_payouts(
+    facts: DataFrame, drivers: DataFrame, commission_percent: int = COMMISSION_PERCENT
+) -> DataFrame:
     """From `ride_facts`: what each driver is owed for the rides completed in each week.
 
+    Every completed ride is either paid or held. It is held without a believable fare, without a
+    date (`week_start` is then null), or unless its id is that of exactly one registered driver.
     Amounts are whole cents, so they add up the same in any order; the commission is rounded down.
-    A ride without a believable fare earns nothing yet and is counted in `held_rides`.
     """
-    payable = is_positive("fare") & (F.col("fare") <= MAX_PAYABLE_FARE)
-    cents = F.when(payable, F.round(F.col("fare") * 100).cast("long"))
-    commission = F.floor(F.col("fare_cents") * commission_percent / 100)
-    return (
+    believable = is_positive("fare") & (F.col("fare") <= MAX_PAYABLE_FARE)
+    cents = F.when(believable, F.round(F.col("fare") * 100).cast("long"))
+    accounts = drivers.groupBy(known_id("driver_id").alias("account")).agg(
+        F.when(F.count("*") == 1, F.min("driver_id")).alias("registered_id")
+    )
+    week = F.trunc(utc_date("completed_at"), "week").alias("week_start")
+    # Summing first leaves a fleet account one row a week to join.
+    earned = (
         _completed(facts)
-        .where(present("driver_id"))
-        .groupBy("driver_id", F.trunc(utc_date("completed_at"), "week").alias("week_start"))
-        .agg(
-            F.count(cents).alias("paid_rides"),
-            F.count_if(cents.isNull()).alias("held_rides"),
-            sum_or_zero(cents).alias("fare_cents"),
-        )
-        .withColumn("commission_cents", commission)
-        .withColumn("payout_cents", F.col("fare_cents") - commission)
+        .groupBy(F.col("driver_id").alias("account"), week)
+        .agg(F.count("*").alias("rides"), F.count(cents).alias("priced"), sum_or_zero(cents).alias("cents"))
+        .join(accounts, "account", "left")
+    )
+    payable = present("registered_id", "week_start").cast("int")
+    paid, fares = F.col("priced") * payable, F.col("cents") * payable
+    commission = F.floor(fares * commission_percent / 100)
+    return earned.select(
+        F.coalesce("registered_id", "account").alias("driver_id"),
+        "week_start",
+        paid.alias("paid_rides"),
+        (F.col("rides") - paid).alias("held_rides"),
+        fares.alias("fare_cents"),
+        commission.alias("commission_cents"),
+        (fares - commission).alias("payout_cents"),
     )
 
 
@@ -77,19 +94,19 @@ def quote_accuracy(facts: DataFrame, tolerance: float = QUOTE_TOLERANCE) -> Data
     """From `ride_facts`, per date of completion: how far fares ended up from their quotes.
 
     The percentiles of fare divided by quote are exact. Unlike a mean, they are not moved by the
-    odd price that is a hundred times too large.
+    odd price that is a hundred times too large. Rides without a date share a row with a null one.
     """
     ratio, rides = F.col("ratio"), F.col("count")
     histogram = (
         _completed(facts)
         .where(is_positive("fare") & is_positive("quoted_price"))
         .withColumn("ratio", F.col("fare") / F.col("quoted_price"))
-        .groupBy(utc_date("completed_at").alias("ride_date"), "ratio")
+        .groupBy(F.struct(utc_date("completed_at").alias("date")).alias("day"), "ratio")
         .count()
     )
     return (
-        rank_values(histogram, "ride_date", "ratio", "count")
-        .groupBy("ride_date")
+        rank_values(histogram, "day", "ratio", "count")
+        .groupBy(F.col("day.date").alias("ride_date"))
         .agg(
             F.sum(rides).alias("quoted_rides"),
             sum_or_zero(F.when(ratio > 1 + tolerance, rides)).alias("above_quote_rides"),

@@ -14,7 +14,7 @@ from kerbside.reports import (
     sketches,
 )
 from kerbside.sources.inputs import Inputs, read_input
-from kerbside.sources.tables import written
+from kerbside.sources.tables import open_table, written
 
 
 def _bronze(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -131,14 +131,24 @@ def ride_facts(spark: SparkSession, data: Inputs) -> DataFrame:
     return written(billing.ride_facts(_bronze(spark, data)), "ride_facts")
 
 
-def driver_weekly_payouts(spark: SparkSession, data: Inputs) -> DataFrame:
-    """What each driver is owed per week, counting every completed ride once."""
-    return billing.weekly_payouts(billing.ride_facts(_bronze(spark, data)))
+def _facts(spark: SparkSession, data: Inputs, stored: str) -> DataFrame:
+    return open_table(spark, stored).read() if stored else billing.ride_facts(_bronze(spark, data))
 
 
-def fare_quote_accuracy(spark: SparkSession, data: Inputs) -> DataFrame:
-    """How far each day's final fares lay from the prices quoted at the request."""
-    return billing.quote_accuracy(billing.ride_facts(_bronze(spark, data)))
+def driver_weekly_payouts(spark: SparkSession, data: Inputs, facts: str = "") -> DataFrame:
+    """What each driver is owed per week; every completed ride is paid once or held.
+
+    `facts` may name a stored `ride_facts` table, which is then read in place of bronze.
+    """
+    return billing.weekly_payouts(_facts(spark, data, facts), read_input(spark, data, "driver_pool"))
+
+
+def fare_quote_accuracy(spark: SparkSession, data: Inputs, facts: str = "") -> DataFrame:
+    """How far each day's final fares lay from the prices quoted at the request.
+
+    `facts` may name a stored `ride_facts` table, which is then read in place of bronze.
+    """
+    return billing.quote_accuracy(_facts(spark, data, facts))
 
 
 def approx_active_users(spark: SparkSession, data: Inputs) -> DataFrame:

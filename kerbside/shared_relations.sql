@@ -67,24 +67,33 @@ WITH bronze AS (
     SELECT *, list_position(['requested', 'accepted', 'cancelled', 'completed'], status) AS stage
     FROM bronze
     WHERE ride_id IS NOT NULL AND created_at_ts IS NOT NULL AND stage IS NOT NULL
+), ride_reports AS (
+    SELECT * REPLACE (
+        nullif(lower(trim(passenger_id, ' ')), '') AS passenger_id,
+        nullif(lower(trim(driver_id, ' ')), '') AS driver_id,
+        CASE WHEN year(created_at_ts) BETWEEN 2000 AND 2049 THEN created_at_ts END AS created_at_ts),
+        list_position(['requested', 'accepted', 'cancelled', 'completed'], status) AS stage
+    FROM bronze
+    WHERE ride_id IS NOT NULL
 ), rides AS (
     SELECT ride_id,
-        last(passenger_id ORDER BY created_at_ts, stage, passenger_id)
+        first(passenger_id ORDER BY created_at_ts DESC, stage DESC, passenger_id DESC)
             FILTER (passenger_id IS NOT NULL) AS passenger_id,
-        last(driver_id ORDER BY created_at_ts, stage, driver_id)
+        first(driver_id ORDER BY created_at_ts DESC, stage DESC, driver_id DESC)
             FILTER (driver_id IS NOT NULL) AS driver_id,
         min(created_at_ts) FILTER (status = 'requested') AS requested_at,
         min(created_at_ts) FILTER (status = 'accepted') AS accepted_at,
         min(created_at_ts) FILTER (status = 'cancelled') AS cancelled_at,
         min(created_at_ts) FILTER (status = 'completed') AS completed_at,
-        coalesce(last(status ORDER BY created_at_ts, stage) FILTER (stage > 2), 'open') AS outcome,
+        coalesce(first(status ORDER BY created_at_ts DESC, stage DESC) FILTER (stage > 2), 'open')
+            AS outcome,
         first(price ORDER BY created_at_ts, price)
             FILTER (status = 'requested' AND price IS NOT NULL) AS quoted_price,
-        last(price ORDER BY created_at_ts, price)
+        first(price ORDER BY created_at_ts DESC, price DESC)
             FILTER (status = 'completed' AND price IS NOT NULL) AS fare,
-        last(distance_km ORDER BY created_at_ts, distance_km)
+        first(distance_km ORDER BY created_at_ts DESC, distance_km DESC)
             FILTER (status = 'completed' AND distance_km IS NOT NULL) AS distance_km
-    FROM ride_events
+    FROM ride_reports
     GROUP BY ride_id
 ), clean_messages AS (
     SELECT *,
