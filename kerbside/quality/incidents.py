@@ -1,59 +1,111 @@
 """Periods in which the feed as a whole was broken, so that gold figures cannot be trusted."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.nulls import names_of_true, present, sum_or_zero
-from kerbside.functions.times import DAY, HOUR, shifted, utc_hour
-from kerbside.operators.intervals import merge_intervals
+from kerbside.functions.nulls import names_of_true, present
+from kerbside.functions.times import HOUR, time_slot, trusted_time
+from kerbside.sources.scratch import checkpointed
+
+FALSE_ALARM = 1e-5
+# A sound feed leaves out a field in fewer of its rows than this.
+TOLERATED_BLANKS = 0.05
+
+_COUNTS = ("rows_seen", "statuses", "prices")
+_LEAST_WEEKS = 3
+# Nine in ten Poisson counts have a squared deviation below this multiple of their mean.
+_POISSON_SCATTER = 2.706
 
-# An hour is compared with the same hour on this many days before it, and as many after it.
-NEIGHBOURING_DAYS = 3
-# Hours with less traffic than this are too quiet to judge.
-MIN_ROWS = 5
 
+def feed_incidents(
+    bronze: DataFrame, false_alarm: float = FALSE_ALARM, tolerated_blanks: float = TOLERATED_BLANKS
+) -> DataFrame:
+    """Each unbroken run of hours with the same `incident`, however long.
 
-def feed_incidents(bronze: DataFrame) -> DataFrame:
-    """Each unbroken run of hours with the same `incident`.
+    An hour is `silent` with at most a tenth of its usual rows, and has `no_status` or `no_price` if
+    most of its rows lack that field. A run is reported if a sound feed would show it by a chance of
+    less than `false_alarm`; thin traffic thus needs a longer run, but is never exempt.
 
-    An hour is `silent` with under a tenth of its usual rows, and has `no_status` or `no_price` if
-    most of its rows lack that field. Usual is the lesser of the means of the days before and the
-    days after, so neither the ends of the data nor a stray date from a wrong clock raise an alarm.
+    The feed is judged from its first busy hour to the end of its last busy day, or to the present.
     """
-    rows, usual = F.col("rows_seen"), F.col("usual_rows")
+    rows, usual, hour, incident = map(F.col, ("rows_seen", "usual_rows", "hour", "incident"))
     incidents = {
-        "silent": (usual >= MIN_ROWS) & (rows * 10 < usual),
-        "no_status": (rows >= MIN_ROWS) & (F.col("statuses") * 2 < rows),
-        "no_price": (rows >= MIN_ROWS) & (F.col("prices") * 2 < rows),
+        "silent": rows * 10 <= usual,
+        "no_status": F.col("statuses") * 2 < rows,
+        "no_price": F.col("prices") * 2 < rows,
     }
-    broken_hours = _hours_with_usual_rows(bronze).select(
-        F.explode(names_of_true(incidents)).alias("incident"),
-        F.col("hour").alias("start"),
-        shifted("hour", HOUR).alias("end"),
-        rows,
-        usual,
+    silent = incident == "silent"
+    blanks = rows - F.when(incident == "no_status", F.col("statuses")).otherwise(F.col("prices"))
+    # Hours that are always empty keep an outage in one piece, but neither begin nor end it.
+    telling_hour = F.when(~silent | (usual > 0), hour)
+    surprise = F.when(silent, _surprise(rows, usual) / F.col("burstiness")).otherwise(
+        _surprise(F.col("blanks"), rows * tolerated_blanks)
+    )
+    return (
+        _hours_with_usual_rows(bronze)
+        .withColumn("burstiness", _burstiness(rows, usual, sound=~incidents["silent"]))
+        .withColumn("incident", F.explode(names_of_true(incidents)))
+        .withColumn("run", hour - F.row_number().over(Window.partitionBy(incident).orderBy(hour)))
+        .groupBy("incident", "run")
+        .agg(
+            F.timestamp_seconds(F.min(telling_hour) * HOUR).alias("started_at"),
+            F.timestamp_seconds((F.max(telling_hour) + 1) * HOUR).alias("ended_at"),
+            F.sum(rows).alias("rows_seen"),
+            F.sum(usual).alias("usual_rows"),
+            F.sum(blanks).alias("blanks"),
+            F.max("burstiness").alias("burstiness"),
+        )
+        .where(surprise > -math.log(false_alarm))
+        .drop("run", "blanks", "burstiness")
     )
-    runs = merge_intervals(broken_hours, ["incident"], 0, ["rows_seen", "usual_rows"])
-    return runs.withColumnsRenamed({"start": "started_at", "end": "ended_at"})
 
 
-def _hours_with_usual_rows(bronze: DataFrame) -> DataFrame:
-    """Each hour tells its neighbours its size, which also brings up the hours without any row."""
-    counts = {"rows_seen": F.count("*"), "statuses": F.count("status"), "prices": F.count("price")}
-    days_on, reach = F.col("days_on"), F.lit(NEIGHBOURING_DAYS)
+def _burstiness(rows: Column, usual: Column, sound: Column) -> Column:
+    """How much more the feed's sound hours scatter than independent events would."""
+    scatter = F.when(sound, F.pow(rows - usual, 2) / F.greatest(usual, F.lit(1)))
+    return F.greatest(F.percentile(scatter, 0.9).over(Window.partitionBy()) / _POISSON_SCATTER, F.lit(1))
 
-    def total(name: str, condition: Column) -> Column:
-        return sum_or_zero(F.when(condition, F.col(name)))
 
-    usual = F.least(total("rows_seen", days_on > 0), total("rows_seen", days_on < 0))
-    return (
-        bronze.where(present("created_at_ts"))
-        .groupBy(utc_hour("created_at_ts").alias("hour"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .withColumn("days_on", F.explode(F.sequence(-reach, reach)))
-        .groupBy(shifted("hour", days_on * DAY).alias("hour"))
-        .agg(
-            *(total(name, days_on == 0).alias(name) for name in counts),
-            (usual / reach).alias("usual_rows"),
-        )
+def _surprise(seen: Column, expected: Column) -> Column:
+    """Minus the logarithm of Chernoff's bound on a Poisson count straying that far."""
+    return expected - seen + F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
+
+
+def _hours_with_usual_rows(bronze: DataFrame) -> DataFrame:
+    """Every hour of the feed. After the first grouping, the calendar bounds the number of rows.
+
+    Usual is the median of that hour of the week over all busy days, or of that hour of the day
+    while the feed is young. A day is busy with a tenth of the rows of the median event's day, so
+    neither stray dates nor the days of an outage lower the baseline.
+    """
+    hour, rows, busy, feed = F.col("hour"), F.col("rows_seen"), F.col("busy"), Window.partitionBy()
+    counted = checkpointed(
+        bronze.groupBy(time_slot(trusted_time("created_at_ts"), HOUR).alias("hour"))
+        .agg(F.count("*"), F.count("status"), F.count("price"))
+        .toDF("hour", *_COUNTS)
+        .where(present("hour"))
+    )
+    day = F.floor(hour / 24).alias("day")
+    busy_days = (
+        counted.groupBy(day)
+        .agg(F.sum(rows).alias("rows_seen"))
+        .select("day", (rows * 10 >= F.percentile(rows, 0.5, rows).over(feed)).alias("busy"))
+        .where(busy)
+    )
+    span = busy_days.agg(F.sequence(F.min("day") * 24, F.max("day") * 24 + 23).alias("hours"))
+    hours = (
+        span.select(F.explode("hours").alias("hour"))
+        .where(hour < time_slot(F.current_timestamp(), HOUR))
+        .select("hour", day)
+        .join(busy_days, "day", "left")
+        .join(counted, "hour", "left")
+        .fillna(0, _COUNTS)
     )
+    weekly, daily = (Window.partitionBy(hour % period) for period in (7 * 24, 24))
+    median = F.median(F.when(busy, rows))
+    usual = F.when(F.count(busy).over(weekly) >= _LEAST_WEEKS, median.over(weekly))
+    began = F.min(F.when(rows * 10 > F.col("usual_rows"), hour)).over(feed)
+    judged = hours.withColumn("usual_rows", F.coalesce(usual, median.over(daily)))
+    return judged.withColumn("began", began).where(hour >= F.col("began"))

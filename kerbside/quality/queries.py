@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.lake import Lake
 from kerbside.plans.refresh import refresh, require_success
-from kerbside.quality import bronze, incidents, reconciliation, rides, topic
+from kerbside.quality import bronze, drift, incidents, reconciliation, rides, topic
 from kerbside.sources.inputs import Inputs, input_table, read_input
 from kerbside.sources.scratch import new_folder
 
@@ -31,9 +31,18 @@ def driver_id_repairs(spark: SparkSession, data: Inputs) -> DataFrame:
     return bronze.driver_id_repairs(events, read_input(spark, data, "driver_pool"))
 
 
-def feed_incidents(spark: SparkSession, data: Inputs) -> DataFrame:
+def feed_incidents(
+    spark: SparkSession, data: Inputs, false_alarm: float = incidents.FALSE_ALARM
+) -> DataFrame:
     """Periods in which the feed fell silent, or came without statuses or prices."""
-    return incidents.feed_incidents(read_input(spark, data, "bronze_rides"))
+    return incidents.feed_incidents(read_input(spark, data, "bronze_rides"), false_alarm)
+
+
+def trip_distribution_drift(
+    spark: SparkSession, data: Inputs, critical_value: float = drift.CRITICAL_VALUE
+) -> DataFrame:
+    """How far each week's fares, distances and durations moved from those of the week before."""
+    return drift.weekly_drift(read_input(spark, data, "bronze_rides"), critical_value)
 
 
 def ride_lifecycle_faults(spark: SparkSession, data: Inputs) -> DataFrame:

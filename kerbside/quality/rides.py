@@ -4,33 +4,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import names_of_true, present
-from kerbside.functions.rides import STATUSES, has_status
+from kerbside.functions.rides import has_status, known_id
+from kerbside.functions.times import trusted_time
 
 
 def lifecycle_faults(bronze: DataFrame) -> DataFrame:
     """One row per ride and `fault`, with the span of the ride's events.
 
-    A missing stage is no fault, since some senders report only how a ride ended. Every test
+    A missing stage is no fault, since some senders report only how a ride ended. Nor is a blank id,
+    or one id in two spellings. An event without a believable time is never out of order. Every test
     compares least and greatest values, so no ride's events are ever put in order.
     """
+    at = trusted_time("created_at_ts")
 
     def first(*statuses: str) -> Column:
-        return F.min(F.when(has_status(*statuses), F.col("created_at_ts")))
+        return F.min(F.when(has_status(*statuses), at))
+
+    def several(id_column: str) -> Column:
+        return F.min(known_id(id_column)) != F.max(known_id(id_column))
 
     faults = {
-        "completed_and_cancelled": first("completed").isNotNull() & first("cancelled").isNotNull(),
+        "completed_and_cancelled": F.some(has_status("completed")) & F.some(has_status("cancelled")),
         "answered_before_request": first("accepted", "completed", "cancelled") < first("requested"),
         "completed_before_acceptance": first("completed") < first("accepted"),
-        "several_drivers": F.min("driver_id") != F.max("driver_id"),
-        "several_passengers": F.min("passenger_id") != F.max("passenger_id"),
+        "several_drivers": several("driver_id"),
+        "several_passengers": several("passenger_id"),
     }
     return (
-        bronze.where(present("ride_id", "created_at_ts") & has_status(*STATUSES))
+        bronze.where(present("ride_id"))
         .groupBy("ride_id")
         .agg(
             names_of_true(faults).alias("faults"),
-            F.min("created_at_ts").alias("first_event_ts"),
-            F.max("created_at_ts").alias("last_event_ts"),
+            F.min(at).alias("first_event_ts"),
+            F.max(at).alias("last_event_ts"),
         )
         .select("ride_id", F.explode("faults").alias("fault"), "first_event_ts", "last_event_ts")
     )

@@ -1,29 +1,39 @@
-WITH hourly AS (
-    SELECT date_trunc('hour', created_at_ts) AS hour, count(*) AS n, count(status) AS statuses,
-        count(price) AS prices
+WITH timed AS (
+    SELECT *, count(*) OVER (PARTITION BY created_at_ts::DATE) AS day_rows
     FROM bronze
-    WHERE created_at_ts IS NOT NULL
+    WHERE year(created_at_ts) BETWEEN 2000 AND 2049
+), busy_days AS (
+    SELECT DISTINCT created_at_ts::DATE AS day
+    FROM timed
+    WHERE day_rows * 10 >= (SELECT median(day_rows) FROM timed)
+), hourly AS (
+    SELECT hour, hour::DATE IN (FROM busy_days) AS busy, count(created_at_ts) AS seen,
+        count(status) AS statuses, count(price) AS prices
+    FROM (SELECT unnest(range(min(day), max(day) + 1, INTERVAL 1 HOUR)) AS hour FROM busy_days)
+    LEFT JOIN timed ON date_trunc('hour', created_at_ts) = hour
     GROUP BY hour
-), candidates AS (
-    SELECT DISTINCT hour + to_days(days::INT) AS hour FROM hourly, range(0, 4) AS later(days)
 ), judged AS (
-    SELECT c.hour, coalesce(sum(n) FILTER (h.hour = c.hour), 0) AS seen,
-        sum(statuses) FILTER (h.hour = c.hour) AS statuses,
-        sum(prices) FILTER (h.hour = c.hour) AS prices,
-        least(coalesce(sum(n) FILTER (h.hour < c.hour), 0),
-            coalesce(sum(n) FILTER (h.hour > c.hour), 0)) / 3 AS usual
-    FROM candidates c
-    JOIN hourly h ON hour(h.hour) = hour(c.hour) AND abs(h.hour::DATE - c.hour::DATE) <= 3
-    GROUP BY c.hour
+    SELECT *, CASE WHEN count(*) FILTER (busy) OVER weekly >= 3
+        THEN median(seen) FILTER (busy) OVER weekly
+        ELSE median(seen) FILTER (busy) OVER (PARTITION BY hour(hour)) END AS usual
+    FROM hourly
+    WINDOW weekly AS (PARTITION BY dayofweek(hour), hour(hour))
 ), broken AS (
     SELECT *, hour - to_hours(row_number() OVER (PARTITION BY incident ORDER BY hour)) AS run
     FROM judged, LATERAL (VALUES
-        ('silent', usual >= 5 AND seen * 10 < usual),
-        ('no_status', seen >= 5 AND statuses * 2 < seen),
-        ('no_price', seen >= 5 AND prices * 2 < seen)) AS checks(incident, found)
-    WHERE found
+        ('silent', seen * 10 <= usual, seen, usual),
+        ('no_status', statuses * 2 < seen, seen - statuses, seen * 0.05),
+        ('no_price', prices * 2 < seen, seen - prices, seen * 0.05)
+    ) AS checks(incident, found, observed, expected)
+    WHERE found AND hour >= (SELECT min(hour) FROM judged WHERE seen * 10 > usual)
 )
-SELECT incident, min(hour) AS started_at, max(hour) + INTERVAL 1 HOUR AS ended_at,
+SELECT incident, min(hour) FILTER (expected > 0) AS started_at,
+    max(hour) FILTER (expected > 0) + INTERVAL 1 HOUR AS ended_at,
     sum(seen)::BIGINT AS rows_seen, sum(usual) AS usual_rows
 FROM broken
 GROUP BY incident, run
+HAVING sum(expected) - sum(observed) + CASE WHEN sum(observed) = 0 THEN 0
+    ELSE sum(observed) * ln(sum(observed) / sum(expected)) END > -ln(1e-5) * if(incident <> 'silent', 1, (
+        SELECT greatest(quantile_cont((seen - usual) ** 2 / greatest(usual, 1), 0.9) / 2.706, 1)
+        FROM judged
+        WHERE seen * 10 > usual))

@@ -1,12 +1,23 @@
 """Worked examples, with made-up rides, for the per-ride reports and the feed's incidents."""
 
-from datetime import date
+from datetime import UTC, date
+
+import pytest
+from pyspark.sql import functions as F
 
 from kerbside.expected_sql import statements
-from kerbside.quality import queries
+from kerbside.quality import incidents, queries, rides
 from kerbside.reports import billing
-from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.made_up import at, bronze_frame, bronze_row, event, write_folder
+from kerbside.sources.inputs import read_input
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.made_up import at, bronze_frame, bronze_row, event, frame, write_folder
+
+RESET_CLOCK = "1970-01-01T00:03:00"
+
+
+def _payouts(spark, events: list[dict]):
+    drivers = frame(spark, "driver_pool", [{"driver_id": "d1"}])
+    return billing.weekly_payouts(billing.ride_facts(bronze_frame(spark, events)), drivers)
 
 
 def test_a_restated_fare_wins_but_a_blank_does_not(spark):
@@ -33,8 +44,70 @@ def test_each_completed_ride_is_paid_once_and_doubtful_fares_are_held(spark):
         event(1, ride_id="refunded", status="cancelled"),
         event(ride_id="under way", status="accepted"),
     ]
-    payouts = billing.weekly_payouts(billing.ride_facts(bronze_frame(spark, events)))
-    assert_same_rows(payouts, [("d1", date(2025, 3, 3), 2, 2, 3004, 600, 2404)])
+    assert_same_rows(_payouts(spark, events), [("d1", date(2025, 3, 3), 2, 2, 3004, 600, 2404)])
+
+
+def test_rides_that_cannot_be_dated_or_assigned_are_held(spark):
+    events = [
+        event(ride_id="padded", driver_id=" D1 "),
+        event(ride_id="dated by its copy"),
+        event(ride_id="dated by its copy", created_at=RESET_CLOCK),
+        event(ride_id="untimed", created_at=None),
+        event(ride_id="reset clock", created_at=RESET_CLOCK),
+        event(ride_id="blank driver", driver_id=" "),
+        event(ride_id="no driver", driver_id=None),
+        event(ride_id="stranger", driver_id="d9"),
+    ]
+    week = date(2025, 3, 3)
+    held = [("d1", None, 0, 2), (None, week, 0, 2), ("d9", week, 0, 1)]
+    expected = [("d1", week, 2, 0, 4000, 800, 3200), *((*row, 0, 0, 0) for row in held)]
+    assert_same_rows(_payouts(spark, events), expected)
+
+
+def test_billing_accounts_for_every_ride_in_bronze(spark, large_sample_dir):
+    bronze = read_input(spark, large_sample_dir, "bronze_rides")
+    reports = rows_of(bronze.where("ride_id IS NOT NULL").select("ride_id", "status"))
+    completed, cancelled = ({r for r, s in reports if s == name} for name in ("completed", "cancelled"))
+    facts = billing.ride_facts(bronze)
+    outcomes = rows_of(facts.select("ride_id", "outcome"))
+    assert sorted(ride for ride, _ in outcomes) == sorted({ride for ride, _ in reports})
+    billed = {ride for ride, outcome in outcomes if outcome == "completed"}
+    assert completed - cancelled <= billed <= completed
+    payouts = billing.weekly_payouts(facts, read_input(spark, large_sample_dir, "driver_pool"))
+    assert payouts.selectExpr("sum(paid_rides + held_rides)").first()[0] == len(billed)
+
+
+def test_two_spellings_of_an_id_are_no_fault(spark):
+    events = [
+        *(event(ride_id="spelt", driver_id=name, passenger_id=name) for name in ("a", " A ", "", None)),
+        event(ride_id="spelt", status="requested", driver_id=None, passenger_id=None),
+        event(ride_id="spelt", created_at=RESET_CLOCK, driver_id=None, passenger_id=None),
+        *(event(ride_id="handed over", driver_id=name) for name in "ab"),
+    ]
+    faults = rides.lifecycle_faults(bronze_frame(spark, events)).select("ride_id", "fault")
+    assert_same_rows(faults, [("handed over", "several_drivers")])
+
+
+def _silences(bronze) -> set[tuple]:
+    found = incidents.feed_incidents(bronze).where(F.col("incident") == "silent")
+    return set(rows_of(found.select("started_at", "ended_at")))
+
+
+@pytest.mark.parametrize(
+    ("first_hour", "hours"), [(7 * 24 + 9, 6 * 24), (27 * 24 + 8, 6), (27 * 24 + 18, 6), (60, 23 * 24)]
+)
+def test_an_outage_of_any_length_is_one_incident(spark, large_sample_dir, first_hour, hours):
+    bronze = read_input(spark, large_sample_dir, "bronze_rides")
+    outage = (at(60 * first_hour), at(60 * (first_hour + hours)))
+    start, end = (F.lit(instant.replace(tzinfo=UTC)) for instant in outage)
+    broken = bronze.where((F.col("created_at_ts") < start) | (F.col("created_at_ts") >= end))
+    assert _silences(broken) == _silences(bronze) | {outage}
+
+
+def test_thin_traffic_raises_no_false_alarms(spark, data_root):
+    for size in ("sf0.001", "sf0.01"):
+        silences = _silences(read_input(spark, str(data_root / size), "bronze_rides"))
+        assert [start.date() for start, _ in silences] in ([], [date(2025, 3, 4)])
 
 
 def test_an_outage_is_an_incident_but_nights_and_stray_dates_are_not(spark, tmp_path):
@@ -43,12 +116,12 @@ def test_an_outage_is_an_incident_but_nights_and_stray_dates_are_not(spark, tmp_
     events = [event(hour * 60, price=None if hour == unpriced else 9.0) for hour in busy_hours] * 6
     stray = event(created_at="1970-01-01T00:00:00")
     folder = write_folder(tmp_path, bronze_rides=map(bronze_row, [*events, stray]))
-    incidents = queries.feed_incidents(spark, folder)
+    found = queries.feed_incidents(spark, folder)
     assert_same_rows(
-        incidents,
+        found,
         [
             ("silent", at(81 * 60), at(83 * 60), 0, 12.0),
-            ("no_price", at(32 * 60), at(33 * 60), 6, 2.0),
+            ("no_price", at(32 * 60), at(33 * 60), 6, 6.0),
         ],
     )
-    assert_matches_sql(incidents, statements()["feed_incidents"], folder)
+    assert_matches_sql(found, statements()["feed_incidents"], folder)
