@@ -9,41 +9,49 @@ from kerbside.functions.times import HOUR, time_slot, utc_midnight
 from kerbside.plans.silver import clean
 
 HOURS_PER_WEEK = 168
+HALF_LIFE_WEEKS = 2.0
+# Weights are whole numbers, so that their sums do not depend on the order of the rows.
+_FULL_WEIGHT = 2**16
 # A weekday's own daily curve outweighs the common one once it rests on more rides than this.
 _PRIOR_RIDES = 5_000
 
 
-def forecast_week(bronze: DataFrame, first_day: date, history_weeks: int = 4) -> DataFrame:
+def forecast_week(
+    bronze: DataFrame, first_day: date, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """`forecast_rides` for the 168 hours from `first_day`, beside the `actual_rides` so far.
 
-    A day's volume is the median of the same weekday's, so that an outage or a one-off surge is
+    Every earlier week counts, with half the weight for each `half_life_weeks` of its age. A day's
+    volume is the weighted median of the same weekday's, so that an outage or a one-off surge is
     not repeated. It is spread over the hours by that weekday's curve, blended with that of all
     days. Nothing from `first_day` on enters the forecast.
     """
     first_hour = time_slot(utc_midnight(F.lit(first_day)), HOUR)
-    start, end = (utc_midnight(F.lit(first_day + timedelta(weeks=n))) for n in (-history_weeks, 1))
     created, hour = F.col("created_at_ts"), F.col("hour")
     counted = (
         clean(bronze)
-        .where((created >= start) & (created < end))
+        .where(created < utc_midnight(F.lit(first_day + timedelta(weeks=1))))
         .groupBy((time_slot(created, HOUR) - first_hour).alias("hour"))
         .agg(F.count("*").alias("rides"))
     )
-    # From here on there is one row per hour of the history and of the week, whatever the traffic.
-    every_hour = bronze.sparkSession.range(-history_weeks * HOURS_PER_WEEK, HOURS_PER_WEEK)
-    hours = every_hour.toDF("hour").join(counted, "hour", "left").fillna(0, "rides").repartition(1)
+    # From here on there is at most one row per hour of the calendar, whatever the traffic.
+    week = bronze.sparkSession.range(HOURS_PER_WEEK).toDF("hour")
+    hours = week.join(counted, "hour", "full").fillna(0, "rides").repartition(1)
 
     day = F.floor(hour / 24)
     weekday, time_of_day = F.pmod(day, 7), F.pmod(hour, 24)
+    age = F.floor((-1 - hour) / HOURS_PER_WEEK) / half_life_weeks
+    weight = F.when(hour < 0, F.greatest(F.floor(_FULL_WEIGHT * F.pow(0.5, age)), F.lit(1)))
 
     def past_rides(*sharing: Column) -> Column:
-        return F.sum(F.when(hour < 0, F.col("rides"))).over(Window.partitionBy(*sharing))
+        return F.sum(weight * F.col("rides")).over(Window.partitionBy(*sharing)) / _FULL_WEIGHT
 
-    hours = hours.withColumn("day_rides", F.nullif(past_rides(day), F.lit(0)))
-    volume = F.coalesce(
-        F.median("day_rides").over(Window.partitionBy(weekday)),
-        F.median("day_rides").over(Window.partitionBy()),
-    )
+    # Each past day that has rides enters the median once, at its first hour.
+    of_day = Window.partitionBy(day)
+    leads_day = (hour < 0) & (hour == F.min(hour).over(of_day))
+    hours = hours.withColumn("day_rides", F.when(leads_day, F.sum("rides").over(of_day)))
+    typical = F.percentile("day_rides", 0.5, F.coalesce(weight, F.lit(0)))
+    volume = F.coalesce(typical.over(Window.partitionBy(weekday)), typical.over(Window.partitionBy()))
     common_share = F.try_divide(past_rides(time_of_day), past_rides())
     share = (past_rides(weekday, time_of_day) + _PRIOR_RIDES * common_share) / (
         past_rides(weekday) + _PRIOR_RIDES

@@ -58,11 +58,14 @@ def driver_segments(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def hourly_demand_forecast(
-    spark: SparkSession, data: Inputs, first_day: date = SCORED_FROM
+    spark: SparkSession,
+    data: Inputs,
+    first_day: date = SCORED_FROM,
+    half_life_weeks: float = forecast.HALF_LIFE_WEEKS,
 ) -> DataFrame:
     """A week's hourly ride counts forecast from the weeks before, beside the actual counts."""
     rides = read_input(spark, data, "bronze_rides")
-    return written(forecast.forecast_week(rides, first_day), "demand_forecast")
+    return written(forecast.forecast_week(rides, first_day, half_life_weeks), "demand_forecast")
 
 
 def ride_anomaly_scores(spark: SparkSession, data: Inputs) -> DataFrame:

@@ -153,6 +153,17 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, large_sample_
     assert error <= 0.8 * (week.actual_rides - naive).abs().mean()
 
 
+def test_the_oldest_week_counts_but_less_than_the_newest(spark, tmp_path):
+    def noon_forecast(name: str, *weeks_ago: int) -> float:
+        mornings = [event((3 - ago) * 10_080 + 9 * 60) for ago in range(1, 11)] * 20
+        noons = [event((3 - ago) * 10_080 + 12 * 60) for ago in weeks_ago]
+        folder = write_folder(tmp_path / name, bronze_rides=map(bronze_row, mornings + noons))
+        week = _result(queries.hourly_demand_forecast, spark, folder)
+        return week.sort_values("event_hour").forecast_rides.iloc[12]
+
+    assert 0 == noon_forecast("none") < noon_forecast("oldest", 10) < noon_forecast("newest", 1)
+
+
 def test_the_forecast_covers_the_week_and_ignores_what_happened_in_it(spark, awkward_dir, tmp_path):
     week = _result(queries.hourly_demand_forecast, spark, awkward_dir).sort_values("event_hour")
     hours = _exact("hourly_ride_counts", awkward_dir).sort_values("event_hour").tail(168)
