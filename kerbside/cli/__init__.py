@@ -8,9 +8,11 @@ from kerbside.catalog import QUERIES
 from kerbside.cli import analysis, core, live, upkeep
 from kerbside.cli.options import Command
 from kerbside.session import build_session
-from kerbside.sources.tables import FORMATS
+from kerbside.sources.tables import FORMATS, UnsuitableTableError
 from kerbside.sources.versioned import ConcurrentWriteError, SchemaChangeError
 
+_REFUSALS = (FileNotFoundError, SchemaChangeError, ConcurrentWriteError, UnsuitableTableError)
+
 COMMANDS = {
     value.name: value
     for module in (core, live, upkeep, analysis)
@@ -28,6 +30,12 @@ def build_parser() -> argparse.ArgumentParser:
         for option, settings in command.options:
             sub.add_argument(option, **settings)
         sub.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="of new tables")
+        sub.add_argument(
+            "--package",
+            action="append",
+            default=[],
+            help="a connector for Spark to fetch: kafka, delta or Maven coordinates",
+        )
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 
@@ -41,8 +49,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
-    spark = build_session(f"kerbside {args.command}", delta=args.format == "delta")
+    spark = build_session(f"kerbside {args.command}", delta=args.format == "delta", packages=args.package)
     try:
         return COMMANDS[args.command].run(spark, args) or 0
-    except (FileNotFoundError, SchemaChangeError, ConcurrentWriteError) as refusal:
+    except _REFUSALS as refusal:
         raise SystemExit(f"kerbside {args.command}: {refusal}") from refusal

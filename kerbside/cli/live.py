@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 from kerbside import schemas
 from kerbside.cli import options
 from kerbside.cli.options import Arguments, command, location, option, stream_run
+from kerbside.plans.bronze import decode
+from kerbside.plans.lake import Lake
 from kerbside.sources.tables import open_snapshot_table, open_table, stream_from
 from kerbside.streaming import (
     alerts,
@@ -57,7 +59,14 @@ def recover(spark: SparkSession, args: Arguments) -> None:
 def live_table(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current straight from the messages."""
     messages = options.topic(args).read_stream(spark)
-    _LIVE_TABLES[args.name](messages, args.table, stream_run(args)).awaitTermination()
+    _LIVE_TABLES[args.name](messages, args.table, stream_run(args), args.format).awaitTermination()
+
+
+@command("live-lake", *_FROM_TOPIC, options.ROOT)
+def live_lake(spark: SparkSession, args: Arguments) -> None:
+    """Keep bronze, silver and gold current from the messages, in place of ingest and refresh."""
+    events, lake = decode(options.topic(args).read_stream(spark)), Lake.at(spark, args.root, args.format)
+    ingest.keep_lake_current(events, lake, stream_run(args)).awaitTermination()
 
 
 @command("live-silver", options.BRONZE, options.SILVER, *options.RUN)
@@ -72,8 +81,8 @@ def live_silver(spark: SparkSession, args: Arguments) -> None:
 def live_drivers(spark: SparkSession, args: Arguments) -> None:
     """Start driver statistics from history and keep them current from the messages."""
     history = open_table(spark, args.history, schema=schemas.BRONZE).read()
-    messages = options.topic(args).read_stream(spark)
-    summaries.driver_stats(messages, history, args.table, stream_run(args)).awaitTermination()
+    messages, run = options.topic(args).read_stream(spark), stream_run(args)
+    summaries.driver_stats(messages, history, args.table, run, args.format).awaitTermination()
 
 
 @command("live-vehicles", *_FROM_TOPIC, location("--drivers", "registered drivers"), options.TABLE)
@@ -81,12 +90,12 @@ def live_vehicles(spark: SparkSession, args: Arguments) -> None:
     """Keep the daily status summary per vehicle class current from the messages."""
     drivers = open_table(spark, args.drivers, schema=schemas.DRIVER)
     messages, run = options.topic(args).read_stream(spark), stream_run(args)
-    summaries.vehicle_status_daily(messages, drivers, args.table, run).awaitTermination()
+    summaries.vehicle_status_daily(messages, drivers, args.table, run, args.format).awaitTermination()
 
 
 @command("live-demand", *_FROM_TOPIC, options.TABLE, location("--set-aside", "mistimed requests"))
 def live_demand(spark: SparkSession, args: Arguments) -> None:
     """Count requests in sliding windows, setting aside those that are not on time."""
     set_aside = open_snapshot_table(spark, args.set_aside, args.format)
-    messages = options.topic(args).read_stream(spark)
-    summaries.sliding_demand(messages, args.table, set_aside, stream_run(args)).awaitTermination()
+    messages, run = options.topic(args).read_stream(spark), stream_run(args)
+    summaries.sliding_demand(messages, args.table, set_aside, run, args.format).awaitTermination()

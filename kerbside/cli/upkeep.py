@@ -1,17 +1,29 @@
 """Commands that take in late data, tidy the tables and check them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.cli import options
 from kerbside.cli.options import Arguments, command, location, option
-from kerbside.plans import current_rides, erasure, incremental, loading, maintenance, snapshot_diff
+from kerbside.plans import (
+    current_rides,
+    erasure,
+    flow,
+    incremental,
+    loading,
+    maintenance,
+    publishing,
+    repairs,
+    snapshot_diff,
+)
 from kerbside.plans.bronze import with_instants
 from kerbside.plans.lake import Lake
 from kerbside.quality.reconciliation import reconcile
 from kerbside.sources.scratch import checkpointed
-from kerbside.sources.tables import open_snapshot_table, open_table, stored_format
+from kerbside.sources.tables import open_keyed_table, open_snapshot_table, open_table, stored_format
 from kerbside.sources.topics import FolderTopic
 from kerbside.sources.versioned import LONGEST_WRITE, Batch, VersionedTable
 
@@ -39,17 +51,19 @@ def load(spark: SparkSession, args: Arguments) -> int:
 def merge_rides(spark: SparkSession, args: Arguments) -> None:
     """Merge restated and lost rides into the table of each ride's latest state."""
     if not stored_format(spark, args.table):
-        current_rides.build(_bronze(spark, args), args.table)
-    current_rides.merge(open_table(spark, args.table), with_instants(_handed_in(spark, args)))
+        current_rides.build(_bronze(spark, args), args.table, args.format)
+    rides = open_keyed_table(spark, args.table, current_rides.KEYS)
+    current_rides.merge(rides, with_instants(_handed_in(spark, args)))
 
 
 @command("backfill-daily", _HISTORY, options.EVENTS, options.TABLE)
 def backfill_daily(spark: SparkSession, args: Arguments) -> None:
     """Add late events to a daily status table, replacing only their dates."""
     if not stored_format(spark, args.table):
-        incremental.build_daily_by_date(_bronze(spark, args), args.table)
+        incremental.build_daily_by_date(_bronze(spark, args), args.table, args.format)
     late_rows = with_instants(_handed_in(spark, args))
-    incremental.backfill_daily(VersionedTable(spark, args.table), late_rows, Batch(args.events))
+    daily = open_snapshot_table(spark, args.table)
+    incremental.backfill_daily(daily, late_rows, Batch(args.events))
 
 
 @command(
@@ -61,7 +75,8 @@ def backfill_daily(spark: SparkSession, args: Arguments) -> None:
 )
 def add_hourly(spark: SparkSession, args: Arguments) -> None:
     """Bring silver and an hourly revenue table up to date from new messages alone."""
-    job = incremental.IncrementalRevenue(VersionedTable(spark, args.silver), args.table)
+    silver = open_snapshot_table(spark, args.silver, args.format)
+    job = incremental.IncrementalRevenue(silver, args.table, args.format)
     job.start_from(_bronze(spark, args))
     job.apply(FolderTopic(args.messages).read(spark), Batch(args.messages))
 
@@ -94,14 +109,15 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     option("table", "the location of a versioned table"),
     option(
         "--older-than",
-        "least age in seconds (a day); lower it only while no job writes the table",
+        "least age in seconds of a failed write (a day); lower it only while no job writes",
         type=options.seconds,
         default=LONGEST_WRITE,
     ),
+    option("--keep", "how many of the newest versions stay readable", type=int, default=1),
 )
 def unused(spark: SparkSession, args: Arguments) -> None:
     """List the folders of a table's earlier versions and failed writes."""
-    for path in VersionedTable(spark, args.table).unused_paths(args.older_than):
+    for path in VersionedTable(spark, args.table).unused_paths(args.older_than, args.keep):
         print(path)
 
 
@@ -111,11 +127,40 @@ def unused(spark: SparkSession, args: Arguments) -> None:
     location("--passengers", "the pool of registered passengers"),
     location("--report", "where the counts are written"),
 )
-def erase(spark: SparkSession, args: Arguments) -> None:
-    """Delete the rides of passengers who asked for it from bronze, silver and gold."""
+def erase(spark: SparkSession, args: Arguments) -> int:
+    """Delete the rides of passengers who asked for it; fails while any file still holds one."""
     passengers = open_table(spark, args.passengers, schema=schemas.PASSENGER).read()
+    lake = Lake.at(spark, args.root, args.format)
     report = open_snapshot_table(spark, args.report, args.format)
-    report.overwrite(erasure.erase_passengers(Lake.at(spark, args.root, args.format), passengers))
+    report.overwrite(erasure.erase_passengers(lake, passengers))
+    if report.read().where(F.col("rows_left") > 0).isEmpty():
+        return 0
+    print("NOT finished: remove these folders of earlier runs, then erase again")
+    print(*erasure.leftover_paths(lake), sep="\n")
+    return 1
+
+
+@command(
+    "archive",
+    options.ROOT,
+    option("--before", "the first UTC date that stays", type=date.fromisoformat, required=True),
+)
+def archive(spark: SparkSession, args: Arguments) -> int:
+    """Move old events out of bronze and silver; gold goes on covering them."""
+    return options.report(flow.archive_before(Lake.at(spark, args.root, args.format), args.before))
+
+
+@command("repair", location("--quarantine", "faulty messages"), options.BRONZE)
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Repair the quarantined messages whose meaning is clear, and move them into bronze."""
+    bronze = open_snapshot_table(spark, args.bronze, args.format)
+    repairs.replay(open_snapshot_table(spark, args.quarantine), bronze)
+
+
+@command("publish", options.ROOT, location("--to", "the folder that other tools read"))
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Copy bronze, silver and gold to tables that open by path; give --format parquet or delta."""
+    publishing.publish(Lake.at(spark, args.root), args.to, args.format)
 
 
 @command("reconcile", options.ROOT)

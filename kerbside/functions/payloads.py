@@ -71,14 +71,29 @@ def encode_event() -> Column:
     return F.to_json(F.struct(*MESSAGE_KEYS), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def field_types(text: Column) -> Column:
-    """An object's top-level keys with their JSON types, in order; null for any other text.
+def marked(text: Column) -> Column:
+    """JSON in which every string, keys included, begins with an added `s`.
 
-    Read into a map, "12" and 12 would look alike, so every string is first marked with a leading
-    `s`. After that the first character of a value tells its type.
+    Read as text, "12" and 12 would look alike. Once marked, a value's first character tells its type.
     """
-    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
-    entries = F.map_entries(F.from_json(marked, "map<string, string>", _STRICT_JSON))
+    return F.regexp_replace(text, _JSON_STRING, '"s$1"')
+
+
+def marked_values(marked_text: Column, names: Sequence[str]) -> Column:
+    """A struct with the text of these fields of a `marked` object; null where one is absent or null."""
+    parsed = F.from_json(marked_text, ", ".join(f"s{name} string" for name in names), _STRICT_JSON)
+    return parsed.cast(T.StructType([T.StructField(name, T.StringType()) for name in names]))
+
+
+def unwrapped(text: Column) -> Column:
+    """The object in an array of exactly one object; any other text as it is."""
+    items = F.from_json(text, "array<string>", _STRICT_JSON)
+    return F.when(text.rlike(r"\A\s*\[\s*\{") & (F.size(items) == 1), F.get(items, 0)).otherwise(text)
+
+
+def field_types(text: Column) -> Column:
+    """An object's top-level keys with their JSON types, in order; null for any other text."""
+    entries = F.map_entries(F.from_json(marked(text), "map<string, string>", _STRICT_JSON))
 
     def describe(entry: Column) -> Column:
         kind = F.when(entry["value"].isNull(), "null")

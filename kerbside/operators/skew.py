@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.kerbside.hotKeyRows"
@@ -14,6 +14,11 @@ _BUCKETS = 16_384
 _SALT = "_salt"
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task may take."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def _bucket(key: Column | str) -> Column:
     return F.pmod(F.xxhash64(key), _BUCKETS)
 
@@ -34,7 +39,7 @@ class HotKeys:
         A bucket is hot above `spark.kerbside.hotKeyRows` rows and four times the mean bucket.
         So any other key is small, or holds under a four-thousandth of the rows.
         """
-        least = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        least = hot_key_rows(rows.sparkSession)
         sizes = dict(rows.groupBy(_bucket(key)).count().where(F.col("count") > least).collect())
         limit = max(least, 4 * sum(sizes.values()) / _BUCKETS)
         return cls({bucket: math.ceil(n / limit) for bucket, n in sizes.items() if n > limit})

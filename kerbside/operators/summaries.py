@@ -53,6 +53,10 @@ class Summary:
         sums = (F.sum(name).alias(name) for name in self._parts)
         return self._with_means(tables.groupBy(*self.keys).agg(*sums))
 
+    def can_merge(self, table: DataFrame) -> bool:
+        """Whether the rows hold the sums and counts that `merge` needs."""
+        return set(self._parts) <= set(table.columns)
+
     @property
     def _means(self) -> list[str]:
         return [name for name, measure in self.measures.items() if isinstance(measure, Mean)]

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import present
 from kerbside.functions.rides import stage
-from kerbside.sources.keyed import KeyedTable
+from kerbside.schemas import POSITION
+from kerbside.sources.tables import UpsertTable, open_keyed_table
 
+KEYS = ("ride_id",)
 _DECIDING = ("status", "price", "driver_id")
 
 
@@ -20,14 +22,14 @@ def latest_per_ride(bronze: DataFrame) -> DataFrame:
     return events.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
 
-def build(bronze: DataFrame, path: str) -> KeyedTable:
+def build(bronze: DataFrame, path: str, new_format: str = "versioned") -> UpsertTable:
     """Write the table from bronze. `outcome` is `kept` until a merge changes the ride."""
-    rides = KeyedTable(bronze.sparkSession, path, ["ride_id"])
+    rides = open_keyed_table(bronze.sparkSession, path, KEYS, new_format)
     rides.overwrite(_latest_timed(bronze).withColumn("outcome", F.lit("kept")))
     return rides
 
 
-def merge(rides: KeyedTable, restated: DataFrame) -> None:
+def merge(rides: UpsertTable, restated: DataFrame) -> None:
     """Insert unknown rides and replace those restated strictly later; repeating changes nothing."""
     stored = rides.read().select("ride_id", F.col("created_at_ts").alias("stored_ts"))
     outcome = F.when(F.col("stored_ts").isNull(), "inserted").when(
@@ -38,4 +40,4 @@ def merge(rides: KeyedTable, restated: DataFrame) -> None:
 
 
 def _latest_timed(bronze: DataFrame) -> DataFrame:
-    return latest_per_ride(bronze.where(present("created_at_ts")))
+    return latest_per_ride(bronze.drop(*POSITION).where(present("created_at_ts")))

@@ -2,7 +2,7 @@
 
 import logging
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from kerbside.functions.nulls import present, sum_or_zero
 from kerbside.functions.rides import plain_id
 from kerbside.operators.skew import HotKeys
+from kerbside.plans.archive import finished_moves
 from kerbside.plans.lake import Lake
 from kerbside.plans.refresh import Retry, refresh, require_success
 from kerbside.sources.scratch import checkpointed, staged
-from kerbside.sources.tables import ParquetTable
+from kerbside.sources.tables import ParquetTable, Table, UnsuitableTableError
 from kerbside.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -27,29 +28,56 @@ _HASH_ENTRY_BYTES = 64
 def erase_passengers(lake: Lake, passengers: DataFrame, retry: Retry = Retry()) -> DataFrame:
     """Erase those with an `erasure_requested_at`, and refresh the lake without their rides.
 
-    An id is caught in any case and padding. Returns, per requester, the rows deleted from bronze
-    and from silver and the rows that a fresh look at both tables still finds. Running it again
+    An id is caught in any case and padding, in the archive too. Returns, per requester, the rows
+    deleted from bronze and from silver and the `rows_left` in any of their files. Running it again
     deletes nothing.
+
+    A run deletes only files that it wrote. Rows in earlier runs' versions count as left until the
+    folders that `leftover_paths` names have been removed.
     """
     if isinstance(lake.bronze, ParquetTable):
-        raise ValueError(f"{lake.bronze.path} is plain Parquet; rows cannot be deleted from it")
+        raise UnsuitableTableError(f"{lake.bronze.path} is plain Parquet; rows cannot be deleted")
     requesters = passengers.where(present("erasure_requested_at")).select(
         "passenger_id", plain_id("passenger_id").alias("person")
     )
-    found = staged(_rows_of(requesters, lake))
+    archived = _archived(lake)
+    events = [table.read() for table in (lake.bronze, *archived.values())]
+    found = staged(_rows_of(requesters, events, lake.silver.read()))
     if not found.isEmpty():
-        lake.bronze.rewrite(partial(_without, people=found.select("person")))
+        everyone_else = partial(_without, people=found.select("person"))
+        lake.bronze.rewrite(everyone_else)
+        for move in archived:
+            lake.archive.rewrite(move, everyone_else)
     # Rebuilding silver from the erased bronze needs no shuffle; a second join might.
     require_success(refresh(lake, retry))
 
-    left = checkpointed(_rows_of(requesters, lake))
     _discard_old_versions(lake)
+    events = [table.read() for table in (lake.bronze, *archived.values())]
+    if leftovers := leftover_paths(lake):
+        events.append(passengers.sparkSession.read.schema("passenger_id string").parquet(*leftovers))
+    left = checkpointed(_rows_of(requesters, events, lake.silver.read()))
     deleted = found.toDF("person", "bronze_rows_deleted", "silver_rows_deleted")
     remaining = left.select("person", (F.col("bronze") + F.col("silver")).alias("rows_left"))
     report = requesters.join(deleted, "person", "left").join(remaining, "person", "left")
     return report.drop("person").fillna(0)
 
 
+def leftover_paths(lake: Lake) -> list[str]:
+    """The folders of events that no current version needs. Remove them only while no job writes."""
+    tables = (table for table in _event_tables(lake) if isinstance(table, VersionedTable))
+    return [path for table in tables for path in table.unused_paths(older_than=timedelta(0))]
+
+
+def _archived(lake: Lake) -> dict[int, VersionedTable]:
+    """By number, the events of every move to the archive, one that broke off included."""
+    moves = range(1, finished_moves(lake.bronze) + 2)
+    return {move: table for move in moves if (table := lake.archive.events(move)).exists()}
+
+
+def _event_tables(lake: Lake) -> list[Table]:
+    return [lake.bronze, lake.silver, *_archived(lake).values()]
+
+
 def _without(rows: DataFrame, people: DataFrame) -> DataFrame:
     """Everyone else's rows: by broadcast if the list is small enough, else by a salted join."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
@@ -60,11 +88,12 @@ def _without(rows: DataFrame, people: DataFrame) -> DataFrame:
     return HotKeys.of(named, "person").join(named, people, "person", "left_anti").drop("person")
 
 
-def _rows_of(requesters: DataFrame, lake: Lake) -> DataFrame:
-    """How many rows `bronze` and `silver` hold now of each requester who has any."""
+def _rows_of(requesters: DataFrame, events: list[DataFrame], cleaned: DataFrame) -> DataFrame:
+    """How many rows `bronze` and `silver` hold of each requester who has any."""
     in_bronze = F.col("in_bronze")
-    bronze = lake.bronze.read().select("passenger_id", F.lit(True).alias("in_bronze"))
-    silver = lake.silver.read().select("passenger_id", F.lit(False).alias("in_bronze"))
+    bronze = reduce(DataFrame.union, (rows.select("passenger_id") for rows in events))
+    bronze = bronze.withColumn("in_bronze", F.lit(True))
+    silver = cleaned.select("passenger_id", F.lit(False).alias("in_bronze"))
     return (
         bronze.union(silver)
         .groupBy(plain_id("passenger_id").alias("person"))
@@ -74,11 +103,9 @@ def _rows_of(requesters: DataFrame, lake: Lake) -> DataFrame:
 
 
 def _discard_old_versions(lake: Lake) -> None:
-    """Earlier versions still hold the rows. Delete those of this run, and warn of others."""
-    for table in (lake.bronze, lake.silver):
+    """Earlier versions still hold the rows, so those of this run go at once."""
+    for table in _event_tables(lake):
         if isinstance(table, VersionedTable):
             table.discard_replaced(older_than=timedelta(0))
-            if table.unused_paths(older_than=timedelta(0)):
-                logger.warning("remove the unused folders of %s to finish the erasure", table.path)
         else:
             logger.warning("vacuum %s to finish the erasure", table.path)

@@ -1,7 +1,7 @@
 """The whole flow in one call: messages, bronze, silver, gold."""
 
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +19,12 @@ def catch_up(messages: DataFrame, lake: Lake, retry: Retry = Retry()) -> list[Ou
     return refresh(lake, retry)
 
 
+def archive_before(lake: Lake, cutoff: date, retry: Retry = Retry()) -> list[Outcome]:
+    """Move the events made before that date to the archive, then refresh from what is left."""
+    lake.archive.take_from(lake.bronze, cutoff)
+    return refresh(lake, retry)
+
+
 def refresh_alongside(
     stream: StreamingQuery, lake: Lake, every: timedelta = REFRESH_INTERVAL, retry: Retry = Retry()
 ) -> Iterator[list[Outcome]]:

@@ -71,14 +71,30 @@ def in_reading_order(name: str, rows: DataFrame) -> DataFrame:
     return rows.orderBy(_READING_ORDER[name]) if name in _READING_ORDER else rows
 
 
-def rebuild(name: str, silver: DataFrame, table: SnapshotTable) -> None:
-    """Replace the named gold table from the silver rows."""
-    table.overwrite(TABLES[name]().compute(silver))
+def rebuild(
+    name: str,
+    silver: DataFrame,
+    table: SnapshotTable,
+    mergeable: bool = False,
+    archived: DataFrame | None = None,
+) -> None:
+    """Replace the named gold table from the silver rows and the sums of any `archived` ones.
+
+    A new table that is to be `mergeable` also stores the sum and count behind each mean, which lets
+    increments be added to it. An existing table keeps the layout that it has.
+    """
+    summary = TABLES[name]()
+    rows = summary.mergeable(silver)
+    if archived is not None:
+        rows = summary.merge(rows.unionByName(archived))
+    if table.exists():
+        mergeable = summary.can_merge(table.read())
+    table.overwrite(rows if mergeable else rows.select(summary.columns))
 
 
 def rebuild_and_show(name: str, silver: DataFrame, table: SnapshotTable) -> DataFrame:
     """Rebuild, print the first rows, and return the table. Silver is summarised only once."""
     rebuild(name, silver, table)
-    written = in_reading_order(name, table.read())
+    written = in_reading_order(name, table.read().select(TABLES[name]().columns))
     written.show(PREVIEW_ROWS, truncate=False)
     return written

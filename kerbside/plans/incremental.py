@@ -3,39 +3,85 @@
 Such a table stores the sum and count behind each mean, so history never has to be read again.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import with_matches
 from kerbside.operators.summaries import Summary, Total
 from kerbside.plans import gold
 from kerbside.plans.bronze import decode
+from kerbside.plans.lake import Lake
+from kerbside.plans.refresh import refresh, require_success
 from kerbside.plans.silver import clean
-from kerbside.sources.keyed import KeyedTable
-from kerbside.sources.scratch import cached, checkpointed
+from kerbside.schemas import POSITION
+from kerbside.sources.scratch import cached
+from kerbside.sources.tables import SnapshotTable, UnsuitableTableError, open_snapshot_table
 from kerbside.sources.versioned import Batch, VersionedTable, distinct_dates
 
 
-def add_to(table: KeyedTable, summary: Summary, increment: DataFrame, batch: Batch) -> None:
-    """Add a mergeable summary of new rows to the stored one. Only the changed keys are written."""
-    if table.has_applied(batch):
-        return
-    if not table.exists():
-        table.upsert(increment, batch)
+def add_events(lake: Lake, events: DataFrame, batch: Batch) -> None:
+    """Append bronze rows to a lake that is up to date, and add them to silver and all of gold.
+
+    A new lake gets a full refresh instead. So does a batch that broke off half way, because a
+    refresh in between may have counted it already. Do not run this beside a refresh.
+    """
+    tables = [lake.bronze, *lake.derived.values()]
+    if not isinstance(lake.bronze, SnapshotTable):
+        raise UnsuitableTableError(f"{lake.bronze.path} is plain Parquet; only a stream can add to it")
+    if all(table.has_applied(batch) for table in tables):
         return
-    with cached(increment, eager=True):
-        stored = with_matches(table.read(), increment, table.keys)
-        table.upsert(summary.merge(stored.unionByName(increment)), batch)
+    in_step = all(table.exists() and not table.has_applied(batch) for table in tables)
+    added = lake.bronze.append(events, batch, add_columns=POSITION[0] in events.columns)
+    if in_step:
+        new_rows = lake.silver.append(clean(added.drop(*POSITION)), batch)
+        for name, table in lake.gold.items():
+            summary = gold.TABLES[name]()
+            add_to(table, summary, summary.mergeable(new_rows), batch)
+    else:
+        require_success(refresh(lake))
+    lake.bronze.tidy()
+    lake.silver.tidy()
+
+
+def add_to(table: SnapshotTable, summary: Summary, increment: DataFrame, batch: Batch) -> None:
+    """Add a mergeable summary of new rows to the stored one."""
+    if table.exists():
+        _replace(table, summary, increment, batch, lambda old: summary.merge(old.unionByName(increment)))
+    else:
+        table.overwrite(increment, batch)
+
+
+def _replace(
+    table: SnapshotTable,
+    summary: Summary,
+    increment: DataFrame,
+    batch: Batch,
+    merged: Callable[[DataFrame], DataFrame],
+) -> None:
+    """A summary is small, and so replaced whole; of one stored by date, the increment's dates are."""
+    stored = table.read()
+    if not summary.can_merge(stored):
+        raise UnsuitableTableError(f"{table.path} lacks the sums behind its means, which a refresh stores")
+    by_date_of = table.current().by_date_of if isinstance(table, VersionedTable) else None
+    if by_date_of:
+        with cached(increment):
+            table.rewrite(merged, distinct_dates(increment, F.col(by_date_of)), batch)
+    else:
+        table.overwrite(merged(stored), batch)
+    table.tidy()
 
 
 class IncrementalRevenue:
-    """Silver and hourly revenue, kept current from messages. `new_rides` counts what they added."""
+    """Silver and hourly revenue, kept current from messages.
 
-    def __init__(self, silver: VersionedTable, hourly_path: str):
+    An hourly table that this job starts has a column `new_rides`, which counts what they added.
+    """
+
+    def __init__(self, silver: SnapshotTable, hourly_path: str, new_format: str = "versioned"):
         self.silver = silver
-        self.hourly = KeyedTable(silver.spark, hourly_path, ["event_hour"])
+        self.hourly = open_snapshot_table(silver.spark, hourly_path, new_format)
 
     @staticmethod
     def _summary(is_new: bool) -> Summary:
@@ -43,19 +89,23 @@ class IncrementalRevenue:
         return replace(hourly, measures={**hourly.measures, "new_rides": Total(F.lit(int(is_new)))})
 
     def start_from(self, bronze: DataFrame) -> None:
-        """Build both tables from history, unless that has been done."""
-        once = Batch("history")
-        self.silver.overwrite(clean(bronze), once)
-        self.hourly.overwrite(self._summary(is_new=False).mergeable(self.silver.read()), once)
+        """Build from history whichever of the two tables is missing."""
+        if not self.silver.exists():
+            self.silver.overwrite(clean(bronze.drop(*POSITION)))
+        if not self.hourly.exists():
+            self.hourly.overwrite(self._summary(is_new=False).mergeable(self.silver.read()))
 
     def apply(self, messages: DataFrame, batch: Batch) -> None:
         """Add one increment. If it is given again, say after a crash, each table counts it once."""
-        summary = self._summary(is_new=True)
+        counts_new = "new_rides" in self.hourly.read().columns
+        summary = self._summary(is_new=True) if counts_new else gold.hourly_revenue()
         new_rows = self.silver.append(clean(decode(messages)), batch)
         add_to(self.hourly, summary, summary.mergeable(new_rows), batch)
+        self.silver.tidy()
 
     def read(self) -> DataFrame:
-        return self.hourly.read().select(self._summary(is_new=True).columns)
+        rows = self.hourly.read()
+        return rows.select([name for name in self._summary(is_new=True).columns if name in rows.columns])
 
 
 def split_by_send_time(messages: DataFrame, parts: int) -> list[DataFrame]:
@@ -72,23 +122,26 @@ def split_by_send_time(messages: DataFrame, parts: int) -> list[DataFrame]:
     ]
 
 
-def build_daily_by_date(bronze: DataFrame, path: str) -> VersionedTable:
-    """Store the daily status table by date, ready for `backfill_daily`."""
-    daily = VersionedTable(bronze.sparkSession, path, by_date_of="ride_date")
+def build_daily_by_date(bronze: DataFrame, path: str, new_format: str = "versioned") -> SnapshotTable:
+    """Store the daily status table, ready for `backfill_daily` and with a mark for its dates."""
+    daily = open_snapshot_table(bronze.sparkSession, path, new_format)
+    if isinstance(daily, VersionedTable):
+        daily.by_date_of = "ride_date"
     rows = gold.ride_status_daily().mergeable(clean(bronze))
     daily.overwrite(rows.withColumn("rewritten", F.lit(False)))
     return daily
 
 
-def backfill_daily(daily: VersionedTable, late_rows: DataFrame, batch: Batch) -> None:
-    """Add late bronze rows. Their dates are replaced and marked; no other date is even opened."""
-    if daily.has_applied(batch):
-        return
+def backfill_daily(daily: SnapshotTable, late_rows: DataFrame, batch: Batch) -> None:
+    """Add late bronze rows. Of a table stored by date, no date but theirs is even opened."""
     summary = gold.ride_status_daily()
-    increment = checkpointed(summary.mergeable(clean(late_rows)))
+    increment = summary.mergeable(clean(late_rows))
 
     def with_increment(stored: DataFrame) -> DataFrame:
-        merged = summary.merge(stored.drop("rewritten").unionByName(increment))
-        return merged.withColumn("rewritten", F.lit(True))
+        if "rewritten" not in stored.columns:
+            return summary.merge(stored.unionByName(increment))
+        both = stored.unionByName(increment.withColumn("rewritten", F.lit(True)))
+        marked = both.withColumn("rewritten", F.max("rewritten").over(Window.partitionBy("ride_date")))
+        return replace(summary, keys={**summary.keys, "rewritten": F.col("rewritten")}).merge(marked)
 
-    daily.rewrite(with_increment, distinct_dates(increment, F.col("ride_date")), batch)
+    _replace(daily, summary, increment, batch, with_increment)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import sum_or_zero
 from kerbside.plans import gold
+from kerbside.plans.archive import Archive
 from kerbside.schemas import BRONZE
 from kerbside.sources.tables import SnapshotTable, Table, open_snapshot_table, open_table
 
@@ -17,11 +18,12 @@ SILVER = "rides_clean"
 
 @dataclass(frozen=True)
 class Lake:
-    """Bronze, silver, the gold tables by name, and the checkpoint of the ingest."""
+    """Bronze, silver, the gold tables by name, the archive, and the checkpoint of the ingest."""
 
     bronze: Table
     silver: SnapshotTable
     gold: Mapping[str, SnapshotTable]
+    archive: Archive
     checkpoint: str
 
     @classmethod
@@ -40,6 +42,7 @@ class Lake:
                 name: open_snapshot_table(spark, f"{root}/gold/{name}", new_format)
                 for name in gold.TABLES
             },
+            archive=Archive(spark, f"{root}/archive"),
             checkpoint=f"{root}/checkpoints/bronze_rides",
         )
 

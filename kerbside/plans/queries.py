@@ -1,6 +1,8 @@
 """The batch jobs, run on the input tables. Each builds its tables in a new working folder."""
 
+from collections.abc import Mapping
 from datetime import UTC, date, datetime, time
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from kerbside.plans import (
     loading,
     local_time,
     maintenance,
+    publishing,
     silver,
     snapshot_diff,
     synthetic,
@@ -30,6 +33,8 @@ from kerbside.sources.tables import Table, working_table, written
 from kerbside.sources.topics import FolderTopic
 from kerbside.sources.versioned import Batch
 
+_GOLD_KEYS = ("table_name", "event_hour", "driver_id", "ride_date", "status")
+
 
 def _bronze_table(spark: SparkSession, data: Inputs) -> Table:
     return input_table(spark, data, "bronze_rides", spread=True)
@@ -90,15 +95,13 @@ def messages_to_gold(spark: SparkSession, data: Inputs) -> DataFrame:
     """Run the whole flow from raw messages, and list the three gold tables one below the other."""
     lake = Lake.at(spark, new_folder(spark, "lake"))
     require_success(flow.catch_up(stream_input(spark, data, "ride_messages"), lake))
-    hourly, drivers, daily = (
-        table.read().withColumn("table_name", F.lit(name)) for name, table in lake.gold.items()
-    )
-    keys = ("table_name", "event_hour", "driver_id", "ride_date", "status")
-    return (
-        hourly.unionByName(drivers, allowMissingColumns=True)
-        .unionByName(daily, allowMissingColumns=True)
-        .select(*keys, "total_rides", "avg_price")
-    )
+    return _stacked({name: table.read() for name, table in lake.gold.items()}, "total_rides", "avg_price")
+
+
+def _stacked(tables: Mapping[str, DataFrame], *measures: str) -> DataFrame:
+    named = (rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    return stacked.select(*_GOLD_KEYS, *measures)
 
 
 def inspect_bronze(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -200,9 +203,41 @@ def gold_driver_snapshot_diff(spark: SparkSession, data: Inputs) -> DataFrame:
     return snapshot_diff.changed_drivers(table, before=1, after=2)
 
 
-def passenger_erasure(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Build a lake from a copy of bronze, then erase the passengers who asked for it."""
+def _lake_with_history(spark: SparkSession, data: Inputs) -> Lake:
     lake = Lake.at(spark, new_folder(spark, "lake"))
     lake.bronze.append(_bronze_table(spark, data).read())
+    return lake
+
+
+def passenger_erasure(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Build a lake from a copy of bronze, then erase the passengers who asked for it."""
+    lake = _lake_with_history(spark, data)
     require_success(refresh(lake))
     return erasure.erase_passengers(lake, read_input(spark, data, "passenger_pool"))
+
+
+def bronze_retention_archive(
+    spark: SparkSession, data: Inputs, cutoff: date = date(2025, 3, 10)
+) -> DataFrame:
+    """Archive old events, add the late batch, and refresh gold over all history without the archive."""
+    lake = _lake_with_history(spark, data)
+    lake.archive.take_from(lake.bronze, cutoff)
+    lake.bronze.append(_backfill_rows(spark, data))
+    require_success(refresh(lake))
+    current = _stacked({name: table.read() for name, table in lake.gold.items()}, "total_rides", "avg_price")
+    archived = _stacked({name: lake.archive.sums(name, moves=1) for name in lake.gold}, "total_rides")
+    archived = archived.withColumnRenamed("total_rides", "archived_rides")
+    both = current.unionByName(archived, allowMissingColumns=True).groupBy(*_GOLD_KEYS)
+    figures = (F.max(name).alias(name) for name in ("total_rides", "archived_rides", "avg_price"))
+    return both.agg(*figures).fillna(0, "archived_rides")
+
+
+def publish_open_tables(spark: SparkSession, data: Inputs, table_format: str = "parquet") -> DataFrame:
+    """Publish all layers before and after the late batch, and describe what a plain reader sees."""
+    lake, root = _lake_with_history(spark, data), new_folder(spark, "published")
+    require_success(refresh(lake))
+    publishing.publish(lake, root, table_format)
+    lake.bronze.append(_backfill_rows(spark, data))
+    require_success(refresh(lake))
+    publishing.publish(lake, root, table_format)
+    return publishing.describe(spark, root, table_format)

@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark import inheritable_thread_target
 
 from kerbside.plans import gold, silver
+from kerbside.plans.archive import finished_moves
 from kerbside.plans.lake import SILVER, Lake
 from kerbside.sources.versioned import VersionedTable
 
@@ -17,6 +18,10 @@ logger = logging.getLogger(__name__)
 
 REFRESH_INTERVAL = timedelta(minutes=1)
 
+# How many versions of silver and gold a run keeps, for readers who are still on an earlier one.
+KEEP_SNAPSHOTS = "spark.kerbside.keepSnapshots"
+_DEFAULT_KEEP_SNAPSHOTS = 3
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -72,15 +77,29 @@ def refresh(lake: Lake, retry: Retry = Retry()) -> list[Outcome]:
     cleaned = retry.run(SILVER, lambda: silver.rebuild(lake.bronze, lake.silver))
     if not cleaned.succeeded:
         return [cleaned, *(Outcome(name, attempts=0) for name in lake.gold)]
-    return [cleaned, *refresh_gold(lake, retry)]
+    outcomes = [cleaned, *_refresh_gold(lake, retry)]
+    discard_old_snapshots(lake)
+    return outcomes
+
 
+def discard_old_snapshots(lake: Lake) -> None:
+    """Of the snapshots that this run wrote, keep those within `spark.kerbside.keepSnapshots`."""
+    keep = int(lake.silver.spark.conf.get(KEEP_SNAPSHOTS, str(_DEFAULT_KEEP_SNAPSHOTS)))
+    for table in lake.derived.values():
+        if isinstance(table, VersionedTable):
+            table.discard_replaced(timedelta(0), keep)
 
-def refresh_gold(lake: Lake, retry: Retry = Retry()) -> list[Outcome]:
+
+def _refresh_gold(lake: Lake, retry: Retry) -> list[Outcome]:
     """Rebuild all gold tables from one silver snapshot. One that fails does not stop the others."""
-    spark, snapshot = lake.silver.spark, lake.silver.read()
+    spark, snapshot, moves = lake.silver.spark, lake.silver.read(), finished_moves(lake.bronze)
+
+    def write(name: str) -> None:
+        archived = lake.archive.sums(name, moves)
+        gold.rebuild(name, snapshot, lake.gold[name], mergeable=True, archived=archived)
 
     def rebuild(name: str) -> Outcome:
-        return retry.run(name, lambda: gold.rebuild(name, snapshot, lake.gold[name]))
+        return retry.run(name, lambda: write(name))
 
     with ThreadPoolExecutor(len(lake.gold)) as pool:
         # Wrapped anew for each thread, which so gets its own copy of the caller's job group.
@@ -98,7 +117,4 @@ def refresh_repeatedly(
     while True:
         next_start = time.monotonic() + every.total_seconds()
         yield refresh(lake, retry)
-        for table in lake.derived.values():
-            if isinstance(table, VersionedTable):
-                table.discard_replaced()
         time.sleep(max(0.0, next_start - time.monotonic()))

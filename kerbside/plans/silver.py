@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.fingerprints import fingerprint
 from kerbside.functions.nulls import present
 from kerbside.functions.rides import HIGH_PRICE, duration_minutes, has_status, price_bucket
-from kerbside.schemas import BRONZE
+from kerbside.schemas import BRONZE, POSITION
 from kerbside.sources.tables import SnapshotTable, Table
 
 
@@ -51,7 +51,7 @@ def trips(bronze: DataFrame, *columns: str) -> DataFrame:
 
 def rebuild(bronze: Table, silver: SnapshotTable, rejects: SnapshotTable | None = None) -> None:
     """Replace silver, and optionally a table of the dropped rows, from one bronze snapshot."""
-    snapshot = bronze.read()
+    snapshot = bronze.read().drop(*POSITION)
     silver.overwrite(clean(snapshot))
     if rejects is not None:
         rejects.overwrite(rejected(snapshot))

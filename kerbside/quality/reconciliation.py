@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from kerbside.functions.nulls import fails, sum_or_zero
 from kerbside.functions.rides import duration_minutes
 from kerbside.functions.times import utc_date
+from kerbside.plans.archive import finished_moves
 from kerbside.plans.lake import Lake
+from kerbside.plans.silver import clean
 
 _COUNTS = ("bronze_rows", "rejected_rows", "silver_rows", "hourly_rides", "daily_rides")
 _REVENUES = ("silver_revenue", "hourly_revenue")
 
 
 def reconcile(lake: Lake) -> DataFrame:
-    """Per event date, the figures of each stored table, and whether their row counts agree."""
+    """Per event date, the figures of each stored table, and whether their row counts agree.
+
+    Archived events count as bronze and silver, since gold goes on covering them.
+    """
+    archived = [lake.archive.events(move + 1).read() for move in range(finished_moves(lake.bronze))]
+    stacked = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
     def per_date(rows: DataFrame, date: Column, **figures: Column) -> DataFrame:
         named = (figure.alias(name) for name, figure in figures.items())
@@ -23,13 +30,13 @@ def reconcile(lake: Lake) -> DataFrame:
 
     layers = [
         per_date(
-            lake.bronze.read(),
+            stacked([lake.bronze.read(), *archived]),
             utc_date("created_at_ts"),
             bronze_rows=F.lit(1),
             rejected_rows=fails(duration_minutes() > 0).cast("int"),
         ),
         per_date(
-            lake.silver.read(),
+            stacked([lake.silver.read(), *map(clean, archived)]),
             utc_date("created_at_ts"),
             silver_rows=F.lit(1),
             silver_revenue=F.col("price"),
@@ -48,7 +55,7 @@ def reconcile(lake: Lake) -> DataFrame:
     ]
     kept = [F.col("bronze_rows") - F.col("rejected_rows"), *_COUNTS[2:]]
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
+        stacked(layers)
         .groupBy("ride_date")
         .agg(
             *(sum_or_zero(name).alias(name) for name in _COUNTS),

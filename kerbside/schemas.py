@@ -44,3 +44,6 @@ OFFSET_COMMIT = _columns(partition_id=T.LongType(), last_offset=T.LongType(), co
 DRIVER = _columns(driver_id=_TEXT, city=_TEXT, vehicle_class=_TEXT, joined_on=T.DateType())
 
 PASSENGER = _columns(passenger_id=_TEXT, joined_on=T.DateType(), erasure_requested_at=_INSTANT)
+
+# The columns that identify a message.
+POSITION = ("partition_id", "message_offset")

@@ -1,8 +1,9 @@
 """The one place where Spark sessions are configured."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyspark
 from pyspark.sql import SparkSession
 
 # Results do not depend on these; they make output readable and jobs cheaper.
@@ -14,6 +15,12 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# The Maven coordinates of the connectors.
+CONNECTORS = {
+    "kafka": f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}",
+    "delta": "io.delta:delta-spark_2.13:4.1.0",
+}
+
 # The class names under which Delta Lake plugs into Spark.
 _DELTA = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
@@ -21,9 +28,14 @@ _DELTA = {
 }
 
 
-def build_session(name: str, *, delta: bool = False) -> SparkSession:
-    """Start or join a session. Master, resources and connector jars come from `spark-submit`."""
-    settings = {**DEFAULTS, **(_DELTA if delta else {})}
+def build_session(name: str, *, delta: bool = False, packages: Sequence[str] = ()) -> SparkSession:
+    """Start or join a session. Master and resources come from `spark-submit`.
+
+    `packages` are connectors for Spark to fetch: Maven coordinates, or just `kafka` or `delta`.
+    """
+    settings = {**DEFAULTS, **(_DELTA if delta or "delta" in packages else {})}
+    if packages:
+        settings["spark.jars.packages"] = ",".join(CONNECTORS.get(name, name) for name in packages)
     spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark

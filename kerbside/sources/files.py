@@ -1,5 +1,6 @@
 """How Parquet is written, and small operations on whichever file system Spark can reach."""
 
+import re
 import time
 import uuid
 from datetime import timedelta
@@ -46,6 +47,17 @@ class Location:
             entries = [entry for entry in entries if entry.getModificationTime() < cutoff]
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def highest_number(self, name: str) -> int | None:
+        """The highest number that names a file in a subfolder, as in `7`, `7.json` or `7.compact`."""
+        if not self.exists(name):
+            return None
+        # Listed as one text, because every entry would otherwise cost two calls into Java.
+        entries = self._files.listStatus(self._path(name))
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        numbers = re.findall(r"/(\d+)(?:\.json|\.compact)?(?:,|}$)", listing)
+        return max(map(int, numbers), default=None)
+
     def has_match(self, pattern: str) -> bool:
         """Whether anything in the folder fits a glob pattern."""
         return bool(self._files.globStatus(self._path(pattern)))
@@ -86,6 +98,13 @@ class Location:
         self._files.delete(draft, False)
         return False
 
+    def move(self, name: str, target: str) -> None:
+        """Give a subfolder a name that is still free."""
+        path = self._path(target)
+        self._files.mkdirs(path.getParent())
+        if self._files.exists(path) or not self._files.rename(self._path(name), path):
+            raise OSError(f"cannot move {name} to {path}")
+
     def remove(self, name: str) -> None:
-        """Delete a subfolder. Callers pass only folders that they wrote themselves."""
+        """Delete a file or subfolder. Callers pass only what they wrote themselves in this run."""
         self._files.delete(self._path_class(self._root, name), True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import fails
@@ -17,17 +17,17 @@ class KeyedTable(VersionedTable):
 
     The cost of a write therefore follows the batch, not the table. Reads lay the changes over
     the stored rows; the changes are folded in once they have grown as large as those. Null is a
-    key value like any other. In a table stored by date, the key must determine the date.
+    key value like any other.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], by_date_of: str | None = None
-    ):
-        super().__init__(spark, path, by_date_of)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
         self.keys = list(keys)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """The same as `upsert`, so that no key is ever stored twice."""
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, add_columns: bool = False
+    ) -> DataFrame:
+        """The same as `upsert`, so that no key is ever stored twice. Columns are never added."""
         self.upsert(rows, batch)
         return rows
 
@@ -37,7 +37,7 @@ class KeyedTable(VersionedTable):
         """Remove the keys in `delete`, then insert or replace `rows`, which hold each key once."""
         if self.has_applied(batch):
             return
-        if not self.exists():
+        if not self.current().folders:
             self.overwrite(rows, batch)
             return
         rows = self._conformed(rows)
@@ -47,16 +47,18 @@ class KeyedTable(VersionedTable):
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(self.current().number).cast("long"))
         self._publish(rows, self._write(changes, _CHANGES), replaced=[], batch=batch)
-        self.compact()
+        self.tidy()
 
-    def _rows(self, columns: dict[str, str], folders: Sequence[str]) -> DataFrame:
-        settled = self._scan(columns, [name for name in folders if not name.startswith(_CHANGES)])
+    def _rows(
+        self, columns: dict[str, str], folders: Sequence[str], condition: Column | str = "true"
+    ) -> DataFrame:
         changed = [name for name in folders if name.startswith(_CHANGES)]
+        settled = super()._rows(columns, [name for name in folders if name not in changed], condition)
         if not changed:
             return settled
-        untouched = without_matches(settled, self._scan(columns, changed), self.keys)
+        untouched = without_matches(settled, super()._rows(columns, changed, condition), self.keys)
         upserted = self._latest_changes(columns, changed).where(fails(F.col("_deleted")))
-        return untouched.unionByName(upserted.select(*columns))
+        return untouched.unionByName(upserted.where(condition).select(*columns))
 
     def _latest_changes(self, columns: dict[str, str], folders: Sequence[str]) -> DataFrame:
         changes = self._scan({**columns, "_deleted": "boolean", "_version": "bigint"}, folders)
@@ -65,11 +67,8 @@ class KeyedTable(VersionedTable):
         return ranked.where(F.col("_rank") == 1).drop("_rank")
 
     def _merge(self, state: Version, folders: list[str]) -> list[str]:
-        """Changes become plain rows only together with everything older of their date."""
-        dates = state.folders_by_date().values()
-        whole = [name for of_date in dates if set(of_date) <= set(folders) for name in of_date]
-        recent = [name for name in folders if name not in whole]
-        added = super()._merge(state, whole) if whole else []
-        if recent:
-            added += self._write(self._latest_changes(state.columns, recent), _CHANGES)
-        return added
+        """Changes become plain rows only together with everything older."""
+        if folders == state.folders:
+            return super()._merge(state, folders)
+        changes = self._latest_changes(state.columns, folders)
+        return self._write(self._in_large_files(changes), _CHANGES)

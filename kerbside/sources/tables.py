@@ -1,13 +1,15 @@
 """Tables in the formats that Spark itself manages, and opening a table of any format."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from kerbside.operators.joins import without_matches
+from kerbside.session import session_settings
 from kerbside.sources.files import PARQUET_OPTIONS, Location
 from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.scratch import new_folder
@@ -15,10 +17,17 @@ from kerbside.sources.versioned import VERSIONS, Batch, VersionedTable
 
 FORMATS = ("versioned", "parquet", "delta")
 
+_DATA_FILES = "{*.parquet,*=*}"
+# Where Delta Lake takes the options of a write that is a SQL statement.
+_DELTA_WRITE = "spark.databricks.delta.write"
 _MIN_ROWS_PER_TASK = 5_000
 _GAIN_WORTH_A_SHUFFLE = 2
 
 
+class UnsuitableTableError(ValueError):
+    """A table of this format cannot safely do what the job needs."""
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A Parquet file or folder. Streams can read it and append to it; it is never overwritten.
@@ -46,8 +55,23 @@ class ParquetTable:
         reader = self.spark.readStream.options(**(options or {}))
         return self._dealt_out(reader.load(path, "parquet", self.schema))
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream; it is tied to the first checkpoint it is used with."""
+    def stream_writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A writer that appends a stream, unless that would lose or hide rows.
+
+        Spark's file sink skips the batch numbers that it has seen, whichever checkpoint they came
+        from, and its readers ignore the files that it did not write.
+        """
+        written = Location(self.spark, self.path).highest_number("_spark_metadata")
+        planned = Location(self.spark, checkpoint).highest_number("offsets")
+        if written is None:
+            foreign = planned is None and Location(self.spark, self.path).has_match(_DATA_FILES)
+        else:
+            foreign = planned is None or planned < written
+        if foreign:
+            raise UnsuitableTableError(
+                f"{self.path} is plain Parquet with rows that were not written under the checkpoint "
+                f"{checkpoint}; write to a new folder, or to a versioned or Delta table"
+            )
         return rows.writeStream.format("parquet").options(path=self.path, **PARQUET_OPTIONS)
 
     def _dealt_out(self, rows: DataFrame) -> DataFrame:
@@ -68,30 +92,73 @@ class DeltaTable:
 
     spark: SparkSession
     path: str
+    keys: Sequence[str] = ()
+
+    def exists(self) -> bool:
+        return stored_format(self.spark, self.path) == "delta"
+
+    def has_applied(self, batch: Batch | None) -> bool:
+        """Never known beforehand; Delta itself ignores a write that it has already taken."""
+        return False
 
     def read(self, version: int | None = None) -> DataFrame:
         options = {} if version is None else {"versionAsOf": version}
         return self.spark.read.load(self.path, "delta", **options)
 
+    def read_where(self, condition: Column) -> DataFrame:
+        return self.read().where(condition)
+
     def read_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
         return self.spark.readStream.load(self.path, "delta", **(options or {}))
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("delta").option("path", self.path)
-
-    def overwrite(self, rows: DataFrame, allow_schema_change: bool = False) -> None:
-        rows.write.save(self.path, "delta", "overwrite", overwriteSchema=allow_schema_change)
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        options = {"txnAppId": batch.writer, "txnVersion": batch.number} if batch else {}
-        rows.write.save(self.path, "delta", "append", **options)
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        self.overwrite(change(self.read()))
+    def create_if_missing(self, like: DataFrame) -> None:
+        self.spark.createDataFrame([], like.schema).write.save(self.path, "delta", "ignore")
+
+    def overwrite(
+        self, rows: DataFrame, batch: Batch | None = None, allow_schema_change: bool = False
+    ) -> None:
+        options = {"overwriteSchema": allow_schema_change, **_transaction(batch)}
+        rows.write.save(self.path, "delta", "overwrite", **options)
+
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, add_columns: bool = False
+    ) -> DataFrame:
+        rows.write.save(self.path, "delta", "append", mergeSchema=add_columns, **_transaction(batch))
+        return rows
+
+    def upsert(
+        self, rows: DataFrame, batch: Batch | None = None, delete: DataFrame | None = None
+    ) -> None:
+        """Remove the keys in `delete`, and insert or replace `rows`, in one MERGE."""
+        self.create_if_missing(rows)
+        changes = rows.withColumn("_stays", F.lit(True))
+        if delete is not None:
+            gone = without_matches(delete.select(*self.keys).distinct(), rows, self.keys)
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        statement = f"""
+            MERGE INTO delta.`{self.path}` stored USING {{changes}} new
+            ON {" AND ".join(f"stored.{key} <=> new.{key}" for key in self.keys)}
+            WHEN MATCHED AND new._stays THEN UPDATE SET *
+            WHEN MATCHED THEN DELETE
+            WHEN NOT MATCHED AND new._stays THEN INSERT *"""
+        once = {f"{_DELTA_WRITE}.{name}": value for name, value in _transaction(batch).items()}
+        with session_settings(changes.sparkSession, once):
+            changes.sparkSession.sql(statement, changes=changes)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
+        self.overwrite(change(self.read()), batch)
+
+    def tidy(self) -> None:
+        """Nothing: Delta expires its own log, and has OPTIMIZE and VACUUM for the files."""
+
+
+def _transaction(batch: Batch | None) -> dict[str, str]:
+    return {"txnAppId": batch.writer, "txnVersion": str(batch.number)} if batch else {}
 
 
 Table = VersionedTable | ParquetTable | DeltaTable
 SnapshotTable = VersionedTable | DeltaTable
+UpsertTable = KeyedTable | DeltaTable
 
 
 def stored_format(spark: SparkSession, path: str) -> str | None:
@@ -105,7 +172,7 @@ def stored_format(spark: SparkSession, path: str) -> str | None:
         return "versioned"
     if folder.exists("_delta_log"):
         return "delta"
-    return "parquet" if folder.has_match("{*.parquet,*=*}") else None
+    return "parquet" if folder.has_match(_DATA_FILES) else None
 
 
 def open_table(
@@ -133,14 +200,22 @@ def open_snapshot_table(
     """Like `open_table`, for a table that a job is going to replace."""
     table = open_table(spark, path, new_format)
     if isinstance(table, ParquetTable):
-        raise ValueError(f"{path} is plain Parquet, which cannot be replaced safely")
+        raise UnsuitableTableError(f"{path} is plain Parquet, which cannot be replaced safely")
     return table
 
 
+def open_keyed_table(
+    spark: SparkSession, path: str, keys: Sequence[str], new_format: str = "versioned"
+) -> UpsertTable:
+    """Like `open_table`, for a table that takes upserts by these keys."""
+    is_delta = isinstance(open_snapshot_table(spark, path, new_format), DeltaTable)
+    return (DeltaTable if is_delta else KeyedTable)(spark, path, keys)
+
+
 def stream_from(table: Table, options: Mapping[str, str] | None = None) -> DataFrame:
     """The table's rows, and those appended later, as a stream."""
     if isinstance(table, VersionedTable):
-        raise ValueError(f"{table.path} is versioned; a stream can follow only Parquet or Delta")
+        raise UnsuitableTableError(f"a stream can follow only Parquet or Delta, not {table.path}")
     return table.read_stream(options)
 
 

@@ -16,26 +16,31 @@ import json
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbside.functions.times import utc_date
+from kerbside.functions.times import is_plausible, utc_date
+from kerbside.operators.slots import SLOT
 from kerbside.sources.files import PARQUET_OPTIONS, Location
 
 VERSIONS = "_versions"
+_REWRITES = "_rewrites"
 
-# Spark's name for the partition of rows without a date.
+# Spark's name for the partition of rows without a date. Dates from wrong clocks go there too.
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 # How long continuous jobs keep replaced files for readers who are still on an older version.
-RETENTION = timedelta(hours=1)
+RETENTION_SECONDS = "spark.kerbside.retentionSeconds"
+_DEFAULT_RETENTION_SECONDS = 3_600
 # A folder that no version lists after this long is taken to be left over.
 LONGEST_WRITE = timedelta(days=1)
+MAX_FOLDERS = 32
 
 # Is shown the old and the newly written rows, and may raise to keep the old ones.
 Verifier = Callable[[DataFrame, DataFrame], None]
@@ -68,6 +73,10 @@ class Version:
     by_date_of: str | None = None
     keys: list[str] = field(default_factory=list)
 
+    @property
+    def file(self) -> str:
+        return f"{VERSIONS}/{self.number}.json"
+
     def folders_of(self, dates: Collection[str] | None) -> list[str]:
         """The folders that can hold rows of the dates."""
         if dates is None:
@@ -75,6 +84,10 @@ class Version:
         wanted = {*dates, ""}
         return [folder for folder in self.folders if _date_of(folder) in wanted]
 
+    def dates_before(self, cutoff: date) -> list[str]:
+        """The dates under which rows from before the cutoff can be filed."""
+        return [NO_DATE, *(name for name in self.folders_by_date() if name < cutoff.isoformat())]
+
     def folders_by_date(self) -> dict[str, list[str]]:
         """Each date's folders, oldest first. Those not laid out by date have an empty one."""
         grouped = defaultdict(list)
@@ -83,21 +96,41 @@ class Version:
         return grouped
 
 
+@dataclass
+class _OwnFile:
+    """A folder or version file that this run wrote, and the versions between which it counted."""
+
+    added_in: int
+    replaced_in: int | None = None
+    replaced_at: float = 0.0
+
+
+# By table path and name. Nothing but these is ever deleted.
+_own_files: dict[str, dict[str, _OwnFile]] = defaultdict(dict)
+
+
 def _date_of(folder: str) -> str:
     return folder.partition("/utc_date=")[2]
 
 
-def _date_name(date: Column) -> Column:
-    return F.coalesce(date.cast("string"), F.lit(NO_DATE))
+def _filed_date(day: Column) -> Column:
+    return F.when(is_plausible(day), day)
+
 
+def _date_name(day: Column) -> Column:
+    return F.coalesce(_filed_date(day).cast("string"), F.lit(NO_DATE))
 
-def distinct_dates(rows: DataFrame, date: Column) -> list[str]:
-    """The dates that occur, named as tables name them. The calendar bounds their number."""
-    return [row[0] for row in rows.select(_date_name(date)).distinct().collect()]
+
+def distinct_dates(rows: DataFrame, day: Column) -> list[str]:
+    """The dates that occur, named as tables name them. The plausible years bound their number."""
+    return [row[0] for row in rows.select(_date_name(day)).distinct().collect()]
 
 
 class VersionedTable:
-    """A table at a path; stored by the UTC date of the column `by_date_of`, if one is named."""
+    """A table at a path; stored by the UTC date of the column `by_date_of`, if one is named.
+
+    Rows that have a `slot` column are stored in its order, so that a filter on it skips the rest.
+    """
 
     keys: Sequence[str] = ()
 
@@ -107,20 +140,13 @@ class VersionedTable:
         self.by_date_of = by_date_of
         self._folder = Location(spark, self.path)
         self._newest = Version()
-        self._written: set[str] = set()
-        self._replaced_at: dict[str, float] = {}
 
     def exists(self) -> bool:
         return self.current().number > 0
 
     def current(self) -> Version:
-        """The newest version, found in doubling steps so that no long folder is listed."""
-        number, step = self._newest.number, 1
-        while step:
-            if self._folder.exists(f"{VERSIONS}/{number + step}.json"):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
+        """The newest version."""
+        number = self._folder.highest_number(VERSIONS) or 0
         if number > self._newest.number:
             self._newest = self._load(number)
         return self._newest
@@ -137,6 +163,11 @@ class VersionedTable:
             return rows
         return rows.where(_date_name(self._date(rows, state.by_date_of)).isin(*dates))
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The newest rows that meet a condition; in a keyed table, one on the keys."""
+        state = self._existing()
+        return self._rows(state.columns, state.folders, condition)
+
     def create_if_missing(self, like: DataFrame) -> None:
         """Start an empty table with the columns of a DataFrame, which is not computed."""
         if not self.exists():
@@ -150,15 +181,20 @@ class VersionedTable:
             rows = rows if allow_schema_change else self._conformed(rows)
             self._publish(rows, self._write(rows), replaced=None, batch=batch)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, add_columns: bool = False
+    ) -> DataFrame:
         """Add rows, and return them as read from their new files, which saves computing them again.
 
-        Unless this object was given `by_date_of`, they are written as they come, without a shuffle,
-        and the next compaction sorts them into their dates.
+        Columns that they lack are null. Columns that the table lacks are refused, unless they are
+        to be added. Unless this object was given `by_date_of`, the rows are written as they come,
+        without a shuffle, and the next compaction sorts them into their dates.
         """
         if self.has_applied(batch):
             return rows
-        rows = self._conformed(rows)
+        stored = self.current().columns
+        lacking = {n: F.lit(None).cast(kind) for n, kind in stored.items() if n not in rows.columns}
+        rows = self._conformed(rows.withColumns(lacking), add_columns)
         added = self._write(rows, dated=bool(self.by_date_of))
         self._publish(rows, added, replaced=[], batch=batch)
         return self._scan(dict(rows.dtypes), added)
@@ -175,47 +211,92 @@ class VersionedTable:
         appends in the meantime stay in the table.
         """
         if not self.has_applied(batch):
-            state = self._existing()
-            replaced = state.folders_of(dates)
-            rows = self._conformed(change(self._rows(state.columns, replaced)))
-            self._publish(rows, self._write(rows), replaced, batch)
+            with self._announced_rewrite() as state:
+                replaced = state.folders_of(dates)
+                rows = self._conformed(change(self._rows(state.columns, replaced)))
+                self._publish(rows, self._write(rows), replaced, batch)
 
-    def compact(self, max_folders: int = 32, verify: Verifier | None = None) -> None:
-        """Merge the small folders of each date that has too many; large ones are left alone."""
-        state = self._existing()
-        is_dated = bool(self.by_date_of or state.by_date_of)
-        replaced = []
-        for date, folders in state.folders_by_date().items():
-            if is_dated and not date:
-                replaced += folders
-            elif len(folders) > max_folders:
-                replaced += self._worth_merging(folders)
-        if replaced:
-            before, added = self._rows(state.columns, replaced), self._merge(state, replaced)
-            if verify:
-                verify(before, self._rows(state.columns, added))
-            self._publish(before, added, replaced)
+    def compact(self, max_folders: int = MAX_FOLDERS, verify: Verifier | None = None) -> None:
+        """Merge small folders where there are too many; large ones are left alone.
+
+        With `by_date_of`, that holds for each date, and appended rows are sorted into their dates.
+        """
+        with self._announced_rewrite() as state:
+            self._compact(state, max_folders, verify)
         self.discard_replaced()
 
-    def discard_replaced(self, older_than: timedelta = RETENTION) -> None:
-        """Delete folders that this object wrote and later replaced. It deletes no others."""
-        for folder, replaced_at in list(self._replaced_at.items()):
-            if time.monotonic() - replaced_at >= older_than.total_seconds():
-                self._folder.remove(folder)
-                del self._replaced_at[folder]
+    def tidy(self) -> None:
+        """What a stream does after each batch, so that folders and versions stay bounded.
+
+        It gives way to any other job's rewrite, which would otherwise never get to finish.
+        """
+
+        def give_way(*rows: DataFrame) -> None:
+            if self._folder.exists(_REWRITES):
+                abandoned = self._folder.names(_REWRITES, older_than=LONGEST_WRITE)
+                if len(self._folder.names(_REWRITES)) > len(abandoned):
+                    raise ConcurrentWriteError(f"{self.path} is being rewritten")
+
+        if len((state := self.current()).folders_of(())) > MAX_FOLDERS:
+            with suppress(ConcurrentWriteError):
+                give_way()
+                self._compact(state, MAX_FOLDERS, give_way)
+        self.discard_replaced()
 
-    def unused_paths(self, older_than: timedelta = LONGEST_WRITE) -> list[str]:
-        """Folders of earlier versions and failed writes, for the storage's own clean-up to remove.
+    def discard_replaced(self, older_than: timedelta | None = None, keep_versions: int = 1) -> None:
+        """Delete what this run wrote and the last versions no longer need. It deletes nothing else.
 
-        Younger ones are left out, because a job may still be writing them.
+        By default, files stay for `spark.kerbside.retentionSeconds` after they were replaced.
         """
-        writes = [name for name in self._folder.names(older_than=older_than) if name[0] != "_"]
-        used = set(self._existing().folders)
+        if older_than is None:
+            setting = self.spark.conf.get(RETENTION_SECONDS, str(_DEFAULT_RETENTION_SECONDS))
+            older_than = timedelta(seconds=float(setting))
+        oldest_kept = self.current().number - max(keep_versions, 1) + 1
+        for name, file in list(_own_files[self.path].items()):
+            aged = time.monotonic() - file.replaced_at >= older_than.total_seconds()
+            if file.replaced_in and file.replaced_in <= oldest_kept and aged:
+                self._folder.remove(name)
+                _own_files[self.path].pop(name, None)
+
+    def unused_paths(self, older_than: timedelta = LONGEST_WRITE, keep_versions: int = 1) -> list[str]:
+        """Folders that the last versions do not need, for the storage's own clean-up to remove.
+
+        One that no version ever listed is left out until it is that old: a job may be writing it.
+        """
+        oldest_kept = self._existing().number - max(keep_versions, 1) + 1
+        files = (name.partition(".") for name in self._folder.names(VERSIONS))
+        versions = [self._load(int(number)) for number, _, ending in files if ending == "json"]
+        used = {name for kept in versions if kept.number >= oldest_kept for name in kept.folders}
+        finished = {name.partition("/")[0] for version in versions for name in version.folders}
+        finished.update(self._folder.names(older_than=older_than))
         partly_used = {folder.partition("/")[0] for folder in used if _date_of(folder)}
         folders = []
-        for name in writes:
+        for name in sorted(finished.intersection(self._folder.names())):
             folders += self._date_folders(name) if name in partly_used else [name]
-        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+        return [f"{self.path}/{name}" for name in folders if name not in used and name[0] != "_"]
+
+    @contextmanager
+    def _announced_rewrite(self) -> Iterator[Version]:
+        self._existing()
+        notice = f"{_REWRITES}/{uuid.uuid4().hex}"
+        self._folder.create_text(notice, "")
+        try:
+            yield self.current()
+        finally:
+            self._folder.remove(notice)
+
+    def _compact(self, state: Version, max_folders: int, verify: Verifier | None) -> None:
+        replaced = []
+        for day, folders in state.folders_by_date().items():
+            if self.by_date_of and not day:
+                replaced += folders
+            elif len(folders) > max_folders and (self.by_date_of or not day):
+                replaced += self._worth_merging(folders)
+        if replaced:
+            before, added = self._rows(state.columns, replaced), self._merge(state, replaced)
+            if verify:
+                verify(before, self._rows(state.columns, added))
+            self._publish(before, added, replaced)
 
     def _existing(self) -> Version:
         state = self.current()
@@ -224,13 +305,15 @@ class VersionedTable:
         return state
 
     def _load(self, number: int) -> Version:
-        name = f"{VERSIONS}/{number}.json"
+        name = Version(number).file
         if not self._folder.exists(name):
             raise FileNotFoundError(f"{self.path} has no version {number}")
         return Version(**json.loads(self._folder.read_text(name)))
 
-    def _rows(self, columns: dict[str, str], folders: Sequence[str]) -> DataFrame:
-        return self._scan(columns, folders)
+    def _rows(
+        self, columns: dict[str, str], folders: Sequence[str], condition: Column | str = "true"
+    ) -> DataFrame:
+        return self._scan(columns, folders).where(condition)
 
     def _scan(self, columns: dict[str, str], folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -243,10 +326,10 @@ class VersionedTable:
     def _date(rows: DataFrame, name: str) -> Column:
         return F.col(name) if rows.schema[name].dataType == T.DateType() else utc_date(name)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+    def _conformed(self, rows: DataFrame, add_columns: bool = False) -> DataFrame:
         stored, offered = self.current().columns, dict(rows.dtypes)
-        if not stored:
-            return rows
+        if add_columns or not stored:
+            stored = stored | {name: kind for name, kind in offered.items() if name not in stored}
         differences = [
             f"{name} (stored: {stored.get(name, 'absent')}, offered: {offered.get(name, 'absent')})"
             for name in {**stored, **offered}
@@ -263,22 +346,25 @@ class VersionedTable:
         return folders[next(outweighed, len(folders)) :]
 
     def _merge(self, state: Version, folders: list[str]) -> list[str]:
-        return self._write(self._rows(state.columns, folders).hint("rebalance"))
+        rows = self._in_large_files(self._rows(state.columns, folders))
+        return self._write(rows, dated=bool(self.by_date_of))
+
+    @staticmethod
+    def _in_large_files(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(SLOT) if SLOT in rows.columns else rows.hint("rebalance")
 
     def _write(self, rows: DataFrame, kind: str = "rows", dated: bool = True) -> list[str]:
         name = f"{kind}-{uuid.uuid4().hex}"
         by_date_of = self.by_date_of or self.current().by_date_of
         if dated and by_date_of:
             # Rebalancing gives a small date one file and splits a large one over many tasks.
-            rows = rows.withColumn("utc_date", self._date(rows, by_date_of))
+            rows = rows.withColumn("utc_date", _filed_date(self._date(rows, by_date_of)))
             writer = rows.hint("rebalance", "utc_date").write.partitionBy("utc_date")
             writer.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{name}")
-            folders = self._date_folders(name)
-        else:
-            rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{name}")
-            folders = [name]
-        self._written.update(folders)
-        return folders
+            return self._date_folders(name)
+        rows = rows.sortWithinPartitions(SLOT) if SLOT in rows.columns else rows
+        rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{name}")
+        return [name]
 
     def _date_folders(self, name: str) -> list[str]:
         return [f"{name}/{part}" for part in self._folder.names(name) if "=" in part]
@@ -298,17 +384,19 @@ class VersionedTable:
                 raise ConcurrentWriteError(f"{self.path} was rewritten by another job")
             version = Version(
                 number=base.number + 1,
-                columns=dict(like.dtypes),
+                columns=({} if replaced is None else base.columns) | dict(like.dtypes),
                 folders=[*(name for name in base.folders if name not in dropped), *added],
                 batches=base.batches | ({batch.writer: batch.number} if batch else {}),
                 by_date_of=self.by_date_of or base.by_date_of,
                 keys=list(self.keys),
             )
-            name = f"{VERSIONS}/{version.number}.json"
-            if self._folder.create_text(name, json.dumps(asdict(version))):
+            if self._folder.create_text(version.file, json.dumps(asdict(version))):
                 break
             if self.current().number == base.number:
-                raise OSError(f"cannot create {self.path}/{name}")
+                raise OSError(f"cannot create {self.path}/{version.file}")
         self._newest = version
-        self._replaced_at.update(dict.fromkeys(dropped & self._written, time.monotonic()))
-        self._written -= dropped
+        own, needed = _own_files[self.path], {*version.folders, version.file}
+        own.update({name: _OwnFile(version.number) for name in (*added, version.file)})
+        for name, file in list(own.items()):
+            if name not in needed and file.added_in < version.number and not file.replaced_in:
+                file.replaced_at, file.replaced_in = time.monotonic(), version.number

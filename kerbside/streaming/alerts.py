@@ -10,8 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions.nulls import fails, present
 from kerbside.functions.rides import has_status
 from kerbside.functions.times import MINUTE, shifted
+from kerbside.operators.slots import SLOT, hash_slot, near_slots
 from kerbside.plans.bronze import decode
 from kerbside.sources.keyed import KeyedTable
+from kerbside.sources.scratch import cached
+from kerbside.sources.tables import open_keyed_table
 from kerbside.sources.versioned import Batch, VersionedTable
 from kerbside.streaming.runs import StreamRun
 
@@ -20,13 +23,24 @@ PATIENCE_SECONDS = 10 * MINUTE
 _ALERT = ("ride_id", "requested_at", "deadline")
 
 
-def watch_requests(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+def watch_requests(
+    messages: DataFrame, path: str, run: StreamRun, new_format: str = "versioned"
+) -> StreamingQuery:
     """Keep the table of alerts. A batch looks only at the rides it changes and at those pending."""
     spark = messages.sparkSession
-    alerts = KeyedTable(spark, path, ["ride_id"])
+    alerts = open_keyed_table(spark, path, ["ride_id"], new_format)
+    rides = KeyedTable(spark, f"{run.checkpoint}/rides", ["ride_id", SLOT])
     # Unanswered requests that are not due yet, and one row without a ride that holds the clock.
     pending = VersionedTable(spark, f"{run.checkpoint}/pending")
 
+    def take_in(reports: DataFrame, batch: Batch) -> None:
+        with cached(_first_request_and_answer(reports)) as arrived:
+            stored = rides.read_where(near_slots(arrived)).join(arrived, "ride_id", "left_semi")
+            # Merging takes least and greatest times, so a replayed batch gives the same rows.
+            with cached(_first_request_and_answer(stored.unionByName(arrived))) as changed:
+                rides.upsert(changed.where(present("ride_id")), batch)
+                advance(changed, batch)
+
     def advance(changed: DataFrame, batch: Batch) -> None:
         waiting = pending.read()
         heard = waiting.select("heard_at").union(changed.select("heard_at"))
@@ -45,24 +59,26 @@ def watch_requests(messages: DataFrame, path: str, run: StreamRun) -> StreamingQ
         clock_row = spark.range(0, 1, 1, 1).select(clock.alias("heard_at"))
         still_waiting = unanswered.where(~due).unionByName(clock_row, allowMissingColumns=True)
         pending.overwrite(still_waiting, batch)
-        pending.discard_replaced()
+        pending.tidy()
 
-    events = decode(messages, ["message_ts"], fields=["ride_id", "status", "created_at"])
-    rides = _first_request_and_answer(events)
-    pending.create_if_missing(rides)
-    return run.each_update(rides, advance, large_state=True)
+    at = F.col("created_at_ts")
+    events = decode(messages, ["message_ts"], fields=["ride_id", "status", "created_at"]).select(
+        "ride_id",
+        F.when(has_status("requested"), at).alias("requested_at"),
+        F.when(has_status("accepted", "completed", "cancelled"), at).alias("answered_at"),
+        F.col("message_ts").alias("heard_at"),
+    )
+    for table in (rides, pending):
+        table.create_if_missing(_first_request_and_answer(events))
+    return run.each_batch(events, take_in)
 
 
-def _first_request_and_answer(events: DataFrame) -> DataFrame:
+def _first_request_and_answer(reports: DataFrame) -> DataFrame:
     """Messages without a ride form a group of their own, since they too move the clock."""
-    at = F.col("created_at_ts")
-    is_answer = has_status("accepted", "completed", "cancelled")
-    return (
-        events.groupBy("ride_id")
-        .agg(
-            F.min(F.when(has_status("requested"), at)).alias("requested_at"),
-            F.min(F.when(is_answer, at)).alias("answered_at"),
-            F.max("message_ts").alias("heard_at"),
-        )
-        .withColumn("deadline", shifted("requested_at", PATIENCE_SECONDS))
+    return reports.groupBy("ride_id").agg(
+        F.min("requested_at").alias("requested_at"),
+        F.min("answered_at").alias("answered_at"),
+        F.max("heard_at").alias("heard_at"),
+        shifted(F.min("requested_at"), PATIENCE_SECONDS).alias("deadline"),
+        hash_slot("ride_id"),
     )

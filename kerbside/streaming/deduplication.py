@@ -2,41 +2,47 @@
 
 A watermark would forget old events, and stream state without one would grow for ever and send all
 copies of an event to one task. A table of fingerprints is the memory instead, 16 bytes an event.
-Copies share their event time, so it is stored by date and a batch opens only its own dates.
+Copies share their event time, so it is stored in time order and a batch reads only its own minutes.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.fingerprints import FINGERPRINT, fingerprint
 from kerbside.functions.nulls import present
-from kerbside.functions.times import utc_date
+from kerbside.functions.times import MINUTE, time_slot
+from kerbside.operators.slots import SLOT, near_slots
 from kerbside.plans.bronze import decode
 from kerbside.schemas import TRIP_EVENT
 from kerbside.sources.scratch import cached
-from kerbside.sources.versioned import Batch, VersionedTable, distinct_dates
+from kerbside.sources.tables import open_snapshot_table
+from kerbside.sources.versioned import Batch, VersionedTable
 from kerbside.streaming.runs import StreamRun
 
 
-def ingest_once(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+def ingest_once(
+    messages: DataFrame, path: str, run: StreamRun, new_format: str = "versioned"
+) -> StreamingQuery:
     """Append each event to bronze once. Events without a ride id cannot be told apart and stay."""
-    bronze = VersionedTable(messages.sparkSession, path)
-    seen = VersionedTable(messages.sparkSession, f"{path}/_seen", by_date_of="date")
-    identified = present("ride_id")
-    date, marks = utc_date("created_at_ts").alias("date"), fingerprint(TRIP_EVENT.names)
+    bronze = open_snapshot_table(messages.sparkSession, path, new_format)
+    seen = VersionedTable(messages.sparkSession, f"{path}/_seen")
+    identified, marks = present("ride_id"), fingerprint(TRIP_EVENT.names)
+    minute = F.coalesce(time_slot("created_at_ts", MINUTE), F.lit(-1)).alias(SLOT)
 
     def append_new(events: DataFrame, batch: Batch) -> None:
         with cached(events):
-            earlier = seen.read(dates=distinct_dates(events, date))
+            earlier = seen.read_where(near_slots(events.where(identified).select(minute)))
             new = _unseen(events.where(identified).select("*", *marks), earlier)
             # Bronze goes first: until `seen` moves on, a replayed batch finds the same new events.
             added = bronze.append(new.unionByName(events.where(~identified)), batch)
-            seen.append(added.where(identified).select(date, *marks), batch)
-        seen.compact()
+            seen.append(added.where(identified).select(minute, *marks), batch)
+        bronze.tidy()
+        seen.tidy()
 
     decoded = decode(messages)
     bronze.create_if_missing(decoded)
-    seen.create_if_missing(decoded.select(date, *marks))
+    seen.create_if_missing(decoded.select(minute, *marks))
     return run.each_batch(decoded, append_new)
 
 

@@ -1,20 +1,22 @@
 """Streams that fill bronze and silver."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.nulls import present
 from kerbside.plans.bronze import decode, decode_with_faults
+from kerbside.plans.incremental import add_events
+from kerbside.plans.lake import Lake
 from kerbside.plans.silver import clean
-from kerbside.schemas import BRONZE
+from kerbside.schemas import BRONZE, POSITION
 from kerbside.sources.scratch import cached
 from kerbside.sources.tables import SnapshotTable, Table
 from kerbside.sources.topics import Topic, committed_offsets, is_unread
 from kerbside.sources.versioned import Batch
 from kerbside.streaming.runs import StreamRun
 
-POSITION = ("partition_id", "message_offset")
-
 
 def ingest(messages: DataFrame, bronze: Table, run: StreamRun, zone: str = "UTC") -> StreamingQuery:
     """Append one bronze row per message. A bad message gives nulls and never stops the stream."""
@@ -31,6 +33,8 @@ def ingest_with_quarantine(
         with cached(judged):
             bronze.append(judged.where(~faulty).select(*BRONZE.names), batch)
             quarantine.append(judged.where(faulty).drop(*BRONZE.names), batch)
+        bronze.tidy()
+        quarantine.tidy()
 
     return run.each_batch(decode_with_faults(messages, [*POSITION, "message_ts"]), route)
 
@@ -40,12 +44,22 @@ def ingest_from_commits(
 ) -> StreamingQuery:
     """Carry on after a lost checkpoint, from the offsets in a reader's commit log.
 
-    The rows keep their partition and offset, so the seam can be checked afterwards.
+    The rows keep their partition and offset, so the seam can be checked afterwards. In an existing
+    table, the earlier rows have nulls there.
     """
+    return run.append(unread_events(topic, commits), bronze, add_columns=True)
+
+
+def unread_events(topic: Topic, commits: DataFrame) -> DataFrame:
+    """A stream of the bronze rows beyond the committed offsets, with their positions."""
     committed = committed_offsets(commits)
     messages = topic.read_stream(commits.sparkSession, committed)
-    unread = messages.join(committed, "partition_id", "left").where(is_unread())
-    return run.append(decode(unread, POSITION), bronze)
+    return decode(messages.join(committed, "partition_id", "left").where(is_unread()), POSITION)
+
+
+def keep_lake_current(events: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
+    """Carry a stream of bronze rows through all layers of a lake, without reading its history."""
+    return run.each_batch(events, partial(add_events, lake))
 
 
 def keep_silver_current(bronze: DataFrame, silver: Table, run: StreamRun) -> StreamingQuery:

@@ -1,31 +1,36 @@
 """Matching each request with its acceptances, whichever arrives first and however late.
 
 A stream-to-stream join would have to drop late events or keep every event in state for ever.
-Here the events wait in a table stored by date, and a batch opens only the dates it can match.
+Here the events wait in a table stored in time order, and a batch reads only the times it can match.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.nulls import present
 from kerbside.functions.rides import has_status
-from kerbside.functions.times import MINUTE, seconds_between, shifted, time_slot, utc_date
+from kerbside.functions.times import MINUTE, seconds_between, time_slot
+from kerbside.operators.skew import hot_key_rows
+from kerbside.operators.slots import SLOT, near_slots
 from kerbside.plans.bronze import decode
 from kerbside.sources.scratch import cached
-from kerbside.sources.versioned import Batch, VersionedTable, distinct_dates
+from kerbside.sources.tables import open_snapshot_table
+from kerbside.sources.versioned import Batch, VersionedTable
 from kerbside.streaming.runs import StreamRun
 
 MAX_WAIT_SECONDS = 10 * MINUTE
 
 
-def match_requests(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+def match_requests(
+    messages: DataFrame, path: str, run: StreamRun, new_format: str = "versioned"
+) -> StreamingQuery:
     """Append each match once, as soon as its second half arrives.
 
     An acceptance matches a request of the same ride made up to `MAX_WAIT_SECONDS` before it.
     """
-    matches = VersionedTable(messages.sparkSession, path)
-    seen = VersionedTable(messages.sparkSession, f"{run.checkpoint}/events", by_date_of="at")
+    matches = open_snapshot_table(messages.sparkSession, path, new_format)
+    seen = VersionedTable(messages.sparkSession, f"{run.checkpoint}/events")
 
     def advance(arrived: DataFrame, batch: Batch) -> None:
         if seen.has_applied(batch):
@@ -34,8 +39,8 @@ def match_requests(messages: DataFrame, path: str, run: StreamRun) -> StreamingQ
             # Matches go first: until `seen` moves on, a replayed batch finds the same ones.
             matches.append(_new_matches(events), batch)
             seen.append(events.where("is_new").drop("is_new"), batch)
-        matches.compact()
-        seen.compact()
+        matches.tidy()
+        seen.tidy()
 
     events = (
         decode(messages, fields=["ride_id", "driver_id", "status", "created_at"])
@@ -46,6 +51,7 @@ def match_requests(messages: DataFrame, path: str, run: StreamRun) -> StreamingQ
             "status",
             F.col("created_at_ts").alias("at"),
             F.when(has_status("accepted"), F.col("driver_id")).alias("driver_id"),
+            time_slot("created_at_ts", MAX_WAIT_SECONDS).alias(SLOT),
         )
     )
     seen.create_if_missing(events)
@@ -54,9 +60,8 @@ def match_requests(messages: DataFrame, path: str, run: StreamRun) -> StreamingQ
 
 def _with_earlier(arrived: DataFrame, seen: VersionedTable) -> DataFrame:
     """The batch's distinct events and the stored ones of the same rides, marked by `is_new`."""
-    reach = F.array(*(shifted("at", side * MAX_WAIT_SECONDS) for side in (-1, 1)))
-    dates = distinct_dates(arrived.select(F.explode(reach).alias("at")), utc_date("at"))
-    earlier = seen.read(dates=dates).join(arrived.select("ride_id").distinct(), "ride_id", "semi")
+    nearby = seen.read_where(near_slots(arrived, reach=1))
+    earlier = nearby.join(arrived.select("ride_id").distinct(), "ride_id", "semi")
     return (
         arrived.withColumn("is_new", F.lit(True))
         .unionByName(earlier.withColumn("is_new", F.lit(False)))
@@ -67,23 +72,46 @@ def _with_earlier(arrived: DataFrame, seen: VersionedTable) -> DataFrame:
 
 def _new_matches(events: DataFrame) -> DataFrame:
     """Joining on a time slot too keeps a ride id with many events from pairing them all."""
-    slot = time_slot("at", MAX_WAIT_SECONDS)
+    slot = F.col(SLOT)
     requests = events.where(has_status("requested")).select(
         "ride_id",
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        F.explode(F.array(slot, slot + 1)).alias(SLOT),
         F.col("at").alias("requested_at"),
         F.col("is_new").alias("new_request"),
     )
     acceptances = events.where(has_status("accepted")).select(
         "ride_id",
-        slot.alias("slot"),
+        slot,
         F.col("at").alias("accepted_at"),
         "driver_id",
         F.col("is_new").alias("new_acceptance"),
     )
     wait = seconds_between("requested_at", "accepted_at")
     return (
-        requests.join(acceptances, ["ride_id", "slot"])
+        _paired(requests, acceptances, _crowded_rides(events))
         .where(wait.between(0, MAX_WAIT_SECONDS) & (F.col("new_request") | F.col("new_acceptance")))
         .select("ride_id", "requested_at", "accepted_at", "driver_id", wait.alias("wait_seconds"))
     )
+
+
+def _crowded_rides(events: DataFrame) -> DataFrame:
+    """The rides with too many pairs for one task, and the number of `parts` each calls for."""
+    pairs = F.count_if(has_status("requested")).cast("double") * F.count_if(has_status("accepted"))
+    parts = F.ceil(pairs / hot_key_rows(events.sparkSession))
+    return events.groupBy("ride_id").agg(parts.alias("parts")).where(F.col("parts") > 1)
+
+
+def _paired(requests: DataFrame, acceptances: DataFrame, crowded: DataFrame) -> DataFrame:
+    """A crowded ride's requests are dealt out over tasks, each with a copy of its acceptances."""
+    if crowded.isEmpty():
+        return requests.join(acceptances, ["ride_id", SLOT])
+    # A fixed number of tasks: Spark would merge them by their small input, not their large output.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts, keys = F.least(F.coalesce("parts", F.lit(1)), F.lit(tasks)), ["ride_id", SLOT, "part"]
+
+    def dealt(rows: DataFrame, part: Column) -> DataFrame:
+        parted = rows.join(crowded, "ride_id", "left").withColumn("part", part)
+        return parted.drop("parts").repartition(tasks, *keys)
+
+    copies = dealt(acceptances, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt(requests, F.pmod(F.xxhash64("requested_at"), parts)).join(copies, keys)

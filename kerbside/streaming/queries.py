@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.plans import gold
+from kerbside.plans import gold, repairs
+from kerbside.schemas import POSITION
 from kerbside.sources.inputs import Inputs, input_table, input_topic, read_input, stream_input
 from kerbside.sources.scratch import new_folder
-from kerbside.sources.tables import ParquetTable, open_table, working_table
+from kerbside.sources.tables import ParquetTable, SnapshotTable, open_table, working_table
 from kerbside.streaming import (
     alerts,
     deduplication,
@@ -34,7 +35,7 @@ def _sink(spark: SparkSession, name: str) -> ParquetTable:
 def src_message_stream(spark: SparkSession, data: Inputs) -> DataFrame:
     """The topic, partition and offset of every message that the source delivers."""
     delivered = _sink(spark, "positions")
-    positions = _messages(spark, data).select("topic", *ingest.POSITION)
+    positions = _messages(spark, data).select("topic", *POSITION)
     _run(spark).append(positions, delivered).awaitTermination()
     return delivered.read()
 
@@ -74,22 +75,37 @@ def sink_stream_resume(spark: SparkSession, data: Inputs) -> DataFrame:
     return bronze.read().groupBy("ride_id").agg(F.count("*").alias("copies"))
 
 
-def ingest_quarantine(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Ingest with validation, and list the quarantined messages with their reasons."""
+def _bronze_and_quarantine(spark: SparkSession, data: Inputs) -> tuple[SnapshotTable, SnapshotTable]:
     bronze, quarantine = working_table(spark, "bronze"), working_table(spark, "quarantine")
     messages = _messages(spark, data)
     ingest.ingest_with_quarantine(messages, bronze, quarantine, _run(spark)).awaitTermination()
+    return bronze, quarantine
+
+
+def ingest_quarantine(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Ingest with validation, and list the quarantined messages with their reasons."""
+    _, quarantine = _bronze_and_quarantine(spark, data)
     size = F.length("message_value").cast("long").alias("value_bytes")
-    return quarantine.read().select(*ingest.POSITION, "reason", size)
+    return quarantine.read().select(*POSITION, "reason", size)
+
+
+def quarantine_replay(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Repair the quarantined messages whose meaning is clear, and move them into bronze."""
+    bronze, quarantine = _bronze_and_quarantine(spark, data)
+    quarantined = quarantine.read().select(*POSITION, "reason")
+    repairs.replay(quarantine, bronze)
+    shown = ("ride_id", "distance_km", "price", "start_time_ts", "end_time_ts", "created_at_ts")
+    replayed = bronze.read().select(*POSITION, F.lit(True).alias("replayed"), *shown)
+    return quarantined.join(replayed, list(POSITION), "left").fillna(False, "replayed")
 
 
 def bronze_recover_from_offsets(spark: SparkSession, data: Inputs) -> DataFrame:
     """Ingest the messages beyond the offsets that the stopped reader had committed."""
-    bronze, commits = _sink(spark, "bronze"), read_input(spark, data, "offset_commits")
+    bronze, commits = working_table(spark, "bronze"), read_input(spark, data, "offset_commits")
     topic = input_topic(data)
     ingest.ingest_from_commits(topic, commits, bronze, _run(spark)).awaitTermination()
     shown = ("ride_id", "driver_id", "status", "price", "created_at_ts")
-    return bronze.read().select(*ingest.POSITION, *shown)
+    return bronze.read().select(*POSITION, *shown)
 
 
 def stream_silver_rides(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -141,14 +157,14 @@ def stream_ride_state(spark: SparkSession, data: Inputs) -> DataFrame:
     """The current status of every ride in the messages."""
     path = new_folder(spark, "ride_state")
     ride_state.track_rides(_messages(spark, data), path, _run(spark)).awaitTermination()
-    return open_table(spark, path).read()
+    return open_table(spark, path).read().drop("slot")
 
 
 def stream_passenger_sessions(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each passenger's messages in sessions that half an hour of silence separates."""
     path = new_folder(spark, "passenger_sessions")
     sessions.track_sessions(_messages(spark, data), path, _run(spark)).awaitTermination()
-    return open_table(spark, path).read().drop("completed_messages", "filed_under")
+    return open_table(spark, path).read().drop("completed_messages", "first_slot", "slot")
 
 
 def stream_request_accept_match(spark: SparkSession, data: Inputs) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The live status of every ride, although its events arrive late and out of order."""
+"""The live status of every ride, although its events arrive late and out of order.
+
+The table is its own memory: a batch is merged with the stored rows of its rides. So the stream
+keeps no state, and still no event is ever too late.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,27 +10,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.nulls import present
 from kerbside.functions.rides import STATUSES, has_status
+from kerbside.operators.slots import SLOT, hash_slot, near_slots
 from kerbside.plans.bronze import decode
-from kerbside.sources.keyed import KeyedTable
+from kerbside.sources.scratch import cached
+from kerbside.sources.tables import open_keyed_table
+from kerbside.sources.versioned import Batch
 from kerbside.streaming.runs import StreamRun
 
 
-def ride_states(events: DataFrame) -> DataFrame:
-    """Per ride: the status of its newest event, the span of its events and their number.
+def track_rides(
+    messages: DataFrame, path: str, run: StreamRun, new_format: str = "versioned"
+) -> StreamingQuery:
+    """Per ride, keep the status of its newest event, the span of its events and their number."""
+    table = open_keyed_table(messages.sparkSession, path, ["ride_id", SLOT], new_format)
+
+    def merge(arrived: DataFrame, batch: Batch) -> None:
+        if not table.exists():
+            table.upsert(_merged(arrived), batch)
+            return
+        with cached(_merged(arrived)) as changed:
+            stored = table.read_where(near_slots(changed)).join(changed, "ride_id", "left_semi")
+            table.upsert(_merged(stored.unionByName(changed)), batch)
 
-    The state is the latest time of each status. It has a fixed width, is combined before the
-    shuffle, and comes out the same in whatever order the events arrive.
-    """
     at = F.col("created_at_ts")
-    per_ride = (
-        events.where(present("ride_id", "created_at_ts"))
-        .where(has_status(*STATUSES))
-        .groupBy("ride_id")
-        .agg(
-            F.min(at).alias("first_event_ts"),
-            F.count("*").alias("messages"),
-            *(F.max(F.when(has_status(name), at)).alias(name) for name in STATUSES),
-        )
+    states = (
+        decode(messages, fields=["ride_id", "status", "created_at"])
+        .where(present("ride_id", "created_at_ts") & has_status(*STATUSES))
+        .withColumns({"first_event_ts": at, "last_event_ts": at, "messages": F.lit(1)})
+    )
+    return run.each_batch(states.drop("created_at", "created_at_ts"), merge)
+
+
+def _merged(states: DataFrame) -> DataFrame:
+    """One state per ride. The latest time of each status has a fixed width, so no sort is needed."""
+    per_ride = states.groupBy("ride_id").agg(
+        F.min("first_event_ts").alias("first_event_ts"),
+        F.sum("messages").alias("messages"),
+        *(F.max(F.when(has_status(name), F.col("last_event_ts"))).alias(name) for name in STATUSES),
     )
     last = F.greatest(*STATUSES)
     status = F.coalesce(*(F.when(F.col(name) == last, name) for name in reversed(STATUSES)))
@@ -37,11 +57,5 @@ def ride_states(events: DataFrame) -> DataFrame:
         last.alias("last_event_ts"),
         "messages",
         status.isin("requested", "accepted").alias("is_open"),
+        hash_slot("ride_id"),
     )
-
-
-def track_rides(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Upsert the rides that each batch changes. No ride is forgotten, so none is ever too late."""
-    table = KeyedTable(messages.sparkSession, path, ["ride_id"])
-    events = decode(messages, fields=["ride_id", "status", "created_at"])
-    return run.each_update(ride_states(events), table.upsert, large_state=True)

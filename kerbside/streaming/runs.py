@@ -13,20 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbside.session import session_settings
 from kerbside.sources.scratch import cached
-from kerbside.sources.tables import Table
-from kerbside.sources.versioned import Batch, VersionedTable
+from kerbside.sources.tables import ParquetTable, SnapshotTable, Table
+from kerbside.sources.versioned import Batch
 
 logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, Batch], object]
 
-# State that grows with the number of rides belongs on the executors' disks, not on their heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # Every state partition writes a file per batch, so state with few keys is not spread thin.
 _FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8"}
 # A handler's work is ordinary batch work, so its tasks and files can follow the batch's size.
@@ -44,12 +37,17 @@ class StreamRun:
     until_caught_up: bool = False
     interval: timedelta = timedelta(0)
 
-    def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
+    def append(self, rows: DataFrame, table: Table, add_columns: bool = False) -> StreamingQuery:
         """Append every row of the stream to the table exactly once."""
-        if isinstance(table, VersionedTable):
-            table.create_if_missing(rows)
-            return self.each_batch(rows, table.append)
-        return self._start(table.stream_writer(rows))
+        if isinstance(table, ParquetTable):
+            return self._start(table.stream_writer(rows, self.checkpoint))
+
+        def add(batch_rows: DataFrame, batch: Batch) -> None:
+            table.append(batch_rows, batch, add_columns)
+            table.tidy()
+
+        table.create_if_missing(rows)
+        return self.each_batch(rows, add)
 
     def each_batch(
         self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"
@@ -71,26 +69,17 @@ class StreamRun:
         query_id.set_result(str(query.id))
         return query
 
-    def each_update(
-        self, aggregate: DataFrame, handle: BatchHandler, large_state: bool = False
-    ) -> StreamingQuery:
-        """Hand over the rows of a streaming aggregation that each micro-batch changed.
+    def mirror(self, aggregate: DataFrame, table: SnapshotTable) -> StreamingQuery:
+        """After each micro-batch, replace the table by a streaming aggregation with few groups."""
 
-        Set `large_state` if the number of groups grows with the traffic.
-        """
+        def replace(totals: DataFrame, batch: Batch) -> None:
+            # State is saved only as the rows are read, and the table skips a replayed batch.
+            with cached(totals.hint("rebalance"), eager=True) as rows:
+                table.overwrite(rows, batch)
+            table.tidy()
 
-        def in_full(packed_rows: DataFrame, batch: Batch) -> None:
-            # State is saved only as the rows are read, and a handler may skip a replayed batch.
-            with cached(packed_rows.select("row.*").hint("rebalance"), eager=True) as changed:
-                handle(changed, batch)
-
-        # Rows that carry the state's partitioning miss the cache when a plan uses them twice, and
-        # the state is then updated again. Packed into a struct, they lose that partitioning.
-        packed = aggregate.select(F.struct("*").alias("row"))
-        spark = aggregate.sparkSession
-        on_disk = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-        with session_settings(spark, on_disk if large_state else _FEW_STATE_PARTITIONS):
-            return self.each_batch(packed, in_full, "update")
+        with session_settings(aggregate.sparkSession, _FEW_STATE_PARTITIONS):
+            return self.each_batch(aggregate, replace, "complete")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.until_caught_up:

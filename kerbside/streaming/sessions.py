@@ -4,18 +4,19 @@ Spark's session windows hold a session back until a watermark closes it, and dro
 later. Here open sessions are visible at once, and a late event may still join two sessions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.nulls import present
 from kerbside.functions.rides import has_status
-from kerbside.functions.times import DAY, MINUTE, seconds_between, shifted, time_slot, utc_date
+from kerbside.functions.times import MINUTE, time_slot
 from kerbside.operators.intervals import merge_intervals
+from kerbside.operators.slots import SLOT, near_slots
 from kerbside.plans.bronze import decode
-from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.scratch import cached
-from kerbside.sources.versioned import NO_DATE, Batch, distinct_dates
+from kerbside.sources.tables import open_keyed_table
+from kerbside.sources.versioned import Batch
 from kerbside.streaming.runs import StreamRun
 
 SILENCE_SECONDS = 30 * MINUTE
@@ -24,10 +25,12 @@ _COUNTS = ("messages", "requested_messages", "completed_messages")
 _STORED_NAMES = {"start": "session_start", "end": "session_end"}
 
 
-def track_sessions(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+def track_sessions(
+    messages: DataFrame, path: str, run: StreamRun, new_format: str = "versioned"
+) -> StreamingQuery:
     """Keep the table of sessions. A batch rewrites only its passengers' sessions near in time."""
-    keys = ["passenger_id", "session_start", "filed_under"]
-    table = KeyedTable(messages.sparkSession, path, keys, by_date_of="filed_under")
+    keys = ["passenger_id", "first_slot", SLOT]
+    table = open_keyed_table(messages.sparkSession, path, keys, new_format)
 
     def merge(events: DataFrame, batch: Batch) -> None:
         pieces = _pieces(events)
@@ -35,8 +38,8 @@ def track_sessions(messages: DataFrame, path: str, run: StreamRun) -> StreamingQ
             table.upsert(_sessions(pieces), batch)
             return
         with cached(pieces):
-            dates = distinct_dates(pieces.select(_dates_in_reach().alias("date")), F.col("date"))
-            nearby = table.read(dates=[*dates, NO_DATE]).join(pieces, "passenger_id", "left_semi")
+            in_reach = table.read_where(near_slots(pieces, reach=1, first_slot="first_slot"))
+            nearby = in_reach.join(pieces, "passenger_id", "left_semi")
             earlier = nearby.withColumnsRenamed({v: k for k, v in _STORED_NAMES.items()})
             merged = _sessions(pieces.unionByName(earlier.select(pieces.columns)))
             table.upsert(merged, batch, delete=nearby)
@@ -47,33 +50,23 @@ def track_sessions(messages: DataFrame, path: str, run: StreamRun) -> StreamingQ
 
 def _pieces(events: DataFrame) -> DataFrame:
     """Events in one half-hour slot share a session, so even a guest account has 48 pieces a day."""
-    return (
-        events.groupBy("passenger_id", time_slot("created_at_ts", SILENCE_SECONDS).alias("slot"))
-        .agg(
-            F.min("created_at_ts").alias("start"),
-            F.max("created_at_ts").alias("end"),
-            F.count("*").alias("messages"),
-            F.count_if(has_status("requested")).alias("requested_messages"),
-            F.count_if(has_status("completed")).alias("completed_messages"),
-        )
-        .drop("slot")
+    slot = time_slot("created_at_ts", SILENCE_SECONDS)
+    return events.groupBy("passenger_id", slot.alias(SLOT)).agg(
+        F.min("created_at_ts").alias("start"),
+        F.max("created_at_ts").alias("end"),
+        F.count("*").alias("messages"),
+        F.count_if(has_status("requested")).alias("requested_messages"),
+        F.count_if(has_status("completed")).alias("completed_messages"),
     )
 
 
 def _sessions(pieces: DataFrame) -> DataFrame:
-    """A session is filed under its first date; the few longer than a day are filed under none."""
+    """A session is filed under the first and the last half hour that it touches."""
     merged = merge_intervals(pieces, ["passenger_id"], SILENCE_SECONDS, _COUNTS)
     return merged.withColumns(
         {
             "has_completed": F.col("completed_messages") > 0,
-            "filed_under": F.when(seconds_between("start", "end") <= DAY, utc_date("start")),
+            "first_slot": time_slot("start", SILENCE_SECONDS),
+            SLOT: time_slot("end", SILENCE_SECONDS),
         }
     ).withColumnsRenamed(_STORED_NAMES)
-
-
-def _dates_in_reach() -> Column:
-    """The dates under which a session that touches a piece can be filed."""
-    first = utc_date(shifted("start", -SILENCE_SECONDS - DAY))
-    last = utc_date(shifted("end", SILENCE_SECONDS))
-    days = F.sequence(F.unix_date(first), F.unix_date(last))
-    return F.explode(F.transform(days, lambda day: F.date_from_unix_date(day)))

@@ -17,11 +17,10 @@ from kerbside.plans import gold
 from kerbside.plans.bronze import decode
 from kerbside.plans.incremental import add_to
 from kerbside.plans.silver import clean
-from kerbside.sources.keyed import KeyedTable
+from kerbside.schemas import POSITION
 from kerbside.sources.scratch import cached
-from kerbside.sources.tables import SnapshotTable, Table
+from kerbside.sources.tables import SnapshotTable, Table, open_snapshot_table
 from kerbside.sources.versioned import Batch
-from kerbside.streaming.ingest import POSITION
 from kerbside.streaming.runs import StreamRun
 
 DEMAND_WINDOW, DEMAND_SLIDE = "15 minutes", "5 minutes"
@@ -30,18 +29,20 @@ CLOCK_TOLERANCE_SECONDS = 10 * MINUTE
 _MEASURED = ("driver_id", "status", "price", "distance_km", "ride_duration_minutes")
 
 
-def hourly_revenue(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+def hourly_revenue(
+    messages: DataFrame, path: str, run: StreamRun, new_format: str = "versioned"
+) -> StreamingQuery:
     """Keep the hourly revenue table current. Spark's state holds one row per hour."""
-    table = KeyedTable(messages.sparkSession, path, ["event_hour"])
-    return run.each_update(gold.hourly_revenue().compute(clean(decode(messages))), table.upsert)
+    table = open_snapshot_table(messages.sparkSession, path, new_format)
+    return run.mirror(gold.hourly_revenue().compute(clean(decode(messages))), table)
 
 
 def driver_stats(
-    messages: DataFrame, history: DataFrame, path: str, run: StreamRun
+    messages: DataFrame, history: DataFrame, path: str, run: StreamRun, new_format: str = "versioned"
 ) -> StreamingQuery:
     """Keep the driver statistics current. The bronze `history` is read on the first start only."""
     summary = gold.driver_stats()
-    table = KeyedTable(messages.sparkSession, path, ["driver_id"])
+    table = open_snapshot_table(messages.sparkSession, path, new_format)
     table.overwrite(summary.mergeable(clean(history)), Batch("history"))
 
     def add(rows: DataFrame, batch: Batch) -> None:
@@ -58,11 +59,11 @@ def daily_status_by(column: str) -> Summary:
 
 
 def vehicle_status_daily(
-    messages: DataFrame, drivers: Table, path: str, run: StreamRun
+    messages: DataFrame, drivers: Table, path: str, run: StreamRun, new_format: str = "versioned"
 ) -> StreamingQuery:
     """Keep the daily status summary per vehicle class current, as the pool stands at each batch."""
     per_driver, per_class = daily_status_by("driver_id"), daily_status_by("vehicle_class")
-    table = KeyedTable(messages.sparkSession, path, list(per_class.keys))
+    table = open_snapshot_table(messages.sparkSession, path, new_format)
 
     def add(rows: DataFrame, batch: Batch) -> None:
         # Summing per driver first leaves a fleet account a few rows to join instead of millions.
@@ -82,7 +83,11 @@ def demand_per_window() -> Summary:
 
 
 def sliding_demand(
-    messages: DataFrame, path: str, set_aside: SnapshotTable, run: StreamRun
+    messages: DataFrame,
+    path: str,
+    set_aside: SnapshotTable,
+    run: StreamRun,
+    new_format: str = "versioned",
 ) -> StreamingQuery:
     """Count requests in sliding windows, and set aside those that are late or wrongly timed.
 
@@ -90,7 +95,7 @@ def sliding_demand(
     whatever happened to be read before, so the counts would depend on the batch boundaries.
     """
     summary = demand_per_window()
-    table = KeyedTable(messages.sparkSession, path, list(summary.keys))
+    table = open_snapshot_table(messages.sparkSession, path, new_format)
     on_time = F.abs(seconds_between("created_at_ts", "message_ts")) <= CLOCK_TOLERANCE_SECONDS
 
     def add(requests: DataFrame, batch: Batch) -> None:
@@ -100,6 +105,7 @@ def sliding_demand(
                 F.window("created_at_ts", DEMAND_WINDOW, DEMAND_SLIDE), "price"
             )
             add_to(table, summary, summary.mergeable(windowed), batch)
+        set_aside.tidy()
 
     events = decode(messages, [*POSITION, "message_ts"])
     return run.each_batch(events.where(has_status("requested")), add)

@@ -1,7 +1,7 @@
 """One Spark session for all tests, and the data folders they run on."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from kerbside.operators.skew import HOT_KEY_ROWS
 from kerbside.plans.erasure import BROADCAST_BYTES
 from kerbside.session import session_settings
+from kerbside.sources import versioned
 from tests import made_up
 
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -36,6 +37,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -82,3 +85,9 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def new_run() -> Callable[[], None]:
+    """Calling it makes the library forget which files it wrote, as the start of a process does."""
+    return versioned._own_files.clear

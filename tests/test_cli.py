@@ -8,6 +8,7 @@ import pytest
 
 from kerbside import cli
 from kerbside.catalog import QUERIES
+from kerbside.plans.lake import Lake
 from kerbside.sources.tables import open_table
 from tests.comparison import rows_of
 from tests.made_up import at, bronze_row, deliver, event, message, write_folder
@@ -16,7 +17,7 @@ from tests.made_up import at, bronze_row, deliver, event, message, write_folder
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch, capsys):
     """Run a command line, in which @ stands for the test's folder, and return what it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda name, delta: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, **connectors: spark)
     write_folder(
         tmp_path,
         bronze_rides=map(bronze_row, [event(), event(), event(end_time=None)]),
@@ -61,6 +62,43 @@ def test_looking_after_a_lake(run, rows_in):
     assert (rows_in("lake/bronze/rides"), rows_in("erased")) == (2, 1)
 
 
+def test_all_jobs_share_one_lake(run, spark, tmp_path):
+    def after(line: str) -> list[int]:
+        """The rides in silver and in the hourly, driver and daily tables."""
+        run(line)
+        return [rides for *_, rides in rows_of(Lake.at(spark, f"{tmp_path}/lake").sizes())]
+
+    bronze, silver = "--bronze @/lake/bronze/rides", "--silver @/lake/silver/rides_clean"
+    late, stream = "--events @/ride_backfill.parquet", "--topic @/more --until-caught-up --checkpoint"
+    deliver(tmp_path / "more", [message(event(90), 5)])
+    assert after("run --topic @/topic --root @/lake") == [1, 1, 1, 1]
+    assert after(f"add-hourly {bronze} {silver} --messages @/more --table @/lake/gold/hourly_revenue") == [2, 2, 1, 1]
+    assert after(f"backfill-daily {bronze} {late} --table @/lake/gold/ride_status_daily") == [2, 2, 1, 2]
+    run(f"recover {stream} @/c1 {bronze} --commits @/offset_commits.parquet")
+    run(f"load {late} {bronze}")
+    assert after("refresh --root @/lake") == [3] * 4
+    assert after("compact @/lake/bronze/rides") == [3] * 4
+    assert after(f"live-lake {stream} @/c2 --root @/lake") == [4] * 4
+    assert after("erase --root @/lake --passengers @/passenger_pool.parquet --report @/erased") == [3] * 4
+    assert after("archive --root @/lake --before 2025-03-04") == [0, 3, 3, 3]
+    assert "every day balances" in run("reconcile --root @/lake")
+    run("publish --root @/lake --to @/open --format parquet")
+    assert spark.read.parquet(f"{tmp_path}/open/gold/hourly_revenue").count() == 2
+
+
+def test_a_format_that_cannot_do_the_job_is_refused(run):
+    with pytest.raises(SystemExit, match="plain Parquet"):
+        run("live ride_state --topic @/topic --checkpoint @/c --table @/out --format parquet")
+
+
+def test_an_erasure_fails_while_files_of_earlier_runs_hold_rows(run, new_run):
+    run("load --events @/ride_backfill.parquet --bronze @/lake/bronze/rides")
+    run("refresh --root @/lake")
+    new_run()
+    said = run("erase --root @/lake --passengers @/passenger_pool.parquet --report @/out", exit_code=1)
+    assert said.count("/rows-") == 2
+
+
 def test_a_failed_refresh_says_so_in_its_exit_code(run):
     assert "rides_clean: NOT refreshed" in run("refresh --root @/none --retry-wait 0", exit_code=1)
 

@@ -68,3 +68,15 @@ def test_work_within_ordinary_keys_takes_one_shuffle(events, plan_of, report):
 @pytest.mark.parametrize("report", [current_rides.latest_per_ride, drivers.top_per_day])
 def test_rank_limits_are_applied_before_the_shuffle(events, plan_of, report):
     assert "Partial" in _operators(plan_of(report(events)), "WindowGroupLimit")[0]
+
+
+def test_silver_is_shuffled_only_to_spread_a_lone_row_group_over_idle_cores(
+    spark, large_sample_dir, tmp_path, plan_of
+):
+    def shuffles(folder: str) -> int:
+        rows = silver.clean(read_input(spark, folder, "bronze_rides", spread=True))
+        return len(_operators(plan_of(rows), "Exchange"))
+
+    read_input(spark, large_sample_dir, "bronze_rides").write.parquet(f"{tmp_path}/bronze_rides.parquet")
+    assert shuffles(str(tmp_path)) == 0
+    assert shuffles(large_sample_dir) == (spark.sparkContext.defaultParallelism > 1)

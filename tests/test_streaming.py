@@ -1,7 +1,8 @@
 """Streams give the batch answer however the messages are cut up and wherever a run breaks off."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import pytest
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.expected_sql import statements
+from kerbside.operators.slots import near_slots
 from kerbside.schemas import BRONZE
+from kerbside.session import session_settings
 from kerbside.sources.inputs import input_table
-from kerbside.sources.tables import ParquetTable, Table, open_table
+from kerbside.sources.tables import ParquetTable, Table, UnsuitableTableError, open_table
 from kerbside.sources.topics import FolderTopic
-from kerbside.sources.versioned import VersionedTable
+from kerbside.sources.versioned import MAX_FOLDERS, RETENTION_SECONDS, VersionedTable
 from kerbside.streaming import (
     alerts,
     deduplication,
@@ -38,10 +41,11 @@ class Site:
     spark: SparkSession
     folder: Path
     data_dir: str
+    reader_options: dict[str, str] = field(default_factory=dict)
 
     @property
     def topic(self) -> FolderTopic:
-        return FolderTopic(str(self.folder / "topic"))
+        return FolderTopic(str(self.folder / "topic"), options=self.reader_options)
 
     @property
     def messages(self) -> DataFrame:
@@ -201,13 +205,87 @@ def test_a_new_checkpoint_can_append_to_an_existing_table(site):
     assert site.table().read().count() == 2
 
 
-def test_a_small_batch_makes_one_file_however_the_state_is_partitioned(site):
-    rides = [_report("requested", 0, ride_id=f"r{number}") for number in range(50)]
-    assert len(site.after("stream_ride_state", *rides).inputFiles()) == 1
+def test_recovery_completes_the_table_that_the_ingest_began(spark, site):
+    messages = [message(event(ride_id=f"r{offset}"), offset) for offset in range(7)]
+    site.after("bronze_ingest", *messages[:3])
+    site.deliver(messages[3:])
+    commits = made_up.frame(spark, "offset_commits", [{"partition_id": 0, "last_offset": 2}])
+    for _ in range(2):
+        new_run = StreamRun(f"{site.folder}/other", until_caught_up=True)
+        ingest.ingest_from_commits(site.topic, commits, site.table(), new_run).awaitTermination()
+    expected = [(f"r{offset}", offset if offset > 2 else None) for offset in range(7)]
+    assert_same_rows(site.table().read().select("ride_id", "message_offset"), expected)
 
 
-def test_state_is_updated_once_however_often_a_handler_reads_the_batch(site):
+def test_plain_parquet_refuses_a_checkpoint_under_which_it_would_lose_rows(spark, site):
+    streamed, loaded = (ParquetTable(spark, f"{site.folder}/{name}", BRONZE) for name in "ab")
+    site.deliver([_report("requested", 0)])
+    ingest.ingest(site.messages, streamed, site.run).awaitTermination()
+    streamed.read().write.parquet(loaded.path)
+    new_run = StreamRun(f"{site.folder}/other", until_caught_up=True)
+    for table in (streamed, loaded):
+        with pytest.raises(UnsuitableTableError, match="checkpoint"):
+            ingest.ingest(site.messages, table, new_run)
+        with pytest.raises(UnsuitableTableError, match="checkpoint"):
+            ingest.ingest_from_commits(site.topic, site.given("offset_commits").read(), table, new_run)
+
+
+def test_folders_and_versions_stay_bounded_over_a_hundred_batches(spark, tmp_path, awkward_dir):
+    def run_for_long(job: str, rows_of_tables: dict[str, int]) -> None:
+        site = Site(spark, tmp_path / job, awkward_dir, {"maxFilesPerTrigger": "1"})
+        site.folder.mkdir()
+        for _ in range(100):
+            site.deliver([_report("requested", 0, sent=60), message(b"made-up junk")])
+        JOBS[job](site).awaitTermination()
+        for name, rows in rows_of_tables.items():
+            assert site.table(name).current().number > 100
+            assert site.table(name).read().count() == rows
+            assert len(list(site.folder.glob(f"{name}/rows-*"))) <= MAX_FOLDERS
+            assert len(list(site.folder.glob(f"{name}/_versions/*.json"))) == 1
+
+    jobs = {
+        "bronze_ingest": {"result": 200},
+        "ingest_quarantine": {"result": 100, "side": 100},
+        "stream_sliding_demand": {"side": 100},
+    }
+    with session_settings(spark, {RETENTION_SECONDS: "0"}), ThreadPoolExecutor() as pool:
+        list(pool.map(run_for_long, jobs, jobs.values()))
+
+
+@pytest.mark.parametrize(
+    "job", ["stream_deduplicate", "stream_passenger_sessions", "stream_request_accept_match"]
+)
+def test_stray_dates_make_no_more_files_than_one_date(site, job):
+    site.after(job, *(_report("requested", -1440 * day) for day in range(1_500)))
+    assert len(list(site.folder.rglob("part-*.parquet"))) <= 4
+
+
+def test_a_batch_reads_only_the_stored_rows_near_its_own_slots(spark, site):
+    site.table().append(spark.range(100_000).toDF("slot"))
+    batch = spark.range(50_000, 50_010).union(spark.range(7, 8)).toDF("slot")
+    nearby = site.table().read_where(near_slots(batch, reach=1))
+    assert nearby.count() == 15
+    assert "GreaterThanOrEqual(slot,6)" in nearby._jdf.queryExecution().executedPlan().toString()
+    scattered = spark.range(0, 100_000, 3).toDF("slot")
+    assert scattered.where(near_slots(scattered)).count() == scattered.count()
+
+
+def test_a_crowded_ride_is_matched_by_many_tasks(site, as_if_large):
+    events = [_report(status, second / 60) for status in ("requested", "accepted") for second in range(40)]
+    matches = site.after("stream_request_accept_match", *events)
+    per_task = [size for _, size in rows_of(matches.groupBy(F.input_file_name()).count())]
+    assert sum(per_task) == 40 * 41 // 2 and len(per_task) >= 4
+
+
+@pytest.mark.parametrize("job", ["stream_ride_state", "stream_hourly_revenue"])
+def test_a_small_batch_makes_one_file(site, job):
+    rides = [_report("requested", 60 * number, ride_id=f"r{number}") for number in range(50)]
+    assert len(site.after(job, *rides).inputFiles()) == 1
+
+
+@pytest.mark.parametrize("job", ["stream_ride_state", "stream_unanswered_requests"])
+def test_rides_leave_nothing_in_the_state_of_the_stream(site, job):
     site.deliver([_report("requested", 0, ride_id=f"r{number}") for number in range(5)])
-    query = JOBS["stream_unanswered_requests"](site)
+    query = JOBS[job](site)
     query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsUpdated == 5
+    assert query.lastProgress.stateOperators == []

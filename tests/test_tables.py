@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.plans import maintenance
 from kerbside.schemas import MESSAGE
-from kerbside.sources import scratch, topics
+from kerbside.sources import scratch, topics, versioned
 from kerbside.sources.inputs import read_input
 from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.tables import (
@@ -92,17 +92,42 @@ def test_a_rewrite_keeps_rows_appended_meanwhile_but_yields_to_another_rewrite(s
     assert _ids(table) == [7]
 
 
-def test_a_run_discards_only_its_own_replaced_files(spark, table):
-    VersionedTable(spark, table.path).overwrite(spark.range(1))
+def test_a_run_discards_only_its_own_replaced_files(spark, table, new_run):
+    table.overwrite(spark.range(1))
+    new_run()
     for size in (2, 3):
-        table.overwrite(spark.range(size))
+        VersionedTable(spark, table.path).overwrite(spark.range(size))
     table.discard_replaced()
-    assert len(table.unused_paths(older_than=timedelta(0))) == 2
+    assert (len(table.unused_paths()), len(table.unused_paths(keep_versions=2))) == (2, 1)
     table.discard_replaced(older_than=timedelta(0))
     assert len(table.unused_paths(older_than=timedelta(0))) == 1
     assert (_ids(table, version=1), _ids(table)) == ([0], [0, 1, 2])
 
 
+def test_an_append_may_lack_columns_but_adds_them_only_on_request(spark, table):
+    wider = spark.range(1, 2).withColumn("extra", F.lit(7))
+    table.append(spark.range(1))
+    with pytest.raises(SchemaChangeError):
+        table.append(wider)
+    table.append(wider, add_columns=True)
+    table.append(spark.range(2, 3))
+    assert_same_rows(table.read(), [(0, None), (1, 7), (2, None)])
+
+
+def test_a_stream_does_not_tidy_away_what_another_job_is_rewriting(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 1)
+
+    def change(rows):
+        table.append(spark.range(7, 8))
+        table.tidy()
+        return rows.where("id > 0")
+
+    for _ in range(2):
+        table.append(spark.range(2))
+    VersionedTable(spark, table.path).rewrite(change)
+    assert _ids(table) == [1, 1, 7]
+
+
 def test_compaction_merges_small_folders_and_leaves_large_ones(spark, table):
     table.append(spark.range(50_000))
     (large,) = table.current().folders
@@ -133,35 +158,45 @@ def test_bronze_is_compacted_by_date_and_later_runs_touch_only_what_is_new(spark
 def test_compaction_does_not_switch_over_to_other_rows(spark, table, monkeypatch):
     table.append(bronze_frame(spark, [event(0), event(5)]))
     write = table._write
-    monkeypatch.setattr(table, "_write", lambda rows: write(rows.withColumn("price", F.lit(1.0))))
+    repriced = {"price": F.lit(1.0)}
+    monkeypatch.setattr(table, "_write", lambda rows, dated: write(rows.withColumns(repriced)))
     with pytest.raises(maintenance.CompactionError):
         maintenance.compact_by_date(table)
     assert table.current().number == 1
     assert len(table.unused_paths(older_than=timedelta(0))) == 1
+    assert table.unused_paths() == []
 
 
-def test_only_replaced_dates_are_unused_and_young_folders_are_not_listed(spark, tmp_path):
+def test_only_replaced_dates_are_unused_and_they_are_listed_at_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), by_date_of="created_at_ts")
     table.overwrite(bronze_frame(spark, [event(0), event(1440)]))
     monday, _ = table.current().folders
     table.rewrite(lambda rows: rows, dates=["2025-03-03"])
     assert table.unused_paths(older_than=timedelta(0)) == [f"{table.path}/{monday}"]
-    assert table.unused_paths() == []
+    assert table.unused_paths() == [f"{table.path}/{monday}"]
+
+
+def test_dates_from_wrong_clocks_share_one_folder(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), by_date_of="created_at_ts")
+    strays = [event(created_at=f"{year}-01-01") for year in (*range(1900, 2000), 2900)]
+    table.overwrite(bronze_frame(spark, [event(), {}, *strays]))
+    assert (len(table.current().folders), table.read(dates=[NO_DATE]).count()) == (2, 102)
 
 
-@pytest.mark.parametrize("by_date_of", [None, "day"])
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, by_date_of):
+@pytest.mark.parametrize("settled_rows", [0, 20_000])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, settled_rows):
     draw = random.Random(3)
     days = [date(2025, 3, 3), None]
     keys = [(day, name) for day in days for name in ("a", "b", "c", None)]
-    table = KeyedTable(spark, str(tmp_path), ["day", "name"], by_date_of)
+    table = KeyedTable(spark, str(tmp_path), ["day", "name"])
 
     def as_frame(entries: dict):
         rows = [(*key, value) for key, value in entries.items()]
         return small_frame(spark, "day date, name string, value double", rows)
 
-    # One date starts out large, so that its changes are merged without being folded in.
-    expected = {(days[0], name): draw.random() for name in ["a", "b", *map(str, range(20_000))]}
+    # The changes to a large table are merged without being folded in.
+    names = ["a", "b", *map(str, range(settled_rows))]
+    expected = {(days[0], name): draw.random() for name in names}
     table.upsert(as_frame(expected))
     for step in range(1, 7):
         deleted = dict.fromkeys(draw.sample(keys, 3))
@@ -172,7 +207,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, by_date_of):
             table.compact(max_folders=2)
             stored = rows_of(open_table(spark, table.path).read())
             assert_same_rows(stored, [(*key, value) for key, value in expected.items()])
-    assert all(len(folders) <= 3 for folders in table.current().folders_by_date().values())
+    assert len(table.current().folders) <= 3
 
 
 def test_a_table_is_opened_in_the_format_it_has(spark, tmp_path, table):
