@@ -1,4 +1,4 @@
-"""Reading HTML as the sequence of its text leaves, each with a summary of the path that leads to it.
+"""Reading HTML as the sequence of its text leaves, each with a summary of its tag path.
 
 Real pages leave tags open and close ones they never opened. This reader follows browsers in the
 common cases, and takes time in proportion to the page whatever is wrong with it.
@@ -14,8 +14,8 @@ from typing import NamedTuple
 _UNRENDERED = "script style title textarea noscript template iframe svg"
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr q "
+    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _ENDS_UNCLOSED = {
     "li": ("li",),
@@ -69,6 +69,9 @@ FURNITURE = path_bits(
     *"aside button dialog footer form nav select".split(),
     *(role for role in ROLE_WORDS if role not in ("story", "masthead")),
 )
+# Around a page's <main> or title, these only mean a layout that is named after its side column,
+# or a whole page in one form.
+_WRAPPERS = path_bits("form", "sidebar")
 _HIDDEN = 1 << len(PATH_FEATURES)
 
 
@@ -92,7 +95,7 @@ def leaves_of(html: str) -> list[Leaf]:
     stack, opened = [("", 0, 0)], Counter()
     leaves: list[Leaf] = []
     block = last_depth = shallowest = breaks = 0
-    gap = ""
+    gap, landmarks = "", {"main", "h1"}
     for tag, attributes, text in zip(pieces[::4], pieces[1::4], pieces[2::4], strict=True):
         if tag is None:
             # Comments and scripts leave the text around them in one piece, just as <wbr> does.
@@ -110,8 +113,10 @@ def leaves_of(html: str) -> list[Leaf]:
         _, path, depth = stack[-1]
         shallowest = min(shallowest, depth)
         if tag[0] != "/" and name not in _VOID and not attributes.endswith("/"):
-            # Layout wrappers around <main> are often named after what lies beside it.
-            path = (path & ~FURNITURE if name == "main" else path) | _element_bits(name, attributes)
+            if name in landmarks and path & _WRAPPERS:
+                landmarks.remove(name)
+                stack[:] = [(outer, bits & ~_WRAPPERS, level) for outer, bits, level in stack]
+            path = stack[-1][1] | _element_bits(name, attributes)
             depth += name not in _INLINE
             stack.append((name, path, depth))
             opened[name] += 1

@@ -10,6 +10,7 @@ from kerbside.llm.arrays import bounds_of, owners, spans_of
 
 _ITEMS_PER_STEP = 1_024
 _LARGEST_GRADIENT = 1.0
+_WEIGHT_DECAY = 0.3
 
 
 class _Schedule(NamedTuple):
@@ -63,7 +64,12 @@ class BiLstm:
             return random.normal(0, (2 * width) ** -0.5, shape).astype(np.float32)
 
         remembering = np.tile(np.repeat(np.float32([0, 1, 0, 0]), width), (2, 1, 1))
-        return cls(weights(features, width), weights(2, 2 * width, 4 * width), remembering, weights(2, width, 1))
+        return cls(
+            weights(features, width),
+            weights(2, 2 * width, 4 * width),
+            remembering,
+            weights(2, width, 1),
+        )
 
     @property
     def parameters(self) -> tuple[np.ndarray, ...]:
@@ -73,7 +79,9 @@ class BiLstm:
         """One logit per row of features; `bounds` divides the rows into sequences."""
         return self._forward(features, bounds).logits
 
-    def gradients(self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def gradients(
+        self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray
+    ) -> list[np.ndarray]:
         """Of the mean log loss, by backpropagation through time, in the order of `parameters`."""
         run, width = self._forward(features, bounds), self.readout.shape[1]
         errors = ((_sigmoid(run.logits) - labels) / len(labels))[run.schedule.items][..., None]
@@ -94,7 +102,8 @@ class BiLstm:
             )
             of_gates[:, step] = np.concatenate(parts, axis=2)
             of_output[:, :active], of_cell[:, :active] = of_gates[:, step] @ recurrent, cell * keep
-        of_embedded = _by_item(of_gates @ self.gates[:, :width].mT, run.schedule) * (run.embedded > 0)
+        of_embedded = _by_item(of_gates @ self.gates[:, :width].mT, run.schedule)
+        of_embedded *= run.embedded > 0
         return [
             features.T @ of_embedded,
             run.inputs.mT @ of_gates,
@@ -124,9 +133,13 @@ class BiLstm:
 
 
 def fit(
-    examples: Sequence[tuple[np.ndarray, np.ndarray]], width: int, epochs: int, rate: float, seed: int
+    examples: Sequence[tuple[np.ndarray, np.ndarray]],
+    width: int,
+    epochs: int,
+    rate: float,
+    seed: int,
 ) -> BiLstm:
-    """Train on sequences of features and 0/1 labels with Adam, at a rate that falls to zero."""
+    """Train on sequences of features and 0/1 labels with AdamW, at a rate that falls to zero."""
     random = np.random.default_rng(seed)
     examples = sorted(examples, key=lambda example: len(example[1]) * random.uniform(0.5, 1.5))
     lengths = np.array([len(labels) for _, labels in examples])
@@ -140,11 +153,14 @@ def fit(
         gradients = model.gradients(features, bounds_of(lengths[batches[turn]]), labels)
         norm = sum(float(np.square(gradient).sum()) for gradient in gradients) ** 0.5
         unbiased = (1 - 0.99 ** (done + 1)) ** 0.5 / (1 - 0.9 ** (done + 1))
-        for weights, gradient, (mean, square) in zip(model.parameters, gradients, moments, strict=True):
+        for weights, gradient, (mean, square) in zip(
+            model.parameters, gradients, moments, strict=True
+        ):
             gradient = gradient / max(norm / _LARGEST_GRADIENT, 1)
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            weights -= rate * (1 - done / len(turns)) * unbiased * mean / (np.sqrt(square) + 1e-8)
+            step = unbiased * mean / (np.sqrt(square) + 1e-8) + _WEIGHT_DECAY * weights
+            weights -= rate * (1 - done / len(turns)) * step
     return model
 
 

@@ -30,14 +30,14 @@ _LEVELS = np.arange(1, 4)
 
 @dataclass(frozen=True)
 class Training:
-    """The labeller sees at most `sample_pages` pages of at most `page_bytes`, and `layouts` made ones."""
+    """The labeller sees up to `sample_pages` pages within `page_bytes`, and so many `layouts`."""
 
     sample_pages: int = 200
     page_bytes: int = 2**18
-    layouts: int = 1_200
+    layouts: int = 1_800
     width: int = 32
-    epochs: int = 8
-    rate: float = 0.015
+    epochs: int = 10
+    rate: float = 0.02
     seed: int = 0
 
 
@@ -48,7 +48,9 @@ def train(pages: DataFrame, training: Training = Training()) -> lstm.BiLstm:
     # Distinct draws first, so that a page with a million copies takes one place in the sample.
     draws = small.select(draw.alias("draw")).distinct().orderBy("draw").limit(training.sample_pages)
     chosen = small.where(draw.isin([row.draw for row in draws.collect()]))
-    sample = sorted(html for (html,) in chosen.select(F.make_valid_utf8("html")).distinct().collect())
+    sample = sorted(
+        html for (html,) in chosen.select(F.make_valid_utf8("html")).distinct().collect()
+    )
     return fit(sample, training)
 
 
@@ -56,7 +58,9 @@ def fit(sample: Sequence[str], training: Training = Training()) -> lstm.BiLstm:
     """Fit a labeller to pages that are already in memory."""
     labelled = [(page, _labels_by_markup(page)) for page in map(leaves_of, sample)]
     labelled = [(page, labels) for page, labels in labelled if any(labels)]
-    maker = PageMaker([text for page, labels in labelled for text in _blocks(page, labels)], training.seed)
+    maker = PageMaker(
+        [text for page, labels in labelled for text in _blocks(page, labels)], training.seed
+    )
     for _ in range(training.layouts):
         marked = leaves_of(maker.page())
         page = [leaf._replace(text=leaf.text.replace(STORY_MARK, "")) for leaf in marked]
@@ -66,7 +70,9 @@ def fit(sample: Sequence[str], training: Training = Training()) -> lstm.BiLstm:
     for at in range(0, len(labelled), 64):
         pages, labels = zip(*labelled[at : at + 64], strict=True)
         batch = _Batch(pages)
-        examples += zip(np.split(batch.features(), batch.bounds[1:-1]), map(np.float32, labels), strict=True)
+        examples += zip(
+            np.split(batch.features(), batch.bounds[1:-1]), map(np.float32, labels), strict=True
+        )
     return lstm.fit(examples, training.width, training.epochs, training.rate, training.seed)
 
 
@@ -111,33 +117,57 @@ class _Batch:
         return _run_sums(self._begins_block, values)
 
     def features(self) -> np.ndarray:
+        """Per leaf: its tag path, its words, how its path relates to earlier ones, and sizes."""
         begins_page = arrays.run_heads(self._page)
         entered = self._depth - np.where(begins_page, 0, np.roll(self._depth, 1)) + self._left
-        # A stretch of siblings ends where the path changes by more than its last element.
-        begins_stretch = begins_page | (self._left > 1) | (entered > 1) | (self._left != entered)
-        unlinked = self.sizes * (self._path & path_bits("a") == 0)
-        block_sizes, stretch_sizes = self.block_sums(self.sizes), _run_sums(begins_stretch, unlinked)
+        # A stretch of like blocks ends where the path climbs and descends by different amounts.
+        begins_stretch = begins_page | (self._left > 1) | (self._left != entered)
+        unlinked, block_sizes = self.sizes * ~self._under("a"), self.block_sums(self.sizes)
         columns = [
             self._path[:, None] >> np.arange(len(PATH_FEATURES)) & 1,
+            self._path & FURNITURE > 0,
+            self._word_shares(),
             self._left[:, None] >= _LEVELS,
             entered[:, None] >= _LEVELS,
-            self._word_shares(),
+            *self._relation_to_title(begins_page),
+            *(self._beside(name, begins_page) for name in ("article", "main", "story")),
             np.log1p(self.sizes) / 4 - 1,
             np.log1p(block_sizes) / 4 - 1,
-            self.block_sums(unlinked) / (block_sizes + 1),
-            stretch_sizes / (_run_sums(begins_page, unlinked) + 1),
+            self.block_sums(unlinked) / np.maximum(block_sizes, 1),
+            _run_sums(begins_stretch, unlinked) / (_run_sums(begins_page, unlinked) + 1),
             self._begins_block,
-            begins_page,
             np.ones(len(self.sizes)),
         ]
         return np.column_stack([column.astype(np.float32) for column in columns])
 
+    def _under(self, name: str) -> np.ndarray:
+        return self._path & path_bits(name) > 0
+
+    def _beside(self, name: str, begins_page: np.ndarray) -> np.ndarray:
+        """Whether the page has such an element, but not around this leaf."""
+        return ~self._under(name) & (_run_sums(begins_page, self._under(name)) > 0)
+
+    def _relation_to_title(self, begins_page: np.ndarray) -> list[np.ndarray]:
+        """Whether an <h1> came before, and which of its ancestors have ended since.
+
+        Those are the nearest three, and the one that it shares with the leaf right after it.
+        """
+        heads = begins_page | self._under("h1")
+        run = np.cumsum(heads) - 1
+        shared = np.where(heads, self._depth, self._depth - self._left)
+        # Lowering each run below all earlier ones restarts the running minimum.
+        lowered = run * (self._depth.max(initial=0) + 1)
+        still_open = np.minimum.accumulate(shared - lowered) + lowered
+        ancestors = np.column_stack([self._depth[:, None] - _LEVELS, np.roll(shared, -1)])
+        titled = self._under("h1")[heads][run]
+        return [titled, titled[:, None] & (still_open[:, None] < ancestors[heads][run])]
+
     def _word_shares(self) -> np.ndarray:
         hashes, bounds = split_words(self._texts)
         slots = arrays.owners(bounds) * _WORD_SLOTS + (hashes % _WORD_SLOTS).view(np.int64)
-        counts = np.bincount(slots, minlength=len(self.sizes) * _WORD_SLOTS).reshape(-1, _WORD_SLOTS)
+        counts = np.bincount(slots, minlength=len(self.sizes) * _WORD_SLOTS)
         # The added words keep a leaf of one word from looking like strong evidence.
-        return counts / (np.diff(bounds)[:, None] + 4)
+        return counts.reshape(-1, _WORD_SLOTS) / (np.diff(bounds)[:, None] + 4)
 
 
 def _run_sums(heads: np.ndarray, values: np.ndarray) -> np.ndarray:

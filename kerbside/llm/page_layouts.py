@@ -5,7 +5,8 @@ those. Here the same paragraphs serve as story and as furniture, in markup that
 named by classes or mute, so that structure and context have to tell them apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from html import escape
 from random import Random
 
@@ -33,52 +34,71 @@ _SEMANTIC_TAGS = {
     "colophon": ("footer",),
     "sidebar": ("aside",),
 }
+_STYLES = (0, 0, 0.7, 1, 1)
+_PARAGRAPHS = (
+    *["<p>{}</p>"] * 7,
+    *["{}<br><br>", "<div>{}</div>"] * 2,
+    "<div><p>{}</p></div>",
+    "<div><div><p>{}</p></div></div>",
+)
+_LINK_FRAMES = ("<li>{}</li>", "<li>{}</li>", "{} ", "{} | ", "<p>{}</p>")
+_SPECIAL_BLOCKS = ("h2", "h2", "h3", "ul", "ol", "table", "blockquote", "pre", "figure")
 
 
 class PageMaker:
     """Writes random pages in which every text node of the story carries `STORY_MARK`."""
 
     def __init__(self, paragraphs: Sequence[str], seed: int):
-        self._paragraphs = [text.replace(STORY_MARK, "").split() or ["…"] for text in paragraphs or _STOCK]
+        unmarked = (text.replace(STORY_MARK, "") for text in paragraphs or _STOCK)
+        self._paragraphs = [text.split() or ["…"] for text in unmarked]
         self._random = Random(seed)
-        self._semantic = self._named = 0.0
+        self._pick = self._random.choice
+        # The current page's style: the chances of a telling tag and name, and its usual container.
+        self._semantic, self._named, self._container = 0.0, 0.0, "div"
 
     def page(self) -> str:
-        self._semantic = self._random.choice((0, 0, 0.6, 1, 1))
-        self._named = self._random.choice((0, 0.7, 1, 1))
-        if self._chance(0.04):
+        self._semantic, self._named = self._pick(_STYLES), self._pick(_STYLES)
+        self._container = self._pick((*["div"] * 5, "section", "td"))
+        if self._chance(0.03):
             return self._some(0.7, self._menu, self._form, self._colophon)
-        if self._chance(0.06):
-            return self._some(0.5, self._title) + self._story_blocks(with_inserts=False)
+        if self._chance(0.08):
+            story = self._some(0.7, self._title) + self._story_blocks(with_inserts=False)
+            return self._some(0.5, self._links) + story + f"<p>{self._some(0.5, self._links)}</p>"
         column = self._some(0.2, self._menu) + self._story()
-        column += self._some(0.3, self._sharing, self._sidebar) + self._some(0.5, self._discussion)
-        column = self._wrapped(column, "main" if self._chance(self._semantic) else "div")
-        middle = self._some(0.2, self._sidebar) + column + self._some(0.35, self._sidebar, self._advert)
-        top = self._some(0.25, self._notice) + self._some(0.7, self._masthead, self._menu)
-        bottom = self._some(0.2, self._form) + self._some(0.85, self._colophon) + self._some(0.15, self._notice)
-        body = top + self._some(0.35, self._advert) + self._wrapped(middle) + bottom
-        return f"<html><body>{self._wrapped(body)}</body></html>"
+        column += self._some(0.2, self._sharing, self._sidebar) + self._some(0.4, self._discussion)
+        column += self._some(0.25, self._other_prose)
+        middle = self._some(0.2, self._sidebar)
+        middle += self._wrapped(column, "main" if self._chance(self._semantic) else "div")
+        middle += self._some(0.3, self._sidebar, self._advert)
+        body = self._some(0.2, self._notice) + self._some(0.7, self._masthead, self._menu)
+        body += self._some(0.25, self._notice, self._advert)
+        body += self._wrapped(middle, "tr" if self._container == "td" else "div")
+        body += self._some(0.15, self._form, self._notice) + self._some(0.85, self._colophon)
+        return f"<table>{body}</table>" if self._container == "td" else self._wrapped(body)
 
     def _story(self) -> str:
         title, blocks = self._some(0.9, self._title), self._story_blocks(with_inserts=True)
-        if self._chance(0.2):
-            title = self._box("masthead", title)
+        if title and self._chance(0.2):
+            title = self._box("masthead", title + self._some(0.1, self._special_block))
         if self._chance(0.35):
             blocks = f"<div{self._name('story')}>{blocks}</div>"
-        inside = self._some(0.2 if self._named == 1 else 0, self._sharing, self._discussion, self._colophon)
-        if self._chance(0.1):
-            return title + self._box("story", blocks + inside)
-        return self._box("story", title + blocks + inside)
+        if self._chance(0.15):
+            blocks += self._insert() + self._wrapped(self._story_blocks(with_inserts=False))
+        if self._named == 1:
+            blocks += self._some(0.2, self._sharing, self._discussion, self._colophon)
+        if self._chance(0.03):
+            return f"<div>{title}{self._box('story', blocks)}</div>"
+        return self._box("story", title + blocks)
 
     def _title(self) -> str:
-        tag = "h1" if self._chance(0.85) else "h2"
+        tag = "h1" if self._chance(0.8) else "h2"
         return f"<{tag}>{STORY_MARK}{self._words(14)}</{tag}>"
 
     def _story_blocks(self, with_inserts: bool) -> str:
-        frame = self._random.choice(("<p>{}</p>",) * 6 + ("<div>{}</div>", "{}<br><br>"))
-        variety, blocks = self._random.choice((0, 0.15, 0.4)), []
-        for _ in range(self._random.choice((1, 1, 2, 3, 4, 6, 9, 14, 24))):
-            blocks.append(frame.format(self._prose(STORY_MARK)) + self._some(variety, self._special_block))
+        frame, variety, blocks = self._pick(_PARAGRAPHS), self._pick((0, 0.15, 0.4)), []
+        for _ in range(self._pick((1, 1, 2, 3, 4, 6, 9, 16))):
+            paragraph = frame.format(self._prose(STORY_MARK))
+            blocks.append(self._some(variety, self._special_block) or paragraph)
             if with_inserts and self._chance(variety / 2):
                 blocks.append(self._insert())
             if self._chance(variety / 4):
@@ -86,117 +106,131 @@ class PageMaker:
         return "".join(blocks)
 
     def _special_block(self) -> str:
-        def several(tag: str, longest: int) -> str:
-            return self._times(2, 4, lambda: f"<{tag}>{STORY_MARK}{self._words(longest)}</{tag}>")
+        def short(tag: str) -> str:
+            return f"<{tag}>{STORY_MARK}{self._words(8)}</{tag}>"
 
-        match self._random.choice(("h2", "h2", "h3", "ul", "ol", "table", "blockquote", "pre", "figure")):
+        match self._pick(_SPECIAL_BLOCKS):
             case "ul" | "ol" as tag:
-                return f"<{tag}>{several('li', 20)}</{tag}>"
+                items = self._times(0, 3, partial(short, "li"))
+                return f"<{tag}><li>{self._prose(STORY_MARK)}</li>{items}</{tag}>"
             case "table":
-                return f"<table><tr>{several('th', 3)}</tr><tr>{several('td', 6)}</tr></table>"
-            case "blockquote" | "figure" as tag:
+                return f"<table><tr>{short('th') * 2}</tr><tr>{short('td') * 2}</tr></table>"
+            case "blockquote" | "figure" | "pre" as tag:
                 return f"<{tag}>{self._wrapped(self._prose(STORY_MARK), 'p')}</{tag}>"
             case tag:
-                return f"<{tag}>{STORY_MARK}{self._words(30 if tag == 'pre' else 8)}</{tag}>"
+                return short(tag)
 
     def _insert(self) -> str:
         """Furniture amid the story. Without a telling tag or name, only its links give it away."""
-        role = self._random.choice(("advert", "advert", "notice", "sidebar", "sharing"))
         if self._chance(self._semantic / 2):
             return f"<aside>{self._blurb()}</aside>"
-        if name := self._name(role):
+        if name := self._name(self._pick(("advert", "advert", "notice", "sidebar", "sharing"))):
             return f"<div{name}>{self._blurb()}</div>"
         return self._form() if self._chance(0.3) else f"<div>{self._links(8, most=3)}</div>"
 
     def _masthead(self) -> str:
-        tag = self._random.choice(("div", "div", "p", "h1", "a"))
-        name = f"<{tag}>{self._words(4)}</{tag}>" + self._some(0.3, lambda: f"<p>{self._words(12)}</p>")
-        return self._box("masthead", name + self._some(0.6, self._menu))
+        tag = self._pick(("div", "p", "h1", "h1", "a", "b"))
+        motto = f"<p>{self._words(12)}</p>" if self._chance(0.3) else ""
+        name = f"<{tag}>{self._words(4)}</{tag}>"
+        return self._box("masthead", name + motto + self._some(0.5, self._menu))
 
     def _menu(self) -> str:
-        return self._box("menu", self._links(2))
+        return self._box("menu", self._links())
 
     def _sharing(self) -> str:
-        return self._box("sharing", self._some(0.4, lambda: self._words(3)) + self._links(1, most=4))
+        return self._box("sharing", self._some(0.4, self._words) + self._links(1, most=4))
 
     def _advert(self) -> str:
         return self._box("advert", self._blurb() if self._chance(0.7) else self._links(12, most=1))
 
     def _notice(self) -> str:
-        return self._box("notice", self._blurb() + self._some(0.5, self._button))
+        return self._box("notice", self._blurb() + self._some(0.4, self._button))
 
     def _colophon(self) -> str:
-        return self._box("colophon", self._some(0.4, lambda: self._links(3)) + self._blurb())
+        parts = [self._some(0.4, self._links), self._blurb()]
+        return self._box("colophon", "".join(self._random.sample(parts, 2)))
 
     def _sidebar(self) -> str:
         def widget() -> str:
-            content = self._some(0.4, self._blurb) + self._some(0.8, lambda: self._links(10))
+            content = self._some(0.4, self._blurb) + self._some(0.8, partial(self._links, 10))
             return self._wrapped(self._some(0.7, self._heading) + (content or self._blurb()))
 
-        return self._box("sidebar", self._times(1, 2, widget))
+        def teaser() -> str:
+            content = f"<h3><a>{self._words(8)}</a></h3><p>{self._words(30)}</p>"
+            return self._wrapped(content, "article" if self._semantic else "div")
+
+        return self._box("sidebar", self._times(1, 2, self._pick((widget, widget, teaser))))
 
     def _discussion(self) -> str:
-        tag = self._random.choice(("div", "div", "li", "article" if self._semantic else "div"))
-        author = self._random.choice(("<b>{}</b>", "<a>{}</a>", "<div>{}</div>", "<span>{}</span>"))
-        author = "" if self._named == 1 and self._chance(0.4) else author
+        tag = self._pick(("div", "div", "li", "", "article" if self._semantic else "div"))
+        author = self._pick(("", "", "<b>{}</b>", "<a>{}</a>", "<div>{}</div>", "<span>{}</span>"))
         name = self._name("discussion") if self._chance(0.7) else ""
-        frame = self._random.choice(("<p>{}</p>", "<p>{}</p>", f"<div{self._name('story')}>{{}}</div>", " {}"))
+        frame = self._pick(("<p>{}</p>", "<p>{}</p>", f"<div{self._name('story')}>{{}}</div>"))
 
         def comment() -> str:
-            return f"<{tag}{name}>{author.format(self._words(3))}{frame.format(self._prose())}</{tag}>"
+            content = author.format(self._words()) + frame.format(self._prose())
+            return f"<{tag}{name}>{content}</{tag}>" if tag else content
 
-        thread = self._some(0.7, self._heading) + self._times(1, 5, comment)
+        thread = self._some(0.4, self._heading) + self._times(1, 5, comment)
         return self._box("discussion", thread + self._some(0.3, self._form))
 
+    def _other_prose(self) -> str:
+        """Furniture that reads just like a story, so that only its place tells."""
+        frame = self._pick(_PARAGRAPHS)
+        prose = self._times(1, 4, lambda: frame.format(self._prose()))
+        return self._box(self._pick(("discussion", "sidebar", "notice")), prose)
+
     def _form(self) -> str:
-        return f"<form>{self._some(0.5, self._blurb)}<label>{self._words(4)}</label>{self._button()}</form>"
+        fields = f"<label>{self._words()}</label>{self._button()}"
+        return f"<form>{self._some(0.5, self._blurb)}{fields}</form>"
 
     def _button(self) -> str:
-        return f"<button>{self._words(2)}</button>"
+        return f"<button>{self._words()}</button>"
 
     def _heading(self) -> str:
-        tag = self._random.choice(("h2", "h3", "h3", "h4"))
-        return f"<{tag}>{self._words(3)}</{tag}>"
+        tag = self._pick(("h2", "h3", "h3", "h4"))
+        return f"<{tag}>{self._words()}</{tag}>"
 
     def _blurb(self) -> str:
-        text = self._random.choice((self._random.choice(_STOCK), self._words(20), self._prose()))
-        return self._wrapped(text, "p")
+        text = self._pick((self._pick(_STOCK), self._words(20), self._prose()))
+        return self._wrapped(text, self._pick(("p", "p", "p", "small")))
 
-    def _links(self, longest: int, most: int = 6) -> str:
-        frame = self._random.choice(("<li>{}</li>", "<li>{}</li>", "{} ", "{} | ", "<p>{}</p>"))
-        links = self._times(min(2, most), most, lambda: frame.format(f"<a>{self._words(longest)}</a>"))
+    def _links(self, longest: int = 2, most: int = 6) -> str:
+        frame, count = self._pick(_LINK_FRAMES), self._random.randint(min(2, most), most)
+        links = "".join(frame.format(f"<a>{self._words(longest)}</a>") for _ in range(count))
         return f"<ul>{links}</ul>" if frame.startswith("<li") else links
 
     def _prose(self, mark: str = "") -> str:
-        words = self._random.choice(self._paragraphs)[: self._random.choice((4, 30, 80, 80, 400))]
-        text = mark + escape(" ".join(words))
-        if self._chance(0.8):
-            return text
-        tag = self._random.choice(("a", "a", "b", "span"))
-        return f"{text} <{tag}>{mark}{self._words(5)}</{tag}> {mark}{self._words(25)}"
-
-    def _words(self, longest: int) -> str:
-        words = self._random.choice(self._paragraphs)
-        return escape(" ".join(words[: self._random.randint(1, longest)]))
+        words = self._pick(self._paragraphs)[: self._pick((4, 30, 80, 80, 400))]
+        parts = [mark + escape(" ".join(words))]
+        if self._chance(0.02):
+            return f"<a>{mark}{self._words(8)}</a>"
+        while self._chance(0.2):
+            tag = self._pick(("a", "a", "b", "span"))
+            parts += [f"<{tag}>{mark}{self._words()}</{tag}>", mark + self._words(25)]
+        return " ".join(self._random.sample(parts, len(parts)))
+
+    def _words(self, longest: int = 3) -> str:
+        return escape(" ".join(self._pick(self._paragraphs)[: self._random.randint(1, longest)]))
 
     def _box(self, role: str, content: str) -> str:
         semantic = role in _SEMANTIC_TAGS and self._chance(self._semantic)
-        tag = self._random.choice(_SEMANTIC_TAGS[role] if semantic else ("div",) * 8 + ("section", "td"))
+        tag = self._pick(_SEMANTIC_TAGS[role]) if semantic else self._container
         boxed = f"<{tag}{self._name(role)}>{content}</{tag}>"
-        return f"<table><tr>{boxed}</tr></table>" if tag == "td" else boxed
+        return f"<tr>{boxed}</tr>" if tag == "td" and self._chance(0.5) else boxed
 
     def _wrapped(self, content: str, tag: str = "div") -> str:
         name = self._name("story") if tag == "div" and self._chance(0.3) else ""
         return f"<{tag}{name}>{content}</{tag}>" if self._chance(0.45) else content
 
     def _name(self, role: str) -> str:
-        word = self._random.choice(ROLE_WORDS[role].split())
+        word = self._pick(ROLE_WORDS[role].split())
         return f' class="{word}"' if self._chance(self._named) else ""
 
-    def _some(self, chance: float, *makers) -> str:
+    def _some(self, chance: float, *makers: Callable[[], str]) -> str:
         return "".join(make() for make in makers if self._chance(chance))
 
-    def _times(self, least: int, most: int, make) -> str:
+    def _times(self, least: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self._random.randint(least, most)))
 
     def _chance(self, chance: float) -> bool:

@@ -14,16 +14,21 @@ from tests.llm.corpora import table
 # A news story and its surroundings, made up for the test.
 STORY = [
     "River ferry returns after ten years",
-    "The old ferry crossed the river again on Monday, carrying forty people & two bicycles in the rain.",
+    "The old ferry crossed the river again on Monday, carrying forty people "
+    "& two bicycles in the rain.",
     "It worked.",
-    "Tickets cost less than the bus, the council said, and boats will run each half hour until late autumn.",
+    "Tickets cost less than the bus, the council said, and boats will run "
+    "each half hour until late autumn.",
 ]
 BODY = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{html.escape(text)}</p>" for text in STORY[1:])
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/sport>Sport</a></ul>"
-COMMENT = "I took that boat as a child, and I am very glad to see that it is back on the water at last."
+COMMENT = (
+    "I took that boat as a child, and I am very glad to see that it is back on the water at last."
+)
 LAYOUTS = {
-    "semantic": f"""<header><h1>The Daily Bridge</h1><nav>{LINKS}</nav></header><main><article>{BODY}
-        </article><section id=comments><h2>Comments</h2><article><p>{COMMENT}</p></article></section>
+    "semantic": f"""<header><h1>The Daily Bridge</h1><nav>{LINKS}</nav></header>
+        <main><article>{BODY}</article><section id=comments><h2>Comments</h2>
+        <article><p>{COMMENT}</p></article></section>
         </main><aside><p>{COMMENT}</p></aside><footer><p>&copy; The Daily Bridge</p></footer>""",
     "named": f"""<div class="cookieBanner">This site stores cookies. <button>OK</button></div>
         <div id=menu>{LINKS}</div><div class="post has-sidebar">
@@ -32,8 +37,10 @@ LAYOUTS = {
         <form><label>Your mail</label><input></form><div class=site-footer>Imprint</div>""",
     "mute": f"""<div class=a1>{LINKS}</div><div class=b2><div class=c3>{BODY}</div><div class=d4>
         <h3>Most read</h3>{LINKS}</div></div><div class=e5><h3>2 replies</h3>
-        {f"<div><b>Ann</b><p>{COMMENT}</p></div>" * 2}</div><div class=f6>&copy; The Daily Bridge</div>""",
-    "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/>Contact</a> | <a href=/>Jobs</a></table>",
+        {f"<div><b>Ann</b><p>{COMMENT}</p></div>" * 2}</div>
+        <div class=f6>&copy; The Daily Bridge</div>""",
+    "table": f"""<table><tr><td>{LINKS}<td>{BODY}
+        <tr><td><a href=/>Contact</a> | <a href=/>Jobs</a></table>""",
     "bare": BODY,
 }
 
@@ -61,7 +68,10 @@ def test_the_labeller_reads_other_layouts(labeller, layout):
 
 def test_the_query_gives_every_article(spark, sample_dir):
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
-    expected = [(page["page_id"], page["url"], text := article_of(page["html"]), len(text)) for page in pages]
+    expected = [
+        (page["page_id"], page["url"], text := article_of(page["html"]), len(text))
+        for page in pages
+    ]
     assert sorted(map(tuple, queries.page_texts(spark, sample_dir).collect())) == sorted(expected)
 
 
@@ -81,22 +91,31 @@ def test_an_empty_table_trains_on_layouts_alone(spark):
 
 
 def test_leaves_follow_broken_markup():
-    page = """<p title="a>b">one <b>t</b>wo<br>three<br><br>four<p hidden>no<P>1 < 2 &lt;i&gt;</i><!-- c -->!"""
+    page = '<p title="a>b">one <b>t</b>wo<br>three<br><br>four<p hidden>no'
+    page += "<P>1 < 2 &lt;i&gt;</i><!-- c -->!"
     leaves = leaves_of(page)
-    blocks = ["".join(leaf.text for leaf in leaves if leaf.block == n) for n in sorted({x.block for x in leaves})]
+    blocks = [
+        "".join(leaf.text for leaf in leaves if leaf.block == n)
+        for n in sorted({x.block for x in leaves})
+    ]
     assert [block.strip() for block in blocks] == ["one two three", "four", "1 < 2 <i>!"]
 
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    model = lstm.BiLstm(*(part.astype(float) for part in lstm.BiLstm.random(5, 3, random).parameters))
-    features, bounds, labels = random.normal(size=(9, 5)), np.array([0, 2, 2, 6, 9]), random.integers(0, 2, 9)
+    model = lstm.BiLstm(
+        *(part.astype(float) for part in lstm.BiLstm.random(5, 3, random).parameters)
+    )
+    features, labels = random.normal(size=(9, 5)), random.integers(0, 2, 9)
+    bounds = np.array([0, 2, 2, 6, 9])
 
     def loss() -> float:
         logits = model.logits(features, bounds)
         return np.mean(np.logaddexp(0, logits) - labels * logits)
 
-    for weights, gradient in zip(model.parameters, model.gradients(features, bounds, labels), strict=True):
+    for weights, gradient in zip(
+        model.parameters, model.gradients(features, bounds, labels), strict=True
+    ):
         step, before = random.normal(size=weights.shape) * 1e-7, loss()
         weights += step
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)
