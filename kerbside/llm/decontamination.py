@@ -58,7 +58,9 @@ class Matching:
         return (words * self.max_edit_share + 1e-9).astype(np.int64)
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """Add `leaks` to every row: the items (`item_id`, `text`) that its `text` holds, closest first.
 
     Each has its `edit_distance` in words, its `item_id`, and the number of words up to the end of
@@ -111,7 +113,7 @@ class _Group:
         return cls(width, int(edits.max()), sketcher, np.sort(entries), items, offsets)
 
     def possible_starts(self, known_pairs: np.ndarray, words: int) -> np.ndarray:
-        """An edit spoils two word pairs at most, so a match begins shortly before many known ones."""
+        """An edit spoils two word pairs at most, so many known pairs follow a match's start."""
         needed, reach = self.width - 1 - 2 * self.edits, self.width + self.edits
         if needed < 1:
             return np.arange(words)
@@ -127,7 +129,8 @@ class _Group:
             keys = keys.ravel()
             low = np.searchsorted(self.entries, keys)
             met = np.flatnonzero((self.entries.take(low, mode="clip") ^ keys) >> _PIECE_BITS == 0)
-            counts = np.searchsorted(self.entries, keys[met] | 2**_PIECE_BITS - 1, "right") - low[met]
+            high = np.searchsorted(self.entries, keys[met] | 2**_PIECE_BITS - 1, "right")
+            counts = high - low[met]
             pieces = self.entries[ranges(low[met], counts)].view(np.int64) % 2**_PIECE_BITS
             at = np.repeat(starts[span][met % (span.stop - span.start)], counts)
             at, pieces = np.divmod(distinct(at << _PIECE_BITS | pieces), 2**_PIECE_BITS)
@@ -162,7 +165,7 @@ class _Index:
             self.groups_of_pair[pairs[starts[:, None] + np.arange(group.width - 1)]] |= bit
 
     def passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Item, document, first and last word of each stretch around hits that lie close together."""
+        """Item, document, first and last word of each stretch around neighbouring hits."""
         groups = self.groups_of_pair[_word_pairs(words)]
         known = np.flatnonzero(groups)
         groups, hits = groups[known], [np.empty((0, 3), np.int64)]

@@ -1,4 +1,4 @@
-"""Near-duplicate vectors, found through one-bit codes with error bounds (RaBitQ; Gao and Long, 2024).
+"""Near-duplicate vectors through one-bit codes with error bounds (RaBitQ; Gao and Long, 2024).
 
 A unit vector is rotated at random, and its signs are its code. Stored with it is one correction
 factor, the inner product of the code with the vector. Dividing a query's product with the code by
@@ -118,7 +118,8 @@ def _with_bands(nodes: DataFrame, search: Search) -> DataFrame:
     together = F.pow(1 - float(np.arccos(search.threshold)) / np.pi, bits)
     bands = F.when(together < 1, F.ceil(float(np.log(search.band_miss)) / F.log1p(-together)))
     sizes = nodes.groupBy("label").count()
-    return nodes.join(sizes.select("label", bits.alias("bits"), bands.otherwise(1).alias("bands")), "label")
+    layouts = sizes.select("label", bits.alias("bits"), bands.otherwise(1).alias("bands"))
+    return nodes.join(layouts, "label")
 
 
 def _with_codes(nodes: DataFrame, search: Search) -> DataFrame:
@@ -136,7 +137,8 @@ def _code_cells(seed: int, embeddings: pa.Array, bits: pa.Array, bands: pa.Array
         vectors = _matrix(embeddings.filter(shape_of == number))
         codes, factors = encode(rotate(vectors, seed))
         buckets = np.zeros((len(vectors), keys), np.int64)
-        for planes in np.random.default_rng([seed, 1]).standard_normal((key_bits, dimensions, keys)):
+        random = np.random.default_rng([seed, 1])
+        for planes in random.standard_normal((key_bits, dimensions, keys)):
             buckets = 2 * buckets + (vectors @ planes > 0)
         rows = np.arange(len(vectors) + 1)
         cells.append(
@@ -151,7 +153,9 @@ def _code_cells(seed: int, embeddings: pa.Array, bits: pa.Array, bands: pa.Array
 
 def _tiles(coded: DataFrame) -> DataFrame:
     dealt = coded.select(
-        "*", F.size("embedding").alias("dimensions"), F.posexplode("buckets").alias("band", "bucket")
+        "*",
+        F.size("embedding").alias("dimensions"),
+        F.posexplode("buckets").alias("band", "bucket"),
     )
     parts = F.ceil(F.count("*") / portion(coded.sparkSession, _VECTORS_PER_PART))
     sizes = dealt.groupBy(*_BUCKET).agg(parts.alias("parts"))

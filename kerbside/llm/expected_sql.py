@@ -13,7 +13,8 @@ SELECT page_id, payload_bytes, payload_digest,
     nullif(first_id, page_id) AS refers_to
 FROM (
     SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
-        CASE WHEN strlen(payload) >= 100 THEN min(page_id) OVER (PARTITION BY payload) END AS first_id
+        CASE WHEN strlen(payload) >= 100 THEN min(page_id) OVER (PARTITION BY payload) END
+            AS first_id
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
 """
 
@@ -22,7 +23,8 @@ WITH RECURSIVE usable AS (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector
     FROM embeddings
     WHERE list_count(embedding) = len(embedding)
-        AND list_bool_and([isfinite(x) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])
+        AND list_bool_and([isfinite(x) FOR x IN embedding])
+        AND list_bool_or([x <> 0 FOR x IN embedding])
 ), links AS (
     SELECT a.vec_id, b.vec_id AS other
     FROM usable a JOIN usable b ON a.label = b.label AND len(a.vector) = len(b.vector)
@@ -40,7 +42,8 @@ GROUP BY vec_id
 # All columns of `document_scores` but the Katz model's own `score`.
 BASE_SCORES = f"""
 WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out, unnest(list_append({_WORDS}, ' ')) AS token
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out,
+        unnest(list_append({_WORDS}, ' ')) AS token
     FROM documents
 ), counts AS (
     SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
@@ -48,7 +51,8 @@ WITH tokens AS (
     SELECT sum(seen)::BIGINT AS train_tokens, count(*) AS vocabulary FROM counts
 )
 SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
-    sum(log10((coalesce(seen, 0) + 0.5e0) / (train_tokens + 0.5e0 * (vocabulary + 1)))) AS base_score
+    sum(log10((coalesce(seen, 0) + 0.5e0) / (train_tokens + 0.5e0 * (vocabulary + 1))))
+        AS base_score
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY doc_id, held_out, train_tokens
 """

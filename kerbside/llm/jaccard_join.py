@@ -67,7 +67,7 @@ class _Rule:
 
 
 def link_similar(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Link all rows of `doc_id`, `text` whose shingle sets have a Jaccard index of `threshold` or more.
+    """Link all rows of `doc_id`, `text` whose shingle sets reach a Jaccard index of `threshold`.
 
     Returns one row per row: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable by
     links, its own included) and `n_links` (other rows linked directly).
@@ -92,7 +92,9 @@ def drop_near_duplicates(
     wordless = F.when(F.col("component").isNull(), F.col("identity"))
     keepers = classes.groupBy("component", wordless).agg(F.min("identity").alias("identity"))
     rows = documents.select(
-        F.struct("*").alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")
+        F.struct("*").alias("row"),
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("text_hash"),
     )
     once = rows.select("row", identity.alias("identity")).dropDuplicates(["identity"])
     return once.join(keepers, "identity").select("row.*")
@@ -103,7 +105,9 @@ def _classes(documents: DataFrame, shingle_words: int, threshold: float) -> Data
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     rule = _Rule(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     texts = documents.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string")
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("text_hash"),
+        F.col("text").cast("string"),
     )
     sets = exchange.with_frequencies(
         texts,
@@ -129,7 +133,11 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     left = bounds[1:][text] - np.arange(len(words))
     hashes = words.copy()
     for extra in range(1, width):
-        np.copyto(hashes[:-extra], hashes[:-extra] * arrays.GOLDEN + words[extra:], where=left[:-extra] > extra)
+        np.copyto(
+            hashes[:-extra],
+            hashes[:-extra] * arrays.GOLDEN + words[extra:],
+            where=left[:-extra] > extra,
+        )
     whole = (left >= width) | arrays.run_heads(text)
     keys, places = arrays.factorise(arrays.mix(hashes[whole]))
     pairs = arrays.distinct(text[whole] << 32 | places)
@@ -142,10 +150,12 @@ def _count_shingles(width: int, block: pa.RecordBatch) -> tuple[np.ndarray, np.n
 
 
 def _ordered_sets(width: int, rule: _Rule, block: pa.RecordBatch, levels: np.ndarray) -> pa.Table:
-    """Per text: its set's size and digest and, if it may link at all, its shared tokens in order."""
+    """Per text: its set's size and digest and, if it may link, its shared tokens in order."""
     keys, text, places = _shingles(block["text"], width)
     sizes = np.bincount(text, minlength=len(block))
-    halves = [arrays.sums(half[places], arrays.bounds_of(sizes)) for half in (keys, arrays.mix(keys))]
+    halves = [
+        arrays.sums(half[places], arrays.bounds_of(sizes)) for half in (keys, arrays.mix(keys))
+    ]
     nodes = arrays.binary_cells(np.column_stack(halves).view(links.NODE).ravel())
 
     shared = levels[places] > 0
@@ -191,7 +201,11 @@ def _build_families(rule: _Rule, rows: pa.RecordBatch) -> Iterator[pa.RecordBatc
     tokens, bounds, names = data.view(np.int64), bounds // 8, rows["family"].to_numpy()
     runs = arrays.run_bounds(names)
     families = [
-        _Family.of(members[first:last], tokens[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
+        _Family.of(
+            members[first:last],
+            tokens[bounds[first] : bounds[last]],
+            bounds[first : last + 1] - bounds[first],
+        )
         for first, last in zip(runs[:-1], runs[1:], strict=True)
     ]
     yield pa.record_batch(
@@ -265,7 +279,8 @@ class _Family(NamedTuple):
 
     def overlaps(self, other: "_Family") -> np.ndarray:
         """The intersection sizes of all members with all of the other family's."""
-        of_leader = np.count_nonzero(_contains(self.leader, other.leader)) + other.gains_on(self.leader)
+        between_leaders = np.count_nonzero(_contains(self.leader, other.leader))
+        of_leader = between_leaders + other.gains_on(self.leader)
         derived = np.add.outer(self.gains_on(other.leader), of_leader, dtype=np.float64)
         changed = arrays.distinct(self.changes["token"])
         changed = changed[_contains(other.changes["token"], changed)]
@@ -287,9 +302,16 @@ def _family_pairs(families: DataFrame, rule: _Rule) -> DataFrame:
         parts.alias("parts"), (F.min("family") < F.max("family")).alias("mixed")
     )
     tiled = in_tiles(entries.join(lists.where("mixed"), "token"), F.col("parts"), "family")
-    tiled = tiled.select(F.xxhash64("token", "tile").alias("list"), "side", "size", "position", "family")
+    tiled = tiled.select(
+        F.xxhash64("token", "tile").alias("list"), "side", "size", "position", "family"
+    )
     probed = map_groups(
-        tiled, "list", partial(_probe, rule), "a long, b long", 100_000, ["side", "size", "position"]
+        tiled,
+        "list",
+        partial(_probe, rule),
+        "a long, b long",
+        100_000,
+        ["side", "size", "position"],
     )
     within = families.where(F.col("n_members") > 1).select("family", "family")
     return probed.union(within).distinct()
@@ -325,7 +347,8 @@ def _probe(rule: _Rule, entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _verify(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256)):
         found = []
-        for name_a, name_b, *stored in zip(*pairs.select(["a", "b", "sets_a", "sets_b"]), strict=True):
+        columns = pairs.select(["a", "b", "sets_a", "sets_b"]).columns
+        for name_a, name_b, *stored in zip(*columns, strict=True):
             a, b = map(_Family.load, stored)
             linked = a.overlaps(b) >= rule.overlap(a.members["size"][:, None], b.members["size"])
             ours, theirs = np.nonzero(np.triu(linked, 1) if name_a == name_b else linked)

@@ -214,7 +214,7 @@ def _estimate(grams: DataFrame, path: str, order: int, buckets: int) -> KatzMode
 
 
 def _good_turing(grams_with_count: Mapping[int, int]) -> list[float]:
-    """What each count gives up. Katz scales the small counts' losses to add up to the singletons."""
+    """What each count gives up. Katz scales these so that they add up to the singletons' mass."""
     mass = [count * grams_with_count.get(count, 0) for count in range(_LARGEST_DISCOUNTED + 2)]
     discounts = [0.0]
     for count in range(1, _LARGEST_DISCOUNTED + 1):
@@ -238,8 +238,11 @@ def _write_backoffs(grams: DataFrame, model: KatzModel) -> None:
             .agg((freed / (1 - F.sum("shorter"))).alias("backoff"))
             .withColumn("bucket", exchange.bucket_column("key", model.buckets))
         )
-        write_table(backoffs.repartition("bucket"), f"{model.path}/backoffs/order={order}", "bucket")
-        shorter = longer.join(longer.groupBy("context").agg(F.sum("count").alias("total")), "context")
+        write_table(
+            backoffs.repartition("bucket"), f"{model.path}/backoffs/order={order}", "bucket"
+        )
+        totals = longer.groupBy("context").agg(F.sum("count").alias("total"))
+        shorter = longer.join(totals, "context")
 
 
 def _ask(model: KatzModel, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -261,7 +264,8 @@ def _look_up(model: KatzModel, partition: int, questions: np.ndarray) -> np.ndar
 
     answers = np.empty(len(questions), model.answer_type(order))
     contexts, suffixes, counts = _read(f"{model.path}/grams/{folder}", "context", "suffix", "count")
-    answers["count"] = found(_key(order, contexts.view(np.uint64), suffixes.view(np.uint64)), counts, 0)
+    keys = _key(order, contexts.view(np.uint64), suffixes.view(np.uint64))
+    answers["count"] = found(keys, counts, 0)
     if order < model.order:
         keys, backoffs = _read(f"{model.path}/backoffs/{folder}", "key", "backoff")
         answers["backoff"] = found(keys.view(np.uint64), backoffs, 1)
@@ -273,7 +277,9 @@ def _read(partition: str, *columns: str) -> list[np.ndarray]:
     system, path = file_system(partition)
     if system.get_file_info(path).type == fs.FileType.NotFound:
         return [np.empty(0, np.int64)] * len(columns)
-    table = pq.read_table(path, columns=list(columns), filesystem=system, partitioning=None, use_threads=False)
+    table = pq.read_table(
+        path, columns=list(columns), filesystem=system, partitioning=None, use_threads=False
+    )
     return [column.to_numpy() for column in table.columns]
 
 
@@ -302,6 +308,7 @@ def _evaluate(model: KatzModel, block: pa.RecordBatch, answered: np.ndarray) ->
             chances[~seen] = model.unseen_mass / model.unseen_words
         return chances
 
+    chances = probability(model.order, np.arange(1, len(tokens)))
     word_counts = counts[1][1:]
     base = (word_counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))
     return pa.table(
@@ -310,6 +317,6 @@ def _evaluate(model: KatzModel, block: pa.RecordBatch, answered: np.ndarray) ->
             "n_tokens": np.diff(bounds),
             "n_known": arrays.sums(word_counts > 0, bounds, np.int64),
             "base_score": arrays.sums(np.log10(base), bounds),
-            "score": arrays.sums(np.log10(probability(model.order, np.arange(1, len(tokens)))), bounds),
+            "score": arrays.sums(np.log10(chances), bounds),
         }
     )

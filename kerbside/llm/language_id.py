@@ -119,7 +119,9 @@ def train(documents: DataFrame, training: Training = Training()) -> LanguageMode
     used = weights.any(axis=1)
     slots[features[used]] = 1 + np.arange(used.sum())
     weights = np.vstack([np.zeros((1, len(languages)), np.float32), weights[used]])
-    scored = [(vectors.times(weights[slots[vectors.features]]), right) for vectors, right in held_out]
+    scored = [
+        (vectors.times(weights[slots[vectors.features]]), right) for vectors, right in held_out
+    ]
     return LanguageModel(languages, idf, slots, weights, _temperature(scored))
 
 
@@ -138,7 +140,9 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.withColumns({name: F.col("score")[name] for name in ("lang_pred", "score")})
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.65
+) -> DataFrame:
     """The rows whose `text` is in a learned language with a probability of `min_score` or more."""
     verdicts = identify(documents.select(F.struct("*").alias("row"), "text"), model)
     sure = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
@@ -205,7 +209,7 @@ def _sample(labelled: DataFrame, sizes: dict, training: Training) -> tuple[pa.Ar
     def uniform(purpose: str) -> Column:
         return F.shiftrightunsigned(F.xxhash64("draw", F.lit(purpose)), 11) / 2.0**53
 
-    size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
     stretch = F.pow(training.excerpt_chars / _SHORTEST_EXCERPT, uniform("length"))
     length = (_SHORTEST_EXCERPT * stretch).cast("int")
     start = 1 + (uniform("start") * F.greatest(F.length("text") - length, F.lit(0))).cast("int")
@@ -233,7 +237,8 @@ def _fit(steps: list[tuple[_Vectors, np.ndarray]], training: Training) -> tuple[
 
     def weights_of(slots: np.ndarray | slice) -> np.ndarray:
         beyond_l1 = np.clip(pull[slots], -training.l1, training.l1) - pull[slots]
-        return beyond_l1 / ((training.beta + np.sqrt(squares[slots])) / training.alpha + training.l2)
+        inertia = (training.beta + np.sqrt(squares[slots])) / training.alpha
+        return beyond_l1 / (inertia + training.l2)
 
     for vectors, truth in steps * training.epochs:
         order = sort_order(vectors.features)

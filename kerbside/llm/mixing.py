@@ -82,7 +82,7 @@ def mix(
 
 
 def mixed_documents(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """The rows themselves, each as often as `mix` takes it, by the sizes and qualities of `measure`."""
+    """The rows themselves, each as often as `mix` takes it by what `measure` finds."""
     rows = documents.select(F.struct("*").alias("row"), "doc_id", "source", "text")
     decided = mix(measure(rows), weights, **options).where(F.col("copies") > 0)
     return decided.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

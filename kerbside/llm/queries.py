@@ -52,7 +52,7 @@ def benchmark_leaks(spark: SparkSession, data: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data: str) -> DataFrame:
-    """Per page: what its WARC record says, after writing all pages and reading the archives back."""
+    """Per page: what its WARC record says, after writing all pages and reading them back."""
     folder = new_folder(spark, "warc")
     warc.write_archives(read_table(spark, data, "pages"), folder)
     records = warc.read_archives(spark, folder).where(F.col("record_type") != "warcinfo")
@@ -119,7 +119,9 @@ def page_texts(spark: SparkSession, data: str) -> DataFrame:
     """Per page: its main text, by a block labeller trained on a sample of the pages."""
     pages = read_table(spark, data, "pages")
     extracted = main_text.extract(pages, main_text.train(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def source_mix(spark: SparkSession, data: str) -> DataFrame:

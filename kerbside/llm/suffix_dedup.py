@@ -70,9 +70,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
     )
     with Workspace(spark) as work:
         sent = work.stage(sent)
-        fragments = _with_hot_anchors_split(sent.where(F.col("anchor").isNotNull()), min_bytes, work)
+        fragments = sent.where(F.col("anchor").isNotNull())
         earliest = map_groups(
-            fragments,
+            _with_hot_anchors_split(fragments, min_bytes, work),
             "anchor",
             partial(_earliest_windows, min_bytes),
             from_arrow_schema(_RUNS),
@@ -98,7 +98,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
 
 
 class _Runs(NamedTuple):
-    """Runs of neighbouring windows with one anchor: the row, first byte, windows and anchor hash."""
+    """Runs of neighbouring windows with one anchor: row, first byte, windows, anchor hash."""
 
     rows: np.ndarray
     starts: np.ndarray
@@ -130,10 +130,13 @@ def _anchored_runs(data: np.ndarray, bounds: np.ndarray, window: int, anchor: in
     return _Runs(rows, cuts[:-1], np.diff(cuts), anchors).take(cuts[:-1] < limits[rows])
 
 
-def _anchor_changes(data: np.ndarray, offset: int, window: int, anchor: int) -> tuple[np.ndarray, ...]:
+def _anchor_changes(
+    data: np.ndarray, offset: int, window: int, anchor: int
+) -> tuple[np.ndarray, ...]:
     """The windows at which the anchor moves, with the place and hash of the new one."""
     covered = min(anchor, 8)
-    hashes = (eight_bytes_from(data)[: len(data) - covered + 1] & LOW_BYTES[covered]) * arrays.GOLDEN
+    hashes = eight_bytes_from(data)[: len(data) - covered + 1] & LOW_BYTES[covered]
+    hashes *= arrays.GOLDEN
     for step in _doublings(covered, anchor):
         hashes = ((hashes ^ hashes >> 29)[:-step] + hashes[step:]) * arrays.GOLDEN
     lowest = hashes >> _POSITION_BITS << _POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
@@ -173,7 +176,7 @@ def _repeatable(window: int, block: pa.RecordBatch, levels: np.ndarray) -> pa.Ta
 def _fragments(
     source: pa.RecordBatch, data: np.ndarray, origins: np.ndarray, runs: _Runs, window: int
 ) -> Iterator[pa.RecordBatch]:
-    """The runs with their text, less later copies. `origins` is where each row's byte 0 would lie."""
+    """The runs with their text, less later copies. Each row's document begins at its origin."""
     longest = window - 1 + runs.windows.max(initial=1)
     texts_from = sliding_window_view(np.pad(data, (0, longest)), longest)
     for at in range(0, len(runs.rows), _FRAGMENTS_AT_ONCE):
@@ -194,31 +197,37 @@ def _first_copies(fragments: pa.RecordBatch) -> pa.RecordBatch:
 def _run_batch(
     source: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, windows: np.ndarray
 ) -> pa.RecordBatch:
-    return pa.record_batch([source["rank"].take(rows), source["tie"].take(rows), starts, windows], _RUNS)
+    return pa.record_batch(
+        [source["rank"].take(rows), source["tie"].take(rows), starts, windows], _RUNS
+    )
 
 
-def _merged(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _merged(
+    rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For ascending ranges: which begin a stretch that touches no other of its row, and its end."""
     heads = arrays.run_heads(rows) | (starts > np.roll(ends, 1))
     return heads, ends[np.roll(heads, -1)]
 
 
 def _with_hot_anchors_split(fragments: DataFrame, window: int, work: Workspace) -> DataFrame:
-    """Under an anchor three bytes short of a window, distinct fragments differ in six bytes at most."""
+    """Under an anchor three bytes short of a window, fragments differ in six bytes at most."""
 
     def cut_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by([(name, "ascending") for name in ("rank", "tie", "start")])
             data, bounds = arrays.bytes_of(batch["text"])
             runs = _anchored_runs(data, bounds, window, max(1, window - 3))
-            yield from _fragments(batch, data, bounds[:-1] - batch["start"].to_numpy(), runs, window)
+            origins = bounds[:-1] - batch["start"].to_numpy()
+            yield from _fragments(batch, data, origins, runs, window)
 
     counts = fragments.groupBy("anchor").count()
     hot = counts.where(F.col("count") > portion(fragments.sparkSession, _HOT_FRAGMENTS))
     hot = work.stage(hot.select("anchor"))
-    finer = fragments.join(hot, "anchor", "semi").mapInArrow(cut_again, from_arrow_schema(_FRAGMENTS))
+    crowded, ordinary = (fragments.join(hot, "anchor", how) for how in ("semi", "anti"))
+    finer = crowded.mapInArrow(cut_again, from_arrow_schema(_FRAGMENTS))
     finer = finer.groupBy("anchor", "text").agg(F.min(F.struct(*_RUNS.names)).alias("first"))
-    return fragments.join(hot, "anchor", "anti").unionByName(finer.select("anchor", "text", "first.*"))
+    return ordinary.unionByName(finer.select("anchor", "text", "first.*"))
 
 
 def _earliest_windows(window: int, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -241,7 +250,8 @@ def _earliest_windows(window: int, shard: pa.RecordBatch) -> Iterator[pa.RecordB
     rows, places = rows[earliest], places[earliest]
     heads, ends = _merged(rows, places, places + 1)
     rows, places = rows[heads], places[heads]
-    yield _run_batch(shard, rows, shard["start"].to_numpy()[rows] + places - bounds[rows], ends - places)
+    starts = shard["start"].to_numpy()[rows] + places - bounds[rows]
+    yield _run_batch(shard, rows, starts, ends - places)
 
 
 def _cut(window: int, texts: pa.Array, marks: pa.Array) -> pa.Array:
@@ -252,7 +262,9 @@ def _cut(window: int, texts: pa.Array, marks: pa.Array) -> pa.Array:
     points = arrays.distinct(np.concatenate([starts, ends]))
 
     def within(chosen: np.ndarray) -> np.ndarray:
-        begun, ended = (np.searchsorted(np.sort(at[chosen]), points, "right") for at in (starts, ends))
+        begun, ended = (
+            np.searchsorted(np.sort(at[chosen]), points, "right") for at in (starts, ends)
+        )
         return begun > ended
 
     repeats = np.flatnonzero(within(~earliest) & ~within(earliest))
@@ -264,7 +276,8 @@ def _cut(window: int, texts: pa.Array, marks: pa.Array) -> pa.Array:
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     per_text = np.searchsorted(rows, np.arange(len(bounds)))
     spans = arrays.struct_cells(start=firsts - bounds[rows], end=lasts - bounds[rows])
+    kept_bounds = bounds - arrays.bounds_of(lasts - firsts)[per_text]
     return arrays.struct_cells(
         removed_spans=arrays.list_cells(spans, per_text),
-        kept_bytes=arrays.binary_cells(data[stays], bounds - arrays.bounds_of(lasts - firsts)[per_text]),
+        kept_bytes=arrays.binary_cells(data[stays], kept_bounds),
     )

@@ -189,13 +189,10 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 shard = Shard(file)
                 for span in spans_of(np.diff(shard.bounds), _IDS_PER_BATCH):
                     bounds = shard.bounds[span.start : span.stop + 1]
+                    ids = binary_cells(shard.ids(bounds[0], bounds[-1]), bounds - bounds[0])
                     yield pa.record_batch(
-                        {
-                            "doc_id": shard.doc_ids[span],
-                            "start": entry["start"] + bounds[:-1],
-                            "n_tokens": np.diff(bounds),
-                            "ids": binary_cells(shard.ids(bounds[0], bounds[-1]), bounds - bounds[0]),
-                        }
+                        [shard.doc_ids[span], entry["start"] + bounds[:-1], np.diff(bounds), ids],
+                        names=["doc_id", "start", "n_tokens", "ids"],
                     )
 
     # One row per file, so this window is small at any size of corpus.

@@ -94,7 +94,8 @@ class Encoder:
                 texts[span].to_pylist(), add_special_tokens=False
             )
         ]
-        return np.concatenate([np.empty(0, np.uint32), *encoded]), bounds_of(list(map(len, encoded)))
+        ids = np.concatenate([np.empty(0, np.uint32), *encoded])
+        return ids, bounds_of(list(map(len, encoded)))
 
 
 @lru_cache(maxsize=1)

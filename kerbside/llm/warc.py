@@ -125,7 +125,8 @@ def read_records(archives: DataFrame) -> DataFrame:
     """
     spark = archives.sparkSession
     ship_package(spark)
-    spread = archives.select("path").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = archives.select("path").repartition(tasks)
     return spread.mapInArrow(_read_partition, from_arrow_schema(_RECORDS))
 
 
@@ -248,7 +249,8 @@ def _archive_rows(path: str) -> Iterable[dict]:
         for record in _parse(io.BufferedReader(_Content(file))):
             field, payload = record.fields.get, record.payload
             algorithm, _, digest = field("warc-payload-digest", "").partition(":")
-            checkable = field("warc-type") == "response" and (algorithm, len(digest)) == ("sha256", 64)
+            is_hex_sha256 = algorithm == "sha256" and len(digest) == 64
+            checkable = is_hex_sha256 and field("warc-type") == "response"
             if checkable and hashlib.sha256(payload).hexdigest() != digest.lower():
                 raise ValueError(f"{path}: {field('warc-record-id')} does not match its digest")
             yield {

@@ -1,4 +1,4 @@
-"""What an operator needs around its tasks: shared working tables, files, and this package's code."""
+"""What an operator needs around its tasks: working tables, files, and this package's code."""
 
 import io
 import uuid

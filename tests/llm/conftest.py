@@ -11,7 +11,7 @@ from kerbside.session import session_settings
 
 @pytest.fixture
 def in_small_portions(spark) -> Iterator[None]:
-    """Take the paths meant for large data: many blocks, buckets, tiles and passes; no broadcasts."""
+    """Take the paths for large data: many blocks, buckets, tiles and passes; no broadcasts."""
     settings = {
         PORTION_SCALE: "0.002",
         "spark.sql.shuffle.partitions": "3",

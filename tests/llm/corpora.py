@@ -5,7 +5,9 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "Two words", "ÉCOLE école \x00 \xa0 日本語 🙂", "y" * 300]
+ODD_TEXTS = [
+    None, "", " \t\r\n\x0b\x0c", "x", "Two words", "ÉCOLE école \x00 \xa0 日本語 🙂", "y" * 300
+]
 
 # Names that the operators use for columns of their own.
 CLASHING = "row node key size score group rank tie start tokens copies target leaks count".split()
@@ -19,15 +21,20 @@ def edited(random: Random, text: str, edits: int) -> str:
     """The text with so many words inserted, deleted or replaced."""
     words = text.split(" ")
     for _ in range(edits):
-        place, (removed, added) = random.randrange(len(words)), random.choice([(0, 1), (1, 0), (1, 1)])
+        place = random.randrange(len(words))
+        removed, added = random.choice([(0, 1), (1, 0), (1, 1)])
         words[place : place + removed] = [f"e{random.randrange(30)}"] * added
     return " ".join(words)
 
 
-def table(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
+def table(
+    spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string"
+) -> DataFrame:
     """The rows in two partitions, with extra columns whose names clash with the operators' own."""
     given = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), schema)
-    return given.withColumns({name: F.lit("extra") for name in CLASHING if name not in given.columns})
+    return given.withColumns(
+        {name: F.lit("extra") for name in CLASHING if name not in given.columns}
+    )
 
 
 def components(ids: list[int | None], linked) -> tuple[list[int], list[int | None]]:

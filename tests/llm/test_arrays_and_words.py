@@ -11,7 +11,9 @@ from kerbside.llm import arrays
 from kerbside.llm.batches import text_blocks
 from kerbside.llm.words import count_words, split_plain_words, split_words
 
-TEXTS = st.lists(st.none() | st.text("aAbÉé \n\x0b\x1c\x00\xa0", max_size=30) | st.text("ab", max_size=90))
+TEXTS = st.lists(
+    st.none() | st.text("aAbÉé \n\x0b\x1c\x00\xa0", max_size=30) | st.text("ab", max_size=90)
+)
 
 
 @settings(deadline=None, database=None)
@@ -41,7 +43,10 @@ def test_sort_order_is_a_stable_argsort(values):
 def test_blocks_do_not_depend_on_how_the_rows_arrive():
     rows = pa.record_batch({"text": ["x" * (size * 37 % 500) for size in range(200)]})
     cuts = [
-        [len(block) for block in text_blocks((rows[at : at + step] for at in range(0, 200, step)), 1_000)]
+        [
+            len(block)
+            for block in text_blocks((rows[at : at + step] for at in range(0, 200, step)), 1_000)
+        ]
         for step in (1, 7, 200)
     ]
     assert cuts[0] == cuts[1] == cuts[2] and sum(cuts[0]) == 200

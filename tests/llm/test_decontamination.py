@@ -24,7 +24,9 @@ def least_distance(pattern: list, text: list) -> int:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.integers(0, 2), min_size=1, max_size=80), st.lists(st.integers(0, 3), max_size=80))
+@given(
+    st.lists(st.integers(0, 2), min_size=1, max_size=80), st.lists(st.integers(0, 3), max_size=80)
+)
 def test_the_bit_parallel_distance_is_exact(pattern, text):
     assert best_match(pattern, text)[0] == least_distance(pattern, text)
 
@@ -37,35 +39,57 @@ def test_edited_items_are_found_with_their_exact_distance_and_nothing_else_is(sp
         item_id = doc_id % len(items)
         allowed = len(words := items[item_id].split()) // 5
         copy = edited(random, items[item_id], allowed + (doc_id >= 1_000) * 2)
-        rows.append((doc_id, f"{prose(random, doc_id % 3 * 20)} {copy} {prose(random, doc_id % 2 * 20)}"))
+        rows.append(
+            (doc_id, f"{prose(random, doc_id % 3 * 20)} {copy} {prose(random, doc_id % 2 * 20)}")
+        )
         if (distance := least_distance(words, rows[-1][1].split())) <= allowed:
             expected.add((doc_id, item_id, distance))
-    searched = decontamination.find_leaks(table(spark, rows), table(spark, list(enumerate(items)), ITEMS))
-    found = {(row.doc_id, leak.item_id, leak.edit_distance) for row in searched.collect() for leak in row.leaks}
+    searched = decontamination.find_leaks(
+        table(spark, rows), table(spark, list(enumerate(items)), ITEMS)
+    )
+    found = {
+        (row.doc_id, leak.item_id, leak.edit_distance)
+        for row in searched.collect()
+        for leak in row.leaks
+    }
     assert found <= expected and len(found) >= 0.99 * len(expected)
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, large_sample_dir):
-    documents, items = (pq.read_table(f"{large_sample_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    documents, items = (
+        pq.read_table(f"{large_sample_dir}/{name}.parquet") for name in ("documents", "benchmark")
+    )
     items = [text.lower() for text in items["text"].to_pylist()]
     texts = ((row["doc_id"], row["text"].lower()) for row in documents.to_pylist())
     expected = {doc_id: any(item in text for item in items) for doc_id, text in texts}
-    found = queries.benchmark_leaks(spark, large_sample_dir).select("doc_id", "contaminated").collect()
+    found = (
+        queries.benchmark_leaks(spark, large_sample_dir).select("doc_id", "contaminated").collect()
+    )
     assert dict(found) == expected
 
 
 def test_odd_rows_and_a_benchmark_of_several_passes(spark, in_small_portions):
     random = Random(2)
     items = [prose(random, 30) for _ in range(40)]
-    benchmark = [*enumerate(items), (0, items[0]), (None, items[1]), (50, None), (51, ""), (52, "Two words")]
+    benchmark = [
+        *enumerate(items), (0, items[0]), (None, items[1]), (50, None), (51, ""), (52, "Two words")
+    ]
     first, second = " ".join(items[2].split()[:15]), " ".join(items[2].split()[15:])
-    leaking = [f"{prose(random, 100_000)} {items[0]}", items[1].upper().replace(" ", "!\n"), " ".join(items[3:])]
-    documents = table(spark, [(None, text) for text in (*leaking, first, second, *ODD_TEXTS, *ODD_TEXTS)])
+    leaking = [
+        f"{prose(random, 100_000)} {items[0]}",
+        items[1].upper().replace(" ", "!\n"),
+        " ".join(items[3:]),
+    ]
+    documents = table(
+        spark, [(None, text) for text in (*leaking, first, second, *ODD_TEXTS, *ODD_TEXTS)]
+    )
     found = decontamination.find_leaks(documents, table(spark, benchmark, ITEMS)).collect()
     leaks = {row.text: row.leaks for row in found if row.leaks}
     assert len(found) == documents.count() and leaks.keys() == set(leaking)
     assert list(map(tuple, leaks[leaking[0]])) == [(0, 0, 100_030)]
-    assert [leak.item_id for text in leaking[1:] for leak in leaks[text]] == [None, 1, *range(3, 40)]
+    assert (
+        [leak.item_id for text in leaking[1:] for leak in leaks[text]] == [None, 1, *range(3, 40)]
+    )
 
 
 @pytest.mark.parametrize(("documents", "items", "kept"), [(0, 1, 0), (2, 0, 2), (2, 1, 0)])

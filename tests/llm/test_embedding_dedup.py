@@ -19,9 +19,14 @@ def hostile_rows() -> list[tuple]:
     groups = centres.repeat(8, axis=0) + random.normal(size=(96, 48)) * 0.14
     chain = centres[1] + np.cumsum(random.normal(size=(40, 48)) * 0.15, axis=0)
     vectors = np.vstack([crowd, groups, chain, [centres[2]] * 20, [centres[2] * 1e300]]).tolist()
-    vectors += 2 * [None, [], [0.0] * 48, [None, 1.0], [np.nan, 1.0], [-np.inf, 1.0], [3.0, 4.0], [1.0]]
+    vectors += 2 * [
+        None, [], [0.0] * 48, [None, 1.0], [np.nan, 1.0], [-np.inf, 1.0], [3.0, 4.0], [1.0]
+    ]
     ids = random.permutation(len(vectors)).tolist()
-    rows = [(n, vector, None if n % 41 == 0 else int(n % 9 == 0)) for n, vector in zip(ids, vectors, strict=True)]
+    rows = [
+        (n, vector, None if n % 41 == 0 else int(n % 9 == 0))
+        for n, vector in zip(ids, vectors, strict=True)
+    ]
     return [*rows, *rows[:2], (None, vectors[5], 0)]
 
 
@@ -35,11 +40,15 @@ def brute_force(rows: list[tuple]) -> Counter:
 
     def linked(a: int, b: int) -> bool:
         usable = labels[a] is not None and units[a] is not None and units[b] is not None
-        return usable and (labels[a], len(units[a])) == (labels[b], len(units[b])) and units[a] @ units[b] >= 0.98
+        comparable = usable and (labels[a], len(units[a])) == (labels[b], len(units[b]))
+        return comparable and units[a] @ units[b] >= 0.98
 
     ids, vectors, labels = zip(*rows, strict=True)
     units = list(map(unit, vectors))
-    return Counter((own, n, first, own == first) for own, n, first in zip(ids, *components(ids, linked), strict=True))
+    return Counter(
+        (own, n, first, own == first)
+        for own, n, first in zip(ids, *components(ids, linked), strict=True)
+    )
 
 
 @pytest.mark.parametrize("scale", [1, 0.015, 0.004], ids=["one task", "tiles", "bands and tiles"])
@@ -64,7 +73,9 @@ def test_estimates_are_unbiased_and_within_their_bound():
 
 def test_the_query_returns_every_vector(spark, sample_dir):
     found = queries.similar_embeddings(spark, sample_dir)
-    assert found.dtypes[1:] == [("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert found.dtypes[1:] == [
+        ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
+    ]
     assert found.count() == queries.read_table(spark, sample_dir, "embeddings").count()
 
 

@@ -31,14 +31,18 @@ def folder(sample_dir, tmp_path_factory) -> str:
     folder, random = tmp_path_factory.mktemp("corpus"), np.random.default_rng(0)
     for name, column in zip(TABLES, ("text", "html", "embedding"), strict=True):
         rows = pq.read_table(f"{sample_dir}/{name}.parquet")
-        sources = np.where(random.random(len(rows)) < 0.3, random.integers(0, 6, len(rows)), range(len(rows)))
+        sources = np.where(
+            random.random(len(rows)) < 0.3, random.integers(0, 6, len(rows)), range(len(rows))
+        )
         values = rows[column].take(pa.array(sources, mask=sources == 0))
         pq.write_table(rows.drop(column).append_column(column, values), folder / f"{name}.parquet")
     return str(folder)
 
 
 def test_archived_pages(spark, folder):
-    assert_matches(queries.archived_pages(spark, folder).toArrow(), expected_sql.ARCHIVED_PAGES, folder)
+    assert_matches(
+        queries.archived_pages(spark, folder).toArrow(), expected_sql.ARCHIVED_PAGES, folder
+    )
 
 
 def test_similar_embeddings(spark, folder):

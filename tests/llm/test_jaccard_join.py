@@ -13,7 +13,10 @@ from tests.llm.corpora import ODD_TEXTS, components, edited, prose, table
 def brute_force(rows: list[tuple], width: int, percent: int) -> Counter:
     def shingles(text: str | None) -> set:
         words = (text or "").encode().lower().split()
-        return {b" ".join(words[at : at + width]) for at in range(max(len(words) - width, 0) + bool(words))}
+        return {
+            b" ".join(words[at : at + width])
+            for at in range(max(len(words) - width, 0) + bool(words))
+        }
 
     def linked(a: int, b: int) -> bool:
         small, large = sorted((len(sets[a]), len(sets[b])))

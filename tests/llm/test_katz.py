@@ -44,7 +44,9 @@ class Textbook:
     def score(self, text: str | None) -> float:
         tokens, reach = tokens_of(text), self.model.order - 1
         places = range(1, len(tokens))
-        return sum(math.log10(self.chance(tokens[max(at - reach, 0) : at], tokens[at])) for at in places)
+        return sum(
+            math.log10(self.chance(tokens[max(at - reach, 0) : at], tokens[at])) for at in places
+        )
 
 
 def zipf_texts(seed: int, count: int) -> list[str]:
@@ -59,12 +61,15 @@ def test_scores_are_those_of_a_normalised_textbook_model(spark, in_small_portion
     katz.train(table(spark, list(enumerate(learned))), str(tmp_path), order)
     model = katz.KatzModel.load(spark, str(tmp_path))
     textbook = Textbook(learned, model)
-    for history in [(), (b"never",), *Random(2).sample(list(textbook.after), min(order - 1, 1) * 20)]:
+    histories = Random(2).sample(list(textbook.after), min(len(textbook.after), 20))
+    for history in [(), (b"never",), *histories]:
         history = history[: order - 1]
         unseen = model.unseen_words * textbook.chance(history, b"never")
-        assert sum(textbook.chance(history, word) for word in textbook.after[()]) + unseen == pytest.approx(1)
+        seen = sum(textbook.chance(history, word) for word in textbook.after[()])
+        assert seen + unseen == pytest.approx(1)
 
-    texts = dict(enumerate([*learned[150:], *zipf_texts(2, 50), "quite new words"])) | {None: "w1 w2"}
+    texts = dict(enumerate([*learned[150:], *zipf_texts(2, 50), "quite new words"]))
+    texts[None] = "w1 w2"
     found = katz.score(table(spark, [*texts.items(), (0, texts[0])]), model).collect()
     assert len(found) == len(texts) + 1
     for row in found:
@@ -74,10 +79,13 @@ def test_scores_are_those_of_a_normalised_textbook_model(spark, in_small_portion
 
 def test_discounts_free_the_mass_of_the_singletons(spark, tmp_path):
     spectrum = {1: 600, 2: 170, 3: 80, 4: 46, 5: 30, 6: 21}
-    text = " ".join(f"w{count}_{word}" for count, n in spectrum.items() for word in list(range(n)) * count)
+    text = " ".join(
+        f"w{count}_{word}" for count, n in spectrum.items() for word in list(range(n)) * count
+    )
     (discounts,) = katz.train(table(spark, [(0, text)]), str(tmp_path), 1).discounts
     spectrum[1] += 1
-    assert sum(discounts[count] * spectrum[count] for count in range(1, 6)) == pytest.approx(spectrum[1])
+    freed = sum(discounts[count] * spectrum[count] for count in range(1, 6))
+    assert freed == pytest.approx(spectrum[1])
     share = 6 * spectrum[6] / spectrum[1]
     assert 1 - discounts[1] == pytest.approx((2 * spectrum[2] / spectrum[1] - share) / (1 - share))
 
@@ -85,4 +93,4 @@ def test_discounts_free_the_mass_of_the_singletons(spark, tmp_path):
 def test_empty_tables(spark, tmp_path):
     model = katz.train(table(spark, []), str(tmp_path))
     assert katz.score(table(spark, []), model).collect() == []
-    assert list(map(tuple, katz.score(table(spark, [(1, "a b")]), model).collect())) == [(1, 3, 0, 0, 0)]
+    assert katz.score(table(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0, 0)]

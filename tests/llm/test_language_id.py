@@ -13,12 +13,16 @@ SCHEMA = "doc_id long, text string, lang string"
 
 @pytest.fixture(scope="module")
 def model(spark, large_sample_dir):
-    return language_id.train(queries.read_table(spark, large_sample_dir, "documents").where("doc_id < 7000"))
+    return language_id.train(
+        queries.read_table(spark, large_sample_dir, "documents").where("doc_id < 7000")
+    )
 
 
 @pytest.fixture(scope="module")
 def unseen(large_sample_dir) -> dict[str, list]:
-    return pq.read_table(f"{large_sample_dir}/documents.parquet", filters=[("doc_id", ">=", 7000)]).to_pydict()
+    return pq.read_table(
+        f"{large_sample_dir}/documents.parquet", filters=[("doc_id", ">=", 7000)]
+    ).to_pydict()
 
 
 def judged(model, texts: list[str], languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -29,11 +33,14 @@ def judged(model, texts: list[str], languages: list[str]) -> tuple[np.ndarray, n
 def test_the_model_is_accurate_and_sparse(model, unseen):
     right, _ = judged(model, unseen["text"], unseen["lang"])
     assert right.mean() > 0.995
-    assert np.count_nonzero(model.weights) < 0.5 * len(model.languages) * np.sum(model.idf < model.idf.max())
+    seen_features = np.sum(model.idf < model.idf.max())
+    assert np.count_nonzero(model.weights) < 0.5 * len(model.languages) * seen_features
 
 
 def test_scores_of_short_texts_are_calibrated(model, unseen):
-    right, scores = judged(model, [text[len(text) // 2 :][:12] for text in unseen["text"]], unseen["lang"])
+    right, scores = judged(
+        model, [text[len(text) // 2 :][:12] for text in unseen["text"]], unseen["lang"]
+    )
     assert 0.85 < right.mean() < 1
     assert scores.mean() == pytest.approx(right.mean(), abs=0.03)
     assert scores[~right].mean() < scores[right].mean() - 0.15
@@ -43,13 +50,16 @@ def test_the_query_holds_out_a_fifth(spark, sample_dir, sample_documents):
     languages = {row["doc_id"]: row["lang"] for row in sample_documents}
     result = queries.document_languages(spark, sample_dir).toPandas()
     held_out = result[result.held_out]
-    assert len(result) == len(languages) and len(held_out) == pytest.approx(len(result) / 5, rel=0.2)
+    assert len(result) == len(languages)
+    assert len(held_out) == pytest.approx(len(result) / 5, rel=0.2)
     assert (held_out.doc_id.map(languages) == held_out.lang_pred).mean() > 0.98
     assert result.score.between(0, 1).all()
 
 
 def test_odd_rows(spark, model, unseen):
-    text, language = max(zip(unseen["text"], unseen["lang"], strict=True), key=lambda row: len(row[0]))
+    text, language = max(
+        zip(unseen["text"], unseen["lang"], strict=True), key=lambda row: len(row[0])
+    )
     texts = [None, "", "12 + 3 🙂", "这是中文", text, text, text * 20]
     documents = table(spark, [(None, text, "misleading") for text in texts], SCHEMA)
     found = language_id.identify(documents, model).collect()
@@ -59,7 +69,8 @@ def test_odd_rows(spark, model, unseen):
 
 
 @pytest.mark.parametrize(
-    ("rows", "expected"), [([], "und"), ([(1, "abc", None), (2, None, "xx")], "und"), ([(1, "a", "xx")], "xx")]
+    ("rows", "expected"),
+    [([], "und"), ([(1, "abc", None), (2, None, "xx")], "und"), ([(1, "a", "xx")], "xx")],
 )
 def test_tables_with_little_or_nothing_to_learn(spark, rows, expected):
     documents = table(spark, rows, SCHEMA)

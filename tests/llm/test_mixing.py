@@ -16,14 +16,18 @@ def test_capped_sources_pass_their_excess_on_and_quality_decides_the_rest(spark,
     sizes = {"B": 20, "a": 2_000, "c": 100, "é": 0, None: 300}
     sources = [source for source, count in sizes.items() for _ in range(count)]
     rows = [(number, source, 10, 1 + 9.0 * (number % 2)) for number, source in enumerate(sources)]
-    rows += [(None, "é", None, None), (None, "é", None, None), (-1, "a", 0, math.nan), (-2, "a", 0, -1.0)]
+    rows += [
+        (None, "é", None, None), (None, "é", None, None), (-1, "a", 0, math.nan), (-2, "a", 0, -1.0)
+    ]
 
     def mixed(rows: list[tuple]):
         documents = table(spark, rows, SCHEMA)
         return mixing.mix(documents, mixing.repeating_weights(documents, [5, 2, 1])).toPandas()
 
     result = mixed(rows)
-    totals = result.fillna({"source": "null"}).groupby("source").agg({"target": "max", "taken": "sum"})
+    totals = result.fillna({"source": "null"}).groupby("source").agg(
+        {"target": "max", "taken": "sum"}
+    )
     # Of 24,200, "B", "c" and null are capped at three times their sizes, which leaves 11,600.
     assert totals.target.to_dict() == {"B": 600, "a": 11_600, "c": 3_000, "é": 0, "null": 9_000}
     assert totals.taken.tolist() == totals.target.tolist()
@@ -35,7 +39,9 @@ def test_capped_sources_pass_their_excess_on_and_quality_decides_the_rest(spark,
     assert again.sort_values("doc_id").taken.tolist() == result.sort_values("doc_id").taken.tolist()
 
 
-def test_the_query_takes_whole_epochs_first_and_comes_near_each_target(spark, sample_dir, sample_documents):
+def test_the_query_takes_whole_epochs_first_and_comes_near_each_target(
+    spark, sample_dir, sample_documents
+):
     result = queries.source_mix(spark, sample_dir).toPandas()
     words = {row["doc_id"]: len(row["text"].encode().split()) for row in sample_documents}
     assert dict(zip(result.doc_id, result["size"], strict=True)) == words
@@ -48,11 +54,15 @@ def test_the_query_takes_whole_epochs_first_and_comes_near_each_target(spark, sa
 
 
 def test_documents_are_repeated_as_they_are(spark):
-    rows = [*((number, text, "kept") for number, text in enumerate(ODD_TEXTS)), (9, "a b", "unweighted")]
+    rows = [
+        *((number, text, "kept") for number, text in enumerate(ODD_TEXTS)), (9, "a b", "unweighted")
+    ]
     documents = table(spark, [*rows, rows[4]], "doc_id long, text string, source string")
     weights = spark.createDataFrame([("kept", 1.0)], "source string, weight double")
     mixed = mixing.mixed_documents(documents, weights, budget=1e9, max_epochs=2).collect()
-    assert Counter(mixed) == Counter(2 * [row for row in documents.collect() if row.source == "kept"])
+    assert Counter(mixed) == Counter(
+        2 * [row for row in documents.collect() if row.source == "kept"]
+    )
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -10,7 +10,9 @@ from tests.llm.corpora import CLASHING
 
 
 def write_folder(folder, sample_dir: str, rows: list[dict]) -> str:
-    schema = pa.schema([*pq.read_schema(f"{sample_dir}/documents.parquet"), *((n, pa.int8()) for n in CLASHING)])
+    schema = pa.schema(
+        [*pq.read_schema(f"{sample_dir}/documents.parquet"), *((n, pa.int8()) for n in CLASHING)]
+    )
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / "documents.parquet")
     pq.write_table(pq.read_table(f"{sample_dir}/benchmark.parquet"), folder / "benchmark.parquet")
     return str(folder)
@@ -28,7 +30,10 @@ def test_every_stage_takes_effect(spark, sample_dir, sample_documents, tmp_path)
         -5: " ".join([*words[400:700], item]),
         None: " ".join(words[800:1_000]),
     }
-    rows = [*sample_documents, *2 * [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()]]
+    rows = [
+        *sample_documents,
+        *2 * [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()],
+    ]
     folder = write_folder(tmp_path, sample_dir, rows)
 
     docs, kept = read_table(spark, folder, "documents"), []
@@ -36,13 +41,17 @@ def test_every_stage_takes_effect(spark, sample_dir, sample_documents, tmp_path)
         columns, docs = docs.dtypes, stage(apply(spark, docs, folder))
         assert docs.dtypes == columns
         kept.append([row.doc_id for row in docs.select("doc_id").collect()])
-    assert [planted.keys() & ids for ids in kept[:3]] == [{-3, -4, -5, None}, {-4, -5, None}, {-4, None}]
+    assert [planted.keys() & ids for ids in kept[:3]] == [
+        {-3, -4, -5, None}, {-4, -5, None}, {-4, None}
+    ]
     identified, distinct, clean, mixed = kept
     assert len(identified) > 0.99 * len(sample_documents) > len(distinct) == len(set(distinct))
     assert set(mixed) < set(clean) and len(mixed) > len(set(mixed))
 
     listed = corpus_pipeline.run(spark, folder).orderBy("start").collect()
-    assert [row.doc_id for row in listed] == sorted(mixed, key=lambda doc_id: (doc_id is None, doc_id))
+    assert [row.doc_id for row in listed] == sorted(
+        mixed, key=lambda doc_id: (doc_id is None, doc_id)
+    )
 
 
 def test_an_empty_corpus_gives_no_rows(spark, sample_dir, tmp_path):

@@ -44,15 +44,21 @@ def test_the_query_matches_brute_force(spark, sample_dir, sample_documents):
     for doc_id, *figures in found:
         spans, kept = expected[doc_id]
         removed = sum(end - start for start, end in spans)
-        assert figures == [len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()]
+        assert figures == [
+            len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()
+        ]
 
 
 @pytest.mark.parametrize("window", [100, 9])
 def test_hot_passages_periods_and_odd_rows(spark, in_small_portions, window):
     random = Random(5)
     passage, long = prose(random, 40), prose(random, 12_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ab" * 400, "é" * 99, long, long[30_000:36_000], *[passage] * 20]
-    texts += [f"{prose(random, 9)} {edited(random, passage, 1)} {prose(random, 9)}" for _ in range(60)]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, "ab" * 400, "é" * 99, long, long[30_000:36_000], *[passage] * 20
+    ]
+    texts += [
+        f"{prose(random, 9)} {edited(random, passage, 1)} {prose(random, 9)}" for _ in range(60)
+    ]
     # Two halves in neighbouring documents are no occurrence of the whole.
     whole = prose(random, 30)[:150]
     random.shuffle(texts)

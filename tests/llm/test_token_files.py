@@ -16,7 +16,7 @@ from kerbside.llm import queries, token_files, tokenizer
 from kerbside.llm.workspace import open_file
 from tests.llm.corpora import ODD_TEXTS, prose, table
 
-PIECES = [" ", " ", " ", "\n", "\xa0", " ", "\x85", "\x1c", "a", "é", "'s", "7", "!", "日", "<|endoftext|>"]
+PIECES = [*"   \n\xa0\N{EM SPACE}\x85\x1caé7!日", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +73,9 @@ def test_the_query_lists_the_tokenizer_s_ids(spark, sample_dir, sample_documents
     assert sorted(map(tuple, queries.packed_tokens(spark, sample_dir).collect())) == expected
 
 
-def test_odd_rows_round_trip_in_id_order(spark, in_small_portions, tmp_path, tokenizer_file, encode):
+def test_odd_rows_round_trip_in_id_order(
+    spark, in_small_portions, tmp_path, tokenizer_file, encode
+):
     random, end = Random(6), 2**16
     texts = [*ODD_TEXTS, prose(random, 30_000), *(prose(random, 300) for _ in range(30))]
     rows = [*enumerate(texts, -3), (90, "twice"), (90, "twice"), (None, "last")]
@@ -88,7 +90,8 @@ def test_odd_rows_round_trip_in_id_order(spark, in_small_portions, tmp_path, tok
     with open_file(str(first)) as file:
         shard = token_files.Shard(file)
         assert (shard.width, shard.document(5).tolist()) == (17, expected[5][1])
-        assert shard.ids(95, 1_234).tolist() == [token for _, ids in expected for token in ids][95:1_234]
+        all_ids = [token for _, ids in expected for token in ids]
+        assert shard.ids(95, 1_234).tolist() == all_ids[95:1_234]
     first.write_bytes(b"made-up damage" + first.read_bytes()[14:])
     with open_file(str(first)) as file, pytest.raises(ValueError, match="damaged"):
         token_files.Shard(file).document(0)

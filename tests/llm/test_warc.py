@@ -16,12 +16,16 @@ SCHEMA = "page_id long, url string, html string"
 
 
 def test_odd_pages_come_back_whole(spark, in_small_portions, tmp_path):
-    # The URL with a line break and the payload that looks like a record are made up to break parsers.
+    # Made up to break parsers: a URL with a line break, and a payload that looks like a record.
     spoofed = "a\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     htmls = [*ODD_TEXTS, spoofed, prose(Random(1), 400_000), "é" * 49 + "x", "é" * 49 + "x"]
-    rows = [(number, "http://a.example/é x\r\nWARC-Type: y", html) for number, html in enumerate(htmls)]
+    rows = [
+        (number, "http://a.example/é x\r\nWARC-Type: y", html) for number, html in enumerate(htmls)
+    ]
     rows += [(page_id, None, "é" * 50) for page_id in (52, 50, 50, None)]
-    index = warc.write_archives(table(spark, rows, SCHEMA), str(tmp_path), archive_bytes=1_000).collect()
+    index = warc.write_archives(
+        table(spark, rows, SCHEMA), str(tmp_path), archive_bytes=1_000
+    ).collect()
     records = [row for row in warc.read_archives(spark, str(tmp_path)).collect() if row.url]
     assert len({entry.archive for entry in index}) > 3
 
@@ -37,15 +41,20 @@ def test_odd_pages_come_back_whole(spark, in_small_portions, tmp_path):
 
 
 def test_every_record_is_one_frame_under_the_leading_dictionary(spark, sample_dir, tmp_path):
-    index = warc.write_archives(queries.read_table(spark, sample_dir, "pages"), str(tmp_path)).collect()
+    index = warc.write_archives(
+        queries.read_table(spark, sample_dir, "pages"), str(tmp_path)
+    ).collect()
     (content,) = (path.read_bytes() for path in Path(tmp_path).glob("*.warc.zst"))
     magic, length = struct.unpack_from("<II", content)
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + length]))
     frames = [content[entry.offset : entry.offset + entry.length] for entry in index]
     assert magic == 0x184D2A5D
-    assert {zstandard.get_frame_parameters(frame).dict_id for frame in frames} == {dictionary.dict_id()}
+    used = {zstandard.get_frame_parameters(frame).dict_id for frame in frames}
+    assert used == {dictionary.dict_id()}
     records = list(map(zstandard.ZstdDecompressor(dictionary).decompress, frames))
-    assert all(record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") for record in records)
+    assert all(
+        record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") for record in records
+    )
     assert len(content) < 0.85 * sum(len(zstandard.compress(record)) for record in records)
 
 
