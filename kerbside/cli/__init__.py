@@ -49,7 +49,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
-    spark = build_session(f"kerbside {args.command}", delta=args.format == "delta", packages=args.package)
+    spark = build_session(
+        f"kerbside {args.command}", delta=args.format == "delta", packages=args.package
+    )
     try:
         return COMMANDS[args.command].run(spark, args) or 0
     except _REFUSALS as refusal:

@@ -65,7 +65,8 @@ def live_table(spark: SparkSession, args: Arguments) -> None:
 @command("live-lake", *_FROM_TOPIC, options.ROOT)
 def live_lake(spark: SparkSession, args: Arguments) -> None:
     """Keep bronze, silver and gold current from the messages, in place of ingest and refresh."""
-    events, lake = decode(options.topic(args).read_stream(spark)), Lake.at(spark, args.root, args.format)
+    events = decode(options.topic(args).read_stream(spark))
+    lake = Lake.at(spark, args.root, args.format)
     ingest.keep_lake_current(events, lake, stream_run(args)).awaitTermination()
 
 
@@ -90,7 +91,8 @@ def live_vehicles(spark: SparkSession, args: Arguments) -> None:
     """Keep the daily status summary per vehicle class current from the messages."""
     drivers = open_table(spark, args.drivers, schema=schemas.DRIVER)
     messages, run = options.topic(args).read_stream(spark), stream_run(args)
-    summaries.vehicle_status_daily(messages, drivers, args.table, run, args.format).awaitTermination()
+    stream = summaries.vehicle_status_daily(messages, drivers, args.table, run, args.format)
+    stream.awaitTermination()
 
 
 @command("live-demand", *_FROM_TOPIC, options.TABLE, location("--set-aside", "mistimed requests"))

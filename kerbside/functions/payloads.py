@@ -74,13 +74,13 @@ def encode_event() -> Column:
 def marked(text: Column) -> Column:
     """JSON in which every string, keys included, begins with an added `s`.
 
-    Read as text, "12" and 12 would look alike. Once marked, a value's first character tells its type.
+    Read as text, "12" and 12 would look alike. Once marked, the first character tells the type.
     """
     return F.regexp_replace(text, _JSON_STRING, '"s$1"')
 
 
 def marked_values(marked_text: Column, names: Sequence[str]) -> Column:
-    """A struct with the text of these fields of a `marked` object; null where one is absent or null."""
+    """A struct with the text of these fields of a `marked` object; null for an absent one."""
     parsed = F.from_json(marked_text, ", ".join(f"s{name} string" for name in names), _STRICT_JSON)
     return parsed.cast(T.StructType([T.StructField(name, T.StringType()) for name in names]))
 
@@ -88,7 +88,8 @@ def marked_values(marked_text: Column, names: Sequence[str]) -> Column:
 def unwrapped(text: Column) -> Column:
     """The object in an array of exactly one object; any other text as it is."""
     items = F.from_json(text, "array<string>", _STRICT_JSON)
-    return F.when(text.rlike(r"\A\s*\[\s*\{") & (F.size(items) == 1), F.get(items, 0)).otherwise(text)
+    holds_one_object = text.rlike(r"\A\s*\[\s*\{") & (F.size(items) == 1)
+    return F.when(holds_one_object, F.get(items, 0)).otherwise(text)
 
 
 def field_types(text: Column) -> Column:

@@ -51,7 +51,9 @@ def forecast_week(
     leads_day = (hour < 0) & (hour == F.min(hour).over(of_day))
     hours = hours.withColumn("day_rides", F.when(leads_day, F.sum("rides").over(of_day)))
     typical = F.percentile("day_rides", 0.5, F.coalesce(weight, F.lit(0)))
-    volume = F.coalesce(typical.over(Window.partitionBy(weekday)), typical.over(Window.partitionBy()))
+    volume = F.coalesce(
+        typical.over(Window.partitionBy(weekday)), typical.over(Window.partitionBy())
+    )
     common_share = F.try_divide(past_rides(time_of_day), past_rides())
     share = (past_rides(weekday, time_of_day) + _PRIOR_RIDES * common_share) / (
         past_rides(weekday) + _PRIOR_RIDES

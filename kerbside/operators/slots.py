@@ -27,13 +27,14 @@ def near_slots(batch: DataFrame, reach: int = 0, first_slot: str = SLOT) -> Colu
     If stored rows span several slots, `first_slot` names their first, and `slot` is their last.
     """
     tests = [
-        f"{SLOT} >= {low - reach} AND {first_slot} <= {high + reach}" for low, high in _ranges(batch)
+        f"{SLOT} >= {low - reach} AND {first_slot} <= {high + reach}"
+        for low, high in _ranges(batch)
     ]
     return F.expr(" OR ".join(tests) or "false")
 
 
 def _ranges(batch: DataFrame) -> list[tuple[int, int]]:
-    """Ranges that cover the slots and leave out the widest gaps. Many slots are seen more coarsely."""
+    """Ranges that cover the slots and leave out the widest gaps; coarser if slots are many."""
     for shift in range(0, 64, 6):
         coarse = batch.select(F.shiftright(SLOT, shift)).distinct().limit(_MOST_COLLECTED + 1)
         if len(slots := sorted(slot for (slot,) in coarse.collect())) <= _MOST_COLLECTED:

@@ -46,27 +46,28 @@ class Archive:
         """Move the events made before that UTC date. Events without a time stay."""
         if not isinstance(bronze, VersionedTable):
             raise UnsuitableTableError(f"{bronze.path} must be versioned to be archived from")
-        move, is_old = finished_moves(bronze) + 1, F.col("created_at_ts") < utc_midnight(F.lit(cutoff))
+        move = finished_moves(bronze) + 1
+        is_old = F.col("created_at_ts") < utc_midnight(F.lit(cutoff))
 
         def hand_over(rows: DataFrame) -> DataFrame:
             self.events(move).overwrite(rows.where(is_old), allow_schema_change=True)
             require_same_rows(rows.where(is_old), self.events(move).read())
-            self._sum_up(move)
+            self._sum_up(move, self.events(move).read())
             return rows.where(fails(is_old))
 
         bronze.rewrite(hand_over, bronze.current().dates_before(cutoff), Batch(_WRITER, move))
 
     def rewrite(self, move: int, change: Callable[[DataFrame], DataFrame]) -> None:
         """Change the events of a move. Their sums go first, so that a rerun finds work left."""
-        self._sum_up(move, change)
+        self._sum_up(move, change(self.events(move).read()))
         self.events(move).rewrite(change)
 
     def _sums(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/sums/{name}")
 
-    def _sum_up(self, move: int, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        silver = clean(change(self.events(move).read()))
+    def _sum_up(self, move: int, events: DataFrame) -> None:
         for name, summary in gold.TABLES.items():
-            table, sums = self._sums(name), summary().mergeable(silver).withColumn("move", F.lit(move))
+            table = self._sums(name)
+            sums = summary().mergeable(clean(events)).withColumn("move", F.lit(move))
             table.create_if_missing(sums)
             table.overwrite(table.read().where(F.col("move") != move).unionByName(sums))

@@ -54,7 +54,9 @@ def erase_passengers(lake: Lake, passengers: DataFrame, retry: Retry = Retry())
     _discard_old_versions(lake)
     events = [table.read() for table in (lake.bronze, *archived.values())]
     if leftovers := leftover_paths(lake):
-        events.append(passengers.sparkSession.read.schema("passenger_id string").parquet(*leftovers))
+        events.append(
+            passengers.sparkSession.read.schema("passenger_id string").parquet(*leftovers)
+        )
     left = checkpointed(_rows_of(requesters, events, lake.silver.read()))
     deleted = found.toDF("person", "bronze_rows_deleted", "silver_rows_deleted")
     remaining = left.select("person", (F.col("bronze") + F.col("silver")).alias("rows_left"))

@@ -29,7 +29,9 @@ def add_events(lake: Lake, events: DataFrame, batch: Batch) -> None:
     """
     tables = [lake.bronze, *lake.derived.values()]
     if not isinstance(lake.bronze, SnapshotTable):
-        raise UnsuitableTableError(f"{lake.bronze.path} is plain Parquet; only a stream can add to it")
+        raise UnsuitableTableError(
+            f"{lake.bronze.path} is plain Parquet; only a stream can add to it"
+        )
     if all(table.has_applied(batch) for table in tables):
         return
     in_step = all(table.exists() and not table.has_applied(batch) for table in tables)
@@ -48,7 +50,9 @@ def add_events(lake: Lake, events: DataFrame, batch: Batch) -> None:
 def add_to(table: SnapshotTable, summary: Summary, increment: DataFrame, batch: Batch) -> None:
     """Add a mergeable summary of new rows to the stored one."""
     if table.exists():
-        _replace(table, summary, increment, batch, lambda old: summary.merge(old.unionByName(increment)))
+        _replace(
+            table, summary, increment, batch, lambda old: summary.merge(old.unionByName(increment))
+        )
     else:
         table.overwrite(increment, batch)
 
@@ -60,10 +64,12 @@ def _replace(
     batch: Batch,
     merged: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """A summary is small, and so replaced whole; of one stored by date, the increment's dates are."""
+    """Summaries are small and replaced whole; of one stored by date, only the changed dates."""
     stored = table.read()
     if not summary.can_merge(stored):
-        raise UnsuitableTableError(f"{table.path} lacks the sums behind its means, which a refresh stores")
+        raise UnsuitableTableError(
+            f"{table.path} lacks the sums behind its means, which a refresh stores"
+        )
     by_date_of = table.current().by_date_of if isinstance(table, VersionedTable) else None
     if by_date_of:
         with cached(increment):
@@ -105,7 +111,9 @@ class IncrementalRevenue:
 
     def read(self) -> DataFrame:
         rows = self.hourly.read()
-        return rows.select([name for name in self._summary(is_new=True).columns if name in rows.columns])
+        return rows.select(
+            [name for name in self._summary(is_new=True).columns if name in rows.columns]
+        )
 
 
 def split_by_send_time(messages: DataFrame, parts: int) -> list[DataFrame]:
@@ -122,7 +130,9 @@ def split_by_send_time(messages: DataFrame, parts: int) -> list[DataFrame]:
     ]
 
 
-def build_daily_by_date(bronze: DataFrame, path: str, new_format: str = "versioned") -> SnapshotTable:
+def build_daily_by_date(
+    bronze: DataFrame, path: str, new_format: str = "versioned"
+) -> SnapshotTable:
     """Store the daily status table, ready for `backfill_daily` and with a mark for its dates."""
     daily = open_snapshot_table(bronze.sparkSession, path, new_format)
     if isinstance(daily, VersionedTable):
@@ -141,7 +151,9 @@ def backfill_daily(daily: SnapshotTable, late_rows: DataFrame, batch: Batch) ->
         if "rewritten" not in stored.columns:
             return summary.merge(stored.unionByName(increment))
         both = stored.unionByName(increment.withColumn("rewritten", F.lit(True)))
-        marked = both.withColumn("rewritten", F.max("rewritten").over(Window.partitionBy("ride_date")))
-        return replace(summary, keys={**summary.keys, "rewritten": F.col("rewritten")}).merge(marked)
+        of_date = Window.partitionBy("ride_date")
+        marked = both.withColumn("rewritten", F.max("rewritten").over(of_date))
+        with_mark = replace(summary, keys={**summary.keys, "rewritten": F.col("rewritten")})
+        return with_mark.merge(marked)
 
     _replace(daily, summary, increment, batch, with_increment)

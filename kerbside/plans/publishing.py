@@ -29,8 +29,12 @@ def publish(lake: Lake, root: str, table_format: str = "parquet") -> None:
     connector fails before anything changes.
     """
     if table_format not in OPEN_FORMATS:
-        raise UnsuitableTableError(f"cannot publish as {table_format!r}; choose from {OPEN_FORMATS}")
-    summaries = (lake.gold[name].read().select(summary().columns) for name, summary in gold.TABLES.items())
+        raise UnsuitableTableError(
+            f"cannot publish as {table_format!r}; choose from {OPEN_FORMATS}"
+        )
+    summaries = (
+        lake.gold[name].read().select(summary().columns) for name, summary in gold.TABLES.items()
+    )
     layers = (lake.bronze.read().select(BRONZE.names), lake.silver.read(), *summaries)
     tables = dict(zip(TABLE_PATHS, layers, strict=True))
     if table_format == "parquet":

@@ -95,7 +95,9 @@ def messages_to_gold(spark: SparkSession, data: Inputs) -> DataFrame:
     """Run the whole flow from raw messages, and list the three gold tables one below the other."""
     lake = Lake.at(spark, new_folder(spark, "lake"))
     require_success(flow.catch_up(stream_input(spark, data, "ride_messages"), lake))
-    return _stacked({name: table.read() for name, table in lake.gold.items()}, "total_rides", "avg_price")
+    return _stacked(
+        {name: table.read() for name, table in lake.gold.items()}, "total_rides", "avg_price"
+    )
 
 
 def _stacked(tables: Mapping[str, DataFrame], *measures: str) -> DataFrame:
@@ -219,20 +221,26 @@ def passenger_erasure(spark: SparkSession, data: Inputs) -> DataFrame:
 def bronze_retention_archive(
     spark: SparkSession, data: Inputs, cutoff: date = date(2025, 3, 10)
 ) -> DataFrame:
-    """Archive old events, add the late batch, and refresh gold over all history without the archive."""
+    """Archive old events, add the late batch, and refresh gold without reading the archive."""
     lake = _lake_with_history(spark, data)
     lake.archive.take_from(lake.bronze, cutoff)
     lake.bronze.append(_backfill_rows(spark, data))
     require_success(refresh(lake))
-    current = _stacked({name: table.read() for name, table in lake.gold.items()}, "total_rides", "avg_price")
-    archived = _stacked({name: lake.archive.sums(name, moves=1) for name in lake.gold}, "total_rides")
+    current = _stacked(
+        {name: table.read() for name, table in lake.gold.items()}, "total_rides", "avg_price"
+    )
+    archived = _stacked(
+        {name: lake.archive.sums(name, moves=1) for name in lake.gold}, "total_rides"
+    )
     archived = archived.withColumnRenamed("total_rides", "archived_rides")
     both = current.unionByName(archived, allowMissingColumns=True).groupBy(*_GOLD_KEYS)
     figures = (F.max(name).alias(name) for name in ("total_rides", "archived_rides", "avg_price"))
     return both.agg(*figures).fillna(0, "archived_rides")
 
 
-def publish_open_tables(spark: SparkSession, data: Inputs, table_format: str = "parquet") -> DataFrame:
+def publish_open_tables(
+    spark: SparkSession, data: Inputs, table_format: str = "parquet"
+) -> DataFrame:
     """Publish all layers before and after the late batch, and describe what a plain reader sees."""
     lake, root = _lake_with_history(spark, data), new_folder(spark, "published")
     require_success(refresh(lake))

@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.nulls import present
-from kerbside.functions.payloads import MISFIT, marked, marked_values, parse_event, payload_text, unwrapped
+from kerbside.functions.payloads import (
+    MISFIT,
+    marked,
+    marked_values,
+    parse_event,
+    payload_text,
+    unwrapped,
+)
 from kerbside.functions.times import wall_clock
 from kerbside.plans.bronze import is_malformed, with_instants
 from kerbside.schemas import BRONZE, POSITION, TIME_FIELDS, TRIP_EVENT
@@ -23,17 +30,20 @@ _ON_ITS_WAY = "replaying"
 
 
 def repair(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """After the columns in `keep`: each message's repaired bronze row, and whether it is `sound`."""
+    """The columns in `keep`, each message's repaired bronze row, and whether that is `sound`."""
     text, sent = F.col("text"), F.col("sent")
-    parsed = messages.select(*keep, F.explode(F.array(unwrapped(payload_text()))).alias("text")).select(
+    # Made by a generator, so that Spark does not repeat the unwrapping wherever the text is used.
+    texts = messages.select(*keep, F.explode(F.array(unwrapped(payload_text()))).alias("text"))
+    parsed = texts.select(
         *keep,
         F.inline(parse_event(text, TRIP_EVENT.names)),
         marked_values(marked(text), [*_NUMBERS, *TIME_FIELDS]).alias("sent"),
     )
-    amount = F.when(sent["price"].startswith("{"), marked_values(sent["price"], ["amount"])["amount"])
+    price = sent["price"]
+    amount = F.when(price.startswith("{"), marked_values(price, ["amount"])["amount"])
     repaired = parsed.withColumns(
         {
-            "price": F.coalesce("price", amount.try_cast("double"), _quoted(sent["price"])),
+            "price": F.coalesce("price", amount.try_cast("double"), _quoted(price)),
             "distance_km": F.coalesce("distance_km", _quoted(sent["distance_km"], unit=" km")),
             **{name: F.coalesce(_from_milliseconds(sent[name]), name) for name in TIME_FIELDS},
         }
@@ -43,7 +53,8 @@ def repair(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
         *(sent[name].isNotNull() & ~present(name) for name in _NUMBERS),
         *map(is_malformed, TIME_FIELDS),
     ]
-    return with_instants(repaired).select(*keep, *BRONZE.names, (~F.greatest(*faults)).alias("sound"))
+    sound = ~F.greatest(*faults)
+    return with_instants(repaired).select(*keep, *BRONZE.names, sound.alias("sound"))
 
 
 def replay(quarantine: SnapshotTable, bronze: SnapshotTable) -> None:
@@ -69,7 +80,8 @@ def replay(quarantine: SnapshotTable, bronze: SnapshotTable) -> None:
 
 
 def _quoted(value: Column, unit: str = "") -> Column:
-    return F.regexp_extract(value, rf"\As(-?[0-9]+(?:\.[0-9]+)?)(?:{unit})?\z", 1).try_cast("double")
+    pattern = rf"\As(-?[0-9]+(?:\.[0-9]+)?)(?:{unit})?\z"
+    return F.regexp_extract(value, pattern, 1).try_cast("double")
 
 
 def _from_milliseconds(value: Column) -> Column:

@@ -51,7 +51,9 @@ def _paired_histograms(bronze: DataFrame) -> DataFrame:
     later = F.col("weeks_later")
     return (
         trips(bronze, "start_time_ts", *_MEASURES)
-        .unpivot(F.trunc(utc_date("start_time_ts"), "week").alias("week"), _MEASURES, "measure", "value")
+        .unpivot(
+            F.trunc(utc_date("start_time_ts"), "week").alias("week"), _MEASURES, "measure", "value"
+        )
         .where(is_finite("value"))
         .withColumn("weeks_later", F.explode(F.lit([0, 1])))
         .groupBy(F.date_add("week", 7 * later).alias("week_start"), "measure", "value")

@@ -65,7 +65,8 @@ def feed_incidents(
 def _burstiness(rows: Column, usual: Column, sound: Column) -> Column:
     """How much more the feed's sound hours scatter than independent events would."""
     scatter = F.when(sound, F.pow(rows - usual, 2) / F.greatest(usual, F.lit(1)))
-    return F.greatest(F.percentile(scatter, 0.9).over(Window.partitionBy()) / _POISSON_SCATTER, F.lit(1))
+    usual_scatter = F.percentile(scatter, 0.9).over(Window.partitionBy())
+    return F.greatest(usual_scatter / _POISSON_SCATTER, F.lit(1))
 
 
 def _surprise(seen: Column, expected: Column) -> Column:

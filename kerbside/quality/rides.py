@@ -20,11 +20,14 @@ def lifecycle_faults(bronze: DataFrame) -> DataFrame:
     def first(*statuses: str) -> Column:
         return F.min(F.when(has_status(*statuses), at))
 
+    def ever(status: str) -> Column:
+        return F.some(has_status(status))
+
     def several(id_column: str) -> Column:
         return F.min(known_id(id_column)) != F.max(known_id(id_column))
 
     faults = {
-        "completed_and_cancelled": F.some(has_status("completed")) & F.some(has_status("cancelled")),
+        "completed_and_cancelled": ever("completed") & ever("cancelled"),
         "answered_before_request": first("accepted", "completed", "cancelled") < first("requested"),
         "completed_before_acceptance": first("completed") < first("accepted"),
         "several_drivers": several("driver_id"),

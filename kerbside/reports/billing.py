@@ -32,7 +32,8 @@ def ride_facts(bronze: DataFrame) -> DataFrame:
     at = trusted_time("created_at_ts")
 
     def latest(value: Column) -> Column:
-        return F.max(F.when(value.isNotNull(), F.struct(at, stage(), value.alias("value"))))["value"]
+        report = F.struct(at, stage(), value.alias("value"))
+        return F.max(F.when(value.isNotNull(), report))["value"]
 
     def reported(name: str, *statuses: str) -> Column:
         return F.when(has_status(*statuses), F.col(name))
@@ -73,7 +74,11 @@ def weekly_payouts(
     earned = (
         _completed(facts)
         .groupBy(F.col("driver_id").alias("account"), week)
-        .agg(F.count("*").alias("rides"), F.count(cents).alias("priced"), sum_or_zero(cents).alias("cents"))
+        .agg(
+            F.count("*").alias("rides"),
+            F.count(cents).alias("priced"),
+            sum_or_zero(cents).alias("cents"),
+        )
         .join(accounts, "account", "left")
     )
     payable = present("registered_id", "week_start").cast("int")

@@ -140,7 +140,9 @@ def driver_weekly_payouts(spark: SparkSession, data: Inputs, facts: str = "") ->
 
     `facts` may name a stored `ride_facts` table, which is then read in place of bronze.
     """
-    return billing.weekly_payouts(_facts(spark, data, facts), read_input(spark, data, "driver_pool"))
+    return billing.weekly_payouts(
+        _facts(spark, data, facts), read_input(spark, data, "driver_pool")
+    )
 
 
 def fare_quote_accuracy(spark: SparkSession, data: Inputs, facts: str = "") -> DataFrame:

@@ -48,7 +48,7 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def highest_number(self, name: str) -> int | None:
-        """The highest number that names a file in a subfolder, as in `7`, `7.json` or `7.compact`."""
+        """The highest number among file names such as `7`, `7.json` or `7.compact`."""
         if not self.exists(name):
             return None
         # Listed as one text, because every entry would otherwise cost two calls into Java.

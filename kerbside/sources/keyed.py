@@ -53,7 +53,9 @@ class KeyedTable(VersionedTable):
         self, columns: dict[str, str], folders: Sequence[str], condition: Column | str = "true"
     ) -> DataFrame:
         changed = [name for name in folders if name.startswith(_CHANGES)]
-        settled = super()._rows(columns, [name for name in folders if name not in changed], condition)
+        settled = super()._rows(
+            columns, [name for name in folders if name not in changed], condition
+        )
         if not changed:
             return settled
         untouched = without_matches(settled, super()._rows(columns, changed, condition), self.keys)

@@ -69,7 +69,7 @@ class ParquetTable:
             foreign = planned is None or planned < written
         if foreign:
             raise UnsuitableTableError(
-                f"{self.path} is plain Parquet with rows that were not written under the checkpoint "
+                f"{self.path} is plain Parquet with rows not written under the checkpoint "
                 f"{checkpoint}; write to a new folder, or to a versioned or Delta table"
             )
         return rows.writeStream.format("parquet").options(path=self.path, **PARQUET_OPTIONS)
@@ -123,7 +123,9 @@ class DeltaTable:
     def append(
         self, rows: DataFrame, batch: Batch | None = None, add_columns: bool = False
     ) -> DataFrame:
-        rows.write.save(self.path, "delta", "append", mergeSchema=add_columns, **_transaction(batch))
+        rows.write.save(
+            self.path, "delta", "append", mergeSchema=add_columns, **_transaction(batch)
+        )
         return rows
 
     def upsert(

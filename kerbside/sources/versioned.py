@@ -258,7 +258,9 @@ class VersionedTable:
                 self._folder.remove(name)
                 _own_files[self.path].pop(name, None)
 
-    def unused_paths(self, older_than: timedelta = LONGEST_WRITE, keep_versions: int = 1) -> list[str]:
+    def unused_paths(
+        self, older_than: timedelta = LONGEST_WRITE, keep_versions: int = 1
+    ) -> list[str]:
         """Folders that the last versions do not need, for the storage's own clean-up to remove.
 
         One that no version ever listed is left out until it is that old: a job may be writing it.

@@ -75,7 +75,9 @@ def sink_stream_resume(spark: SparkSession, data: Inputs) -> DataFrame:
     return bronze.read().groupBy("ride_id").agg(F.count("*").alias("copies"))
 
 
-def _bronze_and_quarantine(spark: SparkSession, data: Inputs) -> tuple[SnapshotTable, SnapshotTable]:
+def _bronze_and_quarantine(
+    spark: SparkSession, data: Inputs
+) -> tuple[SnapshotTable, SnapshotTable]:
     bronze, quarantine = working_table(spark, "bronze"), working_table(spark, "quarantine")
     messages = _messages(spark, data)
     ingest.ingest_with_quarantine(messages, bronze, quarantine, _run(spark)).awaitTermination()

@@ -42,7 +42,7 @@ def track_rides(
 
 
 def _merged(states: DataFrame) -> DataFrame:
-    """One state per ride. The latest time of each status has a fixed width, so no sort is needed."""
+    """One state per ride. The latest time per status has a fixed width, which avoids a sort."""
     per_ride = states.groupBy("ride_id").agg(
         F.min("first_event_ts").alias("first_event_ts"),
         F.sum("messages").alias("messages"),

@@ -38,7 +38,11 @@ def hourly_revenue(
 
 
 def driver_stats(
-    messages: DataFrame, history: DataFrame, path: str, run: StreamRun, new_format: str = "versioned"
+    messages: DataFrame,
+    history: DataFrame,
+    path: str,
+    run: StreamRun,
+    new_format: str = "versioned",
 ) -> StreamingQuery:
     """Keep the driver statistics current. The bronze `history` is read on the first start only."""
     summary = gold.driver_stats()

@@ -67,7 +67,9 @@ def test_rides_that_cannot_be_dated_or_assigned_are_held(spark):
 def test_billing_accounts_for_every_ride_in_bronze(spark, large_sample_dir):
     bronze = read_input(spark, large_sample_dir, "bronze_rides")
     reports = rows_of(bronze.where("ride_id IS NOT NULL").select("ride_id", "status"))
-    completed, cancelled = ({r for r, s in reports if s == name} for name in ("completed", "cancelled"))
+    completed, cancelled = (
+        {r for r, s in reports if s == name} for name in ("completed", "cancelled")
+    )
     facts = billing.ride_facts(bronze)
     outcomes = rows_of(facts.select("ride_id", "outcome"))
     assert sorted(ride for ride, _ in outcomes) == sorted({ride for ride, _ in reports})
@@ -79,7 +81,10 @@ def test_billing_accounts_for_every_ride_in_bronze(spark, large_sample_dir):
 
 def test_two_spellings_of_an_id_are_no_fault(spark):
     events = [
-        *(event(ride_id="spelt", driver_id=name, passenger_id=name) for name in ("a", " A ", "", None)),
+        *(
+            event(ride_id="spelt", driver_id=name, passenger_id=name)
+            for name in ("a", " A ", "", None)
+        ),
         event(ride_id="spelt", status="requested", driver_id=None, passenger_id=None),
         event(ride_id="spelt", created_at=RESET_CLOCK, driver_id=None, passenger_id=None),
         *(event(ride_id="handed over", driver_id=name) for name in "ab"),
@@ -94,7 +99,8 @@ def _silences(bronze) -> set[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("first_hour", "hours"), [(7 * 24 + 9, 6 * 24), (27 * 24 + 8, 6), (27 * 24 + 18, 6), (60, 23 * 24)]
+    ("first_hour", "hours"),
+    [(7 * 24 + 9, 6 * 24), (27 * 24 + 8, 6), (27 * 24 + 18, 6), (60, 23 * 24)],
 )
 def test_an_outage_of_any_length_is_one_incident(spark, large_sample_dir, first_hour, hours):
     bronze = read_input(spark, large_sample_dir, "bronze_rides")

@@ -69,17 +69,20 @@ def test_all_jobs_share_one_lake(run, spark, tmp_path):
         return [rides for *_, rides in rows_of(Lake.at(spark, f"{tmp_path}/lake").sizes())]
 
     bronze, silver = "--bronze @/lake/bronze/rides", "--silver @/lake/silver/rides_clean"
-    late, stream = "--events @/ride_backfill.parquet", "--topic @/more --until-caught-up --checkpoint"
+    late = "--events @/ride_backfill.parquet"
+    stream = "--topic @/more --until-caught-up --checkpoint"
     deliver(tmp_path / "more", [message(event(90), 5)])
     assert after("run --topic @/topic --root @/lake") == [1, 1, 1, 1]
-    assert after(f"add-hourly {bronze} {silver} --messages @/more --table @/lake/gold/hourly_revenue") == [2, 2, 1, 1]
-    assert after(f"backfill-daily {bronze} {late} --table @/lake/gold/ride_status_daily") == [2, 2, 1, 2]
+    hourly, daily = "@/lake/gold/hourly_revenue", "@/lake/gold/ride_status_daily"
+    assert after(f"add-hourly {bronze} {silver} --messages @/more --table {hourly}") == [2, 2, 1, 1]
+    assert after(f"backfill-daily {bronze} {late} --table {daily}") == [2, 2, 1, 2]
     run(f"recover {stream} @/c1 {bronze} --commits @/offset_commits.parquet")
     run(f"load {late} {bronze}")
     assert after("refresh --root @/lake") == [3] * 4
     assert after("compact @/lake/bronze/rides") == [3] * 4
     assert after(f"live-lake {stream} @/c2 --root @/lake") == [4] * 4
-    assert after("erase --root @/lake --passengers @/passenger_pool.parquet --report @/erased") == [3] * 4
+    erase = "erase --root @/lake --passengers @/passenger_pool.parquet --report @/e"
+    assert after(erase) == [3] * 4
     assert after("archive --root @/lake --before 2025-03-04") == [0, 3, 3, 3]
     assert "every day balances" in run("reconcile --root @/lake")
     run("publish --root @/lake --to @/open --format parquet")
@@ -95,7 +98,9 @@ def test_an_erasure_fails_while_files_of_earlier_runs_hold_rows(run, new_run):
     run("load --events @/ride_backfill.parquet --bronze @/lake/bronze/rides")
     run("refresh --root @/lake")
     new_run()
-    said = run("erase --root @/lake --passengers @/passenger_pool.parquet --report @/out", exit_code=1)
+    said = run(
+        "erase --root @/lake --passengers @/passenger_pool.parquet --report @/out", exit_code=1
+    )
     assert said.count("/rows-") == 2
 
 

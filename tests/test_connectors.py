@@ -31,14 +31,21 @@ def test_the_session_requests_its_connectors(monkeypatch):
     monkeypatch.setattr(session, "SparkSession", stand_in := Mock())
     session.build_session("any", packages=["kafka", "delta", "org.example:other:1.0"])
     settings = stand_in.builder.appName.return_value.config.call_args.kwargs["map"]
-    assert settings["spark.jars.packages"].split(",") == [*session.CONNECTORS.values(), "org.example:other:1.0"]
+    assert settings["spark.jars.packages"].split(",") == [
+        *session.CONNECTORS.values(), "org.example:other:1.0"
+    ]
     assert "Delta" in settings["spark.sql.extensions"]
 
 
 def test_an_ingest_appends_to_delta_in_named_transactions(spark, tmp_path, saved):
-    path, run = str(tmp_path / "bronze"), StreamRun(str(tmp_path / "checkpoint"), until_caught_up=True)
+    path = str(tmp_path / "bronze")
+    run = StreamRun(str(tmp_path / "checkpoint"), until_caught_up=True)
     deliver(tmp_path / "topic", [message(event())])
-    stream = ingest(FolderTopic(str(tmp_path / "topic")).read_stream(spark), open_table(spark, path, "delta"), run)
+    stream = ingest(
+        FolderTopic(str(tmp_path / "topic")).read_stream(spark),
+        open_table(spark, path, "delta"),
+        run,
+    )
     stream.awaitTermination()
     created, appended = saved
     assert (created["target"], created["rows"]) == ((path, "delta", "ignore"), [])
@@ -50,15 +57,25 @@ def test_delta_snapshots_are_replaced_and_read_by_version(spark, tmp_path, saved
     monkeypatch.setattr(DataFrameReader, "load", load := Mock(return_value=spark.range(3)))
     table = open_table(spark, str(tmp_path), "delta")
     table.rewrite(lambda rows: rows.where("id = 2"))
-    assert saved == [{"target": (table.path, "delta", "overwrite"), "rows": [{"id": 2}], "overwriteSchema": False}]
+    assert saved == [
+        {
+            "target": (table.path, "delta", "overwrite"),
+            "rows": [{"id": 2}],
+            "overwriteSchema": False,
+        }
+    ]
     table.read(version=4)
     load.assert_called_with(table.path, "delta", versionAsOf=4)
 
 
 def test_an_upsert_is_handed_to_delta_as_one_merge(spark, tmp_path, saved, monkeypatch):
     monkeypatch.setattr(SparkSession, "sql", sql := Mock())
-    rows, stale = (small_frame(spark, "id string, n int", r) for r in ([("a", 1)], [("a", 0), (None, 0)]))
-    open_keyed_table(spark, str(tmp_path), ["id"], "delta").upsert(rows, Batch("job", 3), delete=stale)
+    rows, stale = (
+        small_frame(spark, "id string, n int", r) for r in ([("a", 1)], [("a", 0), (None, 0)])
+    )
+    open_keyed_table(spark, str(tmp_path), ["id"], "delta").upsert(
+        rows, Batch("job", 3), delete=stale
+    )
     (statement,), changes = sql.call_args.args, sql.call_args.kwargs["changes"]
     parser = spark._jsparkSession.sessionState().sqlParser()
     assert parser.parsePlan(statement.format(changes="changes")).nodeName() == "MergeIntoTable"
@@ -70,5 +87,9 @@ def test_events_are_sent_to_kafka_as_key_and_value(spark, saved):
     KafkaTopic("broker.example:9092").send(encode(bronze_frame(spark, [event()])))
     (call,) = saved
     assert call["target"] == (None, "kafka", None)
-    assert (call["kafka.bootstrap.servers"], call["topic"]) == ("broker.example:9092", "ride_events")
-    assert [(row["key"], row["value"][:16]) for row in call["rows"]] == [(None, b'{"ride_id":"r1",')]
+    assert (call["kafka.bootstrap.servers"], call["topic"]) == (
+        "broker.example:9092", "ride_events"
+    )
+    assert (
+        [(row["key"], row["value"][:16]) for row in call["rows"]] == [(None, b'{"ride_id":"r1",')]
+    )

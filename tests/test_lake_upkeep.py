@@ -58,7 +58,9 @@ def _rides(lake: Lake) -> list[int]:
 
 
 def _requests(spark, passenger_id: str):
-    return frame(spark, "passenger_pool", [{"passenger_id": passenger_id, "erasure_requested_at": at(0)}])
+    return frame(
+        spark, "passenger_pool", [{"passenger_id": passenger_id, "erasure_requested_at": at(0)}]
+    )
 
 
 def test_a_batch_counts_once_although_a_refresh_came_between_its_attempts(spark, lake, crash):
@@ -74,7 +76,8 @@ def test_a_batch_counts_once_although_a_refresh_came_between_its_attempts(spark,
 def test_refreshes_through_reopened_lakes_leave_three_snapshots(spark, lake, tmp_path):
     for _ in range(10):
         refresh.require_success(refresh.refresh(Lake.at(spark, str(tmp_path / "lake"))))
-    assert [len(list(Path(table.path).glob("rows-*"))) for table in lake.derived.values()] == [3] * 4
+    snapshots = [len(list(Path(table.path).glob("rows-*"))) for table in lake.derived.values()]
+    assert snapshots == [3] * 4
 
 
 def test_an_erasure_reports_the_rows_in_files_that_it_may_not_delete(spark, lake, new_run):
@@ -92,7 +95,8 @@ def test_an_interrupted_archiving_loses_and_doubles_nothing(spark, lake, crash,
     assert _rides(lake) == [4] * 4
     for _ in range(2):
         refresh.require_success(flow.archive_before(lake, TUESDAY))
-    assert [table.read().count() for table in (lake.bronze, *map(lake.archive.events, (1, 2)))] == [2, 2, 0]
+    tables = (lake.bronze, lake.archive.events(1), lake.archive.events(2))
+    assert [table.read().count() for table in tables] == [2, 2, 0]
     assert set(rows_of(reconcile(lake).select("balanced"))) == {(True,)}
 
     monkeypatch.delattr(type(lake.archive), "events")
@@ -105,21 +109,32 @@ def test_an_erasure_on_a_reopened_lake_reaches_every_file_and_the_archive(spark,
     reopened = Lake.at(spark, str(tmp_path / "lake"))
     assert_same_rows(erasure.erase_passengers(reopened, _requests(spark, "p2")), [("p2", 1, 0, 0)])
     assert _rides(lake) == [2] * 4
-    stored = (row for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist())
+    stored = (
+        row for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist()
+    )
     assert "p2" not in {row.get("passenger_id") for row in stored}
 
 
 def test_an_interrupted_replay_moves_each_repairable_message_once(spark, tmp_path, crash):
     def quarantined(first_offset: int, *payloads):
         texts = (json.dumps(payload).encode() for payload in payloads)
-        rows = frame(spark, "ride_messages", [message(text, n) for n, text in enumerate(texts, first_offset)])
+        rows = frame(
+            spark, "ride_messages", [message(text, n) for n, text in enumerate(texts, first_offset)]
+        )
         return decode_with_faults(rows, POSITION).drop(*BRONZE.names)
 
     # Made-up faults: four that have a clear meaning, and others that have none.
     clear = [[event(price="20")], event(price={"amount": 2e1}), event(distance_km="5.0 km")]
     clear.append(event(created_at=1_740_960_000_000))
-    unclear = [[event(), event()], [json.dumps(event())], event(price={"amount": "20"}), event(price="20 km")]
-    unclear += [event(price="2e1"), event(price="20", end_time="soon"), event(created_at="1740960000000")]
+    unclear = [
+        [event(), event()],
+        [json.dumps(event())],
+        event(price={"amount": "20"}),
+        event(price="20 km"),
+    ]
+    unclear += [
+        event(price="2e1"), event(price="20", end_time="soon"), event(created_at="1740960000000")
+    ]
     bronze, quarantine = (VersionedTable(spark, str(tmp_path / name)) for name in "bq")
     quarantine.append(quarantined(0, *clear, *unclear))
     crash(2, lambda: repairs.replay(quarantine, bronze))
@@ -153,7 +168,12 @@ def test_a_failed_publication_leaves_the_last_one_for_any_reader(spark, lake, tm
 
 def test_published_tables_have_just_their_declared_columns(spark, sample_dir):
     columns = publish_open_tables(spark, sample_dir).toPandas()
-    assert columns.groupby("table_path").position.max()[list(publishing.TABLE_PATHS)].tolist() == [12, 14, 6, 8, 6]
-    prices = [row for name in ("bronze_rides", "ride_backfill") for row in read_input(spark, sample_dir, name).collect()]
+    widths = columns.groupby("table_path").position.max()
+    assert [widths[path] for path in publishing.TABLE_PATHS] == [12, 14, 6, 8, 6]
+    prices = [
+        row
+        for name in ("bronze_rides", "ride_backfill")
+        for row in read_input(spark, sample_dir, name).collect()
+    ]
     found = columns.set_index(["table_path", "column_name"]).loc["bronze/rides", "price"]
     assert found.tolist() == [6, "double", len(prices), sum(row.price is None for row in prices)]

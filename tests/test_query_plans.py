@@ -77,6 +77,8 @@ def test_silver_is_shuffled_only_to_spread_a_lone_row_group_over_idle_cores(
         rows = silver.clean(read_input(spark, folder, "bronze_rides", spread=True))
         return len(_operators(plan_of(rows), "Exchange"))
 
-    read_input(spark, large_sample_dir, "bronze_rides").write.parquet(f"{tmp_path}/bronze_rides.parquet")
+    read_input(spark, large_sample_dir, "bronze_rides").write.parquet(
+        f"{tmp_path}/bronze_rides.parquet"
+    )
     assert shuffles(str(tmp_path)) == 0
     assert shuffles(large_sample_dir) == (spark.sparkContext.defaultParallelism > 1)

@@ -227,7 +227,9 @@ def test_plain_parquet_refuses_a_checkpoint_under_which_it_would_lose_rows(spark
         with pytest.raises(UnsuitableTableError, match="checkpoint"):
             ingest.ingest(site.messages, table, new_run)
         with pytest.raises(UnsuitableTableError, match="checkpoint"):
-            ingest.ingest_from_commits(site.topic, site.given("offset_commits").read(), table, new_run)
+            ingest.ingest_from_commits(
+                site.topic, site.given("offset_commits").read(), table, new_run
+            )
 
 
 def test_folders_and_versions_stay_bounded_over_a_hundred_batches(spark, tmp_path, awkward_dir):
@@ -271,7 +273,9 @@ def test_a_batch_reads_only_the_stored_rows_near_its_own_slots(spark, site):
 
 
 def test_a_crowded_ride_is_matched_by_many_tasks(site, as_if_large):
-    events = [_report(status, second / 60) for status in ("requested", "accepted") for second in range(40)]
+    events = [
+        _report(status, second / 60) for status in ("requested", "accepted") for second in range(40)
+    ]
     matches = site.after("stream_request_accept_match", *events)
     per_task = [size for _, size in rows_of(matches.groupBy(F.input_file_name()).count())]
     assert sum(per_task) == 40 * 41 // 2 and len(per_task) >= 4
