@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.skew import HotKeys
 from kerbside.session import session_settings
-from kerbside.sources.scratch import cached, checkpointed, staged
+from kerbside.sources.scratch import cached, checkpointed, staged, temporary_folder
 
 # Bounds both the size of a plan and the work that a lost executor makes Spark repeat.
 _STEPS_PER_CHECKPOINT = 5
@@ -27,17 +27,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     reversed_edge = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     both_ways = F.inline(F.array(F.struct("source", "target"), reversed_edge))
-    return _labels(staged(edges.select(both_ways).distinct()), seed=0).toDF("node", "component")
+    with temporary_folder(edges.sparkSession) as work:
+        labels = _labels(staged(edges.select(both_ways).distinct(), work), work, seed=0)
+        return staged(labels.toDF("node", "component"))
 
 
-def _labels(edges: DataFrame, seed: int) -> DataFrame:
+def _labels(edges: DataFrame, work: str, seed: int) -> DataFrame:
     """For each `source`, the node it ends up merged `into` once no edge is left."""
     hot = HotKeys.of(edges, "source")
-    merges = staged(_merges(edges, hot, seed))
-    smaller = staged(_contracted(edges, merges, hot))
+    merges = staged(_merges(edges, hot, seed), work)
+    smaller = staged(_contracted(edges, merges, hot), work)
     if smaller.isEmpty():
         return merges
-    later = _labels(smaller, seed + 1).toDF("into", "finally_into")
+    later = _labels(smaller, work, seed + 1).toDF("into", "finally_into")
     followed = HotKeys.of(merges, "into").join(merges, later, "into", "left")
     return followed.select("source", F.coalesce("finally_into", "into").alias("into"))
 

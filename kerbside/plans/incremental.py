@@ -18,7 +18,7 @@ from kerbside.plans.silver import clean
 from kerbside.schemas import POSITION
 from kerbside.sources.scratch import cached
 from kerbside.sources.tables import SnapshotTable, UnsuitableTableError, open_snapshot_table
-from kerbside.sources.versioned import Batch, VersionedTable, distinct_dates
+from kerbside.sources.versioned import SUMMARY_RETENTION, Batch, VersionedTable, distinct_dates
 
 
 def add_events(lake: Lake, events: DataFrame, batch: Batch) -> None:
@@ -28,10 +28,8 @@ def add_events(lake: Lake, events: DataFrame, batch: Batch) -> None:
     refresh in between may have counted it already. Do not run this beside a refresh.
     """
     tables = [lake.bronze, *lake.derived.values()]
-    if not isinstance(lake.bronze, SnapshotTable):
-        raise UnsuitableTableError(
-            f"{lake.bronze.path} is plain Parquet; only a stream can add to it"
-        )
+    if not all(isinstance(table, VersionedTable) for table in tables):
+        raise UnsuitableTableError("only versioned tables can tell how far an earlier attempt got")
     if all(table.has_applied(batch) for table in tables):
         return
     in_step = all(table.exists() and not table.has_applied(batch) for table in tables)
@@ -76,7 +74,7 @@ def _replace(
             table.rewrite(merged, distinct_dates(increment, F.col(by_date_of)), batch)
     else:
         table.overwrite(merged(stored), batch)
-    table.tidy()
+    table.tidy(SUMMARY_RETENTION)
 
 
 class IncrementalRevenue:

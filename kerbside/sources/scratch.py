@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.sources.files import Location
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -26,19 +28,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/kerbside/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A `new_folder` that is removed, with all that was written into it, when the block ends."""
+    folder = new_folder(spark, "work")
+    try:
+        yield folder
+    finally:
+        parent, _, name = folder.rpartition("/")
+        Location(spark, parent).remove(name)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage; losing an executor no longer changes them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like `checkpointed`, but through Parquet, so that Spark plans with the rows' real size.
 
     A checkpoint keeps the size estimate of the plan behind it. In a loop of joins those estimates
     multiply until planning takes longer than the work.
     """
-    path = new_folder(rows.sparkSession, "staged")
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,7 +151,7 @@ class DeltaTable:
     def rewrite(self, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         self.overwrite(change(self.read()), batch)
 
-    def tidy(self) -> None:
+    def tidy(self, retention: timedelta | None = None) -> None:
         """Nothing: Delta expires its own log, and has OPTIMIZE and VACUUM for the files."""
 
 

@@ -32,12 +32,16 @@ from kerbside.sources.files import PARQUET_OPTIONS, Location
 VERSIONS = "_versions"
 _REWRITES = "_rewrites"
 
-# Spark's name for the partition of rows without a date. Dates from wrong clocks go there too.
+# Spark's name for the partition of rows without a date.
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+# The one partition for all dates from wrong clocks.
+STRAY_DATES = "stray"
 
 # How long continuous jobs keep replaced files for readers who are still on an older version.
 RETENTION_SECONDS = "spark.kerbside.retentionSeconds"
 _DEFAULT_RETENTION_SECONDS = 3_600
+# A summary is copied by every batch and read in seconds, so its copies go much sooner.
+SUMMARY_RETENTION = timedelta(minutes=1)
 # A folder that no version lists after this long is taken to be left over.
 LONGEST_WRITE = timedelta(days=1)
 MAX_FOLDERS = 32
@@ -81,12 +85,15 @@ class Version:
         """The folders that can hold rows of the dates."""
         if dates is None:
             return self.folders
-        wanted = {*dates, ""}
+        wanted, (first, last) = {*dates, ""}, PLAUSIBLE_YEARS
+        if any(name != NO_DATE and not str(first) <= name < str(last + 1) for name in dates):
+            wanted.add(STRAY_DATES)
         return [folder for folder in self.folders if _date_of(folder) in wanted]
 
     def dates_before(self, cutoff: date) -> list[str]:
         """The dates under which rows from before the cutoff can be filed."""
-        return [NO_DATE, *(name for name in self.folders_by_date() if name < cutoff.isoformat())]
+        earlier = (name for name in self.folders_by_date() if name < cutoff.isoformat())
+        return [STRAY_DATES, *earlier]
 
     def folders_by_date(self) -> dict[str, list[str]]:
         """Each date's folders, oldest first. Those not laid out by date have an empty one."""
@@ -114,11 +121,11 @@ def _date_of(folder: str) -> str:
 
 
 def _filed_date(day: Column) -> Column:
-    return F.when(is_plausible(day), day)
+    return F.when(~is_plausible(day), STRAY_DATES).otherwise(day.cast("string"))
 
 
 def _date_name(day: Column) -> Column:
-    return F.coalesce(_filed_date(day).cast("string"), F.lit(NO_DATE))
+    return F.coalesce(_filed_date(day), F.lit(NO_DATE))
 
 
 def distinct_dates(rows: DataFrame, day: Column) -> list[str]:
@@ -161,7 +168,8 @@ class VersionedTable:
         rows = self._rows(state.columns, state.folders_of(dates))
         if dates is None or not state.by_date_of:
             return rows
-        return rows.where(_date_name(self._date(rows, state.by_date_of)).isin(*dates))
+        day = self._date(rows, state.by_date_of)
+        return rows.where(_date_name(day).isin(*dates) | day.cast("string").isin(*dates))
 
     def read_where(self, condition: Column) -> DataFrame:
         """The newest rows that meet a condition; in a keyed table, one on the keys."""
@@ -225,7 +233,7 @@ class VersionedTable:
             self._compact(state, max_folders, verify)
         self.discard_replaced()
 
-    def tidy(self) -> None:
+    def tidy(self, retention: timedelta | None = None) -> None:
         """What a stream does after each batch, so that folders and versions stay bounded.
 
         It gives way to any other job's rewrite, which would otherwise never get to finish.
@@ -241,7 +249,7 @@ class VersionedTable:
             with suppress(ConcurrentWriteError):
                 give_way()
                 self._compact(state, MAX_FOLDERS, give_way)
-        self.discard_replaced()
+        self.discard_replaced(retention)
 
     def discard_replaced(self, older_than: timedelta | None = None, keep_versions: int = 1) -> None:
         """Delete what this run wrote and the last versions no longer need. It deletes nothing else.

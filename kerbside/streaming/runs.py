@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kerbside.session import session_settings
 from kerbside.sources.scratch import cached
 from kerbside.sources.tables import ParquetTable, SnapshotTable, Table
-from kerbside.sources.versioned import Batch
+from kerbside.sources.versioned import SUMMARY_RETENTION, Batch
 
 logger = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ class StreamRun:
             # State is saved only as the rows are read, and the table skips a replayed batch.
             with cached(totals.hint("rebalance"), eager=True) as rows:
                 table.overwrite(rows, batch)
-            table.tidy()
+            table.tidy(SUMMARY_RETENTION)
 
         with session_settings(aggregate.sparkSession, _FEW_STATE_PARTITIONS):
             return self.each_batch(aggregate, replace, "complete")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions.nulls import fails
 from kerbside.functions.rides import has_status
 from kerbside.functions.times import MINUTE, seconds_between
+from kerbside.operators.joins import with_matches
 from kerbside.operators.summaries import Mean, Summary, Total
 from kerbside.plans import gold
 from kerbside.plans.bronze import decode
@@ -19,7 +20,7 @@ from kerbside.plans.incremental import add_to
 from kerbside.plans.silver import clean
 from kerbside.schemas import POSITION
 from kerbside.sources.scratch import cached
-from kerbside.sources.tables import SnapshotTable, Table, open_snapshot_table
+from kerbside.sources.tables import SnapshotTable, Table, open_keyed_table, open_snapshot_table
 from kerbside.sources.versioned import Batch
 from kerbside.streaming.runs import StreamRun
 
@@ -46,11 +47,14 @@ def driver_stats(
 ) -> StreamingQuery:
     """Keep the driver statistics current. The bronze `history` is read on the first start only."""
     summary = gold.driver_stats()
-    table = open_snapshot_table(messages.sparkSession, path, new_format)
+    table = open_keyed_table(messages.sparkSession, path, ["driver_id"], new_format)
     table.overwrite(summary.mergeable(clean(history)), Batch("history"))
 
+    # Unlike the other summaries this one grows with the fleet, so only changed drivers are written.
     def add(rows: DataFrame, batch: Batch) -> None:
-        add_to(table, summary, summary.mergeable(rows), batch)
+        with cached(summary.mergeable(rows), eager=True) as increment:
+            stored = with_matches(table.read(), increment, table.keys)
+            table.upsert(summary.merge(stored.unionByName(increment)), batch)
 
     return run.each_batch(clean(decode(messages)).select(*_MEASURED), add)
 
