@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbside.functions.times import is_plausible, utc_date
+from kerbside.functions.times import PLAUSIBLE_YEARS, is_plausible, utc_date
 from kerbside.operators.slots import SLOT
 from kerbside.sources.files import PARQUET_OPTIONS, Location
 
