@@ -9,15 +9,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import binary_cells, bytes_of, factorise, run_bounds
+from kerbside.llm.arrays import binary_cells, bounds_of, bytes_of, factorise, owners, run_bounds
 from kerbside.llm.batches import portion, text_blocks
 from kerbside.llm.workspace import ship_package
 
 BLOCK_BYTES = 6 * 2**20
+CELL_COLUMNS = "bucket long, compressed boolean, cell binary"
+# The shuffle's usual codec has no entropy coder, and leaves several bytes of each small count.
+_SMALLEST_COMPRESSED = 256
 
 # A key's high bits choose its bucket, so only the low 48 travel. A bucket holds about a million
 # keys at any size of corpus; a few keys in a billion are taken for another.
@@ -53,9 +58,19 @@ def short_keys(records: np.ndarray) -> np.ndarray:
 
 
 def cells(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One row `bucket`, `cell` for each run of records with the same bucket."""
+    """One row of `CELL_COLUMNS` for each run of records with the same bucket."""
     bounds = run_bounds(buckets)
-    return pa.record_batch({"bucket": buckets[bounds[:-1]], "cell": binary_cells(records, bounds)})
+    plain, sizes = binary_cells(records, bounds), np.diff(bounds) * records.itemsize
+    large = sizes >= _SMALLEST_COMPRESSED
+    content = _recoded(plain, large, zstandard.ZstdCompressor(level=1).compress)
+    return pa.record_batch({"bucket": buckets[bounds[:-1]], "compressed": large, "cell": content})
+
+
+def records_in(received: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of rows that `cells` made, and how many came from each row."""
+    content, compressed = received["cell"].combine_chunks(), received["compressed"].to_numpy()
+    data, bounds = bytes_of(_recoded(content, compressed, zstandard.ZstdDecompressor().decompress))
+    return data.view(kind), np.diff(bounds) // kind.itemsize
 
 
 def consult(
@@ -81,15 +96,16 @@ def consult(
                 yield asked.append_column("asker", pa.repeat(block, len(asked)))
 
     def answers_of(asked: pa.Table) -> pa.Table:
-        data, bounds = bytes_of(asked["cell"])
-        answers = answer(asked["bucket"][0].as_py(), data.view(question))
-        return asked.set_column(1, "cell", binary_cells(answers, bounds // question.itemsize))
+        questions, counts = records_in(asked, question)
+        answers = answer(asked["bucket"][0].as_py(), questions)
+        _, *content = cells(owners(bounds_of(counts)), answers).columns
+        return pa.table([asked["bucket"], *content, asked["asker"]], asked.column_names)
 
     def finished(block: pa.Table, answered: pa.Table) -> pa.Table:
-        answers, _ = bytes_of(answered.sort_by("bucket")["cell"])
+        answers, _ = records_in(answered.sort_by("bucket"), np.dtype(np.uint8))
         return finish(_unpacked(block["payload"][0]), answers)
 
-    layout = "bucket long, cell binary, asker long"
+    layout = f"{CELL_COLUMNS}, asker long"
     questions = blocks.mapInArrow(questions_of, layout)
     answers = questions.groupBy("bucket").applyInArrow(answers_of, layout)
     return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(finished, returns)
@@ -122,6 +138,11 @@ def with_frequencies(
     return consult(documents, _TALLY, ask, answer, finish, returns)
 
 
+def _recoded(content: pa.Array, chosen: np.ndarray, recode: Callable[[bytes], bytes]) -> pa.Array:
+    recoded = pa.array(map(recode, content.filter(chosen).to_pylist()), pa.binary())
+    return pc.replace_with_mask(content, chosen, recoded)
+
+
 def _blocks(documents: DataFrame) -> DataFrame:
     """Compressed blocks behind one shuffle, which serves both the questions and the answers."""
     spark = documents.sparkSession

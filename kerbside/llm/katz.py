@@ -99,7 +99,7 @@ def train(documents: DataFrame, path: str, order: int = 2) -> KatzModel:
     buckets = exchange.count_buckets(texts, _TEXT_BYTES_PER_BUCKET)
     count_blocks = partial(_count_blocks, order, buckets, portion(spark, exchange.BLOCK_BYTES))
     grams = (
-        texts.mapInArrow(count_blocks, "bucket long, cell binary")
+        texts.mapInArrow(count_blocks, exchange.CELL_COLUMNS)
         .groupBy("bucket")
         .applyInArrow(
             lambda cells: _add_counts(buckets, cells),
@@ -181,7 +181,7 @@ def _count_blocks(
 
 def _add_counts(buckets: int, cells: pa.Table) -> pa.Table:
     order, bucket = divmod(cells["bucket"][0].as_py(), buckets)
-    counted = arrays.bytes_of(cells["cell"])[0].view(_COUNTED)
+    counted, _ = exchange.records_in(cells, _COUNTED)
     keys, places = arrays.factorise(_key(order, counted["context"], counted["suffix"]))
     contexts = np.empty_like(keys)
     contexts[places] = counted["context"]
