@@ -3,6 +3,11 @@
 A Spark row per n-gram would cost far more than the text itself. So documents are packed into
 blocks of a few megabytes. A block reduces its keys to the distinct ones and sends each hash bucket
 one binary cell of them. However frequent a key is, its bucket gets it once per block.
+
+Buckets grow in number with the corpus, so cells shrink. A cell of word n-grams holds about
+b² / 6n keys for blocks of b bytes and a corpus of n. Beyond a terabyte, raise
+`spark.kerbside.llm.blockScale` to keep that above ten: 16 suits 100 TB. A Python worker needs some
+25 times a block's size in memory.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,15 +17,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import binary_cells, bounds_of, bytes_of, factorise, owners, run_bounds
 from kerbside.llm.batches import portion, text_blocks
 from kerbside.llm.workspace import ship_package
 
-BLOCK_BYTES = 6 * 2**20
+BLOCK_SCALE = "spark.kerbside.llm.blockScale"
 CELL_COLUMNS = "bucket long, compressed boolean, cell binary"
+
+_BLOCK_BYTES = 6 * 2**20
 # The shuffle's usual codec has no entropy coder, and leaves several bytes of each small count.
 _SMALLEST_COMPRESSED = 256
 
@@ -30,10 +37,15 @@ SHORT_KEY = [("low", "<u4"), ("high", "<u2")]
 _TALLY = np.dtype([*SHORT_KEY, ("count", "u1")])
 
 
+def block_bytes(spark: SparkSession, usual: int = _BLOCK_BYTES) -> int:
+    """How much text a block holds in this session. Buckets are scaled alike."""
+    return portion(spark, usual * int(spark.conf.get(BLOCK_SCALE, "1")))
+
+
 def count_buckets(documents: DataFrame, text_bytes_per_bucket: int) -> int:
     """Measure the corpus, and return how many buckets keep each to its share of the text."""
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return total // portion(documents.sparkSession, text_bytes_per_bucket) + 1
+    return total // block_bytes(documents.sparkSession, text_bytes_per_bucket) + 1
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -147,7 +159,7 @@ def _blocks(documents: DataFrame) -> DataFrame:
     """Compressed blocks behind one shuffle, which serves both the questions and the answers."""
     spark = documents.sparkSession
     ship_package(spark)
-    capacity = portion(spark, BLOCK_BYTES)
+    capacity = block_bytes(spark)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

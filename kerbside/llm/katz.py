@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm import arrays, exchange
-from kerbside.llm.batches import portion, text_blocks
+from kerbside.llm.batches import text_blocks
 from kerbside.llm.words import split_words
 from kerbside.llm.workspace import file_system, ship_package, write_table
 from kerbside.sources.files import Location
@@ -97,7 +97,7 @@ def train(documents: DataFrame, path: str, order: int = 2) -> KatzModel:
     spark, texts = documents.sparkSession, documents.select(F.col("text").cast("string"))
     ship_package(spark)
     buckets = exchange.count_buckets(texts, _TEXT_BYTES_PER_BUCKET)
-    count_blocks = partial(_count_blocks, order, buckets, portion(spark, exchange.BLOCK_BYTES))
+    count_blocks = partial(_count_blocks, order, buckets, exchange.block_bytes(spark))
     grams = (
         texts.mapInArrow(count_blocks, exchange.CELL_COLUMNS)
         .groupBy("bucket")

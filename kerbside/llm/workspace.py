@@ -4,7 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.session import session_settings
 from kerbside.sources.files import Location
-from kerbside.sources.scratch import new_folder
+from kerbside.sources.scratch import new_folder, temporary_folder
 
 # Small row groups keep the writers' buffers small when cells hold whole texts.
 _PARQUET = {
@@ -41,19 +41,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "result"))
 
 
-class Workspace:
+class Workspace(ExitStack):
     """A new folder in the shared one, for tables that are needed only inside a `with` block."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = new_folder(spark, "work")
-
-    def __enter__(self) -> "Workspace":
-        return self
-
-    def __exit__(self, *failure) -> None:
-        parent, _, name = self._folder.rpartition("/")
-        Location(self._spark, parent).remove(name)
+        super().__init__()
+        self._folder = self.enter_context(temporary_folder(spark))
 
     def stage(self, rows: DataFrame) -> DataFrame:
         return write_table(rows, f"{self._folder}/{uuid.uuid4().hex}")
