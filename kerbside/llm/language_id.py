@@ -50,9 +50,9 @@ class Training:
     """
 
     sample_rows: int = 16_000
-    excerpt_chars: int = 1_000
+    excerpt_chars: int = 2_000
     epochs: int = 2
-    alpha: float = 2.0
+    alpha: float = 1.0
     beta: float = 0.1
     l1: float = 0.02
     l2: float = 0.01
@@ -179,8 +179,9 @@ def _gram_counts(texts: pa.Array) -> _Vectors:
 
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> _Vectors:
+    """Counts are not damped, so each language in a text weighs as much as its share of it."""
     features, counts, bounds = _gram_counts(texts)
-    values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
+    values = counts.astype(np.float32) * idf[features]
     lengths = np.sqrt(sums(values * values, bounds))
     return _Vectors(features, values / np.repeat(lengths, np.diff(bounds)), bounds)
 

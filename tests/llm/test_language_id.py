@@ -46,6 +46,13 @@ def test_scores_of_short_texts_are_calibrated(model, unseen):
     assert scores[~right].mean() < scores[right].mean() - 0.15
 
 
+def test_a_foreign_quotation_does_not_outvote_the_text_around_it(model, unseen):
+    quotations = unseen["text"][1:] + unseen["text"][:1]
+    pairs = zip(unseen["text"], quotations, strict=True)
+    texts = [f"{text} {quoted[: len(text) // 4]}" for text, quoted in pairs]
+    assert judged(model, texts, unseen["lang"])[0].mean() > 0.99
+
+
 def test_the_query_holds_out_a_fifth(spark, sample_dir, sample_documents):
     languages = {row["doc_id"]: row["lang"] for row in sample_documents}
     result = queries.document_languages(spark, sample_dir).toPandas()
