@@ -151,8 +151,13 @@ def with_frequencies(
 
 
 def _recoded(content: pa.Array, chosen: np.ndarray, recode: Callable[[bytes], bytes]) -> pa.Array:
-    recoded = pa.array(map(recode, content.filter(chosen).to_pylist()), pa.binary())
-    return pc.replace_with_mask(content, chosen, recoded)
+    """The cells, with the chosen ones passed through `recode`."""
+    data, bounds = bytearray(), [0]
+    for row in np.flatnonzero(chosen):
+        data += recode(content[row].as_py())
+        bounds.append(len(data))
+    recoded = binary_cells(np.frombuffer(data, np.uint8), np.array(bounds))
+    return recoded if chosen.all() else pc.replace_with_mask(content, chosen, recoded)
 
 
 def _blocks(documents: DataFrame) -> DataFrame:

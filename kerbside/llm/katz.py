@@ -25,7 +25,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from kerbside.llm import arrays, exchange
 from kerbside.llm.batches import text_blocks
 from kerbside.llm.words import split_words
-from kerbside.llm.workspace import file_system, ship_package, write_table
+from kerbside.llm.workspace import file_system, ship_package, stage, write_table
 from kerbside.sources.files import Location
 
 # Katz trusts counts above this.
@@ -46,6 +45,7 @@ _PLAIN_DISCOUNT = 0.5
 
 _BOUNDARY = arrays.GOLDEN
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
+_TOKENS_AT_ONCE = 2**16
 _SETTINGS_FILE = "model.json"
 _COUNTED = np.dtype([("context", "<u8"), ("suffix", "<u8"), ("count", "<u4")])
 _QUESTION = np.dtype(exchange.SHORT_KEY)
@@ -121,7 +121,7 @@ def score(documents: DataFrame, model: KatzModel) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     steps = (partial(step, model) for step in (_ask, _look_up, _evaluate))
-    return exchange.consult(texts, _QUESTION, *steps, _SCORES)
+    return stage(exchange.consult(texts, _QUESTION, *steps, _SCORES))
 
 
 class _Grams(NamedTuple):
@@ -132,8 +132,8 @@ class _Grams(NamedTuple):
     contexts: np.ndarray
     suffixes: np.ndarray
 
-    def factorise(self) -> tuple[np.ndarray, np.ndarray]:
-        return arrays.factorise(_key(self.order, self.contexts, self.suffixes))
+    def keys(self) -> np.ndarray:
+        return _key(self.order, self.contexts, self.suffixes)
 
 
 def _key(order: int, context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
@@ -172,11 +172,18 @@ def _count_blocks(
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, block_bytes):
         for grams in _grams(*_tokens(block["text"]), highest):
-            keys, places = grams.factorise()
-            counted = np.empty(len(keys), _COUNTED)
-            counted["context"][places], counted["suffix"][places] = grams.contexts, grams.suffixes
-            counted["count"] = np.bincount(places)
-            yield exchange.cells(_partitions(grams.order, keys, buckets), counted)
+            yield _counted_cells(grams, buckets)
+
+
+def _counted_cells(grams: _Grams, buckets: int) -> pa.RecordBatch:
+    keys = grams.keys()
+    order = arrays.sort_order(keys)
+    runs = arrays.run_bounds(keys[order])
+    firsts = order[runs[:-1]]
+    counted = np.empty(len(firsts), _COUNTED)
+    counted["context"], counted["suffix"] = grams.contexts[firsts], grams.suffixes[firsts]
+    counted["count"] = np.diff(runs)
+    return exchange.cells(_partitions(grams.order, keys[firsts], buckets), counted)
 
 
 def _add_counts(buckets: int, cells: pa.Table) -> pa.Table:
@@ -245,22 +252,32 @@ def _write_backoffs(grams: DataFrame, model: KatzModel) -> None:
         shorter = longer.join(totals, "context")
 
 
+def _distinct_keys(
+    model: KatzModel, tokens: np.ndarray, bounds: np.ndarray
+) -> dict[int, np.ndarray]:
+    return {
+        grams.order: arrays.distinct(grams.keys()) for grams in _grams(tokens, bounds, model.order)
+    }
+
+
 def _ask(model: KatzModel, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    partitions, questions = [], []
-    for grams in _grams(*_tokens(block["text"]), model.order):
-        keys = arrays.distinct(_key(grams.order, grams.contexts, grams.suffixes))
-        partitions.append(_partitions(grams.order, keys, model.buckets))
-        questions.append(exchange.shortened(keys, _QUESTION))
+    asked = _distinct_keys(model, *_tokens(block["text"]))
+    partitions = [_partitions(order, keys, model.buckets) for order, keys in asked.items()]
+    questions = [exchange.shortened(keys, _QUESTION) for keys in asked.values()]
     return np.concatenate(partitions), np.concatenate(questions)
 
 
 def _look_up(model: KatzModel, partition: int, questions: np.ndarray) -> np.ndarray:
     order, bucket = divmod(partition, model.buckets)
-    wanted, folder = pa.array(exchange.short_keys(questions)), f"order={order}/bucket={bucket}"
+    wanted, places = arrays.factorise(exchange.short_keys(questions))
+    folder = f"order={order}/bucket={bucket}"
 
     def found(keys: np.ndarray, values: np.ndarray, otherwise: int) -> np.ndarray:
-        stored = pa.array(exchange.short_keys(exchange.shortened(keys, _QUESTION)))
-        return np.append(values, otherwise)[pc.index_in(wanted, stored).fill_null(-1).to_numpy()]
+        stored = exchange.short_keys(exchange.shortened(keys, _QUESTION))
+        rows = arrays.sort_order(stored)
+        stored, values = np.append(stored[rows], -1), np.append(values[rows], otherwise)
+        at = np.searchsorted(stored[:-1], wanted)
+        return np.where(stored[at] == wanted, values[at], otherwise)[places]
 
     answers = np.empty(len(questions), model.answer_type(order))
     contexts, suffixes, counts = _read(f"{model.path}/grams/{folder}", "context", "suffix", "count")
@@ -275,26 +292,44 @@ def _look_up(model: KatzModel, partition: int, questions: np.ndarray) -> np.ndar
 def _read(partition: str, *columns: str) -> list[np.ndarray]:
     """Columns of one partition of a table. A partition without rows has no folder."""
     system, path = file_system(partition)
-    if system.get_file_info(path).type == fs.FileType.NotFound:
-        return [np.empty(0, np.int64)] * len(columns)
-    table = pq.read_table(
-        path, columns=list(columns), filesystem=system, partitioning=None, use_threads=False
-    )
-    return [column.to_numpy() for column in table.columns]
+    parts = [[np.empty(0, np.int64)] * len(columns)]
+    for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        if entry.extension == "parquet":
+            with pq.ParquetFile(entry.path, filesystem=system) as file:
+                table = file.read(columns, use_threads=False)
+            parts.append([table[name].to_numpy() for name in columns])
+    return list(map(np.concatenate, zip(*parts, strict=True)))
 
 
 def _evaluate(model: KatzModel, block: pa.RecordBatch, answered: np.ndarray) -> pa.Table:
+    """The answers are the part of the model that the block needs. Score a few texts at a time."""
     tokens, bounds = _tokens(block["text"])
+    excerpt = {}
+    for order, keys in _distinct_keys(model, tokens, bounds).items():
+        kind = model.answer_type(order)
+        answers, answered = np.split(answered, [len(keys) * kind.itemsize])
+        excerpt[order] = keys, answers.view(kind)
+    scored = []
+    for span in arrays.spans_of(np.diff(bounds), _TOKENS_AT_ONCE):
+        own = bounds[span.start : span.stop + 1]
+        figures = _scores(model, excerpt, tokens[own[0] : own[-1] + 1], own - own[0])
+        scored.append(pa.record_batch({"doc_id": block["doc_id"][span], **figures}))
+    return pa.Table.from_batches(scored)
+
+
+def _scores(
+    model: KatzModel, excerpt: Mapping[int, tuple], tokens: np.ndarray, bounds: np.ndarray
+) -> dict[str, np.ndarray]:
     # Per order, the count and backoff of the n-gram that ends at each token; entry 0 is a boundary.
     counts, backoffs = {}, {}
     for grams in _grams(tokens, bounds, model.order):
-        keys, places = grams.factorise()
-        kind = model.answer_type(grams.order)
-        answers, answered = np.split(answered, [len(keys) * kind.itemsize])
-        for name, known, otherwise in zip(kind.names, (counts, backoffs), (0, 1.0), strict=False):
-            values = known[grams.order] = np.full(len(tokens), otherwise)
-            values[1:][grams.ends] = answers.view(kind)[name][places]
-            values[0] = values[-1]
+        (keys, answers), (wanted, places) = excerpt[grams.order], arrays.factorise(grams.keys())
+        answers = answers[np.searchsorted(keys, wanted)]
+        for name, known, otherwise in (("count", counts, 0), ("backoff", backoffs, 1.0)):
+            if name in answers.dtype.names:
+                values = known[grams.order] = np.full(len(tokens), otherwise)
+                values[1:][grams.ends] = answers[name][places]
+                values[0] = values[-1]
 
     def probability(order: int, at: np.ndarray) -> np.ndarray:
         """Of the tokens at these places, given the `order - 1` tokens before each."""
@@ -311,12 +346,9 @@ def _evaluate(model: KatzModel, block: pa.RecordBatch, answered: np.ndarray) ->
     chances = probability(model.order, np.arange(1, len(tokens)))
     word_counts = counts[1][1:]
     base = (word_counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))
-    return pa.table(
-        {
-            "doc_id": block["doc_id"],
-            "n_tokens": np.diff(bounds),
-            "n_known": arrays.sums(word_counts > 0, bounds, np.int64),
-            "base_score": arrays.sums(np.log10(base), bounds),
-            "score": arrays.sums(np.log10(chances), bounds),
-        }
-    )
+    return {
+        "n_tokens": np.diff(bounds),
+        "n_known": arrays.sums(word_counts > 0, bounds, np.int64),
+        "base_score": arrays.sums(np.log10(base), bounds),
+        "score": arrays.sums(np.log10(chances), bounds),
+    }

@@ -8,10 +8,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from kerbside.llm.arrays import GOLDEN, bytes_of, mix
+from kerbside.llm.arrays import GOLDEN, bounds_of, bytes_of, mix, spans_of, text_sizes
 
 _SPACE = ord(" ")
 _LONG_WORD = 64
+_BYTES_AT_ONCE = 2**18
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -33,8 +34,14 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A to Z lower-cased. Null has no words."""
-    data, bounds = bytes_of(texts)
-    return _words(_folded(data, _AT_WHITE_SPACE), bounds, bounds)
+    # A little at a time: the arrays in between are many times the size of the text.
+    hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for span in spans_of(text_sizes(texts), _BYTES_AT_ONCE):
+        data, bounds = bytes_of(texts[span])
+        words = _words(_folded(data, _AT_WHITE_SPACE), bounds, bounds)
+        hashes.append(words.hashes)
+        counts.append(np.diff(words.bounds))
+    return Words(np.concatenate(hashes), bounds_of(np.concatenate(counts)))
 
 
 def count_words(texts: pa.Array) -> np.ndarray:

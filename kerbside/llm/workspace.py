@@ -18,20 +18,25 @@ from kerbside.session import session_settings
 from kerbside.sources.files import Location
 from kerbside.sources.scratch import new_folder, temporary_folder
 
-# Small row groups keep the writers' buffers small when cells hold whole texts.
+# Small row groups keep the writers' buffers small when cells hold whole texts. Columns of hashes
+# compress better in long plain pages than through a dictionary.
 _PARQUET = {
     "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
     "parquet.block.size": str(16 * 2**20),
+    "parquet.page.row.count.limit": str(2**17),
+    "parquet.enable.dictionary": "false",
+}
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and read it back. The shuffle files behind it are freed at once."""
     spark = rows.sparkSession
-    with session_settings(spark, _DROP_SHUFFLE_FILES):
+    with session_settings(spark, _WHILE_WRITING):
         rows.write.options(**_PARQUET).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
