@@ -217,7 +217,7 @@ def _sample(labelled: DataFrame, sizes: dict, training: Training) -> tuple[pa.Ar
     rows = (
         labelled.withColumn("draw", F.xxhash64("text", F.lit(training.seed)))
         .withColumn("turn", uniform("turn") * size)
-        .where(F.col("turn") <= training.sample_rows)
+        .where(F.col("turn") <= training.sample_rows / len(sizes))
         .select("turn", "lang", F.col("text").substr(start, length).alias("text"))
         .distinct()
         .orderBy("turn", "lang")
