@@ -1,7 +1,7 @@
 """Finding keys with too many rows for one task, and joining on them without a straggler."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -33,14 +33,16 @@ class HotKeys:
     spread: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Column | str) -> "HotKeys":
+    def of(cls, rows: DataFrame, key: Column | str, counts: str | None = None) -> "HotKeys":
         """Count the keys, null among them, into a fixed number of buckets, in one narrow pass.
 
         A bucket is hot above `spark.kerbside.hotKeyRows` rows and four times the mean bucket.
-        So any other key is small, or holds under a four-thousandth of the rows.
+        So any other key is small, or holds under a four-thousandth of the rows. Where the keys
+        have been counted already, pass those rows and name their column of `counts`.
         """
         least = hot_key_rows(rows.sparkSession)
-        sizes = dict(rows.groupBy(_bucket(key)).count().where(F.col("count") > least).collect())
+        buckets = rows.groupBy(_bucket(key)).agg(F.sum(counts or F.lit(1)).alias("count"))
+        sizes = dict(buckets.where(F.col("count") > least).collect())
         limit = max(least, 4 * sum(sizes.values()) / _BUCKETS)
         return cls({bucket: math.ceil(n / limit) for bucket, n in sizes.items() if n > limit})
 
@@ -56,20 +58,30 @@ class HotKeys:
         """Whether a row's key lies in a hot bucket. Never null."""
         return _bucket(key).isin(*self.spread)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        key: str,
+        how: str = "inner",
+        by: Sequence[str] | None = None,
+    ) -> DataFrame:
         """An inner, left, semi or anti join to a lookup table that has few rows per key."""
-        joined = self.scatter(rows, key).join(self.replicate(lookup, key), self.salted(key), how)
-        return joined.drop(_SALT)
+        scattered = self.scatter(rows, key, by)
+        return scattered.join(self.replicate(lookup, key), self.salted(key), how).drop(_SALT)
 
     def salted(self, key: str) -> list[str]:
         """The columns on which scattered rows meet replicated ones."""
         return [key, _SALT] if self else [key]
 
-    def scatter(self, rows: DataFrame, key: str) -> DataFrame:
-        """Deal out each hot key's rows. The salt is not random, so a retried task repeats it."""
+    def scatter(self, rows: DataFrame, key: str, by: Sequence[str] | None = None) -> DataFrame:
+        """Deal out each hot key's rows by their partition and the columns `by`, by default all.
+
+        The salt is not random, so a retried task repeats it.
+        """
         if not self:
             return rows
-        mixed = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        mixed = F.xxhash64(F.spark_partition_id(), *(rows.columns if by is None else by))
         return rows.withColumn(_SALT, F.pmod(mixed, self._parts(key)).cast("int"))
 
     def replicate(self, lookup: DataFrame, key: str) -> DataFrame:

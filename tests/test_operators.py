@@ -87,6 +87,7 @@ def test_only_large_keys_are_hot(spark, as_if_large):
     hot = HotKeys.of(rows, "key")
     assert sorted(hot.spread.values()) == [3, 5]
     assert_same_rows(rows.where(hot.holds("key")).distinct(), [("hot",), (None,)])
+    assert HotKeys.of(rows.groupBy("key").count(), "key", counts="count") == hot
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
