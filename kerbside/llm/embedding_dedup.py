@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import arrays, links
 from kerbside.llm.batches import in_tiles, portion
+from kerbside.llm.lookups import with_totals
 from kerbside.llm.workspace import Workspace, ship_package, stage
 
 _VECTORS_PER_PART = 4_096
@@ -117,9 +118,8 @@ def _with_bands(nodes: DataFrame, search: Search) -> DataFrame:
     bits = F.when(needed >= _LEAST_BAND_BITS, needed).otherwise(0)
     together = F.pow(1 - float(np.arccos(search.threshold)) / np.pi, bits)
     bands = F.when(together < 1, F.ceil(float(np.log(search.band_miss)) / F.log1p(-together)))
-    sizes = nodes.groupBy("label").count()
-    layouts = sizes.select("label", bits.alias("bits"), bands.otherwise(1).alias("bands"))
-    return nodes.join(layouts, "label")
+    counted = with_totals(nodes, "label", F.count("*").alias("count"))
+    return counted.withColumns({"bits": bits, "bands": bands.otherwise(1)})
 
 
 def _with_codes(nodes: DataFrame, search: Search) -> DataFrame:
@@ -158,9 +158,9 @@ def _tiles(coded: DataFrame) -> DataFrame:
         F.posexplode("buckets").alias("band", "bucket"),
     )
     parts = F.ceil(F.count("*") / portion(coded.sparkSession, _VECTORS_PER_PART))
-    sizes = dealt.groupBy(*_BUCKET).agg(parts.alias("parts"))
-    earlier = dealt.withColumn("buckets", F.slice("buckets", 1, F.col("band")))
-    return in_tiles(earlier.join(sizes, _BUCKET), F.col("parts"), "node")
+    earlier = F.slice("buckets", 1, F.col("band"))
+    dealt = dealt.withColumns({"buckets": earlier, "crowd": F.xxhash64(*_BUCKET)})
+    return in_tiles(with_totals(dealt, "crowd", parts.alias("parts")), F.col("parts"), "node")
 
 
 def _compare(search: Search, tile: pa.Table) -> pa.Table:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import arrays, exchange, links
 from kerbside.llm.batches import in_tiles, map_groups, portion
+from kerbside.llm.lookups import look_up, with_totals
 from kerbside.llm.words import split_words
 from kerbside.llm.workspace import Workspace, stage
 
@@ -188,7 +189,7 @@ def _families(sets: DataFrame, rule: _Rule, work: Workspace) -> DataFrame:
     linkable = work.stage(linkable.agg(F.count("*").alias("copies"), *alike))
     weight = F.sum(F.col("n_shingles") + _MEMBER_TOKENS)
     parts = F.ceil(weight / portion(sets.sparkSession, _FAMILY_TOKENS)).alias("parts")
-    members = linkable.join(linkable.groupBy("kin").agg(parts), "kin")
+    members = with_totals(linkable, "kin", parts)
     members = members.withColumn("family", F.xxhash64("kin", F.pmod(F.xxhash64("node"), "parts")))
     return map_groups(members, "family", partial(_build_families, rule), _FAMILIES, 256, ["node"])
 
@@ -301,7 +302,7 @@ def _family_pairs(families: DataFrame, rule: _Rule) -> DataFrame:
     lists = entries.groupBy("token").agg(
         parts.alias("parts"), (F.min("family") < F.max("family")).alias("mixed")
     )
-    tiled = in_tiles(entries.join(lists.where("mixed"), "token"), F.col("parts"), "family")
+    tiled = in_tiles(look_up(entries, lists.where("mixed"), "token"), F.col("parts"), "family")
     tiled = tiled.select(
         F.xxhash64("token", "tile").alias("list"), "side", "size", "position", "family"
     )

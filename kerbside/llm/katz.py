@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import arrays, exchange
 from kerbside.llm.batches import text_blocks
+from kerbside.llm.lookups import look_up, with_totals
 from kerbside.llm.words import split_words
 from kerbside.llm.workspace import file_system, ship_package, stage, write_table
 from kerbside.sources.files import Location
@@ -233,14 +234,20 @@ def _good_turing(grams_with_count: Mapping[int, int]) -> list[float]:
 
 def _write_backoffs(grams: DataFrame, model: KatzModel) -> None:
     """The suffix of a seen n-gram was seen too, so its probability needs no backing off."""
-    shorter = grams.where(F.col("order") == 1).withColumn("total", F.lit(model.tokens))
     for order in range(1, model.order):
+        shorter, longer = (
+            grams.where(F.col("order") == n).select("context", "suffix", "count")
+            for n in (order, order + 1)
+        )
+        if order == 1:
+            shorter = shorter.withColumn("total", F.lit(model.tokens))
+        else:
+            shorter = with_totals(shorter, "context", F.sum("count").alias("total"))
         probability = (F.col("count") - model.discount_column(order)) / F.col("total")
         suffixes = shorter.select(_key_column(order).alias("suffix"), probability.alias("shorter"))
-        longer = grams.where(F.col("order") == order + 1).select("context", "suffix", "count")
         freed = F.sum(model.discount_column(order + 1)) / F.sum("count")
         backoffs = (
-            longer.join(suffixes, "suffix")
+            look_up(longer, suffixes, "suffix")
             .groupBy(F.col("context").alias("key"))
             .agg((freed / (1 - F.sum("shorter"))).alias("backoff"))
             .withColumn("bucket", exchange.bucket_column("key", model.buckets))
@@ -248,8 +255,6 @@ def _write_backoffs(grams: DataFrame, model: KatzModel) -> None:
         write_table(
             backoffs.repartition("bucket"), f"{model.path}/backoffs/order={order}", "bucket"
         )
-        totals = longer.groupBy("context").agg(F.sum("count").alias("total"))
-        shorter = longer.join(totals, "context")
 
 
 def _distinct_keys(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import binary_cells, bytes_of
 from kerbside.llm.batches import map_groups
+from kerbside.llm.lookups import look_up, with_totals
 from kerbside.llm.workspace import Workspace, stage
 
 NODE = np.dtype("S16")
@@ -62,10 +63,10 @@ def with_classes(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame
             F.coalesce(F.min("root"), "node").alias("component"),
         )
         linked = work.stage(nodes.where(F.col("n_links") > 0))
-        names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        classes = stage(linked.drop("first_id").join(names, "component"))
+        named = with_totals(linked, "component", F.min("first_id").alias("component_id"))
+        classes = stage(named.drop("first_id"))
     alone = {"n_links": F.lit(0), "component_id": F.col(id_column), "component": F.col("node")}
-    joined = rows.join(classes, "node", "left")
+    joined = look_up(rows, classes, "node", "left")
     return joined.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
 
 
@@ -85,7 +86,7 @@ def _roots(edges: DataFrame, work: Workspace) -> DataFrame:
             break
     while True:
         roots = roots.select("node", "root")
-        jumped = work.stage(roots.join(roots.toDF("root", "above"), "root", "left"))
+        jumped = work.stage(look_up(roots, roots.toDF("root", "above"), "root", "left"))
         if jumped.where(F.col("above").isNotNull()).isEmpty():
             return roots
         roots = jumped.withColumn("root", F.coalesce("above", "root"))

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import bytes_of, struct_cells, sums
 from kerbside.llm.batches import text_function
+from kerbside.llm.lookups import attach
 from kerbside.llm.words import count_words
 from kerbside.llm.workspace import Workspace, stage
 from kerbside.operators.scans import scan_in_ranges, sum_before
+from kerbside.operators.skew import HotKeys
 
 _LEAST_QUALITY = 1e-9
 
@@ -65,19 +67,19 @@ def mix(
         quotas = _quotas(work.stage(_sources(draws, weights)), budget, max_epochs)
         in_turn = scan_in_ranges(draws, ["group"], ["key"], before=sum_before(F.col("size")))
         last_keys = (
-            in_turn.join(quotas, "group")
+            HotKeys.of(draws, "group")
+            .join(in_turn, quotas, "group")
             .where(F.col("before") + F.col("size") / 2 < F.col("remainder"))
             .groupBy("group")
             .agg(F.max("key").alias("last_key"))
         )
         # One row per source decides for all of its documents, so their texts need not be sorted.
-        decided = quotas.join(last_keys, "group", "left").select(F.struct("*").alias("target"))
-        decided = stage(decided)
+        decided = stage(quotas.join(last_keys, "group", "left"))
 
     source = F.col("target")
     copies = source["epochs"] + F.when(key <= source["last_key"], 1).otherwise(0)
     added = {"source_size": source["source_size"], "target": source["target"]}
-    joined = documents.drop("target").join(decided, _group() == source["group"], "left")
+    joined = attach(documents, "target", _group(), decided.select("group", F.struct("*")))
     return joined.withColumns(added | {"copies": copies, "taken": copies * size})
 
 

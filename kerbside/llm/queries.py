@@ -21,6 +21,7 @@ from kerbside.llm import (
     token_files,
     warc,
 )
+from kerbside.llm.lookups import look_up
 from kerbside.llm.workspace import stage
 from kerbside.sources.scratch import new_folder
 
@@ -66,11 +67,10 @@ def archived_pages(spark: SparkSession, data: str) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
     responses = records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("long"))
     originals = responses.select("record_id", *measures, F.col("page_id").alias("refers_to"))
-    revisits = (
-        records.where(is_revisit)
-        .select("page_id", "record_type", F.col("refers_to").alias("record_id"))
-        .join(stage(originals.distinct()), "record_id", "left")
+    referring = records.where(is_revisit).select(
+        "page_id", "record_type", F.col("refers_to").alias("record_id")
     )
+    revisits = look_up(referring, originals.distinct(), "record_id", "left")
     return responses.select(columns).unionByName(revisits.select(columns))
 
 

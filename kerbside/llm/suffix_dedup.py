@@ -32,6 +32,7 @@ from kerbside.llm.batches import map_groups, portion, text_function
 from kerbside.llm.difference_cover import suffix_array
 from kerbside.llm.words import LOW_BYTES, eight_bytes_from
 from kerbside.llm.workspace import Workspace, stage
+from kerbside.operators.skew import HotKeys
 
 _TEXT_BYTES_PER_BUCKET_AND_WINDOW_BYTE = 2**18
 _HOT_FRAGMENTS = 4_096
@@ -223,8 +224,9 @@ def _with_hot_anchors_split(fragments: DataFrame, window: int, work: Workspace)
 
     counts = fragments.groupBy("anchor").count()
     hot = counts.where(F.col("count") > portion(fragments.sparkSession, _HOT_FRAGMENTS))
-    hot = work.stage(hot.select("anchor"))
-    crowded, ordinary = (fragments.join(hot, "anchor", how) for how in ("semi", "anti"))
+    hot = work.stage(hot)
+    spread = HotKeys.of(hot, "anchor", "count")
+    crowded, ordinary = (spread.join(fragments, hot, "anchor", how) for how in ("semi", "anti"))
     finer = crowded.mapInArrow(cut_again, from_arrow_schema(_FRAGMENTS))
     finer = finer.groupBy("anchor", "text").agg(F.min(F.struct(*_RUNS.names)).alias("first"))
     return ordinary.unionByName(finer.select("anchor", "text", "first.*"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbside.llm.workspace import Workspace, create_file, open_file, ship_package, write_table
+from kerbside.operators.skew import HotKeys
 
 # Fixed by the WARC 1.1 standard and its Zstandard extension.
 _DICTIONARY_FRAME = 0x184D2A5D
@@ -95,18 +96,15 @@ def write_archives(
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )
-    earliest = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url"))
-    originals = (
-        rows.where(F.octet_length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(earliest.alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
+    page = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url")
+    earliest = F.min(F.when(F.octet_length("payload") >= min_revisit_bytes, page))
+    payloads = rows.groupBy("digest").agg(earliest.alias("original"), F.count("*").alias("copies"))
     stamp = f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_partition, folder, stamp, archive_bytes, level)
     with Workspace(spark) as work:
-        marked = rows.join(work.stage(originals), "digest", "left")
+        repeated = work.stage(payloads.where(F.col("copies") > 1))
+        hot = HotKeys.of(repeated, "digest", "copies")
+        marked = hot.join(rows, repeated.drop("copies"), "digest", "left", by=["page_id"])
         return write_table(marked.mapInArrow(write, from_arrow_schema(_INDEX)), f"{folder}/index")
 
 

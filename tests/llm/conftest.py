@@ -6,14 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbside.llm.batches import PORTION_SCALE
+from kerbside.operators.skew import HOT_KEY_ROWS
 from kerbside.session import session_settings
 
 
 @pytest.fixture
 def in_small_portions(spark) -> Iterator[None]:
-    """Take the paths for large data: many blocks, buckets, tiles and passes; no broadcasts."""
+    """Take the paths for large data: many blocks, buckets, tiles, passes, salts; no broadcast."""
     settings = {
         PORTION_SCALE: "0.002",
+        HOT_KEY_ROWS: "25",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
