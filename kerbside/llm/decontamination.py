@@ -5,26 +5,27 @@ are embedded and hashed as `edit_sketches` describes, and looked up among the it
 is verified by exact edit distance, so there are no false alarms. Windows with too few of the
 group's word pairs to be that close to any item are skipped unhashed, which loses nothing.
 
-The corpus is only scanned, never shuffled. The items' index is broadcast, in parts of a bounded
-size if the benchmark is large.
+The items' index is broadcast, so the search only scans the corpus. A benchmark too large for that
+is searched part by part; each pass stores just its findings, which are joined back at the end.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import GOLDEN, distinct, ranges, run_heads, spans_of
 from kerbside.llm.batches import portion, text_function
 from kerbside.llm.edit_sketches import PADDING, Sketcher, best_match, calibrated
+from kerbside.llm.lookups import attach
 from kerbside.llm.words import Words, split_plain_words
-from kerbside.llm.workspace import stage
+from kerbside.llm.workspace import Workspace, stage
 
 _LEAKS = "array<struct<edit_distance: long, item_id: long, end_word: long>>"
 _LEAK = pa.struct({"edit_distance": pa.int64(), "item_id": pa.int64(), "end_word": pa.int64()})
@@ -73,15 +74,23 @@ def find_leaks(
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     passes = size // portion(spark, _BENCHMARK_BYTES_PER_PASS) + 1
 
-    documents = documents.withColumn("leaks", F.array().cast(_LEAKS))
-    for number in range(passes):
+    def leaks_of_part(number: int) -> Column:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).toArrow()
         index = spark.sparkContext.broadcast(_Index(part, matching))
-        found = text_function(spark, partial(_search, index), _LEAKS)(F.make_valid_utf8("text"))
-        # Storing the rows between passes keeps a worker from holding two parts of the index.
-        documents = stage(documents) if number else documents
-        documents = documents.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
-    return documents
+        return text_function(spark, partial(_search, index), _LEAKS)(F.make_valid_utf8("text"))
+
+    if passes == 1:
+        return documents.withColumn("leaks", F.sort_array(F.array_distinct(leaks_of_part(0))))
+    digest = F.sha2("text", 256).alias("digest")
+    with Workspace(spark) as work:
+        findings = (
+            work.stage(documents.select(digest, F.explode(leaks_of_part(number)).alias("leak")))
+            for number in range(passes)
+        )
+        by_text = reduce(DataFrame.unionAll, findings).groupBy("digest")
+        leaks = stage(by_text.agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
+    searched = attach(documents, "leaks", digest, leaks)
+    return searched.withColumn("leaks", F.coalesce("leaks", F.array().cast(_LEAKS)))
 
 
 def drop_contaminated(
