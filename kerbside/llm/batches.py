@@ -85,15 +85,25 @@ def map_groups(
     return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(regrouped, returns)
 
 
-def in_tiles(rows: DataFrame, parts: Column, item: str) -> DataFrame:
+def in_tiles(
+    rows: DataFrame,
+    parts: Column,
+    item: str,
+    settled: Column | bool = False,
+    settled_parts: Column | int = 0,
+) -> DataFrame:
     """Prepare a large group for comparing its items with each other in many bounded tasks.
 
     The group is dealt into `parts` parts by `item`, and each row is repeated once per `tile`, a
     pair of parts that includes its own. Two items meet in exactly one tile in which their values
     of `side` add up to zero. A group of one part stays as it is.
+
+    Items that are `settled` go to further `settled_parts`. They meet the rest but not each other.
     """
-    own, other = F.pmod(F.xxhash64(item), parts), F.col("other_part")
-    paired = rows.withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    tile = F.least(own, other) * parts + F.greatest(own, other)
+    hashed, settled, all_parts = F.xxhash64(item), F.lit(settled), parts + settled_parts
+    own = F.when(settled, parts + F.pmod(hashed, settled_parts)).otherwise(F.pmod(hashed, parts))
+    met, other = F.when(settled, parts).otherwise(all_parts), F.col("other_part")
+    paired = rows.withColumn("other_part", F.explode(F.sequence(F.lit(0), met - 1)))
+    tile = F.least(own, other) * all_parts + F.greatest(own, other)
     side = F.signum(own - other).cast("byte")
     return paired.withColumns({"tile": tile, "side": side}).drop("other_part")

@@ -12,6 +12,9 @@ It is a prefix-filter join with the two skips of Wang, Qin, Lin, Zhang and Chang
    from those and its difference.
 
 Long index lists are compared in tiles and large families are split, so no task grows with a group.
+
+Where only the classes are wanted, a large group is first linked up through one family. Sets that
+this connects are a crowd, and are then compared with all sets outside it but not with each other.
 """
 
 from collections.abc import Iterator
@@ -22,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm import arrays, exchange, links
@@ -30,12 +33,15 @@ from kerbside.llm.batches import in_tiles, map_groups, portion
 from kerbside.llm.lookups import look_up, with_totals
 from kerbside.llm.words import split_words
 from kerbside.llm.workspace import Workspace, stage
+from kerbside.operators.skew import HotKeys
 
 # A token is a shingle's frequency level above its hash, so tokens sort rarest first.
 _HASH_BITS = 56
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 # A member counts as this many tokens besides its own, which bounds the members as well.
 _FAMILY_TOKENS, _MEMBER_TOKENS = 2**18, 512
+# Up to this many families, comparing all their pairs costs less than looking for a crowd.
+_FEW_FAMILIES = 16
 _ENTRIES_PER_PART = 4_096
 _PAIRS_AT_ONCE = 2**20
 _COLUMNS_AT_ONCE = 4_096
@@ -45,7 +51,8 @@ _CHANGE = np.dtype([("token", "<i8"), ("member", "<i4"), ("sign", "i1")])
 _STORED = pa.struct(dict.fromkeys(["members", "leader", "changes"], pa.binary()))
 _SETS = "doc_id long, n_shingles long, node binary, kin long, tokens binary, text_hash long"
 _FAMILIES = (
-    "family long, n_members long, sets struct<members: binary, leader: binary, changes: binary>, "
+    "family long, crowd long, n_members long, "
+    "sets struct<members: binary, leader: binary, changes: binary>, "
     "entries array<struct<token: long, size: long, position: long>>"
 )
 
@@ -77,7 +84,7 @@ def link_similar(documents: DataFrame, shingle_words: int = 5, threshold: float
     shingle is one shingle. A null or wordless text links with nothing. Repeated rows are copies of
     each other. A null id links like any other, but never names a component.
     """
-    classes = _classes(documents, shingle_words, threshold)
+    classes = _classes(documents, shingle_words, threshold, count_links=True)
     return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -86,10 +93,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of `link_similar`, only the row with the smallest `doc_id` (null last).
 
-    Of rows that repeat both id and text, one stays, even if the text has no words.
+    Of rows that repeat both id and text, one stays, even if the text has no words. Links are not
+    counted, so the work for a group of close copies grows with its size and not with its pairs.
     """
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    classes = _classes(documents, shingle_words, threshold).withColumn("identity", identity)
+    classes = _classes(documents, shingle_words, threshold, count_links=False)
+    classes = classes.withColumn("identity", identity)
     wordless = F.when(F.col("component").isNull(), F.col("identity"))
     keepers = classes.groupBy("component", wordless).agg(F.min("identity").alias("identity"))
     rows = documents.select(
@@ -101,7 +110,9 @@ def drop_near_duplicates(
     return once.join(keepers, "identity").select("row.*")
 
 
-def _classes(documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _classes(
+    documents: DataFrame, shingle_words: int, threshold: float, count_links: bool
+) -> DataFrame:
     if not (0 < threshold <= 1 and shingle_words >= 1):
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     rule = _Rule(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
@@ -119,12 +130,15 @@ def _classes(documents: DataFrame, shingle_words: int, threshold: float) -> Data
     )
     sets = stage(sets)
     with Workspace(documents.sparkSession) as work:
-        families = work.stage(_families(sets, rule, work))
-        sides = [families.select("family", "sets").toDF(side, f"sets_{side}") for side in "ab"]
-        pairs = _family_pairs(families, rule).join(sides[0], "a").join(sides[1], "b")
-        # A join's output is far larger than its input, so its tasks are not sized for this work.
-        found = pairs.hint("rebalance").mapInArrow(partial(_verify, rule), links.LINK_COLUMNS)
-        return links.with_classes(sets.drop("kin", "tokens"), "doc_id", found)
+        members = work.stage(_distinct_sets(sets))
+        known = None if count_links else _links_through_hubs(members, rule, work)
+        if known is not None:
+            members = work.stage(_in_crowds(members, links.roots_of(known, work)))
+        families = work.stage(_families(members, rule))
+        found = _links(families, work.stage(_family_pairs(families, rule)), rule)
+        found = found if known is None else found.union(known)
+        classes = links.with_classes(sets.drop("kin", "tokens"), "doc_id", found)
+    return classes if count_links else classes.drop("n_links")
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,13 +197,47 @@ def _ordered_sets(width: int, rule: _Rule, block: pa.RecordBatch, levels: np.nda
     )
 
 
-def _families(sets: DataFrame, rule: _Rule, work: Workspace) -> DataFrame:
+def _distinct_sets(sets: DataFrame) -> DataFrame:
+    """The sets that may link, each once with its number of `copies`, and in no `crowd` yet."""
     alike = (F.first(name).alias(name) for name in ("n_shingles", "kin", "tokens"))
     linkable = sets.where(F.col("kin").isNotNull()).groupBy("node")
-    linkable = work.stage(linkable.agg(F.count("*").alias("copies"), *alike))
+    members = linkable.agg(F.count("*").alias("copies"), *alike)
+    return members.withColumn("crowd", F.lit(None).cast("long"))
+
+
+def _parts(members: DataFrame) -> Column:
+    """An aggregate: how many families a group of members fills."""
     weight = F.sum(F.col("n_shingles") + _MEMBER_TOKENS)
-    parts = F.ceil(weight / portion(sets.sparkSession, _FAMILY_TOKENS)).alias("parts")
-    members = with_totals(linkable, "kin", parts)
+    return F.ceil(weight / portion(members.sparkSession, _FAMILY_TOKENS)).alias("parts")
+
+
+def _links_through_hubs(members: DataFrame, rule: _Rule, work: Workspace) -> DataFrame | None:
+    """Some of the links in large groups, if there are such groups.
+
+    Each family is compared with just itself and its hub, the lowest family on any of its lists.
+    """
+    large = members.groupBy("kin").agg(_parts(members)).where(F.col("parts") > _FEW_FAMILIES)
+    if large.isEmpty():
+        return None
+    families = work.stage(_families(look_up(members, work.stage(large), "kin", "semi"), rule))
+    entries = families.select("family", F.explode(F.array_distinct("entries.token")).alias("token"))
+    listed = with_totals(entries, "token", F.min("family").alias("hub"))
+    hubs = listed.groupBy("family").agg(F.min("hub").alias("hub"))
+    pairs = hubs.select(F.explode(F.array_distinct(F.array("hub", "family"))), "family")
+    return work.stage(_links(families, work.stage(pairs.toDF("a", "b")), rule))
+
+
+def _in_crowds(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Make the members under one root a crowd, with families of its own, if they overfill one."""
+    rooted = roots.join(members.select("node", "n_shingles"), "node")
+    crowded = with_totals(rooted, "root", _parts(members)).where(F.col("parts") > 1)
+    crowds = crowded.select("node", F.xxhash64("root").alias("crowd"))
+    placed = members.drop("crowd").join(crowds, "node", "left")
+    return placed.withColumn("kin", F.coalesce("crowd", "kin"))
+
+
+def _families(members: DataFrame, rule: _Rule) -> DataFrame:
+    members = with_totals(members, "kin", _parts(members))
     members = members.withColumn("family", F.xxhash64("kin", F.pmod(F.xxhash64("node"), "parts")))
     return map_groups(members, "family", partial(_build_families, rule), _FAMILIES, 256, ["node"])
 
@@ -212,6 +260,7 @@ def _build_families(rule: _Rule, rows: pa.RecordBatch) -> Iterator[pa.RecordBatc
     yield pa.record_batch(
         {
             "family": names[runs[:-1]],
+            "crowd": rows["crowd"].take(runs[:-1]),
             "n_members": np.diff(runs),
             "sets": pa.array([family.stored() for family in families], _STORED),
             "entries": _prefix_entries(rule, runs, members["size"], tokens, bounds),
@@ -296,14 +345,20 @@ def _contains(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _family_pairs(families: DataFrame, rule: _Rule) -> DataFrame:
-    """`a`, `b`: the pairs of families, a family with itself included, that may hold a link."""
-    entries = families.select("family", F.inline("entries"))
-    parts = F.ceil(F.count("*") / portion(families.sparkSession, _ENTRIES_PER_PART))
+    """`a`, `b`: the pairs of families, a family with itself included, that may hold a new link."""
+    entries = families.select("family", "crowd", F.inline("entries"))
+    capacity = portion(families.sparkSession, _ENTRIES_PER_PART)
+    # Two crowds may yet link with each other, so a list that has several is compared in full.
+    in_one_crowd = F.when(F.min("crowd") == F.max("crowd"), F.count("crowd")).otherwise(0)
     lists = entries.groupBy("token").agg(
-        parts.alias("parts"), (F.min("family") < F.max("family")).alias("mixed")
+        F.ceil((F.count("*") - in_one_crowd) / capacity).alias("parts"),
+        F.ceil(in_one_crowd / capacity).alias("crowd_parts"),
+        (F.min("family") < F.max("family")).alias("mixed"),
     )
-    tiled = in_tiles(look_up(entries, lists.where("mixed"), "token"), F.col("parts"), "family")
-    tiled = tiled.select(
+    parts, crowd_parts = F.col("parts"), F.col("crowd_parts")
+    entries = look_up(entries, lists.where(F.col("mixed") & (parts > 0)), "token")
+    settled = F.col("crowd").isNotNull() & (crowd_parts > 0)
+    tiled = in_tiles(entries, parts, "family", settled, crowd_parts).select(
         F.xxhash64("token", "tile").alias("list"), "side", "size", "position", "family"
     )
     probed = map_groups(
@@ -314,8 +369,8 @@ def _family_pairs(families: DataFrame, rule: _Rule) -> DataFrame:
         100_000,
         ["side", "size", "position"],
     )
-    within = families.where(F.col("n_members") > 1).select("family", "family")
-    return probed.union(within).distinct()
+    within = families.where((F.col("n_members") > 1) & F.col("crowd").isNull())
+    return probed.union(within.select("family", "family")).distinct()
 
 
 def _probe(rule: _Rule, entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -345,6 +400,16 @@ def _probe(rule: _Rule, entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"a": names[pairs >> 32], "b": names[pairs & 0xFFFFFFFF]})
 
 
+def _links(families: DataFrame, pairs: DataFrame, rule: _Rule) -> DataFrame:
+    """The links in stored pairs `a`, `b` of families. One family may be in most of the pairs."""
+    loaded = pairs
+    for side in pairs.columns:
+        sets = families.select("family", "sets").toDF(side, f"sets_{side}")
+        loaded = HotKeys.of(pairs, side).join(loaded, sets, side, by=pairs.columns)
+    # A join's output is far larger than its input, so its tasks are not sized for this work.
+    return loaded.hint("rebalance").mapInArrow(partial(_verify, rule), links.LINK_COLUMNS)
+
+
 def _verify(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256)):
         found = []

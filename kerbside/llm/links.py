@@ -50,12 +50,11 @@ def with_classes(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame
     """
     with Workspace(rows.sparkSession) as work:
         links = work.stage(links)
-        edges = links.where(F.col("node") != F.col("root")).select("node", "root")
         facts = (
             rows.select("node", F.col(id_column).alias("first_id"), F.lit(1).alias("n_links"))
             .where(F.col("node").isNotNull())
             .unionByName(links.drop("root"), allowMissingColumns=True)
-            .unionByName(_roots(edges, work), allowMissingColumns=True)
+            .unionByName(roots_of(links, work), allowMissingColumns=True)
         )
         nodes = facts.groupBy("node").agg(
             F.min("first_id").alias("first_id"),
@@ -70,14 +69,15 @@ def with_classes(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame
     return joined.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
 
 
-def _roots(edges: DataFrame, work: Workspace) -> DataFrame:
-    """For edges from a `node` down to a lower `root`: every such node with the lowest it reaches.
+def roots_of(links: DataFrame, work: Workspace) -> DataFrame:
+    """From stored links: every `node` that reaches a lower one, with the lowest as its `root`.
 
     Tasks replace their share of the edges by stars until no node has two roots. That leaves trees,
     which pointer jumping flattens. Nodes are digests and so in random order, which keeps the
     passes few. Edges are grouped by their upper end, so the centre of a large star is no hot key.
     """
     layout = "node binary, root binary"
+    edges = links.where(F.col("node") != F.col("root")).select("node", "root")
     while True:
         edges = work.stage(map_groups(edges, "node", _stars, layout, _EDGES_PER_BATCH))
         roots = edges.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other"))

@@ -67,5 +67,33 @@ def test_one_document_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 4, 9]
 
 
+def test_a_crowd_loses_no_link_and_is_not_compared_pair_by_pair(
+    spark, in_small_portions, monkeypatch
+):
+    spark.conf.set(PORTION_SCALE, "0.01")
+    random = Random(6)
+    original = prose(random, 150)
+    texts = [edited(random, original, 1) for _ in range(400)]
+    # Each of these chains leads away from one copy, and may hang on that copy alone.
+    for end in texts[:3]:
+        texts += [end := edited(random, end, 3) for _ in range(4)]
+    texts += [edited(random, original, 5) for _ in range(4)]
+    random.shuffle(texts)
+    rows = list(enumerate(texts))
+
+    compared, find_links = [], jaccard_join._links
+
+    def counting(families, pairs, rule):
+        compared.append((families.count(), pairs.count()))
+        return find_links(families, pairs, rule)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    kept = jaccard_join.drop_near_duplicates(table(spark, rows)).collect()
+    firsts = {first for _, _, first, _ in brute_force(rows, 5, 80)}
+    assert sorted(row.doc_id for row in kept) == sorted(firsts)
+    assert len(compared) == 2
+    assert all(families > 80 and pairs < 10 * families for families, pairs in compared)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join.link_similar(table(spark, [])).count() == 0

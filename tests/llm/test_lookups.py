@@ -1,10 +1,12 @@
-"""Lookups give what plain joins do, and no task gets all rows of a hot key."""
+"""Lookups and tiles lose nothing, and no task gets all rows of a hot key."""
 
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.llm.batches import in_tiles
 from kerbside.llm.lookups import attach, with_totals
 from kerbside.operators.skew import HOT_KEY_ROWS
 
@@ -43,3 +45,11 @@ def test_attaching_keeps_columns_of_any_name_and_type(spark, skewed):
     assert joined.drop("found").dtypes == rows.drop("found").dtypes
     assert Counter(row.found for row in joined.collect()) == {10: HOT_ROWS, 11: 1, None: 1_999}
     assert most_hot_rows_in_a_task(joined) < HOT_ROWS / 2
+
+
+def test_items_meet_in_exactly_one_tile_unless_both_are_settled(spark):
+    tiled = sorted(in_tiles(spark.range(40), F.lit(3), "id", F.col("id") >= 10, 5).collect())
+    met = [
+        (a.id, b.id) for a, b in combinations(tiled, 2) if a.tile == b.tile and a.side == -b.side
+    ]
+    assert sorted(met) == [(a, b) for a, b in combinations(range(40), 2) if a < 10]
